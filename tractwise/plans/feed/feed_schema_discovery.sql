@@ -1,7 +1,9 @@
 -- uses: page_objects
 WITH fields AS (
     SELECT DISTINCT ON (page_id, record_no, key) key, fetched_at,
-           if(type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), 'number', lower(type)) AS kind
+           CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                WHEN type = 'VARCHAR' THEN 'string'
+                ELSE lower(type) END AS kind
     FROM page_objects, json_each(record)
     ORDER BY id DESC
 )

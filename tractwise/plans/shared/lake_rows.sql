@@ -1,3 +1,3 @@
 -- The lake with NaN read as null.
-SELECT * REPLACE (nullif(lat, 'NaN'::DOUBLE) AS lat, nullif(long, 'NaN'::DOUBLE) AS long)
+SELECT * REPLACE (if(isnan(lat), NULL, lat) AS lat, if(isnan(long), NULL, long) AS long)
 FROM request_lake
