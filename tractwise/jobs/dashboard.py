@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.analytics import maps, selections, trends
 from tractwise.analytics.choices import ALL, CATEGORY, by_category, picker_values
+from tractwise.concurrency import side_by_side
 from tractwise.operators.columns import small_table, union_batches
 from tractwise.schema import AGENCY_CATEGORY, TRACT
 from tractwise.sources import catalog, geojson
@@ -63,10 +65,11 @@ def refresh_dashboard(
         "weekday": chosen.drop(maps.LEVEL).join(weekdays, CATEGORY),
         "pickers": picker_values(cells),
     }
-    for name, dataset in datasets.items():
-        dataset.write.parquet(f"{folder}/{name}", mode="overwrite")
     shown = features.join(chosen, maps.MAP_KEYS, "left_semi")
-    geojson.write_features(shown, f"{folder}/features", *maps.MAP_KEYS)
+    writes = [partial(geojson.write_features, shown, f"{folder}/features", *maps.MAP_KEYS)]
+    for name, dataset in datasets.items():
+        writes.append(partial(dataset.write.parquet, f"{folder}/{name}", mode="overwrite"))
+    side_by_side(spark, writes)
 
     reader = spark.read.schema("selection_id bigint")
     stored = (reader.parquet(f"{folder}/{n}").withColumn("dataset", F.lit(n)) for n in datasets)

@@ -3,9 +3,11 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractwise.concurrency import side_by_side
 from tractwise.functions.dates import time_literal
 from tractwise.operators.cursors import since_time, time_cursor
 from tractwise.operators.geocoding import address_positions, candidate_addresses, repair_coordinates
@@ -97,24 +99,35 @@ def ingest(
     """
     run_time = run_time or lake.run_time_now()
     batch = lake.name_for(run_time)
-    entries = read_entries(spark, locations.feed)
-    rejects = entries.where("reason IS NOT NULL")
-    quarantine(rejects, locations.quarantine, batch)
-    if strict and not rejects.isEmpty():
-        raise ValueError(f"The feed has malformed input; see {locations.quarantine}.")
-
     stored = lake.read_batches(spark, locations.lake)
-    cursor = time_cursor(stored, lookback_days)
+    (requests, quarantined_rows), cursor, locator = side_by_side(
+        spark,
+        [
+            partial(_screen, spark, locations, batch, strict),
+            partial(time_cursor, stored, lookback_days),
+            partial(Locator, spark, locations, geocoder),
+        ],
+    )
     landed_rows = 0
     if not files.exists(spark, lake.batch_folder(locations.lake, batch)):
-        requests = since_time(convert_types(entries.where("reason IS NULL")), cursor)
-        rows = Locator(spark, locations, geocoder).lake_rows(without_ids_of(requests, stored), run_time)
-        lake.write_batch(rows, locations.lake, batch)
+        new_requests = without_ids_of(since_time(requests, cursor), stored)
+        lake.write_batch(locator.lake_rows(new_requests, run_time), locations.lake, batch)
         landed_rows = lake.batch_size(spark, locations.lake, batch)
     catalog.register_folder(spark, locations.lake_table, locations.lake, LAKE_TYPES)
 
-    report = IngestReport(
-        cursor, batch, landed_rows, lake.batch_size(spark, locations.quarantine, batch)
-    )
+    report = IngestReport(cursor, batch, landed_rows, quarantined_rows)
     log.info("%s", report)
     return report
+
+
+def _screen(
+    spark: SparkSession, locations: IngestLocations, batch: str, strict: bool
+) -> tuple[DataFrame, int]:
+    """The feed's well-formed records, typed, and the number of rejects newly set aside."""
+    entries = read_entries(spark, locations.feed)
+    rejects = entries.where("reason IS NOT NULL")
+    quarantine(rejects, locations.quarantine, batch)
+    if strict and not rejects.isEmpty():
+        raise ValueError(f"The feed has malformed input; see {locations.quarantine}.")
+    requests = convert_types(entries.where("reason IS NULL"))
+    return requests, lake.batch_size(spark, locations.quarantine, batch)

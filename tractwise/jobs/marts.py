@@ -5,10 +5,12 @@ Every mart therefore counts ids itself and none is derived from another.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.concurrency import side_by_side
 from tractwise.functions import dates
 from tractwise.operators.categories import CategoryRules
 from tractwise.operators.columns import conform, is_among
@@ -92,16 +94,18 @@ def refresh_marts(
 
     With ``by_date`` each date gets a partition, which :func:`update_mart` can replace on its own.
     """
-    names = list(names)
+    names = list(dict.fromkeys(names))
     if unknown := sorted(set(names) - set(MARTS)):
         raise ValueError(f"Unknown marts {unknown}; choose from {list(MARTS)}.")
     staged = stage(catalog.open_table(spark, warehouse_table), rules, STAGING_VIEW)
-    stored = {}
-    for name in names:
-        mart, date = build_mart(staged, name), MARTS[name][0] if by_date else None
-        rows = _spread_dates(mart, date) if by_date else mart
-        stored[name] = catalog.replace_table(rows, f"{database}.{name}", date)
-    return stored
+
+    def store(name: str) -> DataFrame:
+        mart, table, date = build_mart(staged, name), f"{database}.{name}", MARTS[name][0]
+        if by_date:
+            return catalog.replace_table(_spread_dates(mart, date), table, partition_by=date)
+        return catalog.replace_table(mart, table)
+
+    return dict(zip(names, side_by_side(spark, (partial(store, name) for name in names))))
 
 
 def update_mart(

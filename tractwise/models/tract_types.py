@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.categories import SERVICE_CATEGORIES
-from tractwise.operators.kmeans import Centre, lloyd, nearest_centre
+from tractwise.operators.kmeans import Centre, assign, lloyd
 from tractwise.schema import SERVICE_CATEGORY, TRACT
 from tractwise.workspace import materialize
 
 _MAX_PASSES = 200
+# Profiles at a smaller squared distance are equal.
+_FLOAT_NOISE = 1e-24
 
 
 def cluster_tracts(
@@ -35,8 +37,10 @@ def cluster_tracts(
     while len(seeded := _seed(profiles, features, centres, types)) > len(centres):
         result = lloyd(profiles.withColumn("one", F.lit(1)), features, "one", seeded, _MAX_PASSES)
         centres = [centre for centre, tracts in zip(result.centres, result.weights) if tracts]
-    cluster_no = nearest_centre(features, centres)["index"] if centres else F.lit(0)
-    return profiles.withColumn("cluster_no", cluster_no)
+    if not centres:
+        return profiles.withColumn("cluster_no", F.lit(0))
+    cluster_no = F.col("centre").alias("cluster_no")
+    return assign(profiles, features, centres).select(*profiles.columns, cluster_no)
 
 
 def _seed(profiles: DataFrame, features: list[str], centres: list[Centre], count: int) -> list[Centre]:
@@ -46,8 +50,11 @@ def _seed(profiles: DataFrame, features: list[str], centres: list[Centre], count
     """
     centres = list(centres)
     while len(centres) < count:
-        distance = nearest_centre(features, centres)["distance"] if centres else F.lit(1.0)
-        ranked = profiles.where(distance > 1e-20).orderBy(F.desc(distance * F.col("requests")), TRACT)
+        ranked = profiles.orderBy(F.desc("requests"), TRACT)
+        if centres:
+            distance = F.col("squared_distance")
+            apart = assign(profiles, features, centres).where(distance > _FLOAT_NOISE)
+            ranked = apart.orderBy(F.desc(distance * F.col("requests")), TRACT)
         if (farthest := ranked.select(*features).first()) is None:
             break
         centres.append(tuple(farthest))

@@ -11,27 +11,52 @@ from tractwise.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, ID, REQUESTED, UP
 
 # The latest update wins; ties go to the greatest row in column order. Null is lowest.
 _PRECEDENCE = (UPDATED, *(name for name in BUSINESS_COLUMNS if name not in (ID, UPDATED)))
+_FEW_TIE_BREAKERS = 6
+_BITMAP_WORDS = 1 << 21
 
 
 def current_copy(columns: Sequence[str]) -> Column:
-    """An aggregate over an id's copies: a struct with ``columns`` of the current one.
-
-    Columns that rank after the last wanted one cannot change the outcome and are not read.
-    """
-    needed = max(_PRECEDENCE.index(name) for name in columns) + 1
-    return F.max(F.struct(*_PRECEDENCE[:needed]))
+    """An aggregate over an id's copies: a struct with ``columns`` of the current one."""
+    return F.max(F.struct(*_deciding(columns)))
 
 
 def current_copies(requests: DataFrame, *columns: str) -> DataFrame:
-    """One row per id, with ``columns`` of its current copy.
+    """One row per id, with ``columns`` of its current copy. NaN must have been read as null.
 
     This is an aggregate rather than a window, so every task reduces its copies before the shuffle
-    and an id with millions of them is no burden. NaN must already have been read as null.
+    and an id with millions of them is no burden. Columns that only break ties, long texts among
+    them, are shuffled just for the few ids that have a tie to break.
     """
-    current = requests.groupBy(ID).agg(current_copy(columns).alias("copy"))
+    deciding = _deciding(columns)
+    winner = current_copy(columns)
+    if len(set(deciding) - set(columns)) > _FEW_TIE_BREAKERS:
+        requests = _flag_ties(requests, columns)
+        tie_breakers = F.when(F.col("_tied"), F.struct(*deciding))
+        winner = F.max_by(F.struct(*columns), F.struct(UPDATED, tie_breakers))
+    current = requests.groupBy(ID).agg(winner.alias("copy"))
     return current.select(ID, *(f"copy.{name}" for name in columns))
 
 
+def _deciding(columns: Sequence[str]) -> Sequence[str]:
+    """Columns that rank after the last wanted one cannot change the outcome and are not read."""
+    return _PRECEDENCE[: max(_PRECEDENCE.index(name) for name in columns) + 1]
+
+
+def _flag_ties(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Set ``_tied`` for the ids with copies that were updated at once but differ in ``columns``.
+
+    The ids are hashed into a bitmap of fixed size, which is safe to broadcast however many there
+    are. An id that merely shares a bit with one of them is compared in full, to the same result.
+    """
+    values = F.xxhash64(*columns, *map(F.isnull, columns))
+    copies = requests.groupBy(ID, UPDATED).agg((F.min(values) != F.max(values)).alias("differ"))
+    word = F.expr(f"pmod(xxhash64({ID}) >> 6, {_BITMAP_WORDS}) AS _word")
+    bit = F.expr(f"1L << int(xxhash64({ID}) & 63)")
+    bitmap = copies.where("differ").groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    flagged = requests.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return flagged.withColumn("_tied", F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def fingerprint(columns: Sequence[str] = BUSINESS_COLUMNS) -> Column:
     """A SHA-256 digest of whole values, to compare copies without moving their long texts."""
     # Adding zero turns -0.0 into 0.0, which it equals.

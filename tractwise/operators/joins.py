@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tractwise.schema import ID
 
-# Two million 64-bit ids make a hash table of about 64 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# A million short keys make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark a table of at most ``count`` keys for a broadcast, or beyond the limit for a shuffle."""
+    return keys.hint("broadcast" if count <= limit else "merge")
 
 
 def lookup_join(
@@ -26,7 +31,7 @@ def lookup_join(
 
 
 def rows_sharing_ids(
-    table: DataFrame, batch: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS
+    table: DataFrame, batch: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
     """The rows of a large stored table whose id occurs in ``batch``.
 
@@ -36,6 +41,5 @@ def rows_sharing_ids(
     size, lowest, highest = batch.agg(F.count(ID), F.min(ID), F.max(ID)).first()
     if size == 0:
         return table.limit(0)
-    ids = batch.select(ID)
-    ids = F.broadcast(ids) if size <= max_broadcast else ids.distinct().hint("merge")
+    ids = broadcast_if_few(batch.select(ID).distinct(), size, max_broadcast)
     return lookup_join(table.where(F.col(ID).between(lowest, highest)), ids, [ID], "left_semi")

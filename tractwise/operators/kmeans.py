@@ -6,7 +6,7 @@ Each pass is one aggregation over the points; only the k centres leave the clust
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.numbering import number_rows
@@ -27,20 +27,29 @@ def spread_centres(points: DataFrame, features: Sequence[str], count: int) -> li
     numbered = number_rows(points.select(*features), features, "_number")
     size = numbered.count()
     count = min(count, size)
-    chosen = [(2 * index + 1) * size // (2 * count) + 1 for index in range(count)]
-    return [tuple(row[1:]) for row in sorted(numbered.where(F.col("_number").isin(chosen)).collect())]
+    numbers = [(2 * index + 1) * size // (2 * count) + 1 for index in range(count)]
+    chosen = numbered.where(F.col("_number").isin(numbers)).collect()
+    return [tuple(row[1:]) for row in sorted(chosen)]
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """A struct: the squared ``distance`` to the nearest centre and its ``index``, lowest first."""
+def assign(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> DataFrame:
+    """Add the index of the nearest ``centre``, the lowest on a tie, and its ``squared_distance``."""
+    values = ", ".join(f"{value!r}D" for centre in centres for value in centre)
 
-    def choice(index: int, centre: Centre) -> str:
-        offsets = [f"(`{name}` - {value!r}D)" for name, value in zip(features, centre)]
-        squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        return f"struct({squares} AS distance, {index} AS index)"
+    def squared_distance(index: int) -> str:
+        start = index * len(features)
+        offsets = (f"(`{name}` - _centres[{i}])" for i, name in enumerate(features, start))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    choices = [choice(index, centre) for index, centre in enumerate(centres)]
-    return F.expr(choices[0] if len(choices) == 1 else f"least({', '.join(choices)})")
+    distances = ", ".join(map(squared_distance, range(len(centres))))
+    # Out of a generator the centres are data, not constants, so all passes share compiled code.
+    return (
+        points.selectExpr("*", f"explode(array(array({values}))) AS _centres")
+        .selectExpr("*", f"array({distances}) AS _distances")
+        .withColumn("squared_distance", F.array_min("_distances"))
+        .withColumn("centre", F.expr("int(array_position(_distances, squared_distance)) - 1"))
+        .drop("_centres", "_distances")
+    )
 
 
 def lloyd(
@@ -48,17 +57,21 @@ def lloyd(
 ) -> Clustering:
     """Move each centre to the weighted mean of its points, ``passes`` times or until none moves.
 
-    A centre without points stays. ``points`` is read once per pass and should be materialized.
+    A centre without points stays.
     """
     centres, weights = list(centres), [0] * len(centres)
     total = F.sum(weight)
     means = [F.sum(F.col(name) * F.col(weight)) / total for name in features]
-    for _ in range(passes if centres else 0):
-        assigned = points.groupBy(nearest_centre(features, centres)["index"].alias("index"))
-        moved, weights = list(centres), [0] * len(centres)
-        for index, size, *mean in assigned.agg(total, *means).collect():
-            moved[index], weights[index] = tuple(mean), size
-        if moved == centres:
-            break
-        centres = moved
+    points = points.select(*features, weight).cache()
+    try:
+        for _ in range(passes if centres else 0):
+            sums = assign(points, features, centres).groupBy("centre").agg(total, *means)
+            moved, weights = list(centres), [0] * len(centres)
+            for index, size, *mean in sums.collect():
+                moved[index], weights[index] = tuple(mean), size
+            if moved == centres:
+                break
+            centres = moved
+    finally:
+        points.unpersist()
     return Clustering(centres, weights)

@@ -14,7 +14,7 @@ from tractwise.functions.dates import period_number
 from tractwise.functions.sphere import AXES, distance_m, in_space
 from tractwise.operators.columns import union_batches
 from tractwise.operators.components import connected_components
-from tractwise.operators.joins import lookup_join
+from tractwise.operators.joins import broadcast_if_few, lookup_join
 from tractwise.workspace import materialize
 
 # The most comparisons that one point, or one pair of cubes, makes without splitting further.
@@ -22,6 +22,9 @@ MAX_COMPARISONS = 256
 _SPLIT = 4
 # Distances in space are trusted to a micrometre, and no cube is split below that.
 _TOLERANCE_M = 1e-6
+# Just over the square root of 3, which is a cube's diagonal in sides.
+_DIAGONAL = 1.75
+_CUBES_PER_BLOCK = 10
 
 
 def nearest_within(
@@ -35,30 +38,31 @@ def nearest_within(
     attributes = [name for name in targets.columns if name not in ("lat", "long")]
     sites = targets.groupBy("lat", "long").agg(F.min(F.struct(*attributes)).alias("target"))
     sites = materialize(_place(sites))
-    side = 2.0 * radius_m
+    side = 1.5 * radius_m
+    at = F.col("at")
     spots = _place(points.select("lat", "long").distinct())
-    here = _box_at(F.col("at"))
-    frontier = spots.withColumn("parent", _cubes_near(here, radius_m, side * _SPLIT))
+    frontier = _with_cubes_near(spots, "parent", _box_at(at), radius_m, side * _SPLIT)
 
+    to_box = _gap(_box_at(at), F.col("box"))
+    to_member = _gap(_box_at(at), _box_at(F.col("member")))
+    member = F.struct(*(F.min_by(at[axis], at["x"]).alias(axis) for axis in AXES))
+    summary = (F.count("*").alias("size"), _box().alias("box"), member.alias("member"))
     compared = []
     while True:
-        in_cubes = sites.withColumns({"parent": _cube(side * _SPLIT), "cube": _cube(side)})
-        cubes = in_cubes.groupBy("parent", "cube").agg(
-            F.count("*").alias("size"), _box().alias("box"), F.min("at").alias("member")
-        )
-        # No cube beyond the nearest member seen so far can hold the answer.
-        seen = F.min(_gap(here, _box_at(F.col("member")))).over(Window.partitionBy("lat", "long"))
+        in_cubes = sites.withColumns({"parent": _cube(at, side * _SPLIT), "cube": _cube(at, side)})
         crowded = (F.col("size") > max_comparisons) & F.lit(side > _TOLERANCE_M)
         reach = materialize(
-            frontier.join(cubes, "parent")
-            .where(_gap(here, F.col("box")) <= radius_m + _TOLERANCE_M)
-            .withColumn("seen", seen)
-            .where(_gap(here, F.col("box")) <= F.col("seen") + _TOLERANCE_M)
-            .select("lat", "long", "at", "cube", crowded.alias("crowded"))
+            frontier.join(in_cubes.groupBy("parent", "cube").agg(*summary), "parent")
+            .select(*spots.columns, "cube", "size", to_box.alias("gap"), to_member.alias("seen"))
+            .where(F.col("gap") <= radius_m + _TOLERANCE_M)
+            # No cube beyond the nearest member of any other can hold the answer.
+            .withColumn("seen", F.min("seen").over(Window.partitionBy("lat", "long")))
+            .where(F.col("gap") <= F.col("seen") + _TOLERANCE_M)
+            .select(*spots.columns, "cube", crowded.alias("crowded"))
         )
         members = in_cubes.select("cube", "target", F.struct("lat", "long").alias("site"))
         compared.append(reach.where("NOT crowded").join(members, "cube"))
-        frontier = reach.where("crowded").select("lat", "long", "at", F.col("cube").alias("parent"))
+        frontier = reach.where("crowded").select(*spots.columns, F.col("cube").alias("parent"))
         if frontier.isEmpty():
             break
         side /= _SPLIT
@@ -86,65 +90,69 @@ def cluster_events(
     Events in one cube with a diagonal below the radius, and in one period as long as the gap, are
     all linked. Each such group is one node, and only links between groups are searched for.
     """
-    events = materialize(_place(events).withColumn("period", period_number(F.col("time"), gap)))
-    side = radius_m / 1.75
-    groups = materialize(_summarize(events, side))
-    links = _links(events, _nearby_pairs(groups, radius_m), side, radius_m, gap, max_comparisons)
-    labelled = materialize(
-        groups.join(connected_components(links), "node", "left").select(
-            "key", "node", "events", "first", F.coalesce("component", "node").alias("component")
-        )
+    events = _place(materialize(events.withColumn("period", period_number(F.col("time"), gap))))
+    side = radius_m / _DIAGONAL
+    groups = materialize(_summarize(events, side, "kind", "period"))
+    pairs = _nearby_pairs(groups, radius_m, side)
+    components = connected_components(_links(events, pairs, side, radius_m, gap, max_comparisons))
+
+    alone = groups.select("key", "node", "events", "first.time")
+    linked = materialize(alone.join(components, "node"))
+    clusters = linked.groupBy("component").agg(F.min("node"), F.sum("events"), F.min("time"))
+    by_group = (
+        lookup_join(linked.select("key", "component"), clusters, ["component"])
+        .drop("component")
+        .union(alone.join(linked, "node", "left_anti").select(*alone.columns))
+        .toDF("key", "cluster_id", "cluster_size", "started_at")
     )
-    clusters = labelled.groupBy("component").agg(
-        F.min("node").alias("cluster_id"),
-        F.sum("events").alias("cluster_size"),
-        F.min("first.time").alias("started_at"),
-    )
-    by_group = lookup_join(labelled.select("key", "component"), clusters, ["component"])
-    members = events.select("id", _key(side).alias("key"))
-    return lookup_join(members, by_group, ["key"]).drop("key", "component")
+    return events.select("id", _key(side).alias("key")).join(by_group, "key").drop("key")
 
 
 def _key(side: float) -> Column:
-    return F.struct("kind", "period", _cube(side).alias("cube"))
+    return F.concat_ws(" ", _cube(F.col("at"), side), "period", "kind")
 
 
-def _summarize(events: DataFrame, side: float) -> DataFrame:
-    """One row per kind, period and cube, with its box and its first and last event."""
-    event = F.struct("time", "lat", "long")
-    return events.groupBy(_key(side).alias("key"), _key(side * _SPLIT).alias("parent")).agg(
+def _summarize(events: DataFrame, side: float, *carried: str | Column) -> DataFrame:
+    """One row per ``key`` of cube, period and kind, with its box and its first and last event."""
+    first, last = (
+        F.struct(*(pick(name, "time").alias(name) for name in ("time", "lat", "long")))
+        for pick in (F.min_by, F.max_by)
+    )
+    return events.groupBy(_key(side).alias("key"), *carried).agg(
         F.min("id").alias("node"),
         F.count("*").alias("events"),
         _box().alias("box"),
-        F.min(event).alias("first"),
-        F.max(event).alias("last"),
+        first.alias("first"),
+        last.alias("last"),
     )
 
 
-def _nearby_pairs(groups: DataFrame, radius_m: float) -> DataFrame:
+def _as_early() -> Column:
+    return F.struct("key", "events", "box", "last").alias("early")
+
+
+def _as_late() -> Column:
+    return F.struct("key", "events", "box", "first").alias("late")
+
+
+def _nearby_pairs(groups: DataFrame, radius_m: float, side: float) -> DataFrame:
     """Pair each group, once, with those around it in the same or the next period.
 
     A block holds a bounded number of cubes, so every group has a bounded number of partners.
     """
-    block_m = 4.0 * radius_m
-    group = F.struct("key", "events", "box", "first", "last")
-    period = F.col("key.period")
-    early = groups.select(
-        "key.kind",
-        F.explode(F.array(period, period + 1)).alias("period"),
-        F.col("node").alias("a"),
-        group.alias("early"),
-    ).withColumn("block", _cubes_near(F.col("early.box"), radius_m * (1 + 1 / 1.75), block_m))
-    late = groups.select(
-        "key.kind",
-        "key.period",
-        _cube(block_m, "box.low").alias("block"),
+    block_m = _CUBES_PER_BLOCK * side
+    early = _with_cubes_near(groups, "block", F.col("box"), radius_m + side, block_m).select(
+        "block", "period", "kind", F.col("node").alias("a"), _as_early()
+    )
+    late = groups.withColumn("lead", F.explode(F.lit([0, 1]))).select(
+        _cube(F.col("box.low"), block_m).alias("block"),
+        (F.col("period") - F.col("lead")).alias("period"),
+        "kind",
+        "lead",
         F.col("node").alias("b"),
-        group.alias("late"),
+        _as_late(),
     )
-    pairs = early.join(late, ["kind", "period", "block"])
-    once = (F.col("early.key.period") < F.col("period")) | (F.col("a") < F.col("b"))
-    return pairs.where(once).select("a", "b", "early", "late")
+    return early.join(late, ["block", "period", "kind"]).where("lead = 1 OR a < b")
 
 
 def _links(
@@ -156,44 +164,43 @@ def _links(
     max_comparisons: int,
 ) -> DataFrame:
     """The pairs of nodes ``a``, ``b`` with at least one link between their events."""
-    possible = (_gap(F.col("early.box"), F.col("late.box")) <= radius_m + _TOLERANCE_M) & (
-        F.col("late.first.time") - F.col("early.last.time") <= F.lit(gap)
-    )
-    comparisons = F.col("early.events").cast("double") * F.col("late.events")
+    close = _gap(F.col("early.box"), F.col("late.box")) <= radius_m + _TOLERANCE_M
+    soon = F.col("late.first.time") - F.col("early.last.time") <= F.lit(gap)
+    proven = _distance(F.col("early.last"), F.col("late.first")) <= radius_m
+    few = F.col("early.events").cast("double") * F.col("late.events") <= max_comparisons
     links = []
     while True:
-        verdict = (
-            F.when(_distance(F.col("early.last"), F.col("late.first")) <= radius_m, "linked")
-            .when((comparisons <= max_comparisons) | F.lit(side <= _TOLERANCE_M), "compare")
-            .otherwise("split")
-        )
+        verdict = F.when(proven, "linked").when(few | F.lit(side <= _TOLERANCE_M), "compare")
         judged = materialize(
-            pairs.where(possible)
-            .select("a", "b", verdict.alias("verdict"), "early.key", "late.key")
+            pairs.where(close & soon)
+            .select("a", "b", verdict.otherwise("split"), "early.key", "late.key")
             .toDF("a", "b", "verdict", "early_key", "late_key")
         )
-        links.append(judged.where("verdict = 'linked'").select("a", "b"))
-        links.append(_compare(judged.where("verdict = 'compare'"), events, side, radius_m, gap))
-        crowded = judged.where("verdict = 'split'")
-        if crowded.isEmpty():
+        linked = judged.where("verdict = 'linked'").select("a", "b")
+        links.append(linked)
+
+        undecided = judged.where("verdict != 'linked'")
+        open_pairs, to_split = undecided.selectExpr("count(*)", "any(verdict = 'split')").first()
+        open_keys = undecided.select(F.explode(F.array("early_key", "late_key")).alias("key"))
+        open_keys = broadcast_if_few(open_keys.distinct(), 2 * open_pairs)
+        events = materialize(lookup_join(events.withColumn("key", _key(side)), open_keys, ["key"], "semi"))
+        links.append(_compare(judged.where("verdict = 'compare'"), events, radius_m, gap))
+        if not to_split:
             return union_batches(links)
+
+        parts = materialize(_summarize(events, side / _SPLIT, _key(side).alias("parent")))
         side /= _SPLIT
-        parts = materialize(_summarize(events, side)).select(
-            "parent", F.struct("key", "events", "box", "first", "last")
-        )
         pairs = (
-            crowded.join(links[-2], ["a", "b"], "left_anti")
-            .join(parts.toDF("early_key", "early"), "early_key")
-            .join(parts.toDF("late_key", "late"), "late_key")
+            lookup_join(judged.where("verdict = 'split'"), linked.distinct(), ["a", "b"], "anti")
+            .join(parts.select(F.col("parent").alias("early_key"), _as_early()), "early_key")
+            .join(parts.select(F.col("parent").alias("late_key"), _as_late()), "late_key")
         )
 
 
-def _compare(
-    pairs: DataFrame, events: DataFrame, side: float, radius_m: float, gap: timedelta
-) -> DataFrame:
+def _compare(pairs: DataFrame, events: DataFrame, radius_m: float, gap: timedelta) -> DataFrame:
     """Settle pairs of small cubes by comparing their distinct positions."""
     visits = (
-        events.groupBy(_key(side).alias("key"), "lat", "long")
+        events.groupBy("key", "lat", "long")
         .agg(F.min("time").alias("first"), F.max("time").alias("last"))
         .select("key", F.struct("lat", "long", "first", "last"))
     )
@@ -215,8 +222,21 @@ def _distance(one: Column, other: Column) -> Column:
     return distance_m(one["lat"], one["long"], other["lat"], other["long"])
 
 
-def _cube(side: float, at: str = "at") -> Column:
-    return F.struct(*(F.floor(F.col(f"{at}.{axis}") / side).alias(axis) for axis in AXES))
+def _cube(point: Column, side: float) -> Column:
+    """The name of the point's cube. Text sorts and joins much faster than a struct."""
+    return F.concat_ws(" ", *(F.floor(point[axis] / side) for axis in AXES))
+
+
+def _with_cubes_near(
+    rows: DataFrame, name: str, box: Column, reach_m: float, side: float
+) -> DataFrame:
+    """Each row once per cube that comes within ``reach_m`` of its box along every axis."""
+    reach_m += _TOLERANCE_M
+    for axis in AXES:
+        first = F.floor((box["low"][axis] - reach_m) / side)
+        last = F.floor((box["high"][axis] + reach_m) / side)
+        rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
+    return rows.withColumn(name, F.concat_ws(" ", *AXES)).drop(*AXES)
 
 
 def _box() -> Column:
@@ -236,21 +256,3 @@ def _gap(one: Column, other: Column) -> Column:
         for a in AXES
     )
     return F.sqrt(x * x + y * y + z * z)
-
-
-def _cubes_near(box: Column, reach_m: float, side: float) -> Column:
-    """A generator of the cubes that come within ``reach_m`` of the box along every axis."""
-    reach_m += _TOLERANCE_M
-    xs, ys, zs = (
-        F.sequence(
-            F.floor((box["low"][axis] - reach_m) / side),
-            F.floor((box["high"][axis] + reach_m) / side),
-        )
-        for axis in AXES
-    )
-
-    def line(x: Column, y: Column) -> Column:
-        return F.transform(zs, lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-
-    planes = F.transform(xs, lambda x: F.flatten(F.transform(ys, lambda y: line(x, y))))
-    return F.explode(F.flatten(planes))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.columns import is_among, small_table
-from tractwise.operators.joins import lookup_join
+from tractwise.operators.joins import broadcast_if_few, lookup_join
 from tractwise.schema import ID, ddl
 from tractwise.sources import files
 from tractwise.sources.lake import replace_partitions
@@ -61,10 +61,12 @@ class MergedTable:
             replace_partitions(changes.hint("rebalance", self.partition), self.folder, self.partition)
             return
         changes = materialize(changes)
-        if changes.isEmpty():
+        if (count := changes.count()) == 0:
             return
-        kept = lookup_join(self.partitions_of(changes), changes.select(*self.keys), self.keys, "anti")
-        merged = kept.unionByName(changes).hint("rebalance", self.partition)
+        keys = broadcast_if_few(changes.select(*self.keys), count)
+        # The rows that stay come from their partitions' files and need no shuffle to return there.
+        kept = lookup_join(self.partitions_of(changes), keys, self.keys, "left_anti")
+        merged = kept.unionByName(changes.hint("rebalance", self.partition))
         writer = merged.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._staged, mode="overwrite", partitionBy=self.partition)
         files.touch(self.spark, f"{self._staged}/_SWAPPING")

@@ -71,9 +71,10 @@ def sync_stream(arrivals: Arrivals, warehouse_table: str) -> None:
         if lake.BATCH in stored.columns:
             # A replay replaces its own batch, so the rows in that one do not count as held.
             stored = stored.where(F.col(lake.BATCH) != batch)
-        distinct = materialize(rows.distinct())
-        held = conform(rows_sharing_ids(stored, distinct)).distinct()
-        catalog.append_batch(distinct.subtract(held), warehouse_table, batch)
+        held = conform(rows_sharing_ids(stored, rows)).withColumn("is_new", F.lit(False))
+        both = rows.withColumn("is_new", F.lit(True)).unionByName(held)
+        distinct = both.groupBy(*BUSINESS_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+        catalog.append_batch(distinct.where("is_new").drop("is_new"), warehouse_table, batch)
 
     arrivals.process(appending=Output(arrivals.read("request_lake").select(*BUSINESS_COLUMNS), append))
     spark.catalog.refreshTable(warehouse_table)
