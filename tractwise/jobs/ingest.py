@@ -20,6 +20,7 @@ from tractwise.sources.feed import read_boundaries, read_entries
 from tractwise.sources.geocoder import Geocoder
 from tractwise.sources.quarantine import quarantine
 from tractwise.sources.snapshot import read_table
+from tractwise.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,14 @@ class IngestLocations:
     lake_table: str
     quarantine: str
 
+    @classmethod
+    def within(
+        cls, home: Workspace, feed: str, boundaries: str, addresses: str | None = None
+    ) -> "IngestLocations":
+        """A load into the lake and the quarantine of a workspace."""
+        outputs = (home.path("lake"), home.table("request_lake"), home.path("quarantine"))
+        return cls(feed, boundaries, addresses, *outputs)
+
 
 @dataclass(frozen=True)
 class IngestReport:

@@ -43,14 +43,7 @@ def category_days(data: Snapshot) -> DataFrame:
 
 def ingest_locations(data: Snapshot, work: Workspace, feed: str) -> IngestLocations:
     """A load of the named feed table into the workspace's lake."""
-    return IngestLocations(
-        feed=data.path(feed),
-        boundaries=data.path("tract_boundaries"),
-        addresses=data.path("address_points"),
-        lake=work.path("lake"),
-        lake_table=work.table("request_lake"),
-        quarantine=work.path("quarantine"),
-    )
+    return IngestLocations.within(work, *map(data.path, (feed, "tract_boundaries", "address_points")))
 
 
 def copy_lake(data: Snapshot, locations: IngestLocations) -> None:

@@ -1,6 +1,6 @@
 -- uses: staged
 -- The current copy of every request, with its close time and whether it has a real position.
-SELECT *, abs(lat) BETWEEN 1 AND 90 AND abs(long) <= 180 AS is_located,
+SELECT *, isfinite(lat + long) AND abs(lat) BETWEEN 1 AND 90 AND abs(long) <= 180 AS is_located,
        CASE WHEN regexp_full_match(closed_date,
                                    '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
                  AND try_cast(closed_date AS TIMESTAMP) >= requested_datetime

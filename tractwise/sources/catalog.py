@@ -51,7 +51,7 @@ def register_folder(
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({ddl(types)}) USING parquet "
             f"OPTIONS ({settings}) {layout} LOCATION :folder",
-            args=name | {"folder": folder},
+            args=name | {"folder": files.qualified(spark, folder)},
         )
     if partition is not None:
         spark.catalog.recoverPartitions(table)

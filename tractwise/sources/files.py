@@ -32,10 +32,15 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"Could not rename {location} to {new_location}.")
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root, so that it means the same everywhere."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def overlap(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two locations are the same, or one lies inside the other."""
-    resolved = (_resolve(spark, location) for location in (one, other))
-    outer, inner = sorted(f"{fs.makeQualified(path).toString()}/" for fs, path in resolved)
+    outer, inner = sorted(f"{qualified(spark, location).rstrip('/')}/" for location in (one, other))
     return inner.startswith(outer)
 
 
