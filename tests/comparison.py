@@ -4,8 +4,10 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
+from tractwise.plans.statements import complete
 from tractwise.sources.snapshot import TABLES
 
 
@@ -19,6 +21,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> pd.DataFrame:
+    """Run a statement that may read the tables and the shared relations."""
+    return connect(data_dir).sql(complete(statement)).to_arrow_table().to_pandas()
+
+
 def differences(actual: pa.Table, expected: pa.Table) -> list:
     """The first differences in columns, types or rows. Row order does not count; repeats do."""
     layouts = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_city
-from tests.builders import write_folder
+from tests.builders import add_file, box, polygon, write_folder
+from tractwise.jobs.ingest import IngestLocations
+from tractwise.schema import NEIGHBORHOOD, TRACT
 from tractwise.session import build_session
 from tractwise.workspace import Workspace
 
@@ -48,6 +50,21 @@ def work(spark):
     return Workspace.fresh(spark, "test")
 
 
+@pytest.fixture
+def locations(work, tmp_path):
+    """A load with one tract, one known address inside it, and as yet no feed and no lake."""
+    tract = {TRACT: "01", NEIGHBORHOOD: "Hill", "the_geom": polygon(box(-100, 40, -99, 41))}
+    address = {"point_id": 1, "address": "1 OAK ST", "lat": 40.5, "long": -99.5}
+    return IngestLocations(
+        feed=str(tmp_path / "feed"),
+        boundaries=add_file(tmp_path / "tracts", "tract_boundaries", [tract]),
+        addresses=add_file(tmp_path / "addresses", "address_points", [address]),
+        lake=str(tmp_path / "lake"),
+        lake_table=work.table("lake"),
+        quarantine=str(tmp_path / "quarantine"),
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

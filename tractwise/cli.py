@@ -126,7 +126,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
     """Land the feed pages that arrived since the last run, late records included."""
     home = _home(spark, options)
-    loads.ingest_stream(spark, _locations(home, options), home.path("checkpoints", "ingest"))
+    arrivals = Arrivals(spark, options.feed, home.path("checkpoints", "ingest"))
+    loads.ingest_stream(arrivals, _locations(home, options))
 
 
 def _stream_sync(spark: SparkSession, options: Namespace) -> None:

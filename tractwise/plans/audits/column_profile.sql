@@ -1,4 +1,3 @@
--- uses: warehouse_rows
 WITH counts AS (
     SELECT column_name, value, count(*) AS times
     FROM (SELECT COLUMNS(*)::VARCHAR

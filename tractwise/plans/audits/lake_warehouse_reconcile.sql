@@ -1,4 +1,3 @@
--- uses: lake_rows, warehouse_rows, cursors
 WITH landed AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM lake_rows),
      held AS (SELECT DISTINCT * FROM warehouse_rows),
      counts AS (

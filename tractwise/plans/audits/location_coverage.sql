@@ -1,4 +1,3 @@
--- uses: typed_feed, repair_positions, tract_of_point
 SELECT last_day(requested_datetime) AS month_end_date, source,
        CASE WHEN f.lat IS NULL THEN 'no_coordinates'
             WHEN abs(f.lat) >= 1 THEN 'given'

@@ -1,4 +1,3 @@
--- uses: typed_feed, cursors
 SELECT service_request_id, max(f.requested_datetime) AS requested_datetime,
        min(fetched_at) AS first_fetched_at, count(*) AS records,
        ceil(date_diff('microsecond', max(f.requested_datetime), time_cursor) / 8.64e10)::INT

@@ -1,4 +1,3 @@
--- uses: choice_cells
 SELECT *, row_number() OVER (ranking ORDER BY sum_requests DESC, area) AS position,
        max(sum_requests) OVER ranking AS max_requests
 FROM (SELECT category, area_level, area, sum(daily_requests)::BIGINT AS sum_requests

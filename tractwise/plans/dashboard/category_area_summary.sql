@@ -1,4 +1,3 @@
--- uses: choice_cells, boundary_rings
 SELECT category, tractce, name, neighborhoods_analysis_boundaries, tract_requests,
        (SELECT sum(daily_requests)::BIGINT FROM choice_cells c
         WHERE c.category = t.category

@@ -1,4 +1,3 @@
--- uses: choice_cells, map_positions
 SELECT DISTINCT category, tractce, neighborhoods_analysis_boundaries,
        sum(daily_requests) OVER (PARTITION BY category, neighborhoods_analysis_boundaries)::BIGINT
            AS sum_requests,

@@ -1,4 +1,3 @@
--- uses: choice_cells, map_positions
 SELECT category, tractce, sum(daily_requests)::BIGINT AS sum_requests, tractce AS id, tract_int,
        object_id
 FROM choice_cells LEFT JOIN (FROM map_positions WHERE by_tract) USING (category, tractce)

@@ -1,4 +1,3 @@
--- uses: clicked_tracts, choice_cells
 WITH clicks AS (
     SELECT selection_id, list(tractce) AS tracts, list(neighborhoods_analysis_boundaries) AS around
     FROM clicked_tracts

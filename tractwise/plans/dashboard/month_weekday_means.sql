@@ -1,4 +1,3 @@
--- uses: cells
 SELECT neighborhoods_analysis_boundaries, month(requested_date)::INT AS month,
        isodow(requested_date)::INT AS dow_index, day_of_week, count(DISTINCT requested_date) AS days,
        sum(daily_requests)::BIGINT AS sum_requests,

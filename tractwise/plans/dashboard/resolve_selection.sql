@@ -1,2 +1 @@
--- uses: clicked_tracts
 SELECT * FROM clicked_tracts

@@ -1,4 +1,3 @@
--- uses: staged
 WITH lists AS (
     SELECT list_name, slice_value
     FROM staged UNPIVOT INCLUDE NULLS (slice_value FOR list_name IN (

@@ -1,4 +1,3 @@
--- uses: choice_cells
 WITH totals AS (
     SELECT category, trend_slice, slice_value, requested_date, sum(daily_requests)::BIGINT AS agg_value
     FROM choice_cells UNPIVOT (slice_value FOR trend_slice IN (

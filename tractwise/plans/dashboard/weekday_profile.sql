@@ -1,4 +1,3 @@
--- uses: staged
 WITH days AS (
     SELECT service_categories, requested_date,
            count(DISTINCT (agency_categories, service_request_id)) AS requests

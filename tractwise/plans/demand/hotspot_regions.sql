@@ -1,4 +1,3 @@
--- uses: current_requests
 WITH RECURSIVE dense AS (
     SELECT floor(lat * 128)::INT AS cell_y, floor(long * 128)::INT AS cell_x, count(*) AS requests
     FROM current_requests

@@ -1,4 +1,3 @@
--- uses: current_requests
 WITH RECURSIVE reports AS (
     SELECT service_request_id AS id, service_name, requested_datetime AS time, requested_date, lat, long
     FROM current_requests

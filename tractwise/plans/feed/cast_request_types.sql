@@ -1,2 +1 @@
--- uses: typed_feed
 SELECT * FROM typed_feed

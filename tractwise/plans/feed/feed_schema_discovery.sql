@@ -1,4 +1,3 @@
--- uses: page_objects
 WITH fields AS (
     SELECT DISTINCT ON (page_id, record_no, key) key, fetched_at,
            CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

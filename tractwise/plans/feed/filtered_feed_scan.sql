@@ -1,4 +1,3 @@
--- uses: page_records, cursors
 SELECT page_records.* EXCLUDE (fetched_at)
 FROM page_records, cursors
 WHERE time_cursor IS NULL

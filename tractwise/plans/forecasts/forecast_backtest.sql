@@ -1,4 +1,3 @@
--- uses: neighborhood_days
 WITH errors AS (
     SELECT neighborhoods_analysis_boundaries,
            (lag(requests, 7) OVER series - requests)::DOUBLE AS last_week,

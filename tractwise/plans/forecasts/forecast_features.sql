@@ -1,4 +1,3 @@
--- uses: neighborhood_days, daily_weather
 SELECT neighborhood_days.*, lag(requests) OVER series AS lag_1, lag(requests, 7) OVER series AS lag_7,
        if(row_number() OVER series > 28,
           avg(requests) OVER (series ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING), NULL) AS mean_28,

@@ -1,4 +1,3 @@
--- uses: current_requests, calendar, daily_weather
 WITH counts AS (
     SELECT service_categories, requested_date, count(service_request_id) AS requests
     FROM (SELECT DISTINCT service_categories FROM current_requests WHERE requested_date IS NOT NULL)

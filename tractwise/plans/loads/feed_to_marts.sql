@@ -1,4 +1,3 @@
--- uses: landable_records, pending_rows, categorized, cursors
 WITH synced AS (
     FROM request_warehouse
     UNION ALL BY NAME

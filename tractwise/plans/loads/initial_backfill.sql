@@ -1,2 +1 @@
--- uses: landable_records
 SELECT * EXCLUDE (facts) FROM landable_records WHERE facts.origin = 'feed'

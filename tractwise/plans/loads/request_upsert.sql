@@ -1,4 +1,3 @@
--- uses: typed_feed
 WITH sides AS (
     SELECT DISTINCT ON (is_change, service_request_id) *
     FROM (SELECT false AS is_change, * FROM request_warehouse

@@ -1,2 +1 @@
--- uses: pending_rows
 SELECT DISTINCT * EXCLUDE (landed_at) FROM pending_rows

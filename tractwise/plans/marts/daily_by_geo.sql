@@ -1,2 +1 @@
--- uses: cells
 SELECT * FROM cells

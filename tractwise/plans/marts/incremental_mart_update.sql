@@ -1,4 +1,3 @@
--- uses: pending_rows, categorized
 WITH synced AS (
     SELECT *, bool_or(landed_at IS NOT NULL) OVER (PARTITION BY requested_datetime::DATE) AS refreshed
     FROM (FROM request_warehouse UNION ALL BY NAME FROM pending_rows)

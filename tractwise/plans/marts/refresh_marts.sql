@@ -1,4 +1,3 @@
--- uses: staged
 SELECT mart, if(mart = 'weekly_by_geo', week_end_date, requested_date) AS period_date,
        if(mart = 'daily_total', NULL, s.tractce) AS tractce,
        if(mart = 'daily_total', NULL, s.neighborhoods_analysis_boundaries)

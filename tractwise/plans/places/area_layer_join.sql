@@ -1,4 +1,3 @@
--- uses: lake_rows, containment
 SELECT service_request_id, landed_at, lat, long, layer, area_id, area_name
 FROM lake_rows
 CROSS JOIN (SELECT DISTINCT layer FROM area_layers)

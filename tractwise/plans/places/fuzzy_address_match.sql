@@ -1,4 +1,3 @@
--- uses: repair_positions, located_points
 WITH missed AS (
     SELECT DISTINCT address FROM request_warehouse ANTI JOIN repair_positions USING (address)
     WHERE abs(lat) < 1 AND NOT regexp_matches(lower(address), 'intersection|specific address')

@@ -1,4 +1,3 @@
--- uses: current_requests, located_points
 WITH unnamed AS (
     SELECT service_request_id, lat, long FROM current_requests
     WHERE is_located AND contains(lower(address), 'specific address') IS NOT FALSE

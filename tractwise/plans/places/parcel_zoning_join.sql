@@ -1,4 +1,3 @@
--- uses: warehouse_rows, containment
 SELECT service_request_id, lat, long, parcel_id, zoning
 FROM warehouse_rows
 LEFT JOIN (FROM containment JOIN zoning_parcels

@@ -1,4 +1,3 @@
--- uses: boundary_rings, boundary_edges
 WITH boundaries AS (
     SELECT 'tract_boundaries' AS source_table, tractce AS boundary_id FROM tract_boundaries
     UNION ALL SELECT 'area_layers', area_id::VARCHAR FROM area_layers

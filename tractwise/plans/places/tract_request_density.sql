@@ -1,4 +1,3 @@
--- uses: current_requests, tract_of_point, boundary_rings
 WITH rings AS (
     SELECT boundary_id AS tractce, is_hole, [p[2] FOR p IN ring] AS lats,
            abs(list_sum([(e[1][1] - ring[1][1]) * (e[2][2] - ring[1][2])

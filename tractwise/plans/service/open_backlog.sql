@@ -1,4 +1,3 @@
--- uses: current_requests, calendar
 SELECT agency_categories, c.requested_date AS calendar_date,
        count(*) FILTER (r.requested_date = c.requested_date) AS opened,
        count(*) FILTER (close_time::DATE = c.requested_date) AS closed,

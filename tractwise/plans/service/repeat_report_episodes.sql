@@ -1,4 +1,3 @@
--- uses: current_requests
 WITH reports AS (
     SELECT service_request_id, service_name, requested_datetime AS time,
            regexp_replace(trim(upper(address), ' '), ' +', ' ', 'g') AS place

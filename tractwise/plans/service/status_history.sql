@@ -1,2 +1 @@
--- uses: status_periods
 SELECT * FROM status_periods

@@ -1,4 +1,3 @@
--- uses: page_records
 -- The fetched records and the records of the pages, with what is wrong with each.
 SELECT *, regexp_full_match(service_request_id, '\d{1,18}') IS NOT TRUE AS bad_id,
        len([t FOR t IN [requested_datetime, updated_datetime]

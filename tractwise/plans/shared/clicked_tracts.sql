@@ -1,4 +1,3 @@
--- uses: map_positions, choice_cells
 -- The tracts that each saved view clicked, with the neighborhoods they are stored under.
 SELECT DISTINCT selection_id, object_id, p.tractce, neighborhoods_analysis_boundaries
 FROM map_selections s

@@ -1,4 +1,3 @@
--- uses: boundary_edges, typed_records
 -- Every point that occurs in any table, with each outline that it is inside.
 WITH points AS (
     SELECT lat, long FROM request_warehouse UNION SELECT lat, long FROM request_lake

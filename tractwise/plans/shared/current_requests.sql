@@ -1,4 +1,3 @@
--- uses: staged
 -- The current copy of every request, with its close time and whether it has a real position.
 SELECT *, isfinite(lat + long) AND abs(lat) BETWEEN 1 AND 90 AND abs(long) <= 180 AS is_located,
        CASE WHEN regexp_full_match(closed_date,

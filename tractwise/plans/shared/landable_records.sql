@@ -1,4 +1,3 @@
--- uses: typed_records, repair_positions, tract_of_point, cursors
 -- Well-formed records, repaired and tagged, with the facts that decide whether a load takes them.
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY r) = 1 AS is_first_copy

@@ -1,4 +1,3 @@
--- uses: choice_cells
 -- The number of each tract on the map of every category choice and area level.
 WITH shown AS (
     SELECT DISTINCT category, tractce, tract_int, b.neighborhoods_analysis_boundaries

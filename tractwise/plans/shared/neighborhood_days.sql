@@ -1,4 +1,3 @@
--- uses: current_requests, calendar
 -- Current requests per neighborhood and calendar date, zeros included.
 SELECT neighborhoods_analysis_boundaries, requested_date, count(service_request_id) AS requests
 FROM (SELECT DISTINCT neighborhoods_analysis_boundaries FROM current_requests

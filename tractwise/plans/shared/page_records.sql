@@ -1,4 +1,3 @@
--- uses: page_objects
 -- The feed columns of those records, as text.
 SELECT page_id, record_no, fetched_at, unnest(json_transform(record, '{
     "service_request_id": "VARCHAR", "requested_datetime": "VARCHAR", "closed_date": "VARCHAR",

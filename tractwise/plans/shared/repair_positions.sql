@@ -1,4 +1,3 @@
--- uses: located_points
 -- The position of every address that may be used for a repair.
 SELECT DISTINCT ON (address) address, lat, long
 FROM located_points

@@ -1,4 +1,3 @@
--- uses: warehouse_rows, categorized
 -- Every warehouse row with its calendar and category columns.
 SELECT w.*, requested_datetime::DATE AS requested_date, dayname(requested_date) AS day_of_week,
        requested_date + (7 - isodow(requested_date))::INT AS week_end_date,

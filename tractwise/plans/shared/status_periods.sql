@@ -1,4 +1,3 @@
--- uses: typed_feed
 -- Each request's periods of equal status and agency, from the lake and the feed.
 WITH states AS (
     SELECT DISTINCT ON (service_request_id, updated_datetime)

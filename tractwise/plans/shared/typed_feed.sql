@@ -1,3 +1,2 @@
--- uses: typed_records
 -- The well-formed fetched records.
 SELECT * EXCLUDE (origin) FROM typed_records WHERE origin = 'feed'

@@ -1,4 +1,3 @@
--- uses: checked_records
 -- The well-formed records with their types.
 SELECT * EXCLUDE (bad_id, bad_time, bad_coordinate, is_malformed) REPLACE (
     try_cast(service_request_id AS BIGINT) AS service_request_id,

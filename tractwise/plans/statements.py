@@ -1,13 +1,13 @@
 """The SQL statements that say what plans return.
 
-A statement may open with a line ``-- uses: a, b``. Each name is a relation defined in ``shared/``.
+Besides the tables, a statement may read any relation that is defined in ``shared/<name>.sql``.
 """
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
 _SHARED = _ROOT / "shared"
-_USES = "-- uses:"
 
 
 def all_statements() -> dict[str, str]:
@@ -17,19 +17,16 @@ def all_statements() -> dict[str, str]:
 
 
 def complete(statement: str) -> str:
-    """The statement with the shared relations that it needs put before it."""
-    relations = _relations(statement)
-    if not relations:
-        return statement
-    definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in relations.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
-
-
-def _relations(statement: str) -> dict[str, str]:
-    first_line = statement.lstrip().partition("\n")[0]
-    relations = {}
-    if first_line.startswith(_USES):
-        for name in map(str.strip, first_line.removeprefix(_USES).split(",")):
-            body = (_SHARED / f"{name}.sql").read_text("utf-8")
-            relations |= _relations(body) | {name: body}
-    return relations
+    """The statement with the shared relations that it mentions put before it."""
+    shared = {path.stem: path.read_text("utf-8") for path in _SHARED.glob("*.sql")}
+    definitions = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _needed(statement, shared))
+    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
+
+
+def _needed(statement: str, shared: dict[str, str]) -> list[str]:
+    """The names of the shared relations behind a statement, each after those it reads."""
+    names = []
+    for word in dict.fromkeys(re.findall(r"--.*|\w+", statement)):
+        if word in shared:
+            names += [*_needed(shared[word], shared), word]
+    return list(dict.fromkeys(names))

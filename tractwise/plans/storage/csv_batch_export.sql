@@ -1,2 +1 @@
--- uses: warehouse_rows
 SELECT if(COLUMNS(*)::VARCHAR = '', NULL, COLUMNS(*)) AS "\0" FROM warehouse_rows

@@ -14,7 +14,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work, arrivals = _start(spark, data_dir, "feed_pages")
     locations = inputs.ingest_locations(data, work, "feed_pages")
     inputs.copy_lake(data, locations)
-    loads.ingest_stream(spark, locations, arrivals.checkpoint)
+    loads.ingest_stream(arrivals, locations)
     return inputs.added_rows(spark.table(locations.lake_table))
 
 

@@ -1,4 +1,3 @@
--- uses: typed_feed
 SELECT service_request_id, requested_datetime, updated_datetime, closed_date, status_description,
        status_notes, agency_responsible, service_name, count(*) OVER copies AS records,
        min(fetched_at) OVER copies AS first_fetched_at, max(fetched_at) OVER copies AS last_fetched_at

@@ -1,4 +1,3 @@
--- uses: typed_feed, categorized
 SELECT requested_datetime::DATE AS requested_date, service_categories, agency_categories,
        dayname(requested_datetime) AS day_of_week, count(DISTINCT service_request_id) AS daily_requests
 FROM typed_feed JOIN categorized

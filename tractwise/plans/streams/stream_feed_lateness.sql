@@ -1,4 +1,3 @@
--- uses: checked_records, typed_feed
 WITH pulls AS (
     SELECT fetched_at, count(*) AS records, count(*) FILTER (is_malformed) AS malformed
     FROM checked_records

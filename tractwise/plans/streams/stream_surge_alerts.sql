@@ -1,4 +1,3 @@
--- uses: neighborhood_days
 WITH history AS (
     SELECT neighborhoods_analysis_boundaries, isodow(requested_date) AS weekday,
            sum(requests) AS total, count(*) AS days

@@ -1,2 +1 @@
--- uses: lake_rows, warehouse_rows
 SELECT * EXCLUDE (landed_at) FROM lake_rows EXCEPT SELECT * FROM warehouse_rows

@@ -1,4 +1,3 @@
--- uses: current_requests
 SELECT address, count(*) AS approx_requests, (sum(count(*)) OVER ())::BIGINT AS total_requests
 FROM current_requests
 WHERE NOT contains(lower(address), 'specific address')

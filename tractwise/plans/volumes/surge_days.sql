@@ -1,4 +1,3 @@
--- uses: neighborhood_days
 SELECT neighborhoods_analysis_boundaries, requested_date, requests,
        list_avg(earlier) AS baseline_mean, list_stddev_pop(earlier) AS baseline_sd
 FROM (SELECT *, list(requests) OVER (PARTITION BY neighborhoods_analysis_boundaries

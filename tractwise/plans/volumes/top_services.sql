@@ -1,4 +1,3 @@
--- uses: current_requests
 SELECT neighborhoods_analysis_boundaries, month_end_date,
        (row_number() OVER (area_month ORDER BY requests DESC, service_name))::INT AS position,
        service_name, requests, requests / sum(requests) OVER area_month AS share

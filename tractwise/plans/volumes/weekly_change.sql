@@ -1,4 +1,3 @@
--- uses: staged
 WITH taken AS (
     FROM staged WHERE requested_date IS NOT NULL AND neighborhoods_analysis_boundaries IS NOT NULL
 ), weeks AS (

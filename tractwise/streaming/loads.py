@@ -1,6 +1,6 @@
 """Both loads as streams. They use no cursor, so late records and low ids arrive too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.jobs.ingest import IngestLocations, Locator, without_ids_of
@@ -17,18 +17,14 @@ from tractwise.workspace import materialize
 
 
 def ingest_stream(
-    spark: SparkSession,
-    locations: IngestLocations,
-    checkpoint: str,
-    files_per_batch: int = Arrivals.files_per_batch,
-    geocoder: Geocoder | None = None,
+    arrivals: Arrivals, locations: IngestLocations, geocoder: Geocoder | None = None
 ) -> None:
     """Clean, repair, tag and land the records of arriving pages.
 
     Equal records land once, however far apart they arrive; the state holds a digest of each.
     Differing copies of an id all land, unless the lake got that id from anywhere but this stream.
     """
-    arrivals = Arrivals(spark, locations.feed, checkpoint, files_per_batch)
+    spark = arrivals.spark
     entries = with_reasons(PagedFeed(arrivals.read("feed_pages")).entries())
     # Rejects are told apart by their place in the feed, so every one of them is kept.
     digest = F.when(F.col("reason").isNull(), fingerprint(FEED_COLUMNS)).otherwise(
