@@ -55,7 +55,9 @@ def test_smoothing_solves_the_linear_system(spark, data_dir):
     assert list(wide["neighbors"].iloc[:, 0]) == list(touching.sum(axis=1))
     touching += np.diag(touching.sum(axis=1) == 0)
     system = 2 * np.eye(len(wide)) - touching / touching.sum(axis=1, keepdims=True)
-    assert np.abs(wide["smoothed"] - np.linalg.solve(system, wide["requests"])).max(axis=None) < 1e-10
+    # Not ``solve``, whose threads can hang in a process that has forked, as starting Spark does.
+    solution, *_ = np.linalg.lstsq(system, wide["requests"])
+    assert np.abs(wide["smoothed"].to_numpy() - solution).max() < 1e-10
 
 
 def test_weather_effects_match_least_squares(spark, data_dir):
