@@ -38,7 +38,7 @@ def test_batch_commands_build_on_each_other(spark, run, locations, tmp_path):
     run("sync")
     run("marts", "--after-id", "1")
     assert rows_of(stored("tables/daily_total"), COUNT) == {2: 1, 1: 1}
-    run("dashboard", "--boundaries", locations.boundaries, "--clicked", "0")
+    run("dashboard", *inputs[2:], "--clicked", "0", "--out", str(tmp_path / "home/dashboard"))
     assert rows_of(stored("dashboard/map"), TRACT, "sum_requests") == {("01", 3): 1}
     run("compact")
     assert rows_of(stored("compacted"), ID, "copies") == {(1, 2): 1, (2, 1): 1, (3, 1): 1}

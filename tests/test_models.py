@@ -85,11 +85,11 @@ def test_a_stored_day_ahead_model_forecasts_tomorrow_without_weather(spark, tmp_
         counts = series(spark, days, f"if(id = {days - 1}, {last}, if(id % 7 = 0, 30, 10))")
         return day_ahead.model_inputs(counts, "area", no_weather(spark))
 
-    assert day_ahead.holdout_forecast(inputs(111, "10"), "area", str(tmp_path)).count() == 0
-    found = day_ahead.holdout_forecast(inputs(210, "9000"), "area", str(tmp_path))
+    assert day_ahead.holdout_forecast(inputs(111, "10"), "area", f"{tmp_path}/short").count() == 0
+    found = day_ahead.holdout_forecast(inputs(210, "9000"), "area", f"{tmp_path}/model")
     assert found.where("actual = 9000").first().forecast == pytest.approx(10, abs=1)
     tomorrow = inputs(211, "NULL").where("requests IS NULL")
-    model = spark.read.parquet(str(tmp_path))
+    model = spark.read.parquet(f"{tmp_path}/model")
     assert day_ahead.predict(tomorrow, model, "area").first().forecast == pytest.approx(30, abs=2)
 
 

@@ -233,8 +233,9 @@ def test_features_are_numbered_by_value_and_their_rings_closed(spark, tmp_path):
     ring = box(0.0001, 0, 1, 1)
     shapes = {"10": polygon(ring[:4]), "9": multipolygon([ring]), "010": "junk", "9A": polygon(ring)}
     tracts = table(spark, "tract_boundaries", [{TRACT: c, "the_geom": g} for c, g in shapes.items()])
-    geojson.write_features(number_features(tracts), str(tmp_path))
-    stored = {row[TRACT]: row for row in geojson.read_features(spark, str(tmp_path)).collect()}
+    folder = str(tmp_path / "features")
+    geojson.write_features(number_features(tracts), folder)
+    stored = {row[TRACT]: row for row in geojson.read_features(spark, folder).collect()}
     summary = {code: (r.object_id, r.geometry_type, r.positions) for code, r in stored.items()}
     assert summary == {"9": ("0", "MultiPolygon", 5), "010": ("1", None, None), "10": ("2", "Polygon", 5)}
     assert json.loads(stored["010"].feature)["geometry"] is None

@@ -1,16 +1,17 @@
 """Checks on the loads and on the quality of what they stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.analytics.places import count_tracts
 from tractwise.functions import dates
-from tractwise.functions.addresses import can_be_looked_up
+from tractwise.functions.addresses import can_be_looked_up, place_name
 from tractwise.functions.parsing import nan_to_null
-from tractwise.operators.columns import small_table
+from tractwise.operators.categories import CATEGORY_COLUMNS, OTHER, CategoryRules
+from tractwise.operators.columns import small_table, union_batches
 from tractwise.operators.copies import fingerprint
 from tractwise.operators.cursors import after_id, id_cursor, time_cursor
 from tractwise.operators.geocoding import repair_coordinates
-from tractwise.operators.joins import rows_sharing_ids
 from tractwise.operators.polygons import PolygonIndex
 from tractwise.schema import (
     AGENCY_CATEGORY,
@@ -64,13 +65,15 @@ def reconcile(lake: DataFrame, warehouse: DataFrame) -> DataFrame:
     ``skipped`` ones lie below the id cursor and never will.
     """
     highest = F.lit(id_cursor(warehouse)).cast("bigint")
+    # Most of the history is older than the lake, and the scan can skip it.
+    overlapping = warehouse.where(F.col(ID) >= lake.agg(F.min(ID)).first()[0])
 
     def versions(rows: DataFrame, in_lake: bool) -> DataFrame:
         return rows.select(ID, fingerprint().alias("version"), F.lit(in_lake).alias("in_lake"))
 
     sides = (
         versions(lake, True)
-        .union(versions(rows_sharing_ids(warehouse, lake), False))
+        .union(versions(overlapping, False))
         .groupBy(ID, "version")
         .agg(F.bool_or("in_lake").alias("landed"), F.bool_or(~F.col("in_lake")).alias("stored"))
     )
@@ -84,7 +87,8 @@ def reconcile(lake: DataFrame, warehouse: DataFrame) -> DataFrame:
         .when(F.col(ID) <= highest, "skipped")
         .otherwise("pending")
     )
-    return counts.where("missing_versions > 0").select(ID, finding.alias("finding"), *counts.columns[1:])
+    lacking = counts.where("missing_versions > 0")
+    return lacking.select(ID, finding.alias("finding"), *counts.columns[1:])
 
 
 def mart_additivity(staged: DataFrame) -> DataFrame:
@@ -115,13 +119,15 @@ def profile_columns(table: DataFrame) -> DataFrame:
     The table is read once. Its values are counted per column before they are shuffled, and the
     profile is taken from those counts.
     """
-    as_text = [
-        (nan_to_null(table[name]) + 0.0 if kind == "double" else table[name]).cast("string").alias(name)
-        for name, kind in table.dtypes
-    ]
+
+    def as_text(name: str, kind: str) -> Column:
+        # Adding zero turns -0.0 into 0.0, which it equals.
+        values = nan_to_null(table[name]) + 0.0 if kind == "double" else table[name]
+        return values.cast("string").alias(name)
+
     value, times = F.col("value"), F.col("count")
     profiles = (
-        table.select(*as_text)
+        table.select(*(as_text(*column) for column in table.dtypes))
         .unpivot([], table.columns, "column_name", "value")
         .groupBy("column_name", "value")
         .count()
@@ -136,7 +142,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
             F.max(F.when(value.isNotNull(), times)).alias("top_count"),
         )
     )
-    columns = small_table(table.sparkSession, table.dtypes, {"column_name": "string", "kind": "string"})
+    layout = {"column_name": "string", "kind": "string"}
+    columns = small_table(table.sparkSession, table.dtypes, layout)
     text_only = ("empty_count", "max_length", "top_value", "top_count")
     return (
         columns.join(profiles, "column_name", "left")
@@ -147,7 +154,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def location_coverage(requests: DataFrame, positions: DataFrame, tracts: PolygonIndex) -> DataFrame:
-    """By month and channel, how requests got a position or failed to, and how many are in a tract."""
+    """By month and channel, how requests got a position or did not, and how many are in a tract."""
     lat = F.col("lat")
     outcome = (
         F.when(F.col("repaired"), "repaired")
@@ -162,8 +169,29 @@ def location_coverage(requests: DataFrame, positions: DataFrame, tracts: Polygon
         .groupBy(month.alias(MONTH), "source", outcome.alias("outcome"), "lat", "long")
         .agg(F.count("*").alias("records"))
     )
-    placed = tracts.join(spots).groupBy(*spots.columns).agg(F.count(TRACT).alias("tracts"))
-    return placed.groupBy(MONTH, "source", "outcome").agg(
+    return count_tracts(spots, tracts).groupBy(MONTH, "source", "outcome").agg(
         F.sum("records").alias("records"),
         F.sum(F.when(F.col("tracts") > 0, F.col("records")).otherwise(0)).alias("in_tract"),
     )
+
+
+def uncategorized_values(requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """The service and agency names that end up as ``other``, for whoever keeps the rules.
+
+    ``likely_category`` is where a name would go if case and spacing did not matter.
+    """
+    exact = CategoryRules(rules)
+    lenient = CategoryRules(rules.withColumn("match_text", place_name(F.col("match_text"))))
+
+    def unmatched(source: str, category: str) -> DataFrame:
+        counts = (
+            exact.apply(requests.select(ID, source).dropna())
+            .where(F.col(category) == OTHER)
+            .groupBy(F.lit(source).alias("applies_to"), F.col(source).alias("value"))
+            .agg(F.count_distinct(ID).alias("requests"))
+        )
+        tidied = lenient.apply(counts.withColumn(source, place_name(F.col("value"))))
+        likely = F.nullif(F.col(category), F.lit(OTHER))
+        return tidied.select(*counts.columns, likely.alias("likely_category"))
+
+    return union_batches(unmatched(*columns) for columns in CATEGORY_COLUMNS.items())

@@ -34,7 +34,7 @@ def picker_values(rows: DataFrame) -> DataFrame:
     Null is a value and comes last. The category picker is led by ``all``.
     """
     lists = (SERVICE_CATEGORY, AGENCY_CATEGORY, NEIGHBORHOOD, TRACT)
-    combinations = rows.select(*lists).distinct().withColumn(CATEGORY_PICKER, F.col(SERVICE_CATEGORY))
+    combinations = rows.select(*lists, F.col(SERVICE_CATEGORY).alias(CATEGORY_PICKER)).distinct()
     values = combinations.select(each_column((*lists, CATEGORY_PICKER), "list_name", "slice_value"))
     everything = small_table(rows.sparkSession, [(CATEGORY_PICKER, ALL)], dict(values.dtypes))
     leads = (F.col("list_name") == CATEGORY_PICKER) & (F.col("slice_value") == ALL)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions import outlines
+from tractwise.functions.sphere import grid_square
 from tractwise.operators.columns import small_table
 from tractwise.operators.components import connected_components
 from tractwise.operators.geocoding import located
@@ -24,15 +25,13 @@ from tractwise.workspace import materialize
 _SMOOTHING_SWEEPS = 80
 
 
-def hotspot_regions(current: DataFrame, squares_per_degree: int = 128, factor: int = 2) -> DataFrame:
+def hotspot_regions(current: DataFrame, per_degree: int = 128, factor: int = 2) -> DataFrame:
     """Grid squares with ``factor`` times the mean count or more, joined into touching regions.
 
     A region is named by its southernmost square, and the westernmost of those.
     """
-    y, x = (F.floor(F.col(axis) * squares_per_degree).cast("int") for axis in ("lat", "long"))
-    squares = materialize(
-        located(current).groupBy(y.alias("cell_y"), x.alias("cell_x")).agg(F.count("*").alias("requests"))
-    )
+    square = grid_square(F.col("lat"), F.col("long"), per_degree)
+    squares = materialize(located(current).groupBy(*square).agg(F.count("*").alias("requests")))
     occupied, total = squares.agg(F.count("*"), F.sum("requests")).first()
     threshold = -(-factor * total // occupied) if occupied else 0
     row_length = 1 << 32
@@ -77,7 +76,8 @@ def tract_neighbors(boundaries: DataFrame) -> DataFrame:
         .agg(F.flatten(F.collect_set("meeting")).alias("met"))
     )
     others = F.array_except(F.coalesce("met", F.array()), F.array(TRACT))
-    return boundaries.join(meetings, TRACT, "left").select(TRACT, F.array_sort(others).alias("neighbors"))
+    neighbors = F.array_sort(others).alias("neighbors")
+    return boundaries.join(meetings, TRACT, "left").select(TRACT, neighbors)
 
 
 def smooth_weekly_counts(requests: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -86,9 +86,8 @@ def smooth_weekly_counts(requests: DataFrame, boundaries: DataFrame) -> DataFram
     Weeks are independent and are solved in parallel. One week has one row per tract of the layer,
     whatever the number of requests.
     """
-    counts = materialize(
-        requests.dropna(subset=WEEK).groupBy(TRACT, WEEK).agg(F.count_distinct(ID).alias("requests"))
-    )
+    tract_weeks = requests.dropna(subset=WEEK).groupBy(TRACT, WEEK)
+    counts = materialize(tract_weeks.agg(F.count_distinct(ID).alias("requests")))
     weeks = counts.agg(F.collect_set(WEEK)).scalar()
     grid = (
         tract_neighbors(boundaries)

@@ -24,8 +24,8 @@ MAP_KEYS = [CATEGORY, LEVEL]
 
 def area_totals(cells: DataFrame) -> DataFrame:
     """The mart's counts per category choice, tract and neighborhood, nulls included."""
-    totals = by_category(cells).groupBy(CATEGORY, TRACT, NEIGHBORHOOD).agg(F.sum(COUNT).alias(COUNT))
-    return materialize(totals)
+    areas = by_category(cells).groupBy(CATEGORY, TRACT, NEIGHBORHOOD)
+    return materialize(areas.agg(F.sum(COUNT).alias(COUNT)))
 
 
 def number_features(boundaries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -96,10 +96,11 @@ def rank_areas(totals: DataFrame, top: int | None = None) -> DataFrame:
 def summarize_boundaries(totals: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The boundaries that have requests, with the totals of their tract and own neighborhood."""
     usable = parse_outline(F.col("the_geom")).isNotNull()
+    per_neighborhood = _sums(totals, NEIGHBORHOOD, "neighborhood_requests")
     return (
         boundaries.select(*TRACT_COLUMNS, usable.alias("usable"))
         .join(_sums(totals, TRACT, "tract_requests"), TRACT)
-        .join(_sums(totals, NEIGHBORHOOD, "neighborhood_requests"), [CATEGORY, NEIGHBORHOOD], "left")
+        .join(per_neighborhood, [CATEGORY, NEIGHBORHOOD], "left")
         .select(CATEGORY, *TRACT_COLUMNS, "tract_requests", "neighborhood_requests", "usable")
     )
 

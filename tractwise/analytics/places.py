@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions import outlines
 from tractwise.functions.addresses import names_a_place
+from tractwise.functions.sphere import grid_square
 from tractwise.operators.fuzzy import match_addresses
 from tractwise.operators.geocoding import address_positions, candidate_addresses, located
 from tractwise.operators.polygons import PolygonIndex
@@ -31,11 +32,27 @@ def describe_outlines(boundaries: DataFrame, geometry: str = "the_geom") -> Data
 
 def place_in_layers(points: DataFrame, areas: DataFrame, layer: str = "layer") -> DataFrame:
     """Every point in every layer of ``areas``: one row per containing area, or one with nulls."""
-    names = areas.agg(F.collect_set(layer)).first()[0]
-    in_each_layer = points.withColumn(layer, F.explode(F.lit(sorted(names)).cast("array<string>")))
+    names = areas.agg(F.collect_set(layer)).scalar()
+    in_each_layer = points.withColumn(layer, names).withColumn(layer, F.explode(layer))
     return PolygonIndex.build(areas).join(in_each_layer, on=[layer])
 
 
+def count_tracts(spots: DataFrame, tracts: PolygonIndex) -> DataFrame:
+    """Add the number of ``tracts`` that contain each of the rows, which must be distinct."""
+    return tracts.join(spots).groupBy(*spots.columns).agg(F.count(TRACT).alias("tracts"))
+
+
+def boundary_faults(current: DataFrame, tracts: PolygonIndex, per_degree: int = 128) -> DataFrame:
+    """The grid squares with requests in no tract or in several: gaps, overlaps, lost outlines."""
+    spots = count_tracts(located(current).groupBy("lat", "long").count(), tracts)
+    squares = spots.groupBy(*grid_square(F.col("lat"), F.col("long"), per_degree)).agg(
+        F.sum("count").alias("requests"),
+        F.expr("sum(if(tracts = 0, count, 0))").alias("in_no_tract"),
+        F.expr("sum(if(tracts > 1, count, 0))").alias("in_several"),
+    )
+    return squares.where("in_no_tract + in_several > 0")
+
+
 def tract_density(current: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Requests per square kilometre of each usable tract, by where their points lie."""
     points = current.select("lat", "long")
@@ -43,9 +60,9 @@ def tract_density(current: DataFrame, boundaries: DataFrame) -> DataFrame:
     polygons = F.col("polygons")
     box = outlines.bounding_box(polygons)
     narrowing = F.cos(F.radians((box["min_lat"] + box["max_lat"]) / 2))
-    areas = boundaries.select(
-        TRACT, F.explode(F.array_compact(F.array(outlines.parse_outline(F.col("the_geom"))))).alias("polygons")
-    ).select(TRACT, (outlines.planar_area(polygons) * KM_PER_DEGREE**2 * narrowing).alias("area_km2"))
+    km2 = outlines.planar_area(polygons) * KM_PER_DEGREE**2 * narrowing
+    parsed = boundaries.withColumn("polygons", outlines.parse_outline(F.col("the_geom")))
+    areas = materialize(parsed.select(TRACT, km2.alias("area_km2"))).dropna()
     requests, area = F.coalesce("count", F.lit(0)), F.col("area_km2")
     return areas.join(counts, TRACT, "left").select(
         TRACT,
@@ -57,7 +74,8 @@ def tract_density(current: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def recover_addresses(requests: DataFrame, address_points: DataFrame) -> DataFrame:
     """The closest known spelling of each address that needs a position and has no exact entry."""
-    missed = candidate_addresses(requests).join(address_positions(address_points), "address", "anti")
+    known = address_positions(address_points)
+    missed = candidate_addresses(requests).join(known, "address", "left_anti")
     return match_addresses(materialize(missed.select("address")), address_points)
 
 

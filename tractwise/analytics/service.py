@@ -69,10 +69,12 @@ def open_backlog(current: DataFrame) -> DataFrame:
     """
     day = "calendar_date"
     closed_on = request_date(close_time()).alias("closed_on")
-    spans = materialize(current.dropna(subset=DATE).groupBy(AGENCY_CATEGORY, DATE, closed_on).count())
+    dated = current.dropna(subset=DATE)
+    spans = materialize(dated.groupBy(AGENCY_CATEGORY, DATE, closed_on).count())
 
     def per_day(date: str, name: str) -> DataFrame:
-        return spans.groupBy(AGENCY_CATEGORY, F.col(date).alias(day)).agg(F.sum("count").alias(name))
+        days = spans.groupBy(AGENCY_CATEGORY, F.col(date).alias(day))
+        return days.agg(F.sum("count").alias(name))
 
     so_far = Window.partitionBy(AGENCY_CATEGORY).orderBy(day)
     return (
@@ -104,3 +106,16 @@ def report_episodes(current: DataFrame, gap: timedelta = timedelta(hours=24)) ->
 def status_history(copies: DataFrame) -> DataFrame:
     """Each request's periods of equal status and responsible agency, from all its copies."""
     return periods(copies, ID, UPDATED, STATE)
+
+
+def agency_handoffs(history: DataFrame) -> DataFrame:
+    """How often each agency passes requests to each other, which shows where routing goes wrong."""
+    history = materialize(history.select(ID, "version", "agency_responsible"))
+    giving = history.toDF(ID, "version", "from_agency")
+    taking = history.withColumn("version", F.col("version") - 1).toDF(ID, "version", "to_agency")
+    return (
+        giving.join(taking, [ID, "version"])
+        .where("from_agency IS DISTINCT FROM to_agency")
+        .groupBy("from_agency", "to_agency")
+        .agg(F.count("*").alias("handoffs"), F.count_distinct(ID).alias("requests"))
+    )

@@ -31,7 +31,8 @@ def daily_summaries(requests: DataFrame) -> DataFrame:
 
 def estimate_period(summaries: DataFrame, first: date, last: date) -> DataFrame:
     """Each neighborhood's estimates for the days from ``first`` to ``last``."""
-    return summaries.where(F.col(DATE).between(first, last)).groupBy(NEIGHBORHOOD).agg(*_estimates())
+    in_period = summaries.where(F.col(DATE).between(first, last))
+    return in_period.groupBy(NEIGHBORHOOD).agg(*_estimates())
 
 
 def estimate_months(summaries: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ TREND_SLICES = (AGENCY_CATEGORY, NEIGHBORHOOD, SERVICE_CATEGORY)
 def trend_lines(cells: DataFrame, window_sizes: Sequence[int] = (7, 30)) -> DataFrame:
     """Daily totals and their moving averages, for every category choice and way to slice."""
     series = [CATEGORY, "trend_slice", "slice_value"]
-    sliced = by_category(cells).select(CATEGORY, each_column(TREND_SLICES, *series[1:]), DATE, COUNT)
+    slices = each_column(TREND_SLICES, "trend_slice", "slice_value")
+    sliced = by_category(cells).select(CATEGORY, slices, DATE, COUNT)
     averages = {f"{VALUE}_ma_{size}": moving_average(series, size) for size in window_sizes}
     return aggregate(sliced, [*series, DATE], "sum", COUNT).withColumns(averages)
 

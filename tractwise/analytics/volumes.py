@@ -96,7 +96,8 @@ def top_services(current: DataFrame, top: int = 5) -> DataFrame:
     totals = counts.groupBy(*group).agg(F.sum("requests").alias("total"))
     in_order = Window.partitionBy(*group).orderBy(F.desc("requests"), "service_name")
     # With no other window in the way, every task cuts its own rows to the top before the shuffle.
-    leaders = counts.withColumn("position", F.row_number().over(in_order)).where(F.col("position") <= top)
+    ranked = counts.withColumn("position", F.row_number().over(in_order))
+    leaders = ranked.where(F.col("position") <= top)
     share = (F.col("requests") / F.col("total")).alias("share")
     return leaders.join(totals, group).select(*group, "position", "service_name", "requests", share)
 

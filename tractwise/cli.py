@@ -77,17 +77,17 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     catalog.register_folder(spark, lake_table, home.path("lake"), LAKE_TYPES)
     if options.jdbc_table is None:
         sync.sync(spark, lake_table, home.table("request_warehouse"))
-        return
-    variables = {"user": "TRACTWISE_JDBC_USER", "password": "TRACTWISE_JDBC_PASSWORD"}
-    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-    database = Database(spark, os.environ["TRACTWISE_JDBC_URL"], login)
-    sync.sync_database(spark, lake_table, database, options.jdbc_table)
+    else:
+        sync.sync_database(spark, lake_table, _database(spark), options.jdbc_table)
 
 
 def _marts(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the marts, or with --after-id recount only the dates that newer rows touch."""
     home, rules = _home(spark, options), _rules(spark, options)
     warehouse, names = home.table("request_warehouse"), options.only or marts.MARTS
+    if options.jdbc_table is not None:
+        warehouse = "database_warehouse"
+        _database(spark).scan(options.jdbc_table).createOrReplaceTempView(warehouse)
     if options.after_id is None:
         marts.refresh_marts(spark, warehouse, home.database, rules, names, options.by_date)
         return
@@ -113,8 +113,10 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     views = view.as_selection(spark)
     if options.views:
         views = read_table(spark, "map_selections", options.views)
-    boundaries, folder = read_boundaries(spark, options.boundaries), home.path("dashboard")
+    boundaries = read_boundaries(spark, options.boundaries)
+    folder = options.out or home.path("dashboard", lake.name_for(lake.run_time_now()))
     dashboard.refresh_dashboard(spark, home.open_database(), boundaries, views, folder).show()
+    print(f"Written to {folder}")
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -184,6 +186,12 @@ def _locations(home: Workspace, options: Namespace) -> ingest.IngestLocations:
     return ingest.IngestLocations.within(home, options.feed, options.boundaries, options.addresses)
 
 
+def _database(spark: SparkSession) -> Database:
+    variables = {"user": "TRACTWISE_JDBC_USER", "password": "TRACTWISE_JDBC_PASSWORD"}
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    return Database(spark, os.environ["TRACTWISE_JDBC_URL"], login)
+
+
 def _rules(spark: SparkSession, options: Namespace) -> CategoryRules:
     if options.rules is None:
         return CategoryRules.standard(spark)
@@ -217,7 +225,7 @@ _FLAGS = {
     "--window": {"type": int, "default": 1, "help": "the rows that the moving average spans"},
     "--clicked": {"nargs": "+", "default": (), "help": "clicked map positions"},
     "--data": {"required": True, "help": "the folder with the input tables"},
-    "--out": {"help": "a new folder for the result, as Parquet"},
+    "--out": {"help": "a new folder for the result"},
 }
 _HOME = ("--home", "--database")
 _INPUTS = (*_HOME, "--feed", "--boundaries", "--addresses")
@@ -227,9 +235,9 @@ _COMMANDS = {
     "fetch": (_fetch, *_HOME, *_SERVICE, "--new-only", "--lookback-days"),
     "ingest": (_ingest, *_INPUTS, "--run-time", "--lookback-days", "--strict"),
     "sync": (_sync, *_HOME, "--jdbc-table"),
-    "marts": (_marts, *_HOME, "--rules", "--only", "--by-date", "--after-id"),
+    "marts": (_marts, *_HOME, "--jdbc-table", "--rules", "--only", "--by-date", "--after-id"),
     "daily": (_daily, *_INPUTS, "--rules", "--run-time"),
-    "dashboard": (_dashboard, *_HOME, "--boundaries", *_VIEW),
+    "dashboard": (_dashboard, *_HOME, "--boundaries", "--out", *_VIEW),
     "compact": (_compact, *_HOME),
     "stream-ingest": (_stream_ingest, *_INPUTS),
     "stream-sync": (_stream_sync, *_HOME),

@@ -16,6 +16,12 @@ def is_located(lat: Column, long: Column) -> Column:
     return F.abs(lat).between(1, 90) & (F.abs(long) <= 180)
 
 
+def grid_square(lat: Column, long: Column, per_degree: int) -> tuple[Column, Column]:
+    """``cell_y`` and ``cell_x`` of the position on a map grid with that many squares per degree."""
+    y, x = (F.floor(degrees * per_degree).cast("int") for degrees in (lat, long))
+    return y.alias("cell_y"), x.alias("cell_x")
+
+
 def distance_m(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) -> Column:
     """The great-circle distance in metres, by the haversine formula."""
     north = F.sin(F.radians(lat_b - lat_a) / 2)

@@ -48,6 +48,8 @@ def refresh_dashboard(
     All ``views`` are computed together and told apart by ``selection_id``; the pickers are the same
     for all. A view's category filters each of its datasets. The outlines of each map are written
     once, to ``features``. Returns the number of stored rows per dataset and view.
+
+    Each refresh takes a new ``folder``, so a dashboard keeps its last one until the next is whole.
     """
     cells = catalog.open_table(spark, f"{mart_database}.daily_by_geo")
     daily = catalog.open_table(spark, f"{mart_database}.daily_total")
@@ -68,9 +70,10 @@ def refresh_dashboard(
     shown = features.join(chosen, maps.MAP_KEYS, "left_semi")
     writes = [partial(geojson.write_features, shown, f"{folder}/features", *maps.MAP_KEYS)]
     for name, dataset in datasets.items():
-        writes.append(partial(dataset.write.parquet, f"{folder}/{name}", mode="overwrite"))
+        writes.append(partial(dataset.write.parquet, f"{folder}/{name}"))
     side_by_side(spark, writes)
 
     reader = spark.read.schema("selection_id bigint")
     stored = (reader.parquet(f"{folder}/{n}").withColumn("dataset", F.lit(n)) for n in datasets)
-    return union_batches(stored).groupBy("dataset", "selection_id").agg(F.count("*").alias("row_count"))
+    per_view = union_batches(stored).groupBy("dataset", "selection_id")
+    return per_view.agg(F.count("*").alias("row_count"))

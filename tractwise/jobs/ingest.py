@@ -65,8 +65,10 @@ class Locator:
     def __init__(
         self, spark: SparkSession, locations: IngestLocations, geocoder: Geocoder | None = None
     ):
-        self._tracts = PolygonIndex.build(read_boundaries(spark, locations.boundaries), TRACT_COLUMNS)
-        self._positions = address_positions(read_table(spark, "address_points", locations.addresses))
+        boundaries = read_boundaries(spark, locations.boundaries)
+        address_points = read_table(spark, "address_points", locations.addresses)
+        self._tracts = PolygonIndex.build(boundaries, TRACT_COLUMNS)
+        self._positions = address_positions(address_points)
         self._geocoder = geocoder
 
     def lake_rows(self, requests: DataFrame, landed_at: datetime) -> DataFrame:
@@ -112,7 +114,7 @@ def ingest(
     (requests, quarantined_rows), cursor, locator = side_by_side(
         spark,
         [
-            partial(_screen, spark, locations, batch, strict),
+            partial(_screen, spark, locations, strict),
             partial(time_cursor, stored, lookback_days),
             partial(Locator, spark, locations, geocoder),
         ],
@@ -129,14 +131,11 @@ def ingest(
     return report
 
 
-def _screen(
-    spark: SparkSession, locations: IngestLocations, batch: str, strict: bool
-) -> tuple[DataFrame, int]:
+def _screen(spark: SparkSession, locations: IngestLocations, strict: bool) -> tuple[DataFrame, int]:
     """The feed's well-formed records, typed, and the number of rejects newly set aside."""
     entries = read_entries(spark, locations.feed)
     rejects = entries.where("reason IS NOT NULL")
-    quarantine(rejects, locations.quarantine, batch)
+    quarantined_rows = quarantine(rejects, locations.quarantine)
     if strict and not rejects.isEmpty():
         raise ValueError(f"The feed has malformed input; see {locations.quarantine}.")
-    requests = convert_types(entries.where("reason IS NULL"))
-    return requests, lake.batch_size(spark, locations.quarantine, batch)
+    return convert_types(entries.where("reason IS NULL")), quarantined_rows

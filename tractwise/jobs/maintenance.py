@@ -20,6 +20,7 @@ from tractwise.schema import (
     UPDATED,
 )
 from tractwise.sources import catalog, files
+from tractwise.sources.lake import replace_partitions
 from tractwise.sources.merge import ID_BLOCK, MergedTable, id_block
 from tractwise.sources.quarantine import quarantine
 from tractwise.sources.snapshot import read_table
@@ -29,7 +30,7 @@ def compact_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
     """Rewrite the lake's batches at ``target`` without repeats, one folder per request month.
 
     Equal rows become one, with ``first_landed_at`` and their number of ``copies``. The lake is left
-    as it is and the target is replaced as a whole. Returns the new table as stored.
+    as it is, and a rerun replaces each month. Returns the new table as stored.
     """
     if files.overlap(spark, lake, target):
         raise ValueError("The compacted table must lie apart from the lake.")
@@ -44,8 +45,7 @@ def compact_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
     )
     # Files sorted by id let the id cursor skip most of their row groups.
     laid_out = distinct.hint("rebalance", MONTH).sortWithinPartitions(MONTH, ID)
-    writer = laid_out.write.option("partitionOverwriteMode", "static")
-    writer.parquet(target, mode="overwrite", partitionBy=MONTH)
+    replace_partitions(laid_out, target, MONTH)
     return spark.read.schema(distinct.schema).parquet(target).select(*distinct.columns)
 
 
@@ -88,12 +88,14 @@ class CurrentRequests:
         self._upsert(typed_requests(records), action_if_new="inserted")
 
     def _upsert(self, requests: DataFrame, action_if_new: str) -> None:
-        """A copy replaces the stored row only if it was updated strictly later, null being first."""
+        """A copy replaces the stored row only if it was updated strictly later."""
         changes = current_copies(requests, *FEED_COLUMNS[1:])
         stored = rows_sharing_ids(self._table.read(), requests).select(
             ID, F.struct(UPDATED).alias("stored")
         )
         is_new = F.col("stored").isNull()
-        winners = changes.join(stored, ID, "left").where(is_new | (F.struct(UPDATED) > F.col("stored")))
+        # Inside a struct, a null time compares as the earliest.
+        is_later = F.struct(UPDATED) > F.col("stored")
+        winners = changes.join(stored, ID, "left").where(is_new | is_later)
         action = F.when(is_new, action_if_new).otherwise("updated")
         self._table.merge(winners.withColumns({"action": action, ID_BLOCK: id_block()}))

@@ -42,7 +42,9 @@ def sync(spark: SparkSession, lake_table: str, warehouse_table: str) -> SyncRepo
     return _report(cursor, pending.count(), appended.count())
 
 
-def sync_database(spark: SparkSession, lake_table: str, database: Database, table: str) -> SyncReport:
+def sync_database(
+    spark: SparkSession, lake_table: str, database: Database, table: str
+) -> SyncReport:
     """The same load for a warehouse that is a table in a relational database."""
     database.create(_pending(spark, lake_table, None), table)
     cursor = database.highest(table)

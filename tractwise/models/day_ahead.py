@@ -69,8 +69,8 @@ def holdout_forecast(
 ) -> DataFrame:
     """Fit on the days before the holdout, store the model, and forecast each holdout day with it.
 
-    ``baseline`` is the training mean for the weekday. A calendar shorter than two holdouts gives no
-    rows.
+    The folder must be new. ``baseline`` is the training mean for the weekday. A calendar shorter
+    than two holdouts gives no rows.
     """
     series = Window.partitionBy(key)
     trains = F.datediff(F.max(DATE).over(series), DATE) >= holdout_days
@@ -81,7 +81,7 @@ def holdout_forecast(
         .withColumn("baseline", weekday_mean.over(Window.partitionBy(key, "dow_index")))
     )
     model = fit(days.where("trains"), key)
-    model.write.parquet(model_folder, mode="overwrite")
+    model.write.parquet(model_folder)
     stored = inputs.sparkSession.read.schema(model.schema).parquet(model_folder)
     return (
         predict(days.where("NOT trains"), stored, key)
@@ -98,9 +98,8 @@ def forecast_with_posts(
     ``posts`` has one row per post, with ``posted_at`` and the area ``key``, which may be null. The
     signals are how far yesterday's posts, in the area and in the city, exceeded their recent mean.
     """
-    per_area = materialize(
-        posts.groupBy(key, request_date(F.col("posted_at")).alias(DATE)).agg(F.count("*").alias("posts"))
-    )
+    area_days = posts.groupBy(key, request_date(F.col("posted_at")).alias(DATE))
+    per_area = materialize(area_days.agg(F.count("*").alias("posts")))
     per_city = per_area.groupBy(DATE).agg(F.sum("posts").alias("city_posts"))
     volumes = ["posts", "city_posts"]
     signals = {f"extra_{v}": days_ago(v, key, 1) - mean_before(v, key, 28) for v in volumes}

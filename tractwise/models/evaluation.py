@@ -31,8 +31,8 @@ def forecast_errors(forecasts: DataFrame, *methods: str) -> DataFrame:
 
 
 def report_scores(scores: DataFrame, folder: str) -> dict[str, float | None]:
-    """Log a one-row table of holdout scores, store it as JSON, and return it."""
+    """Log a one-row table of holdout scores, store it as JSON in a new folder, and return it."""
     row = scores.first()
     log.info("Holdout scores in %s: %s", folder, row.asDict())
-    small_table(scores.sparkSession, [row], dict(scores.dtypes)).write.json(folder, "overwrite")
+    small_table(scores.sparkSession, [row], dict(scores.dtypes)).write.json(folder)
     return row.asDict()

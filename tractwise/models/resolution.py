@@ -33,7 +33,7 @@ def fit(requests: DataFrame) -> DataFrame:
 
 
 def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_hours`` and the overall median, ``baseline_hours``; null if nothing trained."""
+    """Add ``predicted_hours`` and the overall median ``baseline_hours``; null without training."""
     overall = F.lit(model.where("depth = 0").agg(F.max("median")).first()[0]).cast("double")
     scored = requests.withColumn("_estimate", overall)
     for depth in range(1, len(INPUTS) + 1):
@@ -43,9 +43,8 @@ def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
             *keys, trust.alias("_trust"), F.col("median").alias("_median")
         )
         step = F.col("_trust") * (F.col("_median") - F.col("_estimate"))
-        scored = lookup_join(scored, groups, keys).select(
-            *requests.columns, (F.col("_estimate") + F.coalesce(step, F.lit(0.0))).alias("_estimate")
-        )
+        estimate = (F.col("_estimate") + F.coalesce(step, F.lit(0.0))).alias("_estimate")
+        scored = lookup_join(scored, groups, keys).select(*requests.columns, estimate)
     hours = {"predicted_hours": F.expm1("_estimate"), "baseline_hours": F.expm1(overall)}
     return scored.withColumns(hours).drop("_estimate")
 

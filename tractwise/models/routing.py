@@ -33,7 +33,7 @@ def fit(requests: DataFrame) -> PipelineModel | None:
 
 
 def predict(requests: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_agency``, its ``confidence``, and the commonest one as ``baseline_agency``."""
+    """Add ``predicted_agency``, its ``confidence``, and the commonest as ``baseline_agency``."""
     if model is None:
         unknown = F.lit(None).cast("string")
         scored, agency, confidence, commonest = requests, unknown, unknown.cast("double"), unknown

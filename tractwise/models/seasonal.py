@@ -84,13 +84,14 @@ def _blend(own: Column, pooled: Column, requests: Column) -> Column:
 
 
 def whole_week_counts(current: DataFrame, key: str) -> DataFrame:
-    """``requests`` per value of ``key`` and week that lies wholly within the dates, zeros included."""
+    """``requests`` per value of ``key`` and week wholly within the dates, zeros included."""
     counts = materialize(
         current.dropna(subset=DATE)
         .groupBy(key, week_end_date(F.col(DATE)).alias(WEEK))
         .agg(F.count("*").alias("requests"), F.min(DATE).alias("first"), F.max(DATE).alias("last"))
     )
-    first, last = (F.lit(day).cast("date") for day in counts.agg(F.min("first"), F.max("last")).first())
+    span = counts.agg(F.min("first"), F.max("last")).first()
+    first, last = (F.lit(day).cast("date") for day in span)
     weeks = fill_calendar(counts.drop("first", "last"), [key], WEEK, "requests", step_days=7)
     return weeks.where(F.col(WEEK).between(F.date_add(first, 6), last))
 
@@ -116,7 +117,8 @@ def weekly_range_forecast(weeks: DataFrame, key: str, horizon: int = 4) -> DataF
                 "ahead": ahead,
             }
         )
-        .where((F.col("weeks") >= 3 * horizon) & (F.col("week_no") >= min(_MIN_LEVEL_WEEKS, horizon)))
+        .where(F.col("weeks") >= 3 * horizon)
+        .where(F.col("week_no") >= min(_MIN_LEVEL_WEEKS, horizon))
         .select("*", F.posexplode("ahead").alias("lead", "actual"))
         .withColumns({"lead": F.col("lead") + 1, "volume": F.floor(F.log(4.0, level + 0.25))})
     )
@@ -125,7 +127,10 @@ def weekly_range_forecast(weeks: DataFrame, key: str, horizon: int = 4) -> DataF
     spreads = (
         trials.where(F.col("week_no") + F.col("lead") <= origin)
         .groupBy("lead", "volume")
-        .agg(F.percentile_approx(error, list(_QUANTILES.values())).alias("errors"), F.count("*").alias("n"))
+        .agg(
+            F.percentile_approx(error, list(_QUANTILES.values())).alias("errors"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("n") >= _MIN_PAST_ERRORS)
     )
 

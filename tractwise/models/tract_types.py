@@ -43,7 +43,9 @@ def cluster_tracts(
     return assign(profiles, features, centres).select(*profiles.columns, cluster_no)
 
 
-def _seed(profiles: DataFrame, features: list[str], centres: list[Centre], count: int) -> list[Centre]:
+def _seed(
+    profiles: DataFrame, features: list[str], centres: list[Centre], count: int
+) -> list[Centre]:
     """Add the profiles that differ most surely from all centres, until there are ``count``.
 
     Distance is weighted by volume, because the shares of a quiet tract are mostly noise.

@@ -55,7 +55,7 @@ STANDARD_AGENCIES = {
 SERVICE_CATEGORIES = tuple(sorted([*STANDARD_SERVICES, OTHER]))
 
 _SERVICE, _AGENCY = "service_name", "agency_responsible"
-_OUTPUTS = {_SERVICE: SERVICE_CATEGORY, _AGENCY: AGENCY_CATEGORY}
+CATEGORY_COLUMNS = {_SERVICE: SERVICE_CATEGORY, _AGENCY: AGENCY_CATEGORY}
 
 
 class CategoryRules:
@@ -85,7 +85,7 @@ class CategoryRules:
 
     def apply(self, requests: DataFrame) -> DataFrame:
         """Add the category of ``service_name`` and of ``agency_responsible``, where present."""
-        for source, output in _OUTPUTS.items():
+        for source, output in CATEGORY_COLUMNS.items():
             if source not in requests.columns:
                 continue
             if self._inline is None:

@@ -33,7 +33,7 @@ def spread_centres(points: DataFrame, features: Sequence[str], count: int) -> li
 
 
 def assign(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> DataFrame:
-    """Add the index of the nearest ``centre``, the lowest on a tie, and its ``squared_distance``."""
+    """Add the index of the nearest ``centre``, lowest on a tie, and its ``squared_distance``."""
     values = ", ".join(f"{value!r}D" for centre in centres for value in centre)
 
     def squared_distance(index: int) -> str:

@@ -183,7 +183,8 @@ def _links(
         open_pairs, to_split = undecided.selectExpr("count(*)", "any(verdict = 'split')").first()
         open_keys = undecided.select(F.explode(F.array("early_key", "late_key")).alias("key"))
         open_keys = broadcast_if_few(open_keys.distinct(), 2 * open_pairs)
-        events = materialize(lookup_join(events.withColumn("key", _key(side)), open_keys, ["key"], "semi"))
+        keyed = events.withColumn("key", _key(side))
+        events = materialize(lookup_join(keyed, open_keys, ["key"], "left_semi"))
         links.append(_compare(judged.where("verdict = 'compare'"), events, radius_m, gap))
         if not to_split:
             return union_batches(links)
@@ -191,7 +192,7 @@ def _links(
         parts = materialize(_summarize(events, side / _SPLIT, _key(side).alias("parent")))
         side /= _SPLIT
         pairs = (
-            lookup_join(judged.where("verdict = 'split'"), linked.distinct(), ["a", "b"], "anti")
+            lookup_join(judged.where("verdict = 'split'"), linked.distinct(), ["a", "b"], "left_anti")
             .join(parts.select(F.col("parent").alias("early_key"), _as_early()), "early_key")
             .join(parts.select(F.col("parent").alias("late_key"), _as_late()), "late_key")
         )

@@ -47,3 +47,9 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         address_positions(data.table("address_points")),
         PolygonIndex.build(data.tracts, [TRACT]),
     )
+
+
+def uncategorized_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service and agency names that no rule catches, and those that one nearly does."""
+    data = Snapshot(spark, data_dir)
+    return audits.uncategorized_values(data.warehouse, data.table("category_rules"))

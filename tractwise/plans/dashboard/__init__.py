@@ -30,7 +30,8 @@ def trend_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap: how each service category's daily volume varies over the week, as z-scores."""
-    return trends.weekday_profile(build_mart(inputs.staged(Snapshot(spark, data_dir)), "daily_total"))
+    daily = build_mart(inputs.staged(Snapshot(spark, data_dir)), "daily_total")
+    return trends.weekday_profile(daily).orderBy("map_index")
 
 
 def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

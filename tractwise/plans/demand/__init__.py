@@ -16,8 +16,9 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports of one service within 50 metres and 24 hours of each other, chained into incidents."""
-    return demand.incidents(inputs.current(Snapshot(spark, data_dir), "service_name", "lat", "long"))
+    """Reports of one service within 50 metres and 24 hours of each other, chained as incidents."""
+    data = Snapshot(spark, data_dir)
+    return demand.incidents(inputs.current(data, "service_name", "lat", "long"))
 
 
 def tract_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of up to 200 request points per neighborhood, for a dot map."""
     data = Snapshot(spark, data_dir)
     current = data.rules.apply(inputs.current(data, "service_name", "lat", "long", NEIGHBORHOOD))
-    return demand.sample_points(current.select(ID, NEIGHBORHOOD, SERVICE_CATEGORY, DATE, "lat", "long"))
+    points = current.select(ID, NEIGHBORHOOD, SERVICE_CATEGORY, DATE, "lat", "long")
+    return demand.sample_points(points)
 
 
 def tract_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def category_days(data: Snapshot) -> DataFrame:
 
 def ingest_locations(data: Snapshot, work: Workspace, feed: str) -> IngestLocations:
     """A load of the named feed table into the workspace's lake."""
-    return IngestLocations.within(work, *map(data.path, (feed, "tract_boundaries", "address_points")))
+    boundaries, addresses = data.path("tract_boundaries"), data.path("address_points")
+    return IngestLocations.within(work, data.path(feed), boundaries, addresses)
 
 
 def copy_lake(data: Snapshot, locations: IngestLocations) -> None:

@@ -44,8 +44,9 @@ def weekly_by_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all three marts, and return their stored rows stacked."""
+    periods = dict.fromkeys((DATE, WEEK), "period_date")
     stacked = union_batches(
-        mart.withColumn("mart", F.lit(name)).withColumnsRenamed({DATE: "period_date", WEEK: "period_date"})
+        mart.withColumn("mart", F.lit(name)).withColumnsRenamed(periods)
         for name, mart in _refresh(spark, data_dir, *marts.MARTS).items()
     )
     keys = ("period_date", TRACT, NEIGHBORHOOD, SERVICE_CATEGORY, AGENCY_CATEGORY)

@@ -31,7 +31,7 @@ def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions for addresses that the exact lookup misses through case, spacing, units or typos."""
+    """Positions for addresses that the lookup misses through case, spacing, units or typos."""
     data = Snapshot(spark, data_dir)
     return places.recover_addresses(data.warehouse, data.table("address_points"))
 
@@ -48,7 +48,11 @@ def parse_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     keys = {"tract_boundaries": TRACT, "area_layers": "area_id", "zoning_parcels": "parcel_id"}
     boundaries = union_batches(
-        data.table(name).select(F.lit(name), F.col(key).cast("string"), "the_geom").toDF("source_table", "boundary_id", "the_geom")
+        data.table(name).select(
+            F.lit(name).alias("source_table"),
+            F.col(key).cast("string").alias("boundary_id"),
+            "the_geom",
+        )
         for name, key in keys.items()
     )
     return places.describe_outlines(boundaries)
@@ -85,3 +89,10 @@ def tract_request_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per square kilometre of each tract, so that a map does not favour large ones."""
     data = Snapshot(spark, data_dir)
     return places.tract_density(inputs.current(data, "lat", "long"), data.tracts)
+
+
+def boundary_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where located requests fall into no tract or into several, by grid square."""
+    data = Snapshot(spark, data_dir)
+    tracts = PolygonIndex.build(data.tracts, [TRACT])
+    return places.boundary_faults(inputs.current(data, "lat", "long"), tracts)

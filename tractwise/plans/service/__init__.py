@@ -12,12 +12,14 @@ from tractwise.sources.snapshot import Snapshot
 
 def resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long agencies take to close requests, by month and service category."""
-    return service.resolution_times(_closings(spark, data_dir, "agency_responsible", "service_name"))
+    closings = _closings(spark, data_dir, "agency_responsible", "service_name")
+    return service.resolution_times(closings)
 
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst closing times per neighborhood and service category, estimated."""
-    return service.approx_resolution_quantiles(_closings(spark, data_dir, "service_name", NEIGHBORHOOD))
+    closings = _closings(spark, data_dir, "service_name", NEIGHBORHOOD)
+    return service.approx_resolution_quantiles(closings)
 
 
 def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_report_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated reports of one problem at one address, grouped to tell problems from reports."""
-    return service.report_episodes(inputs.current(Snapshot(spark, data_dir), "service_name", "address"))
+    data = Snapshot(spark, data_dir)
+    return service.report_episodes(inputs.current(data, "service_name", "address"))
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,11 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.status_history(union_batches([data.lake, typed_requests(data.feed)]))
 
 
+def agency_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often requests pass from each responsible agency to each other one."""
+    return service.agency_handoffs(status_history(spark, data_dir))
+
+
 def _closings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     return data.rules.apply(inputs.current(data, "closed_date", *columns))

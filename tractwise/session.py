@@ -13,8 +13,23 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine and small tables, fixed costs dominate. Without Hadoop's native library each
+# checksum file and each rename of a stream's log starts a shell command; every task zeroes a
+# large memory page; and every stream compiles its code again for a class loader of its own.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -24,6 +39,7 @@ def build_session(
     """Start a session on the configured cluster, or on ``local_cores`` cores of this machine."""
     chosen = dict(SETTINGS)
     if local_cores is not None:
+        chosen |= LOCAL_SETTINGS
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen.update(settings or {})

@@ -18,6 +18,10 @@ def table_folder(spark: SparkSession, table: str) -> str:
     if spark.catalog.tableExists(table):
         details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", args={"table": table})
         return {row.col_name: row.data_type for row in details.collect()}["Location"]
+    return _own_folder(spark, table)
+
+
+def _own_folder(spark: SparkSession, table: str) -> str:
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{home}/{name}"
@@ -90,7 +94,7 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 def replace_table(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
     """Store the rows as the table, in place of an earlier one, and return them as stored."""
     spark = rows.sparkSession
-    writer = rows.write.options(path=table_folder(spark, table), partitionOverwriteMode="static")
+    writer = rows.write.options(path=_own_folder(spark, table), partitionOverwriteMode="static")
     writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partition_by)
     return spark.table(table).select(*rows.columns)
 

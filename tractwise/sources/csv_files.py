@@ -23,7 +23,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # A field is an optional quoted part and whatever follows up to a comma or the end of the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -38,7 +38,9 @@ def write_csv_batch(rows: DataFrame, prefix: str, run_time: datetime | None = No
     return folder
 
 
-def read_csv(spark: SparkSession, location: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, types: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read files that share one header. Without ``types`` they are inferred from the values.
 
     Inference takes codes such as ``010100`` for numbers and drops their leading zeros.

@@ -1,5 +1,9 @@
 """Look at, and read whole files from, any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,15 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"Could not rename {location} to {new_location}.")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a name of its own. It is removed after the block, unless that fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    yield folder
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its file system and from the root, so that it means the same everywhere."""
     file_system, path = _resolve(spark, location)

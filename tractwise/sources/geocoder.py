@@ -76,4 +76,5 @@ class Geocoder:
             lat, long = map(float, position)
         except Exception:
             return ERROR, None, None
-        return (FOUND, lat, long) if 1 <= abs(lat) <= 90 and abs(long) <= 180 else (MISS, None, None)
+        is_real = 1 <= abs(lat) <= 90 and abs(long) <= 180
+        return (FOUND, lat, long) if is_real else (MISS, None, None)

@@ -35,9 +35,9 @@ def feature_text() -> Column:
 
 
 def write_features(tracts: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write numbered tracts one feature per line, so that no task has to hold a whole map."""
+    """Write numbered tracts to a new folder, a feature per line, so no task holds a whole map."""
     features = tracts.select(*partition_by, feature_text().alias("feature"))
-    features.write.partitionBy(*partition_by).mode("overwrite").text(folder)
+    features.write.partitionBy(*partition_by).text(folder)
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:

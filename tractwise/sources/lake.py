@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tractwise.operators.columns import conform, small_table
 from tractwise.schema import ID, LAKE_TYPES, REQUESTED, ddl
@@ -67,7 +68,9 @@ def read_batches(
 def batch_size(spark: SparkSession, folder: str, name: str) -> int:
     """The number of rows in the named batch, which may be missing."""
     location = batch_folder(folder, name)
-    return spark.read.schema("unread int").parquet(location).count() if files.exists(spark, location) else 0
+    if not files.exists(spark, location):
+        return 0
+    return spark.read.schema(StructType()).parquet(location).count()
 
 
 def scan_prefix(spark: SparkSession, prefix: str) -> DataFrame:

@@ -31,8 +31,8 @@ def id_block() -> Column:
 class MergedTable:
     """A plain Parquet table with one row per key. The partition must follow from the keys.
 
-    A merge first writes the new partitions in full to ``<folder>.staged``. If a run stops while it
-    swaps them in, the swap is finished before the table is next read or merged.
+    A merge first writes the new partitions in full under ``<folder>.staging``. If a run stops
+    while it swaps them in, the swap is finished before the table is next read or merged.
     """
 
     spark: SparkSession
@@ -43,7 +43,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been merged yet."""
-        self._finish_swap()
+        self._finish_swaps()
         return self._read(self.folder)
 
     def partitions_of(self, changes: DataFrame) -> DataFrame:
@@ -55,10 +55,10 @@ class MergedTable:
 
         Merging the same changes again does no harm.
         """
-        changes = changes.select(*self.types)
-        self._finish_swap()
+        changes = changes.select(*self.types).hint("rebalance", self.partition)
+        self._finish_swaps()
         if not files.visible_entries(self.spark, self.folder):
-            replace_partitions(changes.hint("rebalance", self.partition), self.folder, self.partition)
+            replace_partitions(changes, self.folder, self.partition)
             return
         changes = materialize(changes)
         if (count := changes.count()) == 0:
@@ -66,21 +66,21 @@ class MergedTable:
         keys = broadcast_if_few(changes.select(*self.keys), count)
         # The rows that stay come from their partitions' files and need no shuffle to return there.
         kept = lookup_join(self.partitions_of(changes), keys, self.keys, "left_anti")
-        merged = kept.unionByName(changes.hint("rebalance", self.partition))
-        writer = merged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._staged, mode="overwrite", partitionBy=self.partition)
-        files.touch(self.spark, f"{self._staged}/_SWAPPING")
-        self._finish_swap()
+        with files.scratch_folder(self.spark, self._staging) as staged:
+            kept.unionByName(changes).write.parquet(staged, partitionBy=self.partition)
+            files.touch(self.spark, f"{staged}/_SWAPPING")
+            self._finish_swaps()
 
     @property
-    def _staged(self) -> str:
-        return f"{self.folder.rstrip('/')}.staged"
-
-    def _finish_swap(self) -> None:
-        marker = f"{self._staged}/_SWAPPING"
-        if files.exists(self.spark, marker):
-            replace_partitions(self._read(self._staged), self.folder, self.partition)
-            files.rename(self.spark, marker, f"{self._staged}/_SWAPPED")
+    def _staging(self) -> str:
+        return f"{self.folder.rstrip('/')}.staging"
+
+    def _finish_swaps(self) -> None:
+        for name in files.visible_entries(self.spark, self._staging):
+            staged = f"{self._staging}/{name}"
+            if files.exists(self.spark, f"{staged}/_SWAPPING"):
+                replace_partitions(self._read(staged), self.folder, self.partition)
+                files.rename(self.spark, f"{staged}/_SWAPPING", f"{staged}/_SWAPPED")
 
     def _read(self, folder: str) -> DataFrame:
         if not files.exists(self.spark, folder):

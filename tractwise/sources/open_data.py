@@ -53,7 +53,8 @@ class OpenDataset:
 
     def request(self, page_no: int, where: str | None = None) -> Request:
         """The request for a page, counted from 0. Credentials do not follow redirects."""
-        query = {"$order": self.order, "$limit": self.page_size, "$offset": page_no * self.page_size}
+        offset = page_no * self.page_size
+        query = {"$order": self.order, "$limit": self.page_size, "$offset": offset}
         if where:
             query["$where"] = where
         path = f"resource/{quote(self.dataset)}.json"

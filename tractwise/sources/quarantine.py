@@ -1,27 +1,26 @@
 """Keep rejected input, unchanged and with a reason, where it can be examined."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame
 
-from tractwise.sources import files
-from tractwise.sources.lake import (
-    BATCH,
-    batch_folder,
-    name_for,
-    read_batches,
-    run_time_now,
-    write_batch,
-)
+from tractwise.sources import files, lake
+
+log = logging.getLogger(__name__)
 
 
-def quarantine(rejects: DataFrame, folder: str, batch: str | None = None) -> None:
-    """Add the rejects that the folder does not hold yet, as one batch.
+def quarantine(rejects: DataFrame, folder: str) -> int:
+    """Add the rejects that the folder does not hold yet as one batch, and return their number.
 
     Runs that see the same bad input again therefore do not record it again.
     """
     spark = rejects.sparkSession
-    batch = batch or name_for(run_time_now())
-    if files.exists(spark, batch_folder(folder, batch)):
-        return
     if files.exists(spark, folder):
-        rejects = rejects.exceptAll(read_batches(spark, folder, dict(rejects.dtypes)).drop(BATCH))
-    write_batch(rejects.hint("rebalance"), folder, batch)
+        held = lake.read_batches(spark, folder, dict(rejects.dtypes))
+        rejects = rejects.exceptAll(held.drop(lake.BATCH))
+    batch = f"{lake.name_for(lake.run_time_now())}_{uuid.uuid4().hex[:8]}"
+    lake.write_batch(rejects.hint("rebalance"), folder, batch)
+    count = lake.batch_size(spark, folder, batch)
+    log.info("Set %d rejects aside in %s", count, folder)
+    return count

@@ -21,7 +21,12 @@ TABLES = {
     "request_feed": RECORD_TYPES,
     "request_lake": LAKE_TYPES,
     "request_warehouse": BUSINESS_TYPES,
-    "address_points": {"point_id": "bigint", "address": "string", "lat": "double", "long": "double"},
+    "address_points": {
+        "point_id": "bigint",
+        "address": "string",
+        "lat": "double",
+        "long": "double",
+    },
     "tract_boundaries": dict.fromkeys((*TRACT_COLUMNS, "the_geom"), "string"),
     "area_layers": {
         "area_id": "bigint",
@@ -51,7 +56,7 @@ TABLES = {
 
 
 def read_table(spark: SparkSession, name: str, location: str | None) -> DataFrame:
-    """Read Parquet in the layout of the named table, with NaN as null. No location gives no rows."""
+    """Read Parquet in the named table's layout, with NaN as null. No location gives no rows."""
     types = TABLES[name]
     if location is None:
         return small_table(spark, [], types)

@@ -45,7 +45,8 @@ def watch_for_surges(
             .select(*_KEYS, requests, (total / days).alias("usual"))
         )
         logged = lake.read_batches(spark, log_folder, ALERT_TYPES).where(F.col(lake.BATCH) != batch)
-        lake.write_batch(above.join(logged, _KEYS, "left_anti").hint("rebalance"), log_folder, batch)
+        crossing = above.join(logged, _KEYS, "left_anti")
+        lake.write_batch(crossing.hint("rebalance"), log_folder, batch)
         surges.merge(above.withColumn(MONTH, month_end_date(F.col(DATE))))
 
     arrivals.process(alerts=Output(counts, alert))

@@ -1,9 +1,11 @@
 """Read arriving Parquet files as a stream, and run handlers on them until none is left."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,7 +53,9 @@ class Arrivals:
         # A stream cannot be pointed at a single file, but a pattern may match a file or a folder.
         pattern = f"{parent}/{{{name}}}" if name.endswith(".parquet") else self.source
         reader = self.spark.readStream.schema(ddl(TABLES[table])).options(
-            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, pathGlobFilter="*.parquet"
+            maxFilesPerTrigger=self.files_per_batch,
+            recursiveFileLookup=True,
+            pathGlobFilter="*.parquet",
         )
         return conform(reader.parquet(pattern), TABLES[table])
 
@@ -80,6 +84,22 @@ class Arrivals:
         )
 
 
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row in a stream, however much later its repeats arrive.
+
+    Unlike an aggregate, a stream's ``dropDuplicates`` shuffles every row. Tasks thin out their own
+    repeats first, so a key that fills much of a batch does not swamp the task with its state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+
+
 def stream_of(batch: str) -> str:
     """What the names of all batches of the same stream start with."""
     return batch.rpartition("-")[0]
@@ -92,7 +112,7 @@ def quarantined(records: DataFrame, folder: str) -> Output:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A query keeps those it starts with."""
+    """Apply the settings that the session has not chosen. A query keeps those it starts with."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

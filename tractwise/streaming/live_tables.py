@@ -27,14 +27,14 @@ from tractwise.schema import (
     WEEKDAY,
 )
 from tractwise.sources.merge import ID_BLOCK, MergedTable, id_block
-from tractwise.streaming.arrivals import Arrivals, Output, quarantined
+from tractwise.streaming.arrivals import Arrivals, Output, first_sightings, quarantined
 from tractwise.workspace import materialize
 
 
 def running_request_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The exact number of distinct ids per group of a stream, which cannot ``count_distinct``."""
-    first_sightings = rows.select(*keys, ID).dropDuplicates()
-    return first_sightings.groupBy(*keys).agg(F.count("*").alias(name))
+    distinct = first_sightings(rows.select(*keys, ID), [*keys, ID])
+    return distinct.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def keep_daily_total(
@@ -48,7 +48,8 @@ def keep_daily_total(
         {WEEKDAY: weekday_name(F.col(DATE)), MONTH: month_end_date(F.col(DATE))}
     )
     mart = counts.select(*MARTS["daily_total"], COUNT, MONTH)
-    return _keep(arrivals, mart, folder, keys, MONTH, rejects=quarantined(records, quarantine_folder))
+    rejects = quarantined(records, quarantine_folder)
+    return _keep(arrivals, mart, folder, keys, MONTH, rejects=rejects)
 
 
 def keep_current_status(arrivals: Arrivals, folder: str, quarantine_folder: str) -> DataFrame:
@@ -63,7 +64,8 @@ def keep_current_status(arrivals: Arrivals, folder: str, quarantine_folder: str)
         typed_requests(records)
         .groupBy(ID)
         .agg(current_copy(STATUS_COLUMNS).alias("copy"), *(t.alias(n) for n, t in tallies.items()))
-        .select(ID, *(f"copy.{name}" for name in STATUS_COLUMNS), *tallies, id_block().alias(ID_BLOCK))
+        .select(ID, *(f"copy.{name}" for name in STATUS_COLUMNS), *tallies)
+        .withColumn(ID_BLOCK, id_block())
     )
     rejects = quarantined(records, quarantine_folder)
     return _keep(arrivals, status, folder, [ID], ID_BLOCK, rejects=rejects)
@@ -104,7 +106,8 @@ def keep_feed_lateness(arrivals: Arrivals, folder: str, late_hours: float = 48)
         return MergedTable(arrivals.spark, f"{folder}/{name}", dict(like.dtypes), keys, partition)
 
     sightings = table("sightings", changes, [ID, "fetched_at"], ID_BLOCK)
-    blocks = table("blocks", _block_figures(sightings.read(), late_hours), [ID_BLOCK, "fetched_at"], ID_BLOCK)
+    figures = _block_figures(sightings.read(), late_hours)
+    blocks = table("blocks", figures, [ID_BLOCK, "fetched_at"], ID_BLOCK)
     pulls = table("pulls", _pull_figures(blocks.read()), ["fetched_at"], "year")
 
     def update(rows: DataFrame, _batch: str) -> None:
@@ -137,7 +140,8 @@ def _block_figures(sightings: DataFrame, late_hours: float) -> DataFrame:
 
 def _pull_figures(blocks: DataFrame) -> DataFrame:
     sums = (F.sum(n).alias(n) for n in ("records", "malformed", "new_requests", "late_requests"))
-    pulls = blocks.groupBy("fetched_at").agg(*sums, F.max("max_delay_hours").alias("max_delay_hours"))
+    longest = F.max("max_delay_hours").alias("max_delay_hours")
+    pulls = blocks.groupBy("fetched_at").agg(*sums, longest)
     return pulls.withColumn("year", F.year("fetched_at"))
 
 

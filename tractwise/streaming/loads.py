@@ -12,7 +12,7 @@ from tractwise.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, FEED_COLUMNS, LAK
 from tractwise.sources import catalog, lake
 from tractwise.sources.feed import PagedFeed, with_reasons
 from tractwise.sources.geocoder import Geocoder
-from tractwise.streaming.arrivals import Arrivals, Output, stream_of
+from tractwise.streaming.arrivals import Arrivals, Output, first_sightings, stream_of
 from tractwise.workspace import materialize
 
 
@@ -30,19 +30,15 @@ def ingest_stream(
     digest = F.when(F.col("reason").isNull(), fingerprint(FEED_COLUMNS)).otherwise(
         fingerprint(["page_id", "record_no", "fetched_at"])
     )
-    distinct = (
-        convert_types(entries.withColumn("as_fetched", F.struct(*TYPED_COLUMNS)))
-        .withColumn("digest", digest)
-        .dropDuplicates(["digest"])
-    )
+    typed = convert_types(entries.withColumn("as_fetched", F.struct(*TYPED_COLUMNS)))
+    distinct = first_sightings(typed.withColumn("digest", digest), ["digest"])
     locator = Locator(spark, locations, geocoder)
 
     def land(rows: DataFrame, batch: str) -> None:
         rows = materialize(rows)
-        rejects = rows.where("reason IS NOT NULL").withColumns(
-            {name: F.col("as_fetched")[name] for name in TYPED_COLUMNS}
-        )
-        lake.write_batch(rejects.select(*entries.columns).hint("rebalance"), locations.quarantine, batch)
+        as_fetched = {name: F.col("as_fetched")[name] for name in TYPED_COLUMNS}
+        rejects = rows.where("reason IS NOT NULL").withColumns(as_fetched).select(*entries.columns)
+        lake.write_batch(rejects.hint("rebalance"), locations.quarantine, batch)
         stored = lake.read_batches(spark, locations.lake)
         from_elsewhere = stored.where(~F.col(lake.BATCH).startswith(stream_of(batch)))
         requests = without_ids_of(rows.where("reason IS NULL"), from_elsewhere)
@@ -72,5 +68,6 @@ def sync_stream(arrivals: Arrivals, warehouse_table: str) -> None:
         distinct = both.groupBy(*BUSINESS_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
         catalog.append_batch(distinct.where("is_new").drop("is_new"), warehouse_table, batch)
 
-    arrivals.process(appending=Output(arrivals.read("request_lake").select(*BUSINESS_COLUMNS), append))
+    landed = arrivals.read("request_lake").select(*BUSINESS_COLUMNS)
+    arrivals.process(appending=Output(landed, append))
     spark.catalog.refreshTable(warehouse_table)
