@@ -14,8 +14,28 @@ NAN, INF = float("nan"), float("inf")
 START = datetime(2024, 1, 27)
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2024, 3, 10, 2, 30, 0, 999999)
 
-TEXTS = [None, "", " ", "NULL", "NaN", 'a "b", c', "back\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#é🚧"]
-SERVICES = [None, "Sewer Issues", "sewer issues", "Encampments", "Child Request", "50%_off", "Noise"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "NULL",
+    "NaN",
+    'a "b", c',
+    "back\\",
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    "#é🚧",
+]
+SERVICES = [
+    None,
+    "Sewer Issues",
+    "sewer issues",
+    "Encampments",
+    "Child Request",
+    "50%_off",
+    "Noise",
+]
 AGENCIES = [None, "", "DPW", "DPW Paving", " DPW", "dpw", "D%W x", "PUC Water"]
 TRACTS = [None, "", "010100", "10100", "0202", "303", "404", "505", "9A", "77\n", "9" * 19, "606"]
 NEIGHBORHOODS = [None, "", "Hill", "hill", "Éast", "Zed"]
@@ -67,7 +87,14 @@ def _position(random: Random) -> dict:
     on_lattice = (40 + random.randrange(-1, 10) / 2, -100 + random.randrange(-1, 10) / 2)
     in_a_crowd = (41.25 + random.gauss(0, 3e-4), -98.75 + random.gauss(0, 3e-4))
     odd = [(NAN, NAN), (None, -99.0), (41.0, None), (41.0, NAN), (INF, -99.0), (-99.0, 41.0)]
-    extreme = [(90.0, 5.0), (90.0, -70.0), (50.0, 180.0), (50.0, -179.9999), (1.0, 0.0), (-1.0, -0.0)]
+    extreme = [
+        (90.0, 5.0),
+        (90.0, -70.0),
+        (50.0, 180.0),
+        (50.0, -179.9999),
+        (1.0, 0.0),
+        (-1.0, -0.0),
+    ]
     missing = [(0.0, 0.0), (-0.0, 0.0), (-0.5, None)]
     kinds = [on_lattice, in_a_crowd, *map(random.choice, (odd, extreme, missing))]
     return dict(zip(("lat", "long"), random.choices(kinds, [5, 5, 1, 1, 3])[0]))
@@ -80,7 +107,9 @@ def _request(random: Random, ids: range, days: int) -> dict:
         ID: random.choice(ids),
         REQUESTED: _time(random, days),
         UPDATED: _time(random, 2),
-        "closed_date": random.choice([closed] * 4 + [None, "", "2024-06-31T00:00:00", closed + "\n"]),
+        "closed_date": random.choice(
+            [closed] * 4 + [None, "", "2024-06-31T00:00:00", closed + "\n"]
+        ),
         "status_description": random.choice([None, "Open", "Closed"]),
         "agency_responsible": random.choice(AGENCIES),
         "service_name": random.choice(SERVICES),
@@ -123,14 +152,26 @@ def _as_text(value: object) -> str | None:
 
 
 def _pages(random: Random, runs: list[datetime]) -> list[dict]:
-    extras = [{}, {":@region": "4"}, {"Lat": True}, {"point": {"z": [1, 2.5], "a": "é"}, "source": 7}]
+    extras = [
+        {},
+        {":@region": "4"},
+        {"Lat": True},
+        {"point": {"z": [1, 2.5], "a": "é"}, "source": 7},
+    ]
     records = []
     for record in _records(random, 200):
         fields = list((record | random.choice(extras)).items())
         records.append(dict(random.sample(fields, len(fields) - (random.random() < 0.3))))
     bodies = [json.dumps(records[start::9], indent=start % 2 or None) for start in range(9)]
     bodies += [bodies[0], bodies[1][:-1], bodies[2] + "]", json.dumps(records[0]), "[]", " [ {} ] "]
-    bodies += [None, "", "null", "<html>", "[{'a': 1}]", *(json.dumps([records[0], x]) for x in (1, None))]
+    bodies += [
+        None,
+        "",
+        "null",
+        "<html>",
+        "[{'a': 1}]",
+        *(json.dumps([records[0], x]) for x in (1, None)),
+    ]
     return [
         {"page_id": number, "fetched_at": random.choice(runs), "body": body}
         for number, body in enumerate(bodies)
@@ -200,7 +241,17 @@ def _weather(random: Random) -> list[dict]:
 
 
 def _selections(random: Random) -> list[dict]:
-    clicks = [None, [], [None], ["99"], ["00"], ["0"], ["1", "1", None], ["2", "5"], ["3", "4", "0"]]
+    clicks = [
+        None,
+        [],
+        [None],
+        ["99"],
+        ["00"],
+        ["0"],
+        ["1", "1", None],
+        ["2", "5"],
+        ["3", "4", "0"],
+    ]
     slices = ["agency_categories", NEIGHBORHOOD, "service_categories"]
     return [
         {

@@ -51,13 +51,20 @@ def test_stream_commands_build_on_each_other(spark, run, locations, tmp_path):
     run("stream-sync")
     run("watch-lake")
     run("watch-feed", "--records", add_file(tmp_path / "records", "request_feed", records))
-    sizes = {"tables/request_warehouse": 2, "live/tract_load": 8, "live/status": 2, "live/lateness/pulls": 1}
+    sizes = {
+        "tables/request_warehouse": 2,
+        "live/tract_load": 8,
+        "live/status": 2,
+        "live/lateness/pulls": 1,
+    }
     assert {name: spark.read.parquet(f"{tmp_path}/home/{name}").count() for name in sizes} == sizes
 
 
 def test_a_report_is_stored_where_asked(spark, sample_dir, tmp_path):
     out = str(tmp_path / "out")
-    options = build_parser().parse_args(["report", "load_cursors", "--data", sample_dir, "--out", out])
+    options = build_parser().parse_args(
+        ["report", "load_cursors", "--data", sample_dir, "--out", out]
+    )
     options.run(spark, options)
     assert spark.read.parquet(out).count() == 1
 

@@ -102,7 +102,9 @@ def test_area_subtracts_holes_whatever_the_ring_direction(evaluate):
         polygon(box(0, 0, 4, 4)[::-1], box(1, 1, 2, 2)[:4]),
         multipolygon([box(0, 0, 1, 1)], [box(5, 5, 7, 6)]),
     ]
-    assert evaluate(lambda g: outlines.planar_area(outlines.parse_outline(g)), shapes) == [15, 15, 3]
+    assert evaluate(
+        lambda g: outlines.planar_area(outlines.parse_outline(g)), shapes
+    ) == [15, 15, 3]
 
 
 def test_positions_must_be_json_numbers(evaluate):

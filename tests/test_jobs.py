@@ -31,8 +31,15 @@ def stop(*_arguments, **_options):
 def test_ingest_takes_unknown_ids_from_the_cursor_on(spark, locations):
     add_file(locations.lake, "request_lake", [request(1, "2024-06-01 12:00:00.9")])
     unplaced = record(2, NOON, lat="0", long="0", address="1 OAK ST")
-    records = [record(1, "2024-06-02T00:00:00"), unplaced, unplaced, record(3, "2024-06-01T11:59:59")]
-    add_file(locations.feed, "feed_pages", [page(1, [*records, record(4), record("x")]), page(2, "[")])
+    records = [
+        record(1, "2024-06-02T00:00:00"),
+        unplaced,
+        unplaced,
+        record(3, "2024-06-01T11:59:59"),
+    ]
+    add_file(
+        locations.feed, "feed_pages", [page(1, [*records, record(4), record("x")]), page(2, "[")]
+    )
 
     first = ingest(spark, locations, at("2024-06-02 03:00"))
     assert (first.cursor, first.landed_rows, first.quarantined_rows) == (NOON, 2, 2)
@@ -60,7 +67,11 @@ def test_a_strict_ingest_lands_nothing_from_a_bad_feed(spark, locations):
 def test_ingest_asks_a_geocoder_only_for_what_the_lookup_lacks(spark, locations, tmp_path):
     records = [record(n, NOON, lat="0", address=f"{n} OAK ST") for n in (1, 2)]
     add_file(locations.feed, "request_feed", records)
-    ingest(spark, locations, geocoder=Geocoder(lambda _: (40.25, -99.25), str(tmp_path / "answers"), 99))
+    ingest(
+        spark,
+        locations,
+        geocoder=Geocoder(lambda _: (40.25, -99.25), str(tmp_path / "answers"), 99),
+    )
     assert rows_of(spark.table(locations.lake_table), ID, "lat") == {(1, 40.5): 1, (2, 40.25): 1}
 
 
@@ -70,7 +81,9 @@ def test_ingest_asks_a_geocoder_only_for_what_the_lookup_lacks(spark, locations,
 def test_a_day_that_stops_in_any_stage_is_finished_by_a_rerun(
     spark, work, locations, monkeypatch, module, step
 ):
-    add_file(locations.feed, "request_feed", [record(1, NOON), record(1, NOON), record(2), record("")])
+    add_file(
+        locations.feed, "request_feed", [record(1, NOON), record(1, NOON), record(2), record("")]
+    )
     warehouse, rules = work.table("warehouse"), CategoryRules.standard(spark)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(module, step, stop)
@@ -91,7 +104,9 @@ def test_sync_creates_the_warehouse_then_follows_its_cursor(spark, work, lake_of
     warehouse = work.table("warehouse")
     assert sync(spark, lake_of(), warehouse) == SyncReport(None, 0, 0)
     repeats = [request(5, lat=float("nan")), request(5, landed_at=at("2024-02-02"))]
-    assert sync(spark, lake_of(*repeats, request(5, source="")), warehouse) == SyncReport(None, 3, 2)
+    assert sync(
+        spark, lake_of(*repeats, request(5, source="")), warehouse
+    ) == SyncReport(None, 3, 2)
     later = lake_of(request(4), request(5, source="web"), request(6))
     assert sync(spark, later, warehouse) == SyncReport(5, 1, 1)
     assert sync(spark, later, warehouse) == SyncReport(6, 0, 0)
@@ -128,7 +143,9 @@ def test_only_the_named_marts_are_stored(spark, work, lake_of):
     with pytest.raises(ValueError, match="monthly"):
         marts.refresh_marts(spark, warehouse, work.database, rules, ["monthly"])
     with pytest.raises(ValueError, match="not stored by date"):
-        marts.update_mart(spark, warehouse, work.database, rules, spark.table(warehouse), "weekly_by_geo")
+        marts.update_mart(
+            spark, warehouse, work.database, rules, spark.table(warehouse), "weekly_by_geo"
+        )
 
 
 def test_a_mart_update_leaves_the_files_of_other_dates_alone(spark, work, lake_of):
@@ -153,7 +170,9 @@ def test_only_strictly_later_copies_replace_the_current_row(spark, tmp_path):
     history = [request(n, updated=NOON, status_notes="old") for n in (1, 2, 3)] + [request(4)]
     current.start_from(table(spark, "request_warehouse", history))
     updates = {1: f"{NOON}.000001", 2: NOON, 3: None, 4: NOON, 5: None, "x": NOON}
-    changes = table(spark, "request_feed", [record(n, updated_datetime=t) for n, t in updates.items()])
+    changes = table(
+        spark, "request_feed", [record(n, updated_datetime=t) for n, t in updates.items()]
+    )
     for _ in range(2):
         current.merge(changes, str(tmp_path / "quarantine"))
         assert rows_of(current.rows(), ID, "status_notes", "action") == Counter(
@@ -171,7 +190,9 @@ def test_compaction_never_writes_over_the_lake(spark, tmp_path, target):
 
 def test_retagging_stores_the_history_with_todays_tracts(spark, work, locations):
     stale = {TRACT: "99", NEIGHBORHOOD: "Gone"}
-    history = table(spark, "request_warehouse", [request(1, lat=40.5, long=-99.5, **stale), request(2, **stale)])
+    history = table(
+        spark, "request_warehouse", [request(1, lat=40.5, long=-99.5, **stale), request(2, **stale)]
+    )
     retag_history(history, spark.read.parquet(locations.boundaries), work.table("retagged"))
     stored = spark.table(work.table("retagged"))
     assert tuple(stored.columns) == BUSINESS_COLUMNS
@@ -180,16 +201,24 @@ def test_retagging_stores_the_history_with_todays_tracts(spark, work, locations)
 
 def test_a_dashboard_shows_its_category_in_every_dataset(spark, work, sample_dir, tmp_path):
     data, category = Snapshot(spark, sample_dir), "weather_related"
-    marts.refresh_marts(spark, inputs.named(data.warehouse, work, "all"), work.open_database(), data.rules)
+    marts.refresh_marts(
+        spark, inputs.named(data.warehouse, work, "all"), work.open_database(), data.rules
+    )
     view = View(category, NEIGHBORHOOD, NEIGHBORHOOD, 7, ["3"]).as_selection(spark)
     written = refresh_dashboard(spark, work.database, data.tracts, view, str(tmp_path))
-    datasets = {name: spark.read.parquet(str(tmp_path / name)) for name in rows_of(written, "dataset")}
+    datasets = {
+        name: spark.read.parquet(str(tmp_path / name)) for name in rows_of(written, "dataset")
+    }
     assert set(datasets) == {"map", "trend", "ranking", "weekday", "pickers"}
 
-    expected_map = dashboard.choropleth_neighborhoods(spark, sample_dir).where(F.col("category") == category)
+    expected_map = dashboard.choropleth_neighborhoods(spark, sample_dir).where(
+        F.col("category") == category
+    )
     assert rows_of(datasets["map"], *expected_map.columns) == rows_of(expected_map)
     clicked = set(rows_of(expected_map.where("object_id = '3'"), NEIGHBORHOOD, "sum_requests"))
-    assert set(rows_of(datasets["trend"].groupBy("slice_value").agg(F.sum("agg_value").alias("n")))) == clicked
+    assert set(
+        rows_of(datasets["trend"].groupBy("slice_value").agg(F.sum("agg_value").alias("n")))
+    ) == clicked
     assert clicked and clicked < set(rows_of(datasets["ranking"], "area", "sum_requests"))
     assert datasets["weekday"].agg(F.count(category), F.count("other")).first() == (7, 0)
     assert [path.name for path in (tmp_path / "features").glob("*=*")] == [f"category={category}"]

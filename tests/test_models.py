@@ -45,7 +45,9 @@ def error_ratio(found: pd.DataFrame, current: pd.DataFrame, key: str, days: int)
     wide = found.pivot(index="forecast_date", columns=key)
     assert list(wide.index) == list(actual.index.date)
     assert np.array_equal(wide["actual"], actual)
-    errors = [np.linalg.norm(f.to_numpy(float) - actual.to_numpy()) for f in (wide["forecast"], baseline)]
+    errors = [
+        np.linalg.norm(f.to_numpy(float) - actual.to_numpy()) for f in (wide["forecast"], baseline)
+    ]
     return errors[0] / errors[1]
 
 
@@ -70,7 +72,9 @@ def test_the_neighborhood_forecast_beats_the_weekday_mean(spark, large_dir, curr
 
 def test_holdout_forecasts_do_not_see_the_holdout(spark):
     found = seasonal.daily_forecast(series(spark, 56, "if(id < 28, 4, 400)"), "area")
-    assert list(rows_of(found.where("stage = 'holdout'").select(F.round("forecast", 9).alias("f")))) == [4]
+    assert list(
+        rows_of(found.where("stage = 'holdout'").select(F.round("forecast", 9).alias("f")))
+    ) == [4]
     assert found.where("stage = 'future' AND forecast > 200").count() == 14
     assert seasonal.daily_forecast(series(spark, 55, "4"), "area").count() == 0
 
@@ -99,7 +103,9 @@ def test_posts_that_lead_requests_improve_the_forecast(spark, tmp_path):
         "area", f"explode(array_repeat(CAST({DATE} AS timestamp_ntz), int(requests))) AS posted_at"
     )
     found = day_ahead.forecast_with_posts(counts, "area", no_weather(spark), posts, str(tmp_path))
-    scored, with_posts, without = forecast_errors(found, "forecast", "forecast_without_posts").first()
+    scored, with_posts, without = forecast_errors(
+        found, "forecast", "forecast_without_posts"
+    ).first()
     assert scored == 56
     assert with_posts < 0.3 * without
 
@@ -125,13 +131,17 @@ def test_weekly_ranges_need_twelve_whole_weeks(spark):
         return seasonal.weekly_range_forecast(seasonal.whole_week_counts(requests, "area"), "area")
 
     whole = forecast("'2024-01-01' AND '2024-03-26'")
-    assert rows_of(whole, WEEK, "actual", "forecast") == {(date(2024, 3, d), 7, 7): 1 for d in (3, 10, 17, 24)}
+    assert rows_of(whole, WEEK, "actual", "forecast") == {
+        (date(2024, 3, d), 7, 7): 1 for d in (3, 10, 17, 24)
+    }
     assert forecast("'2024-01-02' AND '2024-03-26'").count() == 0
 
 
 def test_predicted_closing_times_beat_the_overall_median(spark, large_dir, current):
     training, scored = split(current, 56)
-    found = forecasts.resolution_time_model(spark, large_dir).toPandas().merge(scored, "outer", on=ID)
+    found = forecasts.resolution_time_model(spark, large_dir).toPandas().merge(
+        scored, "outer", on=ID
+    )
     assert len(found) == len(scored) and (found["predicted_hours"] >= 0).all()
     assert np.allclose(found["actual_hours"], found["hours_to_close"], equal_nan=True)
     errors = [
@@ -143,7 +153,9 @@ def test_predicted_closing_times_beat_the_overall_median(spark, large_dir, curre
 
 def test_unseen_services_get_the_overall_median_and_no_training_gives_null(spark):
     types = {**dict.fromkeys(resolution.INPUTS, "string"), "actual_hours": "double"}
-    training = small_table(spark, [("a", None, None, hours) for hours in (1.0, 3.0, 9.0, None)], types)
+    training = small_table(
+        spark, [("a", None, None, hours) for hours in (1.0, 3.0, 9.0, None)], types
+    )
     unseen = small_table(spark, [("new", "x", "y", None), (None, None, None, 99.0)], types)
     predicted = resolution.predict(unseen, resolution.fit(training))
     assert [row.predicted_hours for row in predicted.collect()] == pytest.approx([3, 3])
@@ -153,7 +165,9 @@ def test_unseen_services_get_the_overall_median_and_no_training_gives_null(spark
 
 def test_routing_beats_naming_the_commonest_agency(spark, large_dir, current):
     training, scored = split(current, 56)
-    found = forecasts.agency_routing_model(spark, large_dir).toPandas().merge(scored, "outer", on=ID)
+    found = forecasts.agency_routing_model(spark, large_dir).toPandas().merge(
+        scored, "outer", on=ID
+    )
     assert (found["actual_agency"] == found[AGENCY_CATEGORY]).all()
     assert found["confidence"].between(0, 1).all()
     commonest = (found["actual_agency"] == training[AGENCY_CATEGORY].mode()[0]).mean()
@@ -162,10 +176,14 @@ def test_routing_beats_naming_the_commonest_agency(spark, large_dir, current):
 
 def test_a_stored_routing_model_reads_whole_texts_and_answers_for_any(spark, tmp_path):
     types = {routing.TEXT: "string", AGENCY_CATEGORY: "string"}
-    training = small_table(spark, [("Broken lamp", "puc"), *[("litter", "dpw")] * 2, (None, "dpw")], types)
+    training = small_table(
+        spark, [("Broken lamp", "puc"), *[("litter", "dpw")] * 2, (None, "dpw")], types
+    )
     routing.fit(training).save(str(tmp_path / "model"))
     texts = [("so " * 20_000 + "LAMP", "puc"), (None, "dpw"), ("", "dpw"), ("unheard", "dpw")]
-    found = routing.predict(small_table(spark, texts, types), PipelineModel.load(str(tmp_path / "model")))
+    found = routing.predict(
+        small_table(spark, texts, types), PipelineModel.load(str(tmp_path / "model"))
+    )
     assert routing.accuracy(found).first() == (4, 1.0, 0.75)
 
 
@@ -178,7 +196,9 @@ def test_tract_types_are_compact_and_settled(spark, large_dir, current):
     assert list(means.index) == [0, 1, 2, 3]
     distances = np.linalg.norm(shares.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(distances.argmin(axis=1)) == list(found["cluster_no"])
-    assert (distances.min(axis=1) ** 2).sum() < 0.4 * ((shares - shares.mean()) ** 2).to_numpy().sum()
+    assert (distances.min(axis=1) ** 2).sum() < 0.4 * (
+        (shares - shares.mean()) ** 2
+    ).to_numpy().sum()
 
 
 @pytest.mark.parametrize("profiles", [1, 3, 4])

@@ -52,7 +52,9 @@ def test_every_record_is_typed_or_rejected_unchanged(spark):
     ).withColumn(":@region.a", F.lit("4"))
     typed = validation.typed_requests(records)
     assert ":@region.a" not in typed.columns
-    assert rows_of(typed, ID, "requested_datetime", "lat") == {(1, at("2024-06-30 10:00:00.25"), None): 1}
+    assert rows_of(typed, ID, "requested_datetime", "lat") == {
+        (1, at("2024-06-30 10:00:00.25"), None): 1
+    }
     assert rows_of(validation.malformed_records(records), ID, "long", "reason") == {
         ("x", "1e3", "malformed: service_request_id, long"): 1,
         ("3", None, "malformed: requested_datetime"): 1,
@@ -117,7 +119,9 @@ def test_pages_neither_overlap_nor_leave_gaps(spark, offset):
 
 
 def test_aggregates_drop_null_keys_and_skip_missing_values(spark):
-    rows = spark.sql("VALUES ('a', 1), ('a', NULL), ('a', 4), ('b', NULL), (NULL, 9)").toDF("k", "v")
+    rows = spark.sql(
+        "VALUES ('a', 1), ('a', NULL), ('a', 4), ('b', NULL), (NULL, 9)"
+    ).toDF("k", "v")
     assert rows_of(series.aggregate(rows, ["k"], "sum", "v")) == {("a", 5): 1, ("b", 0): 1}
     assert rows_of(series.aggregate(rows, ["k"], "mean", "v")) == {("a", 2.5): 1, ("b", None): 1}
     with pytest.raises(ValueError, match="median"):
@@ -166,7 +170,12 @@ def test_exact_quantiles_match_numpy(spark):
 
 
 def test_only_a_pause_above_the_gap_ends_an_episode(spark):
-    times = ["2024-03-09 12:00", "2024-03-09 12:00", "2024-03-10 12:00", "2024-03-11 12:00:00.000001"]
+    times = [
+        "2024-03-09 12:00",
+        "2024-03-09 12:00",
+        "2024-03-10 12:00",
+        "2024-03-11 12:00:00.000001",
+    ]
     rows = [("k", at(time), 9 - index) for index, time in enumerate(times)]
     events = small_table(spark, rows, {"k": "string", "t": "timestamp_ntz", "id": "bigint"})
     found = episodes(events, ["k"], "t", "id", timedelta(hours=24))
@@ -177,12 +186,16 @@ def test_only_a_pause_above_the_gap_ends_an_episode(spark):
 def test_periods_do_not_depend_on_the_stretch(spark, stretch_minutes):
     chance, rows, expected = random.Random(1), [], Counter()
     for key in range(3):
-        times = [at("2024-03-10") + timedelta(minutes=m) for m in sorted(chance.sample(range(200), 90))]
+        times = [
+            at("2024-03-10") + timedelta(minutes=m) for m in sorted(chance.sample(range(200), 90))
+        ]
         history = [(time, chance.choices(["a", "b", None], [6, 1, 1])[0]) for time in times]
         rows += [(key, *entry) for entry in history * 2] + [(key, times[5], None), (key, None, "c")]
         starts = [next(run) for _, run in groupby(history, lambda entry: entry[1])]
         ends = [time for time, _ in starts[1:]] + [None]
-        expected.update((key, n + 1, s, t, end) for n, ((t, s), end) in enumerate(zip(starts, ends)))
+        expected.update(
+            (key, n + 1, s, t, end) for n, ((t, s), end) in enumerate(zip(starts, ends))
+        )
     copies = small_table(spark, rows, {"k": "bigint", "t": "timestamp_ntz", "s": "string"})
     assert rows_of(periods(copies, "k", "t", ["s"], timedelta(minutes=stretch_minutes))) == expected
 

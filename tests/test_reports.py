@@ -44,7 +44,9 @@ def test_smoothing_solves_the_linear_system(spark, data_dir):
     found = demand_plans.tract_smoothing(spark, data_dir).toPandas()
     wide = found.pivot(index=TRACT, columns=WEEK).astype(float)
     assert len(wide) == len(query(data_dir, "FROM tract_boundaries"))
-    counts = query(data_dir, f"SELECT {TRACT}, {WEEK}, count(DISTINCT {ID}) AS n FROM staged GROUP BY ALL")
+    counts = query(
+        data_dir, f"SELECT {TRACT}, {WEEK}, count(DISTINCT {ID}) AS n FROM staged GROUP BY ALL"
+    )
     assert set(found[WEEK]) == set(counts[WEEK].dropna())
     assert list(found.merge(counts, "left")["n"].fillna(0)) == list(found["requests"])
 
@@ -116,7 +118,9 @@ def test_sketches_answer_any_period_and_count_empty_addresses(spark, awkward_dir
     requests = with_calendar(Snapshot(spark, awkward_dir).warehouse).dropna(subset=NEIGHBORHOOD)
     period = date(2024, 2, 10), date(2024, 3, 3)
     exact = requests.where(F.col(DATE).between(*period)).groupBy(NEIGHBORHOOD)
-    assert rows_of(sketches.estimate_period(sketches.daily_summaries(requests), *period)) == rows_of(
+    assert rows_of(
+        sketches.estimate_period(sketches.daily_summaries(requests), *period)
+    ) == rows_of(
         exact.agg(F.count("*"), F.count_distinct(ID), F.count_distinct("address")).toDF(*"abcd")
     )
 
@@ -126,7 +130,9 @@ def test_estimated_quantiles_are_close_in_rank(spark, large_dir):
     groups = defaultdict(list)
     for *group, hours in closed[[NEIGHBORHOOD, SERVICE_CATEGORY, "hours_to_close"]].to_numpy():
         groups[*group].append(hours)
-    found = {row[:2]: row[2:] for row in service.approx_resolution_quantiles(spark, large_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in service.approx_resolution_quantiles(spark, large_dir).collect()
+    }
     assert set(found) == set(groups)
     for group, (count, *estimates) in found.items():
         hours = np.array(groups[group])
@@ -137,7 +143,9 @@ def test_estimated_quantiles_are_close_in_rank(spark, large_dir):
 
 
 def test_the_point_sample_is_stratified_and_representative(spark, large_dir):
-    everyone = query(large_dir, "FROM current_requests WHERE is_located").fillna({NEIGHBORHOOD: "?"})
+    everyone = query(large_dir, "FROM current_requests WHERE is_located").fillna(
+        {NEIGHBORHOOD: "?"}
+    )
     sample = demand_plans.map_point_sample(spark, large_dir).toPandas().fillna({NEIGHBORHOOD: "?"})
     assert sample[ID].is_unique
     assert len(sample.merge(everyone)) == len(sample)
@@ -151,6 +159,8 @@ def test_the_point_sample_is_stratified_and_representative(spark, large_dir):
 
 
 def test_the_point_sample_does_not_depend_on_row_order(spark):
-    points = spark.range(500).selectExpr(f"id AS {ID}", "id % 2 AS area", "40D AS lat", "5D AS long")
+    points = spark.range(500).selectExpr(
+        f"id AS {ID}", "id % 2 AS area", "40D AS lat", "5D AS long"
+    )
     samples = [demand.sample_points(p, 9, "area") for p in (points, points.orderBy(F.desc(ID)))]
     assert rows_of(samples[0]) == rows_of(samples[1])

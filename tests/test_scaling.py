@@ -31,7 +31,9 @@ AS_IF_LARGE = {
 def test_a_hot_address_is_split_when_the_lookup_is_too_large_to_broadcast(spark, settings):
     settings(AS_IF_LARGE)
     address = F.expr("concat(if(id % 3 = 0, 0, id), ' OAK ST') AS address")
-    rows = spark.range(60_000, numPartitions=8).select("id", address, F.sha1(F.col("id").cast("string")))
+    rows = spark.range(60_000, numPartitions=8).select(
+        "id", address, F.sha1(F.col("id").cast("string"))
+    )
     requests = rows.withColumns({"lat": F.col("id") * 0.0, "long": F.lit(0.0)})
     points = rows.withColumns({"point_id": F.col("id"), "lat": F.lit(40.0), "long": F.lit(5.0)})
     repaired = repair_coordinates(requests, address_positions(points))
@@ -67,13 +69,19 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark, limit, join):
 
 
 def test_a_sample_is_cut_in_each_task_before_the_shuffle(spark):
-    points = spark.range(999).selectExpr(f"id AS {ID}", "id % 2 AS area", "40D AS lat", "5D AS long")
+    points = spark.range(999).selectExpr(
+        f"id AS {ID}", "id % 2 AS area", "40D AS lat", "5D AS long"
+    )
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(sample_points(points, 5, "area")))
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
-    assert workspace.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
-    assert "ReliableCheckpointRDD" in workspace.materialize(spark.range(3)).rdd.toDebugString().decode()
+    assert workspace.shared_folder(spark).removeprefix(
+        "file:"
+    ) in spark.sparkContext.getCheckpointDir()
+    assert "ReliableCheckpointRDD" in workspace.materialize(
+        spark.range(3)
+    ).rdd.toDebugString().decode()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

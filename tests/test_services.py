@@ -60,7 +60,9 @@ def test_only_passing_faults_are_retried(status, calls):
     assert len(asked) == calls
 
 
-@pytest.mark.parametrize(("count", "max_pages", "fetched"), [(12, None, 12), (0, None, 0), (13, 1, 3)])
+@pytest.mark.parametrize(
+    ("count", "max_pages", "fetched"), [(12, None, 12), (0, None, 0), (13, 1, 3)]
+)
 def test_pages_are_fetched_until_one_is_empty(spark, tmp_path, count, max_pages, fetched):
     source = dataset([{ID: str(number)} for number in range(count)])
     pages = fetch_pages(spark, source, str(tmp_path), max_pages=max_pages, connections=2)
@@ -111,7 +113,9 @@ def test_only_errors_are_asked_again(spark, tmp_path, service):
     lookup, calls = service
     for _ in range(2):
         geocoder = Geocoder(lookup, str(tmp_path / "answers"), calls_per_second=1_000)
-        assert rows_of(geocoder.resolve(addresses(spark, "1 OAK ST", "miss", "nowhere", "error"))) == {
+        assert rows_of(
+            geocoder.resolve(addresses(spark, "1 OAK ST", "miss", "nowhere", "error"))
+        ) == {
             ("1 OAK ST", "found", 41.5, -99.0): 1,
             ("miss", "miss", None, None): 1,
             ("nowhere", "miss", None, None): 1,
@@ -133,7 +137,9 @@ def test_a_stopped_run_keeps_the_answers_it_saved(spark, tmp_path, service, monk
         raise InterruptedError
 
     lookup, calls = service
-    geocoder = Geocoder(lookup, str(tmp_path / "answers"), calls_per_second=1_000, calls_per_save=10)
+    geocoder = Geocoder(
+        lookup, str(tmp_path / "answers"), calls_per_second=1_000, calls_per_save=10
+    )
     wanted = addresses(spark, *map(str, range(20)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(geocoder_module, "write_batch", save_then_stop)

@@ -23,7 +23,18 @@ from tractwise.sources.feed import PagedFeed
 from tractwise.sources.quarantine import quarantine
 
 # Made up for the tests: text that trips careless writers and parsers.
-AWKWARD_TEXTS = ['"', '""', ' a, "b" ', "back\\", "x\r\ny", "x\ry", "\n", "#", "NULL", "é🚧" * 20_000]
+AWKWARD_TEXTS = [
+    '"',
+    '""',
+    ' a, "b" ',
+    "back\\",
+    "x\r\ny",
+    "x\ry",
+    "\n",
+    "#",
+    "NULL",
+    "é🚧" * 20_000,
+]
 
 
 def bucket(spark, files: dict[str, str]):
@@ -67,8 +78,13 @@ def test_a_retried_batch_replaces_only_itself(spark, tmp_path):
     lake.write_batch(table(spark, "request_lake", [request(1)]), folder, "first")
     untouched = set((tmp_path / "lake/batch_name=first").iterdir())
     for numbers in ([2, 3], [2, 2]):
-        lake.write_batch(table(spark, "request_lake", list(map(request, numbers))), folder, "second")
-    assert rows_of(lake.read_batches(spark, folder), lake.BATCH, ID) == {("first", 1): 1, ("second", 2): 2}
+        lake.write_batch(
+            table(spark, "request_lake", list(map(request, numbers))), folder, "second"
+        )
+    assert rows_of(lake.read_batches(spark, folder), lake.BATCH, ID) == {
+        ("first", 1): 1,
+        ("second", 2): 2,
+    }
     assert set((tmp_path / "lake/batch_name=first").iterdir()) == untouched
 
 
@@ -122,7 +138,9 @@ def merged(spark, tmp_path):
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, merged):
     untouched = set(Path(merged.folder, "part=2").iterdir())
     for _ in range(2):
-        merged.merge(small_table(spark, [(1, "new", 1), (None, None, None), (4, "new", 3)], merged.types))
+        merged.merge(
+            small_table(spark, [(1, "new", 1), (None, None, None), (4, "new", 3)], merged.types)
+        )
     expected = Counter([(1, "new"), (2, "old"), (3, "old"), (4, "new"), (None, None)])
     assert rows_of(merged.read(), "key", "value") == expected
     assert set(Path(merged.folder, "part=2").iterdir()) == untouched
@@ -136,13 +154,22 @@ def test_a_merge_that_stops_in_mid_swap_loses_nothing(spark, merged, monkeypatch
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(merge, "replace_partitions", swap_half)
         merged.merge(small_table(spark, [(1, "new", 1)], merged.types))
-    assert rows_of(merged.read().where("part = 1"), "key", "value") == {(1, "new"): 1, (2, "old"): 1}
+    assert rows_of(merged.read().where("part = 1"), "key", "value") == {
+        (1, "new"): 1,
+        (2, "old"): 1,
+    }
 
 
 def test_csv_keeps_awkward_text_and_other_tools_can_read_it(spark, tmp_path):
     exact = {"lat": 0.1 + 0.2, "long": -1e-7, TRACT: "010100"}
     rows = [
-        request(2**63 - 1 - n, "2024-03-10 02:30:00.000001", address=text, **exact, **{NEIGHBORHOOD: text})
+        request(
+            2**63 - 1 - n,
+            "2024-03-10 02:30:00.000001",
+            address=text,
+            **exact,
+            **{NEIGHBORHOOD: text},
+        )
         for n, text in enumerate(AWKWARD_TEXTS)
     ]
     written = table(spark, "request_warehouse", rows)
@@ -151,7 +178,9 @@ def test_csv_keeps_awkward_text_and_other_tools_can_read_it(spark, tmp_path):
     assert rows_of(read_csv(spark, folder, BUSINESS_TYPES)) == rows_of(written)
     assert rows_of(CsvExports.at(spark, str(tmp_path)).rows(), "address") == Counter(AWKWARD_TEXTS)
     texts = [io.StringIO(p.read_bytes().decode(), newline="") for p in Path(folder).glob("*.csv")]
-    assert Counter(row["address"] for text in texts for row in csv.DictReader(text)) == Counter(AWKWARD_TEXTS)
+    assert Counter(
+        row["address"] for text in texts for row in csv.DictReader(text)
+    ) == Counter(AWKWARD_TEXTS)
 
 
 def test_csv_types_can_be_left_to_inference(spark, tmp_path):
@@ -165,7 +194,9 @@ def csv_files(request, sample_dir):
         return sample_files(sample_dir, ".csv")
     # Made-up exports with the oddities of real ones.
     return {
-        "a/b.csv": 'address,x,lat\r\n"a ""b"",\r\nc",007,-1\r\n\r\n"",,NaN\r\n 5" pipe\\,-3,2.50\r\n',
+        "a/b.csv": "\r\n".join(
+            ["address,x,lat", '"a ""b"",\r\nc",007,-1', "", '"",,NaN', ' 5" pipe\\,-3,2.50', ""]
+        ),
         "ragged.csv": 'lat,"name"\n1\n1,2,3\n,\n,\n \nNULL,"x"',
         "wide.csv": f"big,none\n{'9' * 19},\n",
         "header.csv": "source,Source\n",
@@ -212,8 +243,12 @@ def test_saved_maps_flatten_as_python_reads_them(spark, sample_dir):
         except ValueError:
             continue
         for number, feature in enumerate(features):
-            kind, properties = (feature.get("geometry") or {}).get("type"), feature.get("properties") or {}
-            expected[name, number, feature.get("id"), kind, *map(properties.get, geojson.PROPERTIES)] += 1
+            kind, properties = (
+                feature.get("geometry") or {}
+            ).get("type"), feature.get("properties") or {}
+            expected[
+                name, number, feature.get("id"), kind, *map(properties.get, geojson.PROPERTIES)
+            ] += 1
     assert expected
     assert rows_of(storage.flatten_features(spark, sample_dir)) == expected
 
@@ -221,7 +256,13 @@ def test_saved_maps_flatten_as_python_reads_them(spark, sample_dir):
 def test_odd_features_stay_and_unreadable_maps_are_named(spark):
     features = [None, 5, {"id": "007", "properties": {"tract_int": "x", "name": ""}}]
     whole = json.dumps({"features": features})
-    contents = {"whole": whole, "none": '{"features": []}', "cut": whole[:-1], "twice": whole * 2, "bare": "{}"}
+    contents = {
+        "whole": whole,
+        "none": '{"features": []}',
+        "cut": whole[:-1],
+        "twice": whole * 2,
+        "bare": "{}",
+    }
     files = bucket(spark, {f"{name}.geojson": content for name, content in contents.items()})
     found = rows_of(geojson.flatten_features(files), "feature_no", "id", "name")
     assert found == {(0, None, None): 1, (1, None, None): 1, (2, "007", ""): 1}
@@ -231,13 +272,24 @@ def test_odd_features_stay_and_unreadable_maps_are_named(spark):
 
 def test_features_are_numbered_by_value_and_their_rings_closed(spark, tmp_path):
     ring = box(0.0001, 0, 1, 1)
-    shapes = {"10": polygon(ring[:4]), "9": multipolygon([ring]), "010": "junk", "9A": polygon(ring)}
-    tracts = table(spark, "tract_boundaries", [{TRACT: c, "the_geom": g} for c, g in shapes.items()])
+    shapes = {
+        "10": polygon(ring[:4]),
+        "9": multipolygon([ring]),
+        "010": "junk",
+        "9A": polygon(ring),
+    }
+    tracts = table(
+        spark, "tract_boundaries", [{TRACT: c, "the_geom": g} for c, g in shapes.items()]
+    )
     folder = str(tmp_path / "features")
     geojson.write_features(number_features(tracts), folder)
     stored = {row[TRACT]: row for row in geojson.read_features(spark, folder).collect()}
     summary = {code: (r.object_id, r.geometry_type, r.positions) for code, r in stored.items()}
-    assert summary == {"9": ("0", "MultiPolygon", 5), "010": ("1", None, None), "10": ("2", "Polygon", 5)}
+    assert summary == {
+        "9": ("0", "MultiPolygon", 5),
+        "010": ("1", None, None),
+        "10": ("2", "Polygon", 5),
+    }
     assert json.loads(stored["010"].feature)["geometry"] is None
     assert json.loads(stored["10"].feature) == {
         "type": "Feature",

@@ -99,7 +99,9 @@ def test_points_are_shuffled_only_for_an_index_beyond_the_broadcast_limit(spark)
 
 def scatter(generator: np.random.Generator, count: int, spreads_m: list[float]) -> np.ndarray:
     """Longitudes and latitudes in clumps: in a town, on the date line and next to a pole."""
-    towns = np.array([[-98.75, 41.25], [180.0, -16.5], [10.0, 89.99]])[generator.integers(0, 3, count)]
+    towns = np.array([[-98.75, 41.25], [180.0, -16.5], [10.0, 89.99]])[
+        generator.integers(0, 3, count)
+    ]
     clumps = np.array([[0, 0], [51, 0], [0, 120], [49, 120]])[generator.integers(0, 4, count)]
     metres = clumps + generator.normal(size=(count, 2)) * generator.choice(spreads_m, (count, 1))
     metres[:, 0] /= np.cos(np.radians(towns[:, 1]))
@@ -124,7 +126,9 @@ def test_nearest_matches_comparing_every_pair(spark, max_comparisons):
     assert any(target is None for _, target in expected)
 
     def numbered(positions: np.ndarray, name: str):
-        return small_table(spark, [(n, *p) for n, p in enumerate(positions)], {name: "int", **POINT})
+        return small_table(
+            spark, [(n, *p) for n, p in enumerate(positions)], {name: "int", **POINT}
+        )
 
     found = nearest_within(numbered(points, "n"), numbered(targets, "target"), 200, max_comparisons)
     assert rows_of(found, "n", "target") == expected
@@ -143,8 +147,12 @@ def test_clusters_match_comparing_every_pair(spark, spreads_m, max_comparisons):
     while not np.array_equal(lowest, spread := np.where(linked, lowest, count).min(axis=1)):
         lowest = spread
     times = np.array([at("2024-03-09") + timedelta(hours=int(hour)) for hour in hours])
-    expected = Counter((n, c, sum(lowest == c), min(times[lowest == c])) for n, c in enumerate(lowest))
+    expected = Counter(
+        (n, c, sum(lowest == c), min(times[lowest == c])) for n, c in enumerate(lowest)
+    )
 
     rows = [(n, str(kinds[n]), times[n], *points[n]) for n in range(count)]
-    events = small_table(spark, rows, {"id": "bigint", "kind": "string", "time": "timestamp_ntz", **POINT})
+    events = small_table(
+        spark, rows, {"id": "bigint", "kind": "string", "time": "timestamp_ntz", **POINT}
+    )
     assert rows_of(cluster_events(events, 50, timedelta(hours=24), max_comparisons)) == expected

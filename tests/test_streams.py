@@ -64,7 +64,9 @@ class Streams:
         return live_tables.keep_feed_lateness(arrivals, self.folders[0])
 
     def stream_surge_alerts(self, arrivals):
-        return alerts.watch_for_surges(arrivals, inputs.neighborhood_days(self.data), self.folders[0])
+        return alerts.watch_for_surges(
+            arrivals, inputs.neighborhood_days(self.data), self.folders[0]
+        )
 
 
 SOURCES = {
@@ -114,7 +116,9 @@ def test_the_stream_ends_with_the_batch_result(finished, awkward_dir, name):
 def test_every_reject_is_quarantined_once_and_unchanged(spark, finished, awkward_dir, name):
     work, _ = finished[name].result()
     rejects = read_entries(spark, f"{awkward_dir}/{SOURCES[name]}.parquet").dropna(subset="reason")
-    assert rows_of(spark.read.parquet(work.path("quarantine")), *rejects.columns) == rows_of(rejects)
+    assert rows_of(
+        spark.read.parquet(work.path("quarantine")), *rejects.columns
+    ) == rows_of(rejects)
 
 
 def test_each_surge_is_logged_once_in_the_batch_that_crosses_the_limit(spark, finished):
@@ -127,5 +131,7 @@ def test_each_surge_is_logged_once_in_the_batch_that_crosses_the_limit(spark, fi
 def test_a_stream_with_a_new_checkpoint_keeps_what_an_earlier_one_landed(spark, work, locations):
     for number in (1, 2):
         add_file(locations.feed, "feed_pages", [page(number, [record(number)])])
-        loads.ingest_stream(Arrivals(spark, locations.feed, work.path(f"checkpoint{number}")), locations)
+        loads.ingest_stream(
+            Arrivals(spark, locations.feed, work.path(f"checkpoint{number}")), locations
+        )
     assert rows_of(spark.table(locations.lake_table), ID) == {1: 1, 2: 1}

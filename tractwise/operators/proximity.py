@@ -192,7 +192,9 @@ def _links(
         parts = materialize(_summarize(events, side / _SPLIT, _key(side).alias("parent")))
         side /= _SPLIT
         pairs = (
-            lookup_join(judged.where("verdict = 'split'"), linked.distinct(), ["a", "b"], "left_anti")
+            lookup_join(
+                judged.where("verdict = 'split'"), linked.distinct(), ["a", "b"], "left_anti"
+            )
             .join(parts.select(F.col("parent").alias("early_key"), _as_early()), "early_key")
             .join(parts.select(F.col("parent").alias("late_key"), _as_late()), "late_key")
         )

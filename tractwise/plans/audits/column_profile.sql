@@ -14,5 +14,6 @@ SELECT column_name, row_count, (row_count - coalesce(sum(times), 0))::BIGINT AS
        if(is_text, max(length(value)), NULL)::INT AS max_length,
        if(is_text, first(value ORDER BY times DESC, value), NULL) AS top_value,
        if(is_text, max(times), NULL) AS top_count
-FROM columns LEFT JOIN counts USING (column_name), (SELECT count(*) AS row_count FROM warehouse_rows)
+FROM columns LEFT JOIN counts USING (column_name),
+     (SELECT count(*) AS row_count FROM warehouse_rows)
 GROUP BY column_name, is_text, row_count

@@ -11,7 +11,8 @@ WITH unmatched AS (
     WHERE value IS NOT NULL
     GROUP BY ALL
 ), rules AS (
-    SELECT *, regexp_replace(trim(upper(match_text), ' '), ' +', ' ', 'g') AS tidy FROM category_rules
+    SELECT *, regexp_replace(trim(upper(match_text), ' '), ' +', ' ', 'g') AS tidy
+    FROM category_rules
 )
 SELECT c.applies_to, value, requests, arg_min(category, rule_id) AS likely_category
 FROM counts c LEFT JOIN rules r

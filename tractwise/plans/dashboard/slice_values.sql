@@ -7,7 +7,8 @@ WITH lists AS (
 )
 SELECT *,
        row_number() OVER (PARTITION BY list_name
-                          ORDER BY list_name = 'category_picker' AND slice_value <> 'all', slice_value)
+                          ORDER BY list_name = 'category_picker' AND slice_value <> 'all',
+                          slice_value)
            AS position,
        count(*) OVER (PARTITION BY list_name) AS cardinality
 FROM lists

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT category, trend_slice, slice_value, requested_date, sum(daily_requests)::BIGINT AS agg_value
+    SELECT category, trend_slice, slice_value, requested_date,
+           sum(daily_requests)::BIGINT AS agg_value
     FROM choice_cells UNPIVOT (slice_value FOR trend_slice IN (
         agency_categories, neighborhoods_analysis_boundaries, service_categories))
     WHERE requested_date IS NOT NULL

@@ -5,7 +5,8 @@ WITH days AS (
     WHERE requested_date IS NOT NULL
     GROUP BY ALL
 ), means AS (
-    SELECT service_categories, isodow(requested_date) || ' - ' || dayname(requested_date) AS map_index,
+    SELECT service_categories,
+           isodow(requested_date) || ' - ' || dayname(requested_date) AS map_index,
            sum(requests) / count(*) AS mean
     FROM days
     GROUP BY ALL

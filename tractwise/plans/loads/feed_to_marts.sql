@@ -11,5 +11,6 @@ SELECT requested_datetime::DATE AS requested_date, tractce, neighborhoods_analys
        service_categories, dayname(requested_datetime) AS day_of_week, agency_categories,
        count(DISTINCT service_request_id) AS daily_requests
 FROM synced JOIN categorized
-  ON service_name IS NOT DISTINCT FROM of_service AND agency_responsible IS NOT DISTINCT FROM of_agency
+  ON service_name IS NOT DISTINCT FROM of_service
+ AND agency_responsible IS NOT DISTINCT FROM of_agency
 GROUP BY ALL

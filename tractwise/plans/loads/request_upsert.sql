@@ -11,4 +11,5 @@ SELECT service_request_id, requested_datetime, updated_datetime, closed_date, st
             WHEN count(*) OVER (PARTITION BY service_request_id) = 1 THEN 'inserted'
             ELSE 'updated' END AS action
 FROM sides
-QUALIFY row_number() OVER (PARTITION BY service_request_id ORDER BY updated_datetime DESC, is_change) = 1
+QUALIFY row_number() OVER (PARTITION BY service_request_id ORDER BY updated_datetime DESC,
+    is_change) = 1

@@ -4,7 +4,8 @@ WITH unnamed AS (
 ), near AS (
     SELECT service_request_id, point_id, address AS nearest_address,
            2 * 6371000 * asin(sqrt(least(1, sin(radians(p.lat - r.lat) / 2) ^ 2
-               + cos(radians(r.lat)) * cos(radians(p.lat)) * sin(radians(p.long - r.long) / 2) ^ 2)))
+               + cos(radians(r.lat)) * cos(radians(p.lat))
+                 * sin(radians(p.long - r.long) / 2) ^ 2)))
                AS distance_m
     FROM unnamed r JOIN located_points p ON p.lat BETWEEN r.lat - 0.002 AND r.lat + 0.002
     WHERE NOT contains(lower(address), 'specific address') AND distance_m <= 200

@@ -5,7 +5,8 @@ WITH reports AS (
     WHERE NOT contains(lower(address), 'specific address') AND place <> ''
       AND requested_datetime IS NOT NULL AND service_name IS NOT NULL
 ), pauses AS (
-    SELECT *, time > lag(time) OVER (PARTITION BY place, service_name ORDER BY time) + INTERVAL 24 HOUR
+    SELECT *, time > lag(time) OVER (PARTITION BY place, service_name ORDER BY time)
+               + INTERVAL 24 HOUR
                   AS after_pause
     FROM reports
 ), numbered AS (

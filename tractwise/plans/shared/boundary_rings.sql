@@ -1,6 +1,7 @@
 -- Every ring of every usable outline, in all three boundary tables.
 WITH boundaries AS (
-    SELECT 'tract_boundaries' AS source_table, tractce AS boundary_id, the_geom FROM tract_boundaries
+    SELECT 'tract_boundaries' AS source_table, tractce AS boundary_id, the_geom
+    FROM tract_boundaries
     UNION ALL SELECT 'area_layers', area_id::VARCHAR, the_geom FROM area_layers
     UNION ALL SELECT 'zoning_parcels', parcel_id::VARCHAR, the_geom FROM zoning_parcels
 ), parsed AS (

@@ -10,7 +10,8 @@ WITH points AS (
 ), candidates AS MATERIALIZED (
     SELECT * FROM points JOIN boxes ON lat BETWEEN south AND north AND long BETWEEN west AND east
 ), rays AS (
-    SELECT *, CASE WHEN lat = y2 THEN x2 ELSE x1 + (lat - y1) / (y2 - y1) * (x2 - x1) END AS meets_at
+    SELECT *, CASE WHEN lat = y2 THEN x2 ELSE x1 + (lat - y1) / (y2 - y1) * (x2 - x1) END
+               AS meets_at
     FROM candidates JOIN boundary_edges USING (source_table, boundary_id)
     WHERE lat BETWEEN least(y1, y2) AND greatest(y1, y2)
 )

@@ -10,5 +10,6 @@ SELECT * EXCLUDE (origin, is_first_copy, time_cursor, id_cursor),
        {'origin': origin,
         'is_first_copy': is_first_copy,
         'is_recent': time_cursor IS NULL OR requested_datetime >= time_cursor,
-        'is_unknown': service_request_id NOT IN (SELECT service_request_id FROM request_lake)} AS facts
+        'is_unknown': service_request_id NOT IN (SELECT service_request_id FROM request_lake)}
+            AS facts
 FROM repaired LEFT JOIN tract_of_point USING (lat, long), cursors

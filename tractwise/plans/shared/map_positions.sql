@@ -10,6 +10,7 @@ WITH shown AS (
         USING (category, neighborhoods_analysis_boundaries)
 )
 SELECT category, by_tract, tractce,
-       (row_number() OVER (PARTITION BY category, by_tract ORDER BY tract_int, tractce) - 1)::VARCHAR
+       (row_number() OVER (PARTITION BY category, by_tract ORDER BY tract_int,
+           tractce) - 1)::VARCHAR
            AS object_id
 FROM maps

@@ -10,6 +10,7 @@ WITH history AS (
     WHERE neighborhoods_analysis_boundaries IS NOT NULL AND requested_datetime IS NOT NULL
     GROUP BY ALL
 )
-SELECT neighborhoods_analysis_boundaries, requested_date, requests, coalesce(total / days, 0) AS usual
+SELECT neighborhoods_analysis_boundaries, requested_date, requests,
+       coalesce(total / days, 0) AS usual
 FROM counts LEFT JOIN history USING (neighborhoods_analysis_boundaries, weekday)
 WHERE requests >= 3 AND (requests * days > 2 * total) IS NOT FALSE
