@@ -1,6 +1,7 @@
 """The batch jobs: what they take, and that reruns and stops neither lose nor double rows."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from tractwise.jobs.sync import SyncReport, sync, sync_database
 from tractwise.operators.categories import CategoryRules
 from tractwise.plans import dashboard, inputs
 from tractwise.schema import BUSINESS_COLUMNS, COUNT, DATE, ID, NEIGHBORHOOD, TRACT
-from tractwise.sources import catalog
+from tractwise.sources import catalog, lake
 from tractwise.sources.database import Database
 from tractwise.sources.geocoder import Geocoder
 from tractwise.sources.snapshot import Snapshot
@@ -57,6 +58,40 @@ def test_ingest_takes_unknown_ids_from_the_cursor_on(spark, locations):
     assert ingest(spark, locations, at("2024-06-04"), lookback_days=1).landed_rows == 1
 
 
+@pytest.fixture
+def stopping_half_way(monkeypatch):
+    """Within this block, a batch of requests gets only its newest row, as on an object store."""
+    replace_partitions = lake.replace_partitions
+
+    def write_half(rows, folder, column):
+        if "reason" in rows.columns:
+            return replace_partitions(rows, folder, column)
+        replace_partitions(rows.orderBy(F.desc(ID)).limit(1), folder, column)
+        raise InterruptedError
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(lake, "replace_partitions", write_half)
+            yield
+
+    return block
+
+
+def test_half_a_batch_moves_neither_cursor(spark, work, locations, stopping_half_way):
+    add_file(locations.feed, "request_feed", [record(1, NOON), record(2, "2024-06-02T00:00:00")])
+    with stopping_half_way():
+        ingest(spark, locations, at("2024-06-03"))
+    assert lake.read_batches(spark, locations.lake).count() == 0
+    assert ingest(spark, locations, at("2024-06-04")).batch == "2024-06-03_00-00-00"
+    assert rows_of(spark.read.parquet(locations.lake), ID) == {1: 1, 2: 1}
+
+    warehouse = work.table("warehouse")
+    with stopping_half_way():
+        sync(spark, locations.lake_table, warehouse)
+    assert sync(spark, locations.lake_table, warehouse) == SyncReport(None, 2, 2)
+
+
 def test_a_strict_ingest_lands_nothing_from_a_bad_feed(spark, locations):
     add_file(locations.feed, "request_feed", [record(1, NOON), record(2, "noon")])
     with pytest.raises(ValueError, match="malformed"):
@@ -129,9 +164,9 @@ def test_sync_appends_to_a_table_from_elsewhere(spark, work, lake_of):
 
 
 def test_sync_into_a_database(spark, lake_of):
-    database, lake = Database.embedded(spark), lake_of(request(1), request(1), request(2))
-    assert sync_database(spark, lake, database, "requests") == SyncReport(None, 3, 2)
-    assert sync_database(spark, lake, database, "requests") == SyncReport(2, 0, 0)
+    database, landed = Database.embedded(spark), lake_of(request(1), request(1), request(2))
+    assert sync_database(spark, landed, database, "requests") == SyncReport(None, 3, 2)
+    assert sync_database(spark, landed, database, "requests") == SyncReport(2, 0, 0)
 
 
 def test_only_the_named_marts_are_stored(spark, work, lake_of):

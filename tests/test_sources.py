@@ -121,8 +121,8 @@ def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, work):
 
 
 def test_the_quarantine_keeps_repeats_but_does_not_record_a_rerun(spark, tmp_path):
-    for batch, reasons in enumerate(["'a', 'a'", "'a', 'a'", "'a', 'a', 'b'"]):
-        quarantine(spark.sql(f"VALUES {reasons}").toDF("reason"), str(tmp_path), str(batch))
+    for reasons, added in [("'a', 'a'", 2), ("'a', 'a'", 0), ("'a', 'a', 'b'", 1)]:
+        assert quarantine(spark.sql(f"VALUES {reasons}").toDF("reason"), str(tmp_path)) == added
     assert rows_of(spark.read.parquet(str(tmp_path)), "reason") == {"a": 2, "b": 1}
 
 

@@ -13,6 +13,7 @@ from tractwise.analytics.choices import CATEGORY, by_category, each_column
 from tractwise.functions.outlines import parse_outline
 from tractwise.functions.parsing import parse_code
 from tractwise.operators.columns import union_batches
+from tractwise.operators.numbering import number_rows
 from tractwise.operators.series import VALUE, aggregate
 from tractwise.schema import COUNT, NEIGHBORHOOD, TRACT, TRACT_COLUMNS
 from tractwise.workspace import materialize
@@ -31,15 +32,17 @@ def area_totals(cells: DataFrame) -> DataFrame:
 def number_features(boundaries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The boundaries with a numeric code, with its value and their position on the map.
 
-    ``object_id`` counts from ``0`` by the code's value, then its text. A map is a boundary layer,
-    whose size does not depend on the number of requests.
+    ``object_id`` counts from ``0`` by the code's value, then its text. ``per`` names the columns
+    that tell several maps apart; each is a boundary layer, which does not grow with the requests.
     """
-    in_order = Window.partitionBy(*per).orderBy("tract_int", TRACT)
-    return (
-        boundaries.withColumn("tract_int", parse_code(F.col(TRACT)))
-        .dropna(subset="tract_int")
-        .withColumn("object_id", (F.row_number().over(in_order) - 1).cast("string"))
-    )
+    order = ["tract_int", TRACT]
+    numeric = boundaries.withColumn("tract_int", parse_code(F.col(TRACT))).dropna(subset=order)
+    if per:
+        in_order = Window.partitionBy(*per).orderBy(*order)
+        numbered = numeric.withColumn("object_id", F.row_number().over(in_order))
+    else:
+        numbered = number_rows(numeric, order, "object_id")
+    return numbered.withColumn("object_id", (F.col("object_id") - 1).cast("string"))
 
 
 def map_features(

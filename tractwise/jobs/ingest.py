@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.concurrency import side_by_side
 from tractwise.functions.dates import time_literal
-from tractwise.operators.cursors import since_time, time_cursor
+from tractwise.operators.cursors import time_cursor
 from tractwise.operators.geocoding import address_positions, candidate_addresses, repair_coordinates
 from tractwise.operators.joins import lookup_join, rows_sharing_ids
 from tractwise.operators.polygons import PolygonIndex
 from tractwise.operators.validation import convert_types
 from tractwise.schema import BUSINESS_COLUMNS, FEED_COLUMNS, ID, LAKE_TYPES, TRACT_COLUMNS
-from tractwise.sources import catalog, files, lake
+from tractwise.sources import catalog, lake
 from tractwise.sources.feed import read_boundaries, read_entries
 from tractwise.sources.geocoder import Geocoder
 from tractwise.sources.quarantine import quarantine
@@ -105,23 +105,21 @@ def ingest(
     the lake lacks. A missing or empty lake takes everything. Broken pages and malformed records
     are quarantined; with ``strict`` they also fail the run before anything lands.
 
-    The batch appears in one step and the cursor is read from the lake, so a stopped run leaves
-    nothing half done. A run time whose batch has landed does not land again.
+    The cursor is read from the lake's finished batches, and a batch that a stopped run left
+    unfinished is written again in its place. A run time whose batch has landed lands nothing more.
     """
     run_time = run_time or lake.run_time_now()
-    batch = lake.name_for(run_time)
+    unfinished = filter(lake.is_run_name, lake.unfinished_batches(spark, locations.lake))
+    batch = next(unfinished, lake.name_for(run_time))
     stored = lake.read_batches(spark, locations.lake)
-    (requests, quarantined_rows), cursor, locator = side_by_side(
-        spark,
-        [
-            partial(_screen, spark, locations, strict),
-            partial(time_cursor, stored, lookback_days),
-            partial(Locator, spark, locations, geocoder),
-        ],
+    cursor = time_cursor(stored, lookback_days)
+    screen = partial(_screen, spark, locations, cursor, strict)
+    (requests, quarantined_rows), locator = side_by_side(
+        spark, [screen, partial(Locator, spark, locations, geocoder)]
     )
     landed_rows = 0
-    if not files.exists(spark, lake.batch_folder(locations.lake, batch)):
-        new_requests = without_ids_of(since_time(requests, cursor), stored)
+    if not lake.has_batch(spark, locations.lake, batch):
+        new_requests = without_ids_of(requests, stored)
         lake.write_batch(locator.lake_rows(new_requests, run_time), locations.lake, batch)
         landed_rows = lake.batch_size(spark, locations.lake, batch)
     catalog.register_folder(spark, locations.lake_table, locations.lake, LAKE_TYPES)
@@ -131,9 +129,11 @@ def ingest(
     return report
 
 
-def _screen(spark: SparkSession, locations: IngestLocations, strict: bool) -> tuple[DataFrame, int]:
-    """The feed's well-formed records, typed, and the number of rejects newly set aside."""
-    entries = read_entries(spark, locations.feed)
+def _screen(
+    spark: SparkSession, locations: IngestLocations, cursor: str | None, strict: bool
+) -> tuple[DataFrame, int]:
+    """The well-formed records from the cursor on, typed, and the number of new rejects."""
+    entries = read_entries(spark, locations.feed, since=cursor)
     rejects = entries.where("reason IS NOT NULL")
     quarantined_rows = quarantine(rejects, locations.quarantine)
     if strict and not rejects.isEmpty():

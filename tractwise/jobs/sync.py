@@ -30,8 +30,8 @@ class SyncReport:
 def sync(spark: SparkSession, lake_table: str, warehouse_table: str) -> SyncReport:
     """Append the lake's distinct rows above the warehouse's highest id, creating it if absent.
 
-    The rows appear in one step. Their batch is named by the cursor, so a run that follows a stopped
-    one replaces whatever that left.
+    The rows count only once all are stored. Their batch is named by the cursor, so a run that
+    follows a stopped one replaces whatever that left.
     """
     exists = catalog.find_table(spark, warehouse_table)
     cursor = id_cursor(spark.table(warehouse_table)) if exists else None

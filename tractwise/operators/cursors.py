@@ -4,7 +4,7 @@ Both are read from the stored rows themselves, so there is no separate state to
 An empty table has no cursor, and then everything counts as new.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.dates import cursor_text, time_literal
@@ -23,14 +23,11 @@ def id_cursor(warehouse: DataFrame) -> int | None:
     return warehouse.agg(F.max(ID)).first()[0]
 
 
-def since_time(rows: DataFrame, cursor: str | None) -> DataFrame:
-    """The rows, typed or still text, that were requested at or after the cursor."""
+def is_since(cursor: str | None) -> Column:
+    """Whether a record, which is still text, was requested at or after the time cursor."""
     if cursor is None:
-        return rows
-    requested = F.col(REQUESTED)
-    if dict(rows.dtypes)[REQUESTED] == "string":
-        requested = parse_time(requested)
-    return rows.where(requested >= time_literal(cursor))
+        return F.lit(True)
+    return parse_time(F.col(REQUESTED)) >= time_literal(cursor)
 
 
 def after_id(rows: DataFrame, cursor: int | None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.schema import ddl
 from tractwise.sources import files
-from tractwise.sources.lake import BATCH, write_batch
+from tractwise.sources.lake import BATCH, unfinished_batches, write_batch
 
 
 def table_folder(spark: SparkSession, table: str) -> str:
@@ -59,6 +59,10 @@ def register_folder(
         )
     if partition is not None:
         spark.catalog.recoverPartitions(table)
+    if partition == BATCH:
+        for batch in unfinished_batches(spark, folder):
+            forget = f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({BATCH} = :batch)"
+            spark.sql(forget, args=name | {"batch": batch})
     spark.catalog.refreshTable(table)
 
 

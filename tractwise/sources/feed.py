@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.parsing import keep_if, parse_json
-from tractwise.operators.cursors import since_time
+from tractwise.operators.cursors import is_since
 from tractwise.operators.validation import BOOKKEEPING_MARK, is_malformed, rejection_reason
 from tractwise.schema import FEED_COLUMNS
 from tractwise.sources import files
@@ -49,7 +49,7 @@ class PagedFeed:
         """
         rows = self.pages.select("page_id", F.posexplode(self._parsed()).alias("index", "record"))
         records = rows.select("page_id", (F.col("index") + 1).alias("record_no"), "record.*")
-        return since_time(records, since)
+        return records.where(is_since(since))
 
     def broken_pages(self) -> DataFrame:
         """The pages that cannot be read, with a ``reason``."""
@@ -117,14 +117,16 @@ def with_reasons(entries: DataFrame) -> DataFrame:
     return entries.withColumn("reason", reason)
 
 
-def read_entries(spark: SparkSession, location: str) -> DataFrame:
+def read_entries(spark: SparkSession, location: str, since: str | None = None) -> DataFrame:
     """What has been fetched to a location, as raw pages or as records, with reasons to reject.
 
-    Pages are parsed once, however often the result is read.
+    Well-formed records from before ``since`` are left out. Pages are parsed once, however often the
+    result is read.
     """
+    wanted = is_since(since) | F.col("reason").isNotNull()
     if _holds_pages(spark, location):
-        return materialize(with_reasons(PagedFeed.at(spark, location).entries()))
-    return with_reasons(read_table(spark, "request_feed", location))
+        return materialize(with_reasons(PagedFeed.at(spark, location).entries()).where(wanted))
+    return with_reasons(read_table(spark, "request_feed", location)).where(wanted)
 
 
 def read_boundaries(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MARKER_SUFFIX = ".marker"
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -36,6 +38,21 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"Could not rename {location} to {new_location}.")
 
 
+@contextmanager
+def marker(spark: SparkSession, location: str) -> Iterator[None]:
+    """Write an empty file that stays only if the block does not finish."""
+    file_system, path = _resolve(spark, f"{location}{MARKER_SUFFIX}")
+    file_system.create(path, True).close()
+    yield
+    file_system.delete(path, False)
+
+
+def markers(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the markers in a folder."""
+    names = visible_entries(spark, folder)
+    return [name.removesuffix(MARKER_SUFFIX) for name in names if name.endswith(MARKER_SUFFIX)]
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder with a name of its own. It is removed after the block, unless that fails."""

@@ -1,7 +1,8 @@
 """Parquet folders that grow by named batches, one subfolder each.
 
-A batch is written out of sight and then moved into place with one rename, so it is there whole or
-not at all. Writing a name again replaces that batch and no other.
+A batch is written out of sight and then moved into place. Writing a name again replaces that batch
+and no other. An object store moves files one by one, so a batch is marked as unfinished while it is
+written, and readers leave it out until the mark is gone.
 """
 
 from collections.abc import Mapping
@@ -16,6 +17,7 @@ from tractwise.schema import ID, LAKE_TYPES, REQUESTED, ddl
 from tractwise.sources import files
 
 BATCH = "batch_name"
+_UNFINISHED = "_unfinished"
 
 
 def run_time_now() -> datetime:
@@ -28,6 +30,11 @@ def name_for(run_time: datetime) -> str:
     return f"{run_time:%Y-%m-%d_%H-%M-%S}"
 
 
+def is_run_name(name: str) -> bool:
+    """Whether a batch is named by a run time, unlike those of streams."""
+    return name[:1].isdigit()
+
+
 def batch_folder(folder: str, name: str) -> str:
     """Where the named batch lies."""
     return f"{folder}/{BATCH}={name}"
@@ -40,12 +47,27 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
 
 
 def write_batch(rows: DataFrame, folder: str, name: str) -> None:
-    """Store the rows as one batch. No rows make no batch."""
-    replace_partitions(rows.withColumn(BATCH, F.lit(name)), folder, BATCH)
+    """Store the rows as one batch, which counts wholly or not at all. No rows make no batch."""
+    with files.marker(rows.sparkSession, f"{folder}/{_UNFINISHED}/{name}"):
+        replace_partitions(rows.withColumn(BATCH, F.lit(name)), folder, BATCH)
+
+
+def unfinished_batches(spark: SparkSession, folder: str) -> list[str]:
+    """The batches that are being written, or whose writer stopped."""
+    return files.markers(spark, f"{folder}/{_UNFINISHED}")
+
+
+def has_batch(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the named batch is there and finished."""
+    is_there = files.exists(spark, batch_folder(folder, name))
+    return is_there and name not in unfinished_batches(spark, folder)
 
 
 def write_batches(rows: DataFrame, folder: str) -> None:
-    """Store rows that carry their ``batch_name``. A large batch is written by many tasks."""
+    """Store rows that carry their ``batch_name``, in bulk. After a stop, repeat the whole call.
+
+    A large batch is written by many tasks.
+    """
     replace_partitions(rows.hint("rebalance", BATCH), folder, BATCH)
 
 
@@ -58,11 +80,13 @@ def read_batches(
     """
     if not files.exists(spark, folder):
         return small_table(spark, [], {**types, BATCH: "string"})
+    unfinished = unfinished_batches(spark, folder)
     rows = spark.read.schema(ddl(types)).parquet(
         folder, recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
     name = F.regexp_extract("_metadata.file_path", f"/{BATCH}=([^/]*)/[^/]*$", 1)
-    return conform(rows.withColumn(BATCH, name), {**types, BATCH: "string"})
+    finished = rows.withColumn(BATCH, name).where(~F.col(BATCH).isin(unfinished))
+    return conform(finished, {**types, BATCH: "string"})
 
 
 def batch_size(spark: SparkSession, folder: str, name: str) -> int:

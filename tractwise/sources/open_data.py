@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.dates import time_literal
 from tractwise.operators.columns import union_batches
 from tractwise.schema import PAGE_TYPES, REQUESTED
-from tractwise.sources import files, lake
+from tractwise.sources import lake
 from tractwise.workspace import materialize
 
 PAGE_SIZE = 40_000
@@ -108,7 +108,6 @@ def fetch_pages(
         raise ValueError("A pull needs at least one connection and one page.")
     run_time = run_time or lake.run_time_now()
     name = lake.name_for(run_time)
-    stored = lake.batch_folder(folder, name)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +115,7 @@ def fetch_pages(
                 body, records = source.page(page_no, where)
                 yield pa.record_batch({"page_no": [page_no], "body": [body], "records": [records]})
 
-    if not files.exists(spark, stored):
+    if not lake.has_batch(spark, folder, name):
         waves = []
         for first in count(0, connections):
             end = min(first + connections, max_pages or first + connections)
@@ -132,4 +131,4 @@ def fetch_pages(
             "body",
         )
         lake.write_batch(pages, folder, name)
-    return lake.read_batches(spark, stored, PAGE_TYPES).drop(lake.BATCH)
+    return lake.read_batches(spark, lake.batch_folder(folder, name), PAGE_TYPES).drop(lake.BATCH)

@@ -15,6 +15,7 @@ from tractwise.schema import (
     WEATHER_MEASURES,
     ddl,
 )
+from tractwise.sources import lake
 
 TABLES = {
     "feed_pages": PAGE_TYPES,
@@ -60,6 +61,8 @@ def read_table(spark: SparkSession, name: str, location: str | None) -> DataFram
     types = TABLES[name]
     if location is None:
         return small_table(spark, [], types)
+    if lake.unfinished_batches(spark, location):
+        return lake.read_batches(spark, location, types).drop(lake.BATCH)
     return conform(spark.read.schema(ddl(types)).parquet(location, recursiveFileLookup=True), types)
 
 

@@ -39,6 +39,8 @@ def ingest_stream(
         as_fetched = {name: F.col("as_fetched")[name] for name in TYPED_COLUMNS}
         rejects = rows.where("reason IS NOT NULL").withColumns(as_fetched).select(*entries.columns)
         lake.write_batch(rejects.hint("rebalance"), locations.quarantine, batch)
+        if lake.has_batch(spark, locations.lake, batch):
+            return
         stored = lake.read_batches(spark, locations.lake)
         from_elsewhere = stored.where(~F.col(lake.BATCH).startswith(stream_of(batch)))
         requests = without_ids_of(rows.where("reason IS NULL"), from_elsewhere)
