@@ -89,6 +89,7 @@ def test_a_retried_batch_replaces_only_itself(spark, tmp_path):
 
 
 def test_a_prefix_scan_aligns_columns_and_skips_other_files(spark, tmp_path):
+    assert lake.scan_prefix(spark, str(tmp_path)).count() == 0
     spark.sql("SELECT 1 AS a, double('nan') AS b").write.parquet(str(tmp_path / "one"))
     spark.sql("SELECT 'x' AS c, 2 AS a").write.parquet(str(tmp_path / "two/deeper"))
     (tmp_path / "one/stray.csv").write_text("a\n3\n")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.joins import lookup_join
+from tractwise.operators.quantiles import stepped_quantiles
 from tractwise.schema import NEIGHBORHOOD
 
 # All of these are known when a request is made. They go from coarse to fine.
@@ -27,7 +28,7 @@ def fit(requests: DataFrame) -> DataFrame:
         .agg(
             depth.alias("depth"),
             F.count("*").alias("requests"),
-            F.percentile_approx("log_hours", 0.5, 1_000).alias("median"),
+            stepped_quantiles(F.col("log_hours"), [0.5])[0].alias("median"),
         )
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.dates import week_end_date
+from tractwise.operators.quantiles import stepped_quantiles
 from tractwise.operators.series import fill_calendar
 from tractwise.schema import DATE, WEEK
 from tractwise.workspace import materialize
@@ -128,7 +129,7 @@ def weekly_range_forecast(weeks: DataFrame, key: str, horizon: int = 4) -> DataF
         trials.where(F.col("week_no") + F.col("lead") <= origin)
         .groupBy("lead", "volume")
         .agg(
-            F.percentile_approx(error, list(_QUANTILES.values())).alias("errors"),
+            stepped_quantiles(error, list(_QUANTILES.values())).alias("errors"),
             F.count("*").alias("n"),
         )
         .where(F.col("n") >= _MIN_PAST_ERRORS)
@@ -136,7 +137,7 @@ def weekly_range_forecast(weeks: DataFrame, key: str, horizon: int = 4) -> DataF
 
     def quantile(index: int, share: float) -> Column:
         past_error = F.coalesce(F.col("errors")[index], F.lit(NormalDist().inv_cdf(share)))
-        return F.greatest(F.round(level + past_error * scale), F.lit(0.0))
+        return F.greatest(F.rint(level + past_error * scale), F.lit(0.0))
 
     return (
         trials.where(F.col("week_no") == origin)

@@ -1,8 +1,4 @@
-"""Exact quantiles of groups of any size.
-
-Spark's ``percentile`` holds all values of a group in one task. Here values are first counted into
-narrow slots; the counts show which slots hold the wanted ranks, and only those are sorted.
-"""
+"""Quantiles of groups of any size. Spark's ``percentile`` holds a group's values in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -27,6 +23,9 @@ def exact_quantiles(
     ``histogram`` says how many ``times`` each value occurs in each group; it is read twice. With a
     group's n values sorted and numbered from 0, quantile p is the value at p (n - 1), interpolated
     linearly.
+
+    Values are first counted into narrow slots. The counts show which slots hold the wanted ranks,
+    and only those are sorted.
     """
     number = F.col(value)
     slot = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLOTS_PER_FOLD)
@@ -58,5 +57,13 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*(interpolate(p).alias(name) for name, p in places.items()))
 
 
+def stepped_quantiles(value: Column, shares: Sequence[float], step: float = 0.01) -> Column:
+    """An aggregate: the quantiles of a value with a narrow range, to the nearest ``step``.
+
+    It holds one count per step. Unlike a sketch, it gives the same answer in any row order.
+    """
+    return F.percentile(F.rint(value / step) * step, list(shares))
+
+
 def _covers(start: str, length: str, rank: Column) -> Column:
     return (rank >= F.col(start)) & (rank < F.col(start) + F.col(length))

@@ -43,11 +43,13 @@ def read_csv(
 ) -> DataFrame:
     """Read files that share one header. Without ``types`` they are inferred from the values.
 
-    Inference takes codes such as ``010100`` for numbers and drops their leading zeros.
+    Inference takes codes such as ``010100`` for numbers and drops their leading zeros. Times are
+    read without a zone.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if types is None:
-        return reader.csv(location, inferSchema=True)
+        inferred = reader.csv(location, inferSchema=True).dtypes
+        types = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in inferred}
     return reader.csv(location, schema=ddl(types))
 
 

@@ -8,6 +8,7 @@ written, and readers leave it out until the mark is gone.
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from tractwise.sources import files
 
 BATCH = "batch_name"
 _UNFINISHED = "_unfinished"
+_ALL_PARQUET_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
 
 def run_time_now() -> datetime:
@@ -81,9 +83,7 @@ def read_batches(
     if not files.exists(spark, folder):
         return small_table(spark, [], {**types, BATCH: "string"})
     unfinished = unfinished_batches(spark, folder)
-    rows = spark.read.schema(ddl(types)).parquet(
-        folder, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
+    rows = spark.read.schema(ddl(types)).parquet(folder, **_ALL_PARQUET_FILES)
     name = F.regexp_extract("_metadata.file_path", f"/{BATCH}=([^/]*)/[^/]*$", 1)
     finished = rows.withColumn(BATCH, name).where(~F.col(BATCH).isin(unfinished))
     return conform(finished, {**types, BATCH: "string"})
@@ -100,11 +100,15 @@ def batch_size(spark: SparkSession, folder: str, name: str) -> int:
 def scan_prefix(spark: SparkSession, prefix: str) -> DataFrame:
     """Every ``.parquet`` file at any depth as one table, with the columns found in the files.
 
-    Columns are aligned by name, and are null for the rows of files that lack them.
+    Columns are aligned by name, and are null for the rows of files that lack them. Without any such
+    file there are neither rows nor columns.
     """
-    rows = spark.read.parquet(
-        prefix, mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
+    try:
+        rows = spark.read.parquet(prefix, mergeSchema=True, **_ALL_PARQUET_FILES)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.range(0).select()
     return conform(rows, dict(rows.dtypes))
 
 
