@@ -7,8 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKER_SUFFIX = ".marker"
-
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -18,11 +16,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def visible_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder that Spark's readers look at; none if it is missing."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [name for name in _entries(spark, folder) if not name.startswith(("_", "."))]
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -41,16 +35,15 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
 @contextmanager
 def marker(spark: SparkSession, location: str) -> Iterator[None]:
     """Write an empty file that stays only if the block does not finish."""
-    file_system, path = _resolve(spark, f"{location}{MARKER_SUFFIX}")
+    file_system, path = _resolve(spark, location)
     file_system.create(path, True).close()
     yield
     file_system.delete(path, False)
 
 
-def markers(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the markers in a folder."""
-    names = visible_entries(spark, folder)
-    return [name.removesuffix(MARKER_SUFFIX) for name in names if name.endswith(MARKER_SUFFIX)]
+def names_after(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The rest of each name in a folder that starts with ``prefix``."""
+    return [name[len(prefix) :] for name in _entries(spark, folder) if name.startswith(prefix)]
 
 
 @contextmanager
@@ -81,6 +74,13 @@ def read_text_files(spark: SparkSession, prefix: str, suffix: str) -> DataFrame:
     return files.select(F.col("path").alias("file_name"), F.col("content").cast("string"))
 
 
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
 def _resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path objects; PySpark has no wrapper of its own for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -18,7 +18,7 @@ from tractwise.schema import ID, LAKE_TYPES, REQUESTED, ddl
 from tractwise.sources import files
 
 BATCH = "batch_name"
-_UNFINISHED = "_unfinished"
+_UNFINISHED = ".unfinished-"
 _ALL_PARQUET_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
 
@@ -50,13 +50,13 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
 
 def write_batch(rows: DataFrame, folder: str, name: str) -> None:
     """Store the rows as one batch, which counts wholly or not at all. No rows make no batch."""
-    with files.marker(rows.sparkSession, f"{folder}/{_UNFINISHED}/{name}"):
+    with files.marker(rows.sparkSession, f"{folder}/{_UNFINISHED}{name}"):
         replace_partitions(rows.withColumn(BATCH, F.lit(name)), folder, BATCH)
 
 
 def unfinished_batches(spark: SparkSession, folder: str) -> list[str]:
     """The batches that are being written, or whose writer stopped."""
-    return files.markers(spark, f"{folder}/{_UNFINISHED}")
+    return files.names_after(spark, folder, _UNFINISHED)
 
 
 def has_batch(spark: SparkSession, folder: str, name: str) -> bool:
