@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators.joins import lookup_join
-from tractwise.operators.quantiles import stepped_quantiles
+from tractwise.operators.quantiles import exact_quantiles
 from tractwise.schema import NEIGHBORHOOD
 
 # All of these are known when a request is made. They go from coarse to fine.
@@ -21,16 +21,17 @@ _POOLING_REQUESTS = 20
 def fit(requests: DataFrame) -> DataFrame:
     """Learn from the requests with ``actual_hours``. A row groups by its first ``depth`` inputs."""
     closed = requests.select(*INPUTS, F.log1p("actual_hours").alias("log_hours"))
+    sets = [[*INPUTS[:depth], "log_hours"] for depth in range(len(INPUTS) + 1)]
     depth = sum(1 - F.grouping(name) for name in INPUTS)
-    return (
+    histogram = materialize(
         closed.dropna(subset="log_hours")
-        .rollup(*INPUTS)
-        .agg(
-            depth.alias("depth"),
-            F.count("*").alias("requests"),
-            stepped_quantiles(F.col("log_hours"), [0.5])[0].alias("median"),
-        )
+        .groupingSets(sets, *INPUTS, "log_hours")
+        .agg(depth.alias("depth"), F.count("*").alias("times"))
     )
+    group = [*INPUTS, "depth"]
+    sizes = histogram.groupBy(*group).agg(F.sum("times").alias("requests"))
+    medians = exact_quantiles(histogram, group, "log_hours", "times", {"median": 0.5})
+    return lookup_join(sizes, medians, group)
 
 
 def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
