@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tractwise.analytics.choices import CATEGORY, by_category, each_column
 from tractwise.analytics.maps import AREA_LEVELS, LEVEL, MAP_KEYS
 from tractwise.analytics.trends import TREND_SLICES
+from tractwise.operators.joins import broadcast_if_few
 from tractwise.operators.series import VALUE, aggregate, moving_average
 from tractwise.schema import COUNT, DATE, NEIGHBORHOOD, TRACT
 
@@ -43,7 +44,7 @@ def drilldown_trends(views: DataFrame, clicked: DataFrame, cells: DataFrame) ->
         .when(F.col(LEVEL) == TRACT, F.col(TRACT))
         .otherwise(F.col(NEIGHBORHOOD))
     )
-    scopes = (
+    scopes = broadcast_if_few(
         with_known_level(views.where(F.col("window_size") >= 1))
         .join(clicked, "selection_id", "left")
         .withColumn(LEVEL, F.when(F.col(TRACT).isNull(), _CITY).otherwise(F.col(LEVEL)))

@@ -114,7 +114,7 @@ def agency_handoffs(history: DataFrame) -> DataFrame:
     giving = history.toDF(ID, "version", "from_agency")
     taking = history.withColumn("version", F.col("version") - 1).toDF(ID, "version", "to_agency")
     return (
-        giving.join(taking, [ID, "version"])
+        giving.join(taking.hint("merge"), [ID, "version"])
         .where("from_agency IS DISTINCT FROM to_agency")
         .groupBy("from_agency", "to_agency")
         .agg(F.count("*").alias("handoffs"), F.count_distinct(ID).alias("requests"))

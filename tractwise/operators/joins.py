@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.schema import ID
+from tractwise.workspace import materialize
 
 # A million short keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def broadcast_if_few(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Mark a table of at most ``count`` keys for a broadcast, or beyond the limit for a shuffle."""
+def broadcast_if_few(
+    keys: DataFrame, count: int | None = None, limit: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Mark a narrow table for a broadcast, or beyond ``limit`` rows for a shuffle.
+
+    ``count`` is a bound on its rows. Without one, the table is computed and counted, because the
+    planner's estimates say little after an aggregate or a generator.
+    """
+    if count is None:
+        keys = materialize(keys)
+        count = keys.count()
     return keys.hint("broadcast" if count <= limit else "merge")
 
 

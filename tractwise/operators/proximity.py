@@ -61,7 +61,7 @@ def nearest_within(
             .select(*spots.columns, "cube", crowded.alias("crowded"))
         )
         members = in_cubes.select("cube", "target", F.struct("lat", "long").alias("site"))
-        compared.append(reach.where("NOT crowded").join(members, "cube"))
+        compared.append(reach.where("NOT crowded").join(members.hint("merge"), "cube"))
         frontier = reach.where("crowded").select(*spots.columns, F.col("cube").alias("parent"))
         if frontier.isEmpty():
             break
@@ -97,7 +97,7 @@ def cluster_events(
     components = connected_components(_links(events, pairs, side, radius_m, gap, max_comparisons))
 
     alone = groups.select("key", "node", "events", "first.time")
-    linked = materialize(alone.join(components, "node"))
+    linked = materialize(alone.join(components.hint("merge"), "node"))
     clusters = linked.groupBy("component").agg(F.min("node"), F.sum("events"), F.min("time"))
     by_group = (
         lookup_join(linked.select("key", "component"), clusters, ["component"])
@@ -105,7 +105,8 @@ def cluster_events(
         .union(alone.join(linked, "node", "left_anti").select(*alone.columns))
         .toDF("key", "cluster_id", "cluster_size", "started_at")
     )
-    return events.select("id", _key(side).alias("key")).join(by_group, "key").drop("key")
+    members = events.select("id", _key(side).alias("key"))
+    return members.join(by_group.hint("merge"), "key").drop("key")
 
 
 def _key(side: float) -> Column:
@@ -152,7 +153,7 @@ def _nearby_pairs(groups: DataFrame, radius_m: float, side: float) -> DataFrame:
         F.col("node").alias("b"),
         _as_late(),
     )
-    return early.join(late, ["block", "period", "kind"]).where("lead = 1 OR a < b")
+    return early.join(late.hint("merge"), ["block", "period", "kind"]).where("lead = 1 OR a < b")
 
 
 def _links(

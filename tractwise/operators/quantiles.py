@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.operators.joins import lookup_join
+from tractwise.operators.joins import broadcast_if_few, lookup_join
 
 # The values in one slot differ by about a thousandth.
 _SLOTS_PER_FOLD = 1_000
@@ -36,7 +36,7 @@ def exact_quantiles(
     group = Window.partitionBy(*keys)
     places = {name: share * (F.col("_total") - 1) for name, share in quantiles.items()}
     ranks = F.array(*(side(place) for place in places.values() for side in (F.floor, F.ceil)))
-    wanted_slots = (
+    wanted_slots = broadcast_if_few(
         counts.groupBy(*keys, "_slot")
         .agg(F.sum("_times").alias("_size"))
         .withColumn("_total", F.sum("_size").over(group))

@@ -94,7 +94,7 @@ def periods(
         )
     )
     return (
-        lookup_join(changes, stretches, [key, "stretch"], "inner")
+        lookup_join(changes, stretches.hint("merge"), [key, "stretch"], "inner")
         .where(~(opens & F.col("continues")))
         .select(
             key,
