@@ -8,13 +8,15 @@ from tests.builders import add_file, page, record, rows_of
 from tractwise.cli import build_parser
 from tractwise.schema import COUNT, ID, TRACT
 
+HOME = "città 100%"
+
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Each command gets a new database, like a session whose catalog starts empty."""
 
     def command(*words: str) -> None:
-        home = ["--home", str(tmp_path / "home"), "--database", f"cli_{uuid.uuid4().hex}"]
+        home = ["--home", str(tmp_path / HOME), "--database", f"cli_{uuid.uuid4().hex}"]
         options = build_parser().parse_args([*words, *home])
         options.run(spark, options)
 
@@ -27,7 +29,7 @@ def placed(number: int, day: int) -> dict:
 
 def test_batch_commands_build_on_each_other(spark, run, locations, tmp_path):
     def stored(name: str):
-        return spark.read.parquet(str(tmp_path / "home" / name))
+        return spark.read.parquet(str(tmp_path / HOME / name))
 
     inputs = ("--feed", locations.feed, "--boundaries", locations.boundaries)
     add_file(locations.feed, "feed_pages", [page(1, [placed(1, 1), placed(1, 1)])])
@@ -38,7 +40,7 @@ def test_batch_commands_build_on_each_other(spark, run, locations, tmp_path):
     run("sync")
     run("marts", "--after-id", "1")
     assert rows_of(stored("tables/daily_total"), COUNT) == {2: 1, 1: 1}
-    run("dashboard", *inputs[2:], "--clicked", "0", "--out", str(tmp_path / "home/dashboard"))
+    run("dashboard", *inputs[2:], "--clicked", "0", "--out", str(tmp_path / HOME / "dashboard"))
     assert rows_of(stored("dashboard/map"), TRACT, "sum_requests") == {("01", 3): 1}
     run("compact")
     assert rows_of(stored("compacted"), ID, "copies") == {(1, 2): 1, (2, 1): 1, (3, 1): 1}
@@ -57,7 +59,9 @@ def test_stream_commands_build_on_each_other(spark, run, locations, tmp_path):
         "live/status": 2,
         "live/lateness/pulls": 1,
     }
-    assert {name: spark.read.parquet(f"{tmp_path}/home/{name}").count() for name in sizes} == sizes
+    assert {
+        name: spark.read.parquet(f"{tmp_path}/{HOME}/{name}").count() for name in sizes
+    } == sizes
 
 
 def test_a_report_is_stored_where_asked(spark, sample_dir, tmp_path):

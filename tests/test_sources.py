@@ -112,6 +112,20 @@ def test_registering_shows_new_files_and_columns(spark, work, tmp_path, subfolde
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_registering_never_hides_data_quietly(spark, work, tmp_path):
+    name, rows = work.table("things"), spark.range(2)
+    for folder in ("one", "other"):
+        lake.write_batch(rows, str(tmp_path / folder), "first")
+    (tmp_path / "one/notes.txt").touch()
+    catalog.register_folder(spark, name, str(tmp_path / "one"))
+    assert catalog.partition_columns(spark, name) == [lake.BATCH]
+    with pytest.raises(ValueError, match="already the name of"):
+        catalog.register_folder(spark, name, str(tmp_path / "other"))
+    rows.write.parquet(str(tmp_path / "one"), mode="append")
+    with pytest.raises(ValueError, match="outside the partitions"):
+        catalog.register_folder(spark, name, str(tmp_path / "one"))
+
+
 def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, work):
     name = work.table("things")
     for size in (5, 2):

@@ -123,7 +123,7 @@ def update_mart(
     mart with the flag ``refreshed``.
     """
     table, date = f"{database}.{name}", MARTS[name][0]
-    if catalog.partition_columns(spark, table) != [date]:
+    if not catalog.find_table(spark, table) or catalog.partition_columns(spark, table) != [date]:
         raise ValueError(f"{table} is not stored by date; rebuild it with by_date=True.")
     is_touched = is_among(date, with_calendar(new_rows))
     staged = stage(catalog.open_table(spark, warehouse_table), rules).where(is_touched)

@@ -4,7 +4,9 @@ The files are the truth and all tables are external: registering never touches d
 that lives only as long as its session finds the tables again in their folders.
 """
 
+import json
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,68 +18,51 @@ from tractwise.sources.lake import BATCH, unfinished_batches, write_batch
 def table_folder(spark: SparkSession, table: str) -> str:
     """Where a table lies, or would lie: under its name in its database's folder."""
     if spark.catalog.tableExists(table):
-        details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", args={"table": table})
-        return {row.col_name: row.data_type for row in details.collect()}["Location"]
+        return files.qualified(spark, _describe(spark, table)["location"])
     return _own_folder(spark, table)
 
 
-def _own_folder(spark: SparkSession, table: str) -> str:
-    database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{home}/{name}"
-
-
 def register_folder(
     spark: SparkSession, table: str, folder: str, types: Mapping[str, str] | None = None
 ) -> None:
     """Create a table over the folder, or bring it up to date with new files and columns.
 
     The columns are ``types``, or else those found in the files. Subfolders named ``column=value``
-    become partitions; any other layout is read to its full depth. An empty folder is taken to
-    await batches.
+    become partitions, except for unfinished batches. Any other layout is read to its full depth.
+    An empty folder is taken to await batches.
     """
-    partition = _partition_column(files.visible_entries(spark, folder))
+    folder = files.qualified(spark, folder)
+    partition = _partition_column(files.data_entries(spark, folder))
     options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": str(partition is None)}
     if types is None:
         types = dict(spark.read.options(**options).parquet(folder, mergeSchema=True).dtypes)
     elif partition is not None and partition not in types:
         types = {**types, partition: "string"}
 
-    name = {"table": table}
     if spark.catalog.tableExists(table):
-        known = spark.table(table).columns
-        added = {column: kind for column, kind in types.items() if column not in known}
-        if added:
-            spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({ddl(added)})", args=name)
+        _add_columns(spark, table, folder, types)
     else:
         settings = ", ".join(f"{key} '{value}'" for key, value in options.items())
         layout = f"PARTITIONED BY (`{partition}`)" if partition else ""
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({ddl(types)}) USING parquet "
             f"OPTIONS ({settings}) {layout} LOCATION :folder",
-            args=name | {"folder": files.qualified(spark, folder)},
+            args={"table": table, "folder": folder},
         )
-    if partition is not None:
-        spark.catalog.recoverPartitions(table)
-    if partition == BATCH:
-        for batch in unfinished_batches(spark, folder):
-            forget = f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({BATCH} = :batch)"
-            spark.sql(forget, args=name | {"batch": batch})
+    if registered := partition_columns(spark, table):
+        if registered != [partition]:
+            raise ValueError(f"{folder} has data outside the partitions of {table}.")
+        _add_partitions(spark, table, folder)
     spark.catalog.refreshTable(table)
 
 
-def _partition_column(entries: list[str]) -> str | None:
-    columns = {name.partition("=")[0] if "=" in name else None for name in entries} or {BATCH}
-    return columns.pop() if len(columns) == 1 else None
-
-
 def find_table(spark: SparkSession, table: str) -> bool:
     """Whether the table exists, registering it first if only its folder does."""
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
         return True
-    folder = table_folder(spark, table)
-    if not files.visible_entries(spark, folder):
+    folder = _own_folder(spark, table)
+    if not files.data_entries(spark, folder):
         return False
     register_folder(spark, table, folder)
     return True
@@ -90,9 +75,8 @@ def open_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
-    """The columns that the table is partitioned by."""
-    find_table(spark, table)
-    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    """The columns that a registered table is partitioned by."""
+    return _describe(spark, table).get("partition_columns", [])
 
 
 def replace_table(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
@@ -116,3 +100,35 @@ def append_batch(rows: DataFrame, table: str, batch: str) -> None:
     folder = table_folder(spark, table)
     write_batch(rows, folder, batch)
     register_folder(spark, table, folder, dict(rows.dtypes))
+
+
+def _own_folder(spark: SparkSession, table: str) -> str:
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    return f"{unquote(home.locationUri)}/{name}"
+
+
+def _describe(spark: SparkSession, table: str) -> dict:
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table})
+    return json.loads(details.collect()[0][0])
+
+
+def _partition_column(entries: list[str]) -> str | None:
+    columns = {name.partition("=")[0] if "=" in name else None for name in entries} or {BATCH}
+    return columns.pop() if len(columns) == 1 else None
+
+
+def _add_columns(spark: SparkSession, table: str, folder: str, types: Mapping[str, str]) -> None:
+    if (registered := table_folder(spark, table)) != folder:
+        raise ValueError(f"{table} is already the name of {registered}.")
+    known = spark.table(table).columns
+    if added := {column: kind for column, kind in types.items() if column not in known}:
+        statement = f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({ddl(added)})"
+        spark.sql(statement, args={"table": table})
+
+
+def _add_partitions(spark: SparkSession, table: str, folder: str) -> None:
+    spark.catalog.recoverPartitions(table)
+    for batch in unfinished_batches(spark, folder):
+        statement = f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({BATCH} = :batch)"
+        spark.sql(statement, args={"table": table, "batch": batch})

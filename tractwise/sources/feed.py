@@ -140,6 +140,6 @@ def read_boundaries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _holds_pages(spark: SparkSession, location: str) -> bool:
-    if not files.visible_entries(spark, location):
+    if not files.data_entries(spark, location):
         return True
     return "body" in spark.read.parquet(location, recursiveFileLookup=True).columns

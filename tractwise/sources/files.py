@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def visible_entries(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly in a folder that Spark's readers look at; none if it is missing."""
-    return [name for name in _entries(spark, folder) if not name.startswith(("_", "."))]
+def data_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's subfolders and Parquet files, without the hidden ones."""
+    return [
+        name
+        for name, status in _entries(spark, folder).items()
+        if not name.startswith(("_", ".")) and (name.endswith(".parquet") or status.isDirectory())
+    ]
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -74,14 +79,16 @@ def read_text_files(spark: SparkSession, prefix: str, suffix: str) -> DataFrame:
     return files.select(F.col("path").alias("file_name"), F.col("content").cast("string"))
 
 
-def _entries(spark: SparkSession, folder: str) -> list[str]:
+def _entries(spark: SparkSession, folder: str) -> dict[str, JavaObject]:
+    """What lies directly in a folder, in order of name; nothing if it is missing."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return {}
+    found = {status.getPath().getName(): status for status in file_system.listStatus(path)}
+    return dict(sorted(found.items()))
 
 
-def _resolve(spark: SparkSession, location: str):
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects; PySpark has no wrapper of its own for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

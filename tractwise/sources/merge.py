@@ -57,7 +57,7 @@ class MergedTable:
         """
         changes = changes.select(*self.types).hint("rebalance", self.partition)
         self._finish_swaps()
-        if not files.visible_entries(self.spark, self.folder):
+        if not files.data_entries(self.spark, self.folder):
             replace_partitions(changes, self.folder, self.partition)
             return
         changes = materialize(changes)
@@ -76,7 +76,7 @@ class MergedTable:
         return f"{self.folder.rstrip('/')}.staging"
 
     def _finish_swaps(self) -> None:
-        for name in files.visible_entries(self.spark, self._staging):
+        for name in files.data_entries(self.spark, self._staging):
             staged = f"{self._staging}/{name}"
             if files.exists(self.spark, f"{staged}/_SWAPPING"):
                 replace_partitions(self._read(staged), self.folder, self.partition)
