@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, even when batches are replayed."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import add_file, page, record, rows_of
+from tests.builders import add_file, page, record, request, rows_of
 from tests.comparison import connect, differences
 from tractwise.plans import inputs
 from tractwise.plans.statements import all_statements
@@ -135,3 +136,26 @@ def test_a_stream_with_a_new_checkpoint_keeps_what_an_earlier_one_landed(spark,
             Arrivals(spark, locations.feed, work.path(f"checkpoint{number}")), locations
         )
     assert rows_of(spark.table(locations.lake_table), ID) == {1: 1, 2: 1}
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, work, tmp_path):
+    arrivals = Arrivals(spark, str(tmp_path), work.path("checkpoint"))
+    add_file(tmp_path / "recent", "request_lake", [request(2)])
+    loads.sync_stream(arrivals, work.table("warehouse"))
+    add_file(tmp_path / "restored", "request_lake", [request(1)])
+    for path in (tmp_path / "restored").iterdir():
+        os.utime(path, (1e9, 1e9))
+    loads.sync_stream(arrivals, work.table("warehouse"))
+    assert rows_of(spark.table(work.table("warehouse")), ID) == {1: 1, 2: 1}
+
+
+def test_an_alerted_day_is_followed_even_if_the_usual_number_rises(spark, work, tmp_path):
+    arrivals = Arrivals(spark, str(tmp_path), work.path("checkpoint"))
+    for numbers, usual in [((1, 2, 3), 1), ((4,), 50)]:
+        rows = [request(number, "2024-06-08", **{NEIGHBORHOOD: "Hill"}) for number in numbers]
+        add_file(tmp_path, "request_lake", rows)
+        history = spark.sql(f"SELECT 'Hill', DATE '2024-06-01', {usual}L")
+        history = history.toDF(NEIGHBORHOOD, DATE, "requests")
+        surges = alerts.watch_for_surges(arrivals, history, work.path("alerts"))
+    assert rows_of(surges, "requests") == {4: 1}
+    assert rows_of(spark.read.parquet(work.path("alerts", "log")), "requests") == {3: 1}

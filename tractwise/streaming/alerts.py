@@ -36,18 +36,21 @@ def watch_for_surges(
 
     def alert(changed: DataFrame, batch: str) -> None:
         requests, total, days = F.col("requests"), F.col("total"), F.col("days")
-        above = materialize(
+        is_above = (requests >= at_least) & (requests * days > factor * total)
+        log = lake.read_batches(spark, log_folder, ALERT_TYPES)
+        logged = log.where(F.col(lake.BATCH) != batch).select(*_KEYS, F.lit(True).alias("logged"))
+        followed = materialize(
             materialize(changed)
             .withColumn("weekday", F.weekday(DATE))
             .join(weekdays, [NEIGHBORHOOD, "weekday"], "left")
-            .fillna({"total": 0, "days": 1})
-            .where((requests >= at_least) & (requests * days > factor * total))
-            .select(*_KEYS, requests, (total / days).alias("usual"))
+            .join(logged, _KEYS, "left")
+            .fillna({"total": 0, "days": 1, "logged": False})
+            .where(is_above | F.col("logged"))
+            .withColumn("usual", total / days)
         )
-        logged = lake.read_batches(spark, log_folder, ALERT_TYPES).where(F.col(lake.BATCH) != batch)
-        crossing = above.join(logged, _KEYS, "left_anti")
+        crossing = followed.where("NOT logged").select(*ALERT_TYPES)
         lake.write_batch(crossing.hint("rebalance"), log_folder, batch)
-        surges.merge(above.withColumn(MONTH, month_end_date(F.col(DATE))))
+        surges.merge(followed.withColumn(MONTH, month_end_date(F.col(DATE))))
 
     arrivals.process(alerts=Output(counts, alert))
     return surges.read().drop(MONTH)

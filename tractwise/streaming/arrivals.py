@@ -54,6 +54,8 @@ class Arrivals:
         pattern = f"{parent}/{{{name}}}" if name.endswith(".parquet") else self.source
         reader = self.spark.readStream.schema(ddl(TABLES[table])).options(
             maxFilesPerTrigger=self.files_per_batch,
+            # By default, a file whose timestamp is a week behind the newest one is skipped.
+            maxFileAge="36500d",
             recursiveFileLookup=True,
             pathGlobFilter="*.parquet",
         )
