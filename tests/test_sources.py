@@ -24,16 +24,22 @@ from tractwise.sources.quarantine import quarantine
 
 # Made up for the tests: text that trips careless writers and parsers.
 AWKWARD_TEXTS = [
-    '"',
-    '""',
-    ' a, "b" ',
-    "back\\",
-    "x\r\ny",
-    "x\ry",
-    "\n",
-    "#",
-    "NULL",
-    "é🚧" * 20_000,
+    *(
+        '"',
+        '""',
+        ' a, "b" ',
+        "back\\",
+        "x\r\ny",
+        "x\ry",
+        "\n",
+        "\r",
+        "#",
+        "NULL",
+        "\t",
+        "a\0b",
+        "\0",
+    ),
+    *("\x1a\x85\u2028", "é🚧" * 20_000, '"\\' * 30_000),
 ]
 
 
@@ -55,6 +61,13 @@ def test_pages_give_compact_json_and_report_the_broken_ones(spark):
     assert rows_of(feed.broken_pages(), "page_id") == {3: 1, 4: 1, 5: 1}
 
 
+def test_pages_keep_awkward_text(spark):
+    records = [{"address": text} for text in AWKWARD_TEXTS]
+    feed = PagedFeed(table(spark, "feed_pages", [page(1, records)]))
+    assert rows_of(feed.records(), "address") == Counter(AWKWARD_TEXTS)
+    assert rows_of(feed.discover_schema(), "records", "kinds") == {(len(records), "string"): 1}
+
+
 def test_the_feed_filter_is_inclusive_and_keeps_positions(spark):
     times = ["2024-06-01T09:59:59.999999", "2024-06-01T10:00:00", None, "2024-06-31T10:00:00"]
     feed = PagedFeed(table(spark, "feed_pages", [page(1, [record(1, time) for time in times])]))
@@ -190,6 +203,7 @@ def test_csv_keeps_awkward_text_and_other_tools_can_read_it(spark, tmp_path):
     written = table(spark, "request_warehouse", rows)
     folder = write_csv_batch(written, str(tmp_path), at("2024-06-01 13:05:09"))
     assert folder.endswith("/2024-06-01_13-05-09")
+    assert read_csv(spark, folder, BUSINESS_TYPES).count() == len(rows)
     assert rows_of(read_csv(spark, folder, BUSINESS_TYPES)) == rows_of(written)
     assert rows_of(CsvExports.at(spark, str(tmp_path)).rows(), "address") == Counter(AWKWARD_TEXTS)
     texts = [io.StringIO(p.read_bytes().decode(), newline="") for p in Path(folder).glob("*.csv")]
