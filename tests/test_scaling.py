@@ -10,12 +10,13 @@ from tests.builders import physical_plan, rows_of
 from tractwise import workspace
 from tractwise.analytics.demand import sample_points
 from tractwise.jobs.marts import build_mart
+from tractwise.operators.columns import is_among
 from tractwise.operators.cursors import after_id
 from tractwise.operators.geocoding import address_positions, repair_coordinates
 from tractwise.operators.joins import rows_sharing_ids
 from tractwise.operators.numbering import number_rows
 from tractwise.plans import inputs
-from tractwise.schema import ID
+from tractwise.schema import DATE, ID
 from tractwise.sources.snapshot import Snapshot
 
 # Thresholds shrunk so that small tables behave like large ones.
@@ -60,6 +61,13 @@ def test_the_id_cursor_reaches_the_scan(spark, sample_dir):
     assert f"GreaterThan({ID},5)" in physical_plan(after_id(Snapshot(spark, sample_dir).lake, 5))
 
 
+def test_touched_dates_reach_the_scan_as_a_range_of_times(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    touched = is_among(DATE, spark.sql("VALUES DATE '2024-03-01', DATE '2024-03-09'").toDF(DATE))
+    plan = physical_plan(inputs.staged(Snapshot(spark, sample_dir)).where(touched))
+    assert "GreaterThanOrEqual(requested_datetime,2024-03-01T00:00)" in plan
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_ids_are_broadcast_only_up_to_the_limit(spark, limit, join):
     batch = spark.sql("VALUES 3L, 3L, 8L, 400L").toDF(ID)

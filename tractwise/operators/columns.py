@@ -34,11 +34,14 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
 def is_among(column: str, chosen: DataFrame) -> Column:
     """Whether a partition column has one of the values, null included, that it has in ``chosen``.
 
-    The values become constants, which lets a scan skip the other partitions.
+    The values and their range become constants, which lets a scan skip partitions and row groups.
     """
-    values = [row[0] for row in chosen.select(column).distinct().collect()]
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return F.col(column).isNull() | listed if None in values else F.col(column).isNotNull() & listed
+    found = [row[0] for row in chosen.select(column).distinct().collect()]
+    values, value = sorted(v for v in found if v is not None), F.col(column)
+    listed = F.lit(False)
+    if values:
+        listed = value.isNotNull() & value.between(values[0], values[-1]) & value.isin(values)
+    return value.isNull() | listed if None in found else listed
 
 
 def small_table(
