@@ -32,7 +32,8 @@ def register_folder(
     An empty folder is taken to await batches.
     """
     folder = files.qualified(spark, folder)
-    partition = _partition_column(files.data_entries(spark, folder))
+    entries = files.data_entries(spark, folder)
+    partition = _partition_column(entries)
     options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": str(partition is None)}
     if types is None:
         types = dict(spark.read.options(**options).parquet(folder, mergeSchema=True).dtypes)
@@ -50,7 +51,7 @@ def register_folder(
             args={"table": table, "folder": folder},
         )
     if registered := partition_columns(spark, table):
-        if registered != [partition]:
+        if entries and registered != [partition]:
             raise ValueError(f"{folder} has data outside the partitions of {table}.")
         _add_partitions(spark, table, folder)
     spark.catalog.refreshTable(table)
