@@ -74,11 +74,11 @@ def _merge_locally(
         nodes = ends[first_seen]
         sources, targets = np.split(ranks, 2)
         at_home = np.bincount(sources, minlength=len(nodes)) > 0
-        leaders = nodes[_lowest_reachable(len(nodes), sources, targets)]
+        leaders = nodes[lowest_reachable(len(nodes), sources, targets)]
         yield pa.record_batch({"node": nodes, "leader": leaders, "at_home": at_home})
 
 
-def _lowest_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def lowest_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: hook roots under lower ones, then flatten the trees."""
     root = np.arange(size)
     while (apart := root[sources] != root[targets]).any():
