@@ -200,13 +200,14 @@ def test_periods_do_not_depend_on_the_stretch(spark, stretch_minutes):
     assert rows_of(periods(copies, "k", "t", ["s"], timedelta(minutes=stretch_minutes))) == expected
 
 
-def test_components_of_long_chains_and_stars_that_span_many_tasks(spark, settings):
+@pytest.mark.parametrize("last_edges", [0, 100, 10_000])
+def test_components_of_long_chains_and_stars_that_span_many_tasks(spark, settings, last_edges):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "60"})
     nodes = random.Random(2).sample(range(-(2**62), 2**62 - 1), 500)
     chain, star, ordered = nodes[:250], nodes[250:], list(range(100))
     pairs = [*zip(chain, chain[1:]), *zip(ordered, ordered[1:]), *((star[0], n) for n in star)]
     edges = small_table(spark, pairs + pairs[:9], {"a": "bigint", "b": "bigint"})
-    found = connected_components(edges, batches_at_once=1).groupBy("component")
+    found = connected_components(edges, 1, last_edges).groupBy("component")
     members = [sorted(row[1]) for row in found.agg(F.collect_list("node")).collect()]
     assert sorted(members) == sorted(map(sorted, (chain, star, ordered)))
 

@@ -21,15 +21,22 @@ from tractwise.workspace import materialize
 
 # A task holds this many Arrow batches at a time: two million edges at the default batch size.
 BATCHES_AT_ONCE = 200
+# A graph that has shrunk to this many edges is finished by one task.
+LAST_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+def connected_components(
+    edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE, last_edges: int = LAST_EDGES
+) -> DataFrame:
     """Label the ends of the edges ``a``, ``b``, both 64-bit integers.
 
     Returns one row per ``node`` with its ``component``, which is one of the component's nodes.
     """
     passes = []
+    edges = materialize(edges.select("a", "b"))
     for seed in count():
+        if edges.count() <= last_edges:
+            break
         both_ways = F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)")))
         merges = materialize(
             edges.select(both_ways)
@@ -48,10 +55,8 @@ def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONC
             .selectExpr("least(leader, component) AS a", "greatest(leader, component) AS b")
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
-    labels = passes.pop()
+    labels = materialize(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
     for earlier in reversed(passes):
         later = labels.toDF("component", "merged")
         labels = lookup_join(earlier, later, ["component"]).select(
@@ -60,8 +65,14 @@ def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     return labels
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label the nodes of a graph that lies whole in this task."""
+    for merges in _merge_locally(0, None, batches):
+        yield pa.record_batch({"node": merges["node"], "component": merges["leader"]})
+
+
 def _merge_locally(
-    seed: int, batches_at_once: int, batches: Iterator[pa.RecordBatch]
+    seed: int, batches_at_once: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Name a leader for every node in sight. A node is at home where its own edges are."""
     while chunk := list(islice(batches, batches_at_once)):
