@@ -37,13 +37,8 @@ class Parcel(NamedTuple):
 
     @classmethod
     def of(cls, kind: int, address: int, arrays: Iterable[np.ndarray], sender: int = 0) -> "Parcel":
-        """Pack arrays. Signed integers must not be negative, and take the fewest bytes possible."""
-        arrays = [
-            array.astype(np.min_scalar_type(-1 - int(array.max(initial=0))))
-            if array.dtype.kind == "i"
-            else array
-            for array in arrays
-        ]
+        """Pack arrays. Signed integers take as few bytes as their values allow."""
+        arrays = [_narrowed(array) if array.dtype.kind == "i" else array for array in arrays]
         header = json.dumps([[array.dtype.str, *array.shape] for array in arrays]).encode()
         body = pa.compress(b"".join(array.tobytes() for array in arrays), "zstd", asbytes=True)
         return cls(int(address), int(sender), header + b"\n" + body, kind)
@@ -97,3 +92,8 @@ def by_address(
     limit_batches(rows.sparkSession)
     dealt = rows.hint("rebalance", "address") if divisible else rows.repartition("address")
     return dealt.sortWithinPartitions("address", "kind", "sender").mapInArrow(handle, layout)
+
+
+def _narrowed(integers: np.ndarray) -> np.ndarray:
+    lowest = min(int(integers.min(initial=0)), -1 - int(integers.max(initial=0)))
+    return integers.astype(np.min_scalar_type(lowest))
