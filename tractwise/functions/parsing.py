@@ -39,10 +39,22 @@ def parse_json(text: Column, kind: str) -> Column:
     """The text as a value of type ``kind``; null unless it is exactly one complete JSON value.
 
     On its own ``from_json`` ignores whatever follows the first value and takes an object for an
-    array of one. Parsed as the first of two array elements, the text gets neither allowance.
+    array of one. So the text is parsed as the first of two entries of an object. The second key is
+    the text's own digest, which no text can supply in order to close that object early.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", _STRICT_JSON)
-    return keep_if(pair, lambda parsed: F.array_size(parsed) == 2)[0]
+
+    def sealed(value: Column) -> Column:
+        whole = F.concat(F.lit('{"":'), value, F.lit(',"'), F.md5(value), F.lit('":null}'))
+        entries = F.from_json(whole, f"map<string, {kind}>", _STRICT_JSON)
+        expected = F.array(F.lit(""), F.md5(value))
+        return keep_if(entries, lambda parsed: F.map_keys(parsed) == expected)[""]
+
+    return let(text, sealed)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with a costly value computed once however often the body reads it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def keep_if(value: Column, test: Callable[[Column], Column]) -> Column:

@@ -4,13 +4,13 @@ A page has a ``page_id``, a ``fetched_at`` time and a ``body``, which should be
 objects: its records. Any other body is broken and has no records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.parsing import keep_if, parse_json
+from tractwise.functions.parsing import keep_if, let, parse_json
 from tractwise.operators.cursors import is_since
 from tractwise.operators.validation import BOOKKEEPING_MARK, is_malformed, rejection_reason
 from tractwise.schema import FEED_COLUMNS
@@ -21,6 +21,11 @@ from tractwise.workspace import materialize
 BROKEN_PAGE = "broken page: not a JSON array of objects"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# All up to the next number that a parser would spell in its own way, and then that number.
+_FRAGILE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 # How each kind of value starts, once every string has been given a leading "s".
 _KINDS = {"array": r"\[", "boolean": "[tf]", "number": "[-0-9]", "object": r"\{", "string": "s"}
 
@@ -29,8 +34,8 @@ _KINDS = {"array": r"\[", "boolean": "[tf]", "number": "[-0-9]", "object": r"\{"
 class PagedFeed:
     """Pages, stored or streaming, read as records with the declared text ``columns``.
 
-    A JSON string gives its text and any other value its compact JSON. An absent key is null, and
-    undeclared keys are dropped.
+    A JSON string gives its text and any other value its compact JSON, with numbers as they were
+    written. An absent key is null, and undeclared keys are dropped.
     """
 
     pages: DataFrame
@@ -102,13 +107,51 @@ class PagedFeed:
 
     def _parsed(self) -> Column:
         fields = ", ".join(f"`{name}`: string" for name in self.columns)
-        return _objects(F.col("body"), f"struct<{fields}>")
+
+        def each_field(record: Column, change: Callable[[Column], Column]) -> Column:
+            return F.struct(*(change(record[name]).alias(name) for name in self.columns))
+
+        return _objects_as_written(F.col("body"), f"struct<{fields}>", each_field)
+
+
+def records_as_maps(pages: DataFrame) -> DataFrame:
+    """One row per record of the pages, with all its keys and their text as the map ``record``."""
+
+    def each_value(record: Column, change: Callable[[Column], Column]) -> Column:
+        return F.transform_values(record, lambda _, value: change(value))
+
+    records = _objects_as_written(F.col("body"), "map<string, string>", each_value)
+    return pages.select(F.explode(records).alias("record"))
+
+
+def record_count(body: Column) -> Column:
+    """The number of records in a page, or null if it is broken."""
+    return F.array_size(_objects(body, "struct<any_key: string>")).cast("bigint")
 
 
 def _objects(body: Column, kind: str) -> Column:
     return keep_if(parse_json(body, f"array<{kind}>"), lambda items: F.forall(items, F.isnotnull))
 
 
+def _objects_as_written(body: Column, kind: str, each_value: Callable[..., Column]) -> Column:
+    """Like ``_objects``, where the parser would turn ``0.0001`` into ``1.0E-4``.
+
+    Such numbers pass through it as strings behind a mark, which is a hash of the whole body.
+    """
+
+    def parse(mark: Column) -> Column:
+        quoted = F.regexp_replace(body, _FRAGILE_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+        marked = F.concat(F.lit('"'), mark, F.lit('([^"]*)"|^'), mark)
+
+        def restore(value: Column) -> Column:
+            unmarked = F.regexp_replace(value, marked, "$1")
+            return F.when(value.contains(mark), unmarked).otherwise(value)
+
+        return F.transform(_objects(quoted, kind), lambda record: each_value(record, restore))
+
+    return let(F.concat(F.lit("#"), F.hex(F.xxhash64(body))), parse)
+
+
 def with_reasons(entries: DataFrame) -> DataFrame:
     """Give malformed records a ``reason`` too, so that it is null exactly for what can load."""
     reason = F.when(is_malformed(), rejection_reason())
@@ -120,26 +163,33 @@ def with_reasons(entries: DataFrame) -> DataFrame:
 def read_entries(spark: SparkSession, location: str, since: str | None = None) -> DataFrame:
     """What has been fetched to a location, as raw pages or as records, with reasons to reject.
 
-    Well-formed records from before ``since`` are left out. Pages are parsed once, however often the
-    result is read.
+    Well-formed records from before ``since`` are left out. The location is read and validated
+    once, however often the result is read.
     """
-    wanted = is_since(since) | F.col("reason").isNotNull()
-    if _holds_pages(spark, location):
-        return materialize(with_reasons(PagedFeed.at(spark, location).entries()).where(wanted))
-    return with_reasons(read_table(spark, "request_feed", location)).where(wanted)
+    if holds_pages(spark, location):
+        entries = PagedFeed.at(spark, location).entries()
+    else:
+        entries = read_table(spark, "request_feed", location)
+    return materialize(with_reasons(entries).where(is_since(since) | F.col("reason").isNotNull()))
 
 
 def read_boundaries(spark: SparkSession, location: str) -> DataFrame:
     """The tracts at a location: a table of them, or the latest pull of raw pages."""
-    if not _holds_pages(spark, location):
+    if not holds_pages(spark, location):
         return read_table(spark, "tract_boundaries", location)
     pages = read_table(spark, "feed_pages", location)
     latest = pages.where(F.col("fetched_at") == pages.agg(F.max("fetched_at")).scalar())
+    return tracts_in(latest)
+
+
+def tracts_in(pages: DataFrame) -> DataFrame:
+    """The records of the pages as tract boundaries."""
     columns = tuple(TABLES["tract_boundaries"])
-    return PagedFeed(latest, columns).records().select(*columns)
+    return PagedFeed(pages, columns).records().select(*columns)
 
 
-def _holds_pages(spark: SparkSession, location: str) -> bool:
+def holds_pages(spark: SparkSession, location: str) -> bool:
+    """Whether a location has raw pages rather than records. An empty one awaits pages."""
     if not files.data_entries(spark, location):
         return True
     return "body" in spark.read.parquet(location, recursiveFileLookup=True).columns
