@@ -72,4 +72,9 @@ WEATHER_MEASURES = ("temperature_c", "precipitation_mm", "sun_hours", "daylight_
 
 def ddl(types: Mapping[str, str]) -> str:
     """Write a layout as a schema string that Spark's readers accept."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

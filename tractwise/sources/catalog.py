@@ -10,10 +10,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.schema import ddl
+from tractwise.schema import ddl, quoted
 from tractwise.sources import files
 from tractwise.sources.lake import BATCH, unfinished_batches, write_batch
 
+UNLISTED = "@"
+# The file that makes a version of a table whole. It holds the columns and the partition column.
+_LAYOUT = "_LAYOUT"
+
 
 def table_folder(spark: SparkSession, table: str) -> str:
     """Where a table lies, or would lie: under its name in its database's folder."""
@@ -34,22 +38,16 @@ def register_folder(
     folder = files.qualified(spark, folder)
     entries = files.data_entries(spark, folder)
     partition = _partition_column(entries)
-    options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": str(partition is None)}
     if types is None:
-        types = dict(spark.read.options(**options).parquet(folder, mergeSchema=True).dtypes)
+        reader = spark.read.options(**_scan_options(partition))
+        types = dict(reader.parquet(folder, mergeSchema=True).dtypes)
     elif partition is not None and partition not in types:
         types = {**types, partition: "string"}
 
     if spark.catalog.tableExists(table):
         _add_columns(spark, table, folder, types)
     else:
-        settings = ", ".join(f"{key} '{value}'" for key, value in options.items())
-        layout = f"PARTITIONED BY (`{partition}`)" if partition else ""
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({ddl(types)}) USING parquet "
-            f"OPTIONS ({settings}) {layout} LOCATION :folder",
-            args={"table": table, "folder": folder},
-        )
+        _create(spark, table, folder, types, partition)
     if registered := partition_columns(spark, table):
         if entries and registered != [partition]:
             raise ValueError(f"{folder} has data outside the partitions of {table}.")
@@ -58,7 +56,10 @@ def register_folder(
 
 
 def find_table(spark: SparkSession, table: str) -> bool:
-    """Whether the table exists, registering it first if only its folder does."""
+    """Whether the table exists. It is first registered if only its folder, or a newer one, does."""
+    newest = _newest_version(spark, table)
+    if newest is not None and newest != table_folder(spark, table):
+        _point_to(spark, table, newest)
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
         return True
@@ -81,11 +82,21 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def replace_table(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-    """Store the rows as the table, in place of an earlier one, and return them as stored."""
-    spark = rows.sparkSession
-    writer = rows.write.options(path=_own_folder(spark, table), partitionOverwriteMode="static")
-    writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partition_by)
-    return spark.table(table).select(*rows.columns)
+    """Store the rows as the table, in place of an earlier one, and return them as stored.
+
+    They go to a new folder under ``<table>.versions``, and the name moves there only once that is
+    whole. Until then, and after a failure, readers get the earlier rows. Older versions are left to
+    expire. A column whose name starts with ``UNLISTED`` is stored and returned, but is no part of
+    the table.
+    """
+    spark, versions = rows.sparkSession, _versions_folder(rows.sparkSession, table)
+    number = int(max(files.data_entries(spark, versions), default=0)) + 1
+    folder = f"{versions}/{number:08d}"
+    rows.write.parquet(folder, partitionBy=partition_by)
+    layout = {"types": dict(rows.dtypes), "partition": partition_by}
+    files.publish_text(spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
+    _point_to(spark, table, folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
 
 
 def append_batch(rows: DataFrame, table: str, batch: str) -> None:
@@ -109,6 +120,51 @@ def _own_folder(spark: SparkSession, table: str) -> str:
     return f"{unquote(home.locationUri)}/{name}"
 
 
+def _versions_folder(spark: SparkSession, table: str) -> str:
+    return files.qualified(spark, f"{_own_folder(spark, table)}.versions")
+
+
+def _newest_version(spark: SparkSession, table: str) -> str | None:
+    versions = _versions_folder(spark, table)
+    folders = (f"{versions}/{name}" for name in reversed(files.data_entries(spark, versions)))
+    return next((folder for folder in folders if files.exists(spark, f"{folder}/{_LAYOUT}")), None)
+
+
+def _point_to(spark: SparkSession, table: str, version: str) -> None:
+    """Let the name stand for a version. While its layout stays the same, that is a single step."""
+    layout = json.loads(files.read_text(spark, f"{version}/{_LAYOUT}"))
+    types = {name: kind for name, kind in layout["types"].items() if not name.startswith(UNLISTED)}
+    names = {"table": table, "folder": version}
+    if spark.catalog.tableExists(table):
+        details = _describe(spark, table)
+        if details["type"] != "EXTERNAL":
+            raise ValueError(f"{table} belongs to the catalog, which would delete its files.")
+        is_flat = not (layout["partition"] or details.get("partition_columns"))
+        if is_flat and spark.table(table).dtypes == list(types.items()):
+            spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", args=names)
+            return
+        spark.sql("DROP TABLE IDENTIFIER(:table)", args=names)
+    _create(spark, table, version, types, layout["partition"])
+    if layout["partition"]:
+        _add_partitions(spark, table, version)
+
+
+def _scan_options(partition: str | None) -> dict[str, str]:
+    return {"pathGlobFilter": "*.parquet", "recursiveFileLookup": str(partition is None)}
+
+
+def _create(
+    spark: SparkSession, table: str, folder: str, types: Mapping[str, str], partition: str | None
+) -> None:
+    settings = ", ".join(f"{key} '{value}'" for key, value in _scan_options(partition).items())
+    layout = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:table) ({ddl(types)}) USING parquet "
+        f"OPTIONS ({settings}) {layout} LOCATION :folder",
+        args={"table": table, "folder": folder},
+    )
+
+
 def _describe(spark: SparkSession, table: str) -> dict:
     details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table})
     return json.loads(details.collect()[0][0])

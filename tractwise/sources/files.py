@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,21 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"Could not rename {location} to {new_location}.")
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short new file, which appears whole or not at all."""
+    file_system, draft = _resolve(spark, f"{location}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    rename(spark, f"{location}.draft", location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a short file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 @contextmanager
 def marker(spark: SparkSession, location: str) -> Iterator[None]:
     """Write an empty file that stays only if the block does not finish."""
