@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.dates import hours_between
 from tractwise.functions.parsing import parse_time
+from tractwise.operators.joins import lookup_join
 from tractwise.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, ID, REQUESTED, UPDATED
 
 # The latest update wins; ties go to the greatest row in column order. Null is lowest.
@@ -27,14 +28,24 @@ def current_copies(requests: DataFrame, *columns: str) -> DataFrame:
     and an id with millions of them is no burden. Columns that only break ties, long texts among
     them, are shuffled just for the few ids that have a tie to break.
     """
-    deciding = _deciding(columns)
-    winner = current_copy(columns)
-    if len(set(deciding) - set(columns)) > _FEW_TIE_BREAKERS:
-        requests = _flag_ties(requests, columns)
-        tie_breakers = F.when(F.col("_tied"), F.struct(*deciding))
-        winner = F.max_by(F.struct(*columns), F.struct(UPDATED, tie_breakers))
-    current = requests.groupBy(ID).agg(winner.alias("copy"))
-    return current.select(ID, *(f"copy.{name}" for name in columns))
+
+    def compared_in_full(copies: DataFrame) -> DataFrame:
+        current = copies.groupBy(ID).agg(current_copy(columns).alias("copy"))
+        return current.select(ID, *(f"copy.{name}" for name in columns))
+
+    if len(set(_deciding(columns)) - set(columns)) <= _FEW_TIE_BREAKERS:
+        return compared_in_full(requests)
+    # The latest copies agree if the greatest hash of their values is also the least.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    values = F.struct(*columns).alias("copy")
+    latest = requests.groupBy(ID).agg(
+        F.max(F.struct(UPDATED, digest.alias("digest"), values)).alias("top"),
+        F.max(F.struct(UPDATED, F.bitwise_not(digest).alias("digest"))).alias("bottom"),
+    )
+    agree = F.col("top.digest") == F.bitwise_not("bottom.digest")
+    tied = latest.where(~agree).select(ID)
+    broken = lookup_join(compared_in_full(_likely_among(requests, tied)), tied, [ID], "left_semi")
+    return latest.where(agree).select(ID, "top.copy.*").unionByName(broken)
 
 
 def _deciding(columns: Sequence[str]) -> Sequence[str]:
@@ -42,19 +53,16 @@ def _deciding(columns: Sequence[str]) -> Sequence[str]:
     return _PRECEDENCE[: max(_PRECEDENCE.index(name) for name in columns) + 1]
 
 
-def _flag_ties(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Set ``_tied`` for the ids with copies that were updated at once but differ in ``columns``.
+def _likely_among(requests: DataFrame, ids: DataFrame) -> DataFrame:
+    """All copies of the ids, and those of a few others, without a shuffle of the requests.
 
-    The ids are hashed into a bitmap of fixed size, which is safe to broadcast however many there
-    are. An id that merely shares a bit with one of them is compared in full, to the same result.
+    The ids are hashed into a bitmap of fixed size, which is safe to broadcast for any number.
     """
-    values = F.xxhash64(*columns, *map(F.isnull, columns))
-    copies = requests.groupBy(ID, UPDATED).agg((F.min(values) != F.max(values)).alias("differ"))
     word = F.expr(f"pmod(xxhash64({ID}) >> 6, {_BITMAP_WORDS}) AS _word")
     bit = F.expr(f"1L << int(xxhash64({ID}) & 63)")
-    bitmap = copies.where("differ").groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    flagged = requests.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    return flagged.withColumn("_tied", F.col("_bits").bitwiseAND(bit) != 0)
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    flagged = requests.select("*", word).join(F.broadcast(bitmap), "_word")
+    return flagged.where(F.col("_bits").bitwiseAND(bit) != 0)
 
 
 def fingerprint(columns: Sequence[str] = BUSINESS_COLUMNS) -> Column:

@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tractwise.workspace import materialize
 
 # A million short keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+# A scan is given this many id ranges, which are put together from so many even stretches.
+_SCAN_RANGES, _STRETCHES = 32, 4_096
 
 
 def broadcast_if_few(
@@ -41,15 +44,28 @@ def lookup_join(
 
 
 def rows_sharing_ids(
-    table: DataFrame, batch: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
+    table: DataFrame, batch: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS, key: str = ID
 ) -> DataFrame:
-    """The rows of a large stored table whose id occurs in ``batch``.
+    """The rows of a large stored table whose integer ``key`` occurs in ``batch``.
 
-    Ids rise with time, so the batch's id range lets the scan skip most files. The ids of a small
-    batch are broadcast and the table is not shuffled at all. ``batch`` is read twice.
+    Ids rise with time, so the ranges that the batch's ids fall into let the scan skip most files; a
+    late id adds only a range of its own. The ids of a small batch are broadcast and the table is
+    not shuffled at all. ``batch`` is read three times.
     """
-    size, lowest, highest = batch.agg(F.count(ID), F.min(ID), F.max(ID)).first()
+    size, lowest, highest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
     if size == 0:
         return table.limit(0)
-    ids = broadcast_if_few(batch.select(ID).distinct(), size, max_broadcast)
-    return lookup_join(table.where(F.col(ID).between(lowest, highest)), ids, [ID], "left_semi")
+    stretch = F.expr(f"{key} DIV {(highest - lowest) // _STRETCHES + 1}L")
+    occupied = batch.groupBy(stretch).agg(F.min(key), F.max(key)).dropna()
+    spans = sorted(row[1:] for row in occupied.collect())
+    ranges = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in _bridged(spans))
+    ids = broadcast_if_few(batch.select(key).distinct(), size, max_broadcast)
+    return lookup_join(table.where(ranges), ids, [key], "left_semi")
+
+
+def _bridged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted ranges across all gaps but the widest ones."""
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _SCAN_RANGES - 1])
+    edges = [spans[0][0], *(edge for gap in widest for edge in gap), spans[-1][1]]
+    return list(zip(edges[0::2], edges[1::2]))
