@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import physical_plan, rows_of
+from tests.builders import box, physical_plan, polygon, rows_of, table
 from tractwise import workspace
 from tractwise.analytics.demand import sample_points
 from tractwise.jobs.marts import build_mart
@@ -15,8 +15,10 @@ from tractwise.operators.cursors import after_id
 from tractwise.operators.geocoding import address_positions, repair_coordinates
 from tractwise.operators.joins import rows_sharing_ids
 from tractwise.operators.numbering import number_rows
+from tractwise.operators.polygons import PolygonIndex
 from tractwise.plans import inputs
 from tractwise.schema import DATE, ID
+from tractwise.sources.feed import read_entries
 from tractwise.sources.snapshot import Snapshot
 
 # Thresholds shrunk so that small tables behave like large ones.
@@ -76,6 +78,37 @@ def test_ids_are_broadcast_only_up_to_the_limit(spark, limit, join):
     assert rows_of(shared) == {3: 1, 8: 1}
 
 
+def test_a_late_id_adds_a_range_of_its_own_to_the_scan(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    batch = spark.range(10**9, 10**9 + 500).union(spark.range(7, 8)).toDF(ID)
+    plan = physical_plan(rows_sharing_ids(Snapshot(spark, sample_dir).warehouse, batch))
+    ranges = re.findall(rf"GreaterThanOrEqual\({ID},(\d+)\),LessThanOrEqual\({ID},(\d+)\)", plan)
+    assert ranges == [("7", "7"), (str(10**9), str(10**9 + 499))]
+
+
+def test_scattered_and_extreme_ids_all_find_their_rows(spark):
+    extremes = spark.sql(f"VALUES {-(2**63)}L, {2**63 - 1}L, NULL")
+    for batch in (spark.range(-9_000, 9_000, 77), spark.range(500).union(extremes)):
+        stored = batch.union(spark.range(10**6, 10**6 + 9)).toDF(ID)
+        assert rows_of(rows_sharing_ids(stored, batch.toDF(ID))) == rows_of(batch.dropna())
+
+
+def test_fetched_records_are_scanned_once_however_often_they_are_used(spark, sample_dir):
+    entries = read_entries(spark, Snapshot(spark, sample_dir).path("request_feed"))
+    assert "FileScan" not in physical_plan(entries)
+
+
+def test_rows_without_a_position_spread_over_the_tasks_of_a_shuffled_join(spark, settings):
+    settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    parcel = {"parcel_id": 1, "the_geom": polygon(box(4, 39, 6, 41))}
+    layer = table(spark, "zoning_parcels", [parcel])
+    points = spark.range(9_000, numPartitions=16).selectExpr("array(40D, 0D, NULL)[id % 3] AS lat")
+    index = PolygonIndex.build(layer, max_broadcast_bytes=0)
+    joined = index.join(points.withColumn("long", F.col("lat") / 8))
+    tasks = rows_of(joined.where("parcel_id IS NULL").select(F.spark_partition_id().alias("task")))
+    assert tasks.total() == 6_000 and max(tasks.values()) < 1_500
+
+
 def test_a_sample_is_cut_in_each_task_before_the_shuffle(spark):
     points = spark.range(999).selectExpr(
         f"id AS {ID}", "id % 2 AS area", "40D AS lat", "5D AS long"

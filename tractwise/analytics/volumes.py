@@ -4,7 +4,7 @@
 it expects one row per id; the others count distinct ids over all copies.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.addresses import names_a_place
@@ -68,20 +68,31 @@ def weekly_change(requests: DataFrame) -> DataFrame:
 
 
 def area_rollup(requests: DataFrame) -> DataFrame:
-    """True distinct counts for tracts, neighborhoods and the city, by month and for all time."""
-    areas = ([NEIGHBORHOOD, TRACT], [NEIGHBORHOOD], [])
-    sets = [area + period for area in areas for period in ([MONTH], [])]
-    level = (
-        F.when(F.grouping(TRACT) == 0, "tract")
-        .when(F.grouping(NEIGHBORHOOD) == 0, "neighborhood")
-        .otherwise("city")
-    )
-    counts = requests.groupingSets(sets, NEIGHBORHOOD, TRACT, MONTH).agg(
-        level.alias("area_level"),
-        F.when(F.grouping(MONTH) == 0, "month").otherwise("all").alias("period"),
-        F.count_distinct(ID).alias("requests"),
-    )
-    return counts.select("area_level", "period", NEIGHBORHOOD, TRACT, MONTH, "requests")
+    """True distinct counts for tracts, neighborhoods and the city, by month and for all time.
+
+    Each id is shuffled once, with the few places and months of its copies. The task that gets it
+    lists the distinct groups that it counts in, and from there on the counts simply add up.
+    """
+    levels = {"tract": [NEIGHBORHOOD, TRACT], "neighborhood": [NEIGHBORHOOD], "city": []}
+    periods = {"month": [MONTH], "all": []}
+    keys = (NEIGHBORHOOD, TRACT, MONTH)
+
+    def groups_of(copy: Column) -> Column:
+        return F.array(
+            *(
+                F.struct(
+                    F.lit(level).alias("area_level"),
+                    F.lit(period).alias("period"),
+                    *(F.when(F.lit(key in areas + months), copy[key]).alias(key) for key in keys),
+                )
+                for level, areas in levels.items()
+                for period, months in periods.items()
+            )
+        )
+
+    copies = requests.groupBy(ID).agg(F.collect_set(F.struct(*keys)).alias("copies"))
+    groups = copies.select(F.inline(F.array_distinct(F.flatten(F.transform("copies", groups_of)))))
+    return groups.groupBy(*groups.columns).agg(F.count("*").alias("requests"))
 
 
 def top_services(current: DataFrame, top: int = 5) -> DataFrame:

@@ -30,6 +30,8 @@ _MAX_DEPTH = 6
 _MAX_EXTRA_DEPTH = 3
 _MAX_CROWDING = 64
 
+_BEYOND_ALL_LEVELS = 10_000
+
 
 @dataclass(frozen=True)
 class PolygonIndex:
@@ -38,6 +40,7 @@ class PolygonIndex:
     cells: DataFrame
     attributes: tuple[str, ...]
     levels: tuple[int, ...]
+    extent: Row
 
     @classmethod
     def build(
@@ -64,8 +67,9 @@ class PolygonIndex:
         else:
             levels, level = {shared}, F.lit(shared)
         cells = materialize(_cut(shapes.withColumn("_level", level), attributes))
-        is_small = _byte_size(cells, attributes) <= max_broadcast_bytes
-        return cls(cells.hint("broadcast" if is_small else "merge"), attributes, (*sorted(levels),))
+        extent = _extent(cells, attributes)
+        strategy = "broadcast" if extent.bytes <= max_broadcast_bytes else "merge"
+        return cls(cells.hint(strategy), attributes, (*sorted(levels),), extent)
 
     def join(self, points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Add the attributes of the outlines that contain each row's ``long`` and ``lat``.
@@ -76,13 +80,20 @@ class PolygonIndex:
         """
         added = [name for name in self.attributes if name not in on]
         points = points.drop(*added)
+        west, east, south, north, _ = self.extent
+        in_reach = F.col("long").between(west, east) & F.col("lat").between(south, north)
+        # Missing and zero positions match nothing, but would all be shuffled to one task. They get
+        # a key that no outline has and that differs from task to task.
+        salt = F.when(in_reach, 0).otherwise(F.spark_partition_id() + _BEYOND_ALL_LEVELS)
         if len(self.levels) == 1:
-            matched = self._probe(points, F.lit(self.levels[0]), on, "left")
+            matched = self._probe(points, salt + self.levels[0], on, "left")
             return matched.select(*points.columns, *added)
         keys = [*on, "long", "lat"]
-        spots = points.select(*keys).dropna().distinct()
+        spots = points.where(in_reach).select(*keys).dropna().distinct()
         matched = self._probe(spots, F.explode(F.lit(list(self.levels))), on, "inner")
-        return lookup_join(points, matched.select(*keys, *added), keys)
+        matched = matched.select(*keys, *added, F.lit(0).alias("_salt"))
+        salted = points.withColumn("_salt", salt)
+        return lookup_join(salted, matched, [*keys, "_salt"]).drop("_salt")
 
     def _probe(self, points: DataFrame, level: Column, on: Sequence[str], how: str) -> DataFrame:
         x, y = F.col("long"), F.col("lat")
@@ -161,8 +172,11 @@ def _cut(shapes: DataFrame, attributes: Sequence[str]) -> DataFrame:
     )
 
 
-def _byte_size(cells: DataFrame, attributes: Sequence[str]) -> int:
+def _extent(cells: DataFrame, attributes: Sequence[str]) -> Row:
+    """The western, eastern, southern and northern limit of the index, and its size in ``bytes``."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in attributes))
     edge_count = F.coalesce(F.array_size("_edges"), F.lit(0)).cast("bigint")
     size = _BYTES_PER_CELL + _BYTES_PER_EDGE * edge_count + F.octet_length(text)
-    return cells.agg(F.sum(size)).first()[0] or 0
+    ends = ("min", "max")
+    limits = (F.expr(f"{end}(_box.{end}_{axis})") for axis in ("long", "lat") for end in ends)
+    return cells.agg(*limits, F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
