@@ -21,7 +21,8 @@ _POOLING_REQUESTS = 1_000
 _QUANTILES = {"low": 0.1, "forecast": 0.5, "high": 0.9}
 _LEVEL_WEEKS = 8
 _MIN_LEVEL_WEEKS = 4
-_MIN_PAST_ERRORS = 30
+# With this many past errors, their quantiles count as much as those of the normal distribution.
+_POOLING_ERRORS = 30
 
 
 def daily_forecast(
@@ -102,7 +103,8 @@ def weekly_range_forecast(weeks: DataFrame, key: str, horizon: int = 4) -> DataF
 
     The level is the mean of the latest weeks. The range comes from the errors that this level made
     in the past at the same lead, pooled over areas of similar volume and scaled by the square root
-    of the level. Fewer than three horizons of weeks give no rows.
+    of the level. The fewer those errors, the more the range leans on the normal distribution. Fewer
+    than three horizons of weeks give no rows.
     """
     series = Window.partitionBy(key)
     in_order = series.orderBy(WEEK)
@@ -132,11 +134,11 @@ def weekly_range_forecast(weeks: DataFrame, key: str, horizon: int = 4) -> DataF
             stepped_quantiles(error, list(_QUANTILES.values())).alias("errors"),
             F.count("*").alias("n"),
         )
-        .where(F.col("n") >= _MIN_PAST_ERRORS)
     )
 
     def quantile(index: int, share: float) -> Column:
-        past_error = F.coalesce(F.col("errors")[index], F.lit(NormalDist().inv_cdf(share)))
+        normal, trust = NormalDist().inv_cdf(share), F.col("n") / (F.col("n") + _POOLING_ERRORS)
+        past_error = normal + F.coalesce(trust * (F.col("errors")[index] - normal), F.lit(0.0))
         return F.greatest(F.rint(level + past_error * scale), F.lit(0.0))
 
     return (

@@ -10,7 +10,7 @@ from tractwise.operators.kmeans import Centre, assign, lloyd
 from tractwise.schema import SERVICE_CATEGORY, TRACT
 from tractwise.workspace import materialize
 
-_MAX_PASSES = 200
+_MAX_PASSES = 2_000
 # Profiles at a smaller squared distance are equal.
 _FLOAT_NOISE = 1e-24
 
@@ -23,7 +23,8 @@ def cluster_tracts(
 ) -> DataFrame:
     """Each tract with enough requests, its category shares and its k-means ``cluster_no``.
 
-    Every tract counts once, whatever its volume.
+    Every tract counts once, whatever its volume, and lies nearest to the mean of its own type.
+    If the passes do not settle, as rounding could in theory bring about, this raises an error.
     """
     shares = {f"{c}_share": F.avg((F.col(SERVICE_CATEGORY) == c).cast("int")) for c in categories}
     profiles = materialize(
@@ -36,6 +37,8 @@ def cluster_tracts(
     # A centre that ends up without tracts is replaced by a new seed.
     while len(seeded := _seed(profiles, features, centres, types)) > len(centres):
         result = lloyd(profiles.withColumn("one", F.lit(1)), features, "one", seeded, _MAX_PASSES)
+        if not result.settled:
+            raise RuntimeError(f"The tract types did not settle within {_MAX_PASSES} passes.")
         centres = [centre for centre, tracts in zip(result.centres, result.weights) if tracts]
     if not centres:
         return profiles.withColumn("cluster_no", F.lit(0))

@@ -16,10 +16,11 @@ Centre = tuple[float, ...]
 
 @dataclass(frozen=True)
 class Clustering:
-    """The final centres, and the weight that the last pass assigned to each."""
+    """The final centres, the weight that the last pass gave to each, and if none moved in it."""
 
     centres: list[Centre]
     weights: list[int]
+    settled: bool
 
 
 def spread_centres(points: DataFrame, features: Sequence[str], count: int) -> list[Centre]:
@@ -59,7 +60,7 @@ def lloyd(
 
     A centre without points stays.
     """
-    centres, weights = list(centres), [0] * len(centres)
+    centres, weights, settled = list(centres), [0] * len(centres), not centres
     total = F.sum(weight)
     means = [F.sum(F.col(name) * F.col(weight)) / total for name in features]
     points = points.select(*features, weight).cache()
@@ -69,9 +70,9 @@ def lloyd(
             moved, weights = list(centres), [0] * len(centres)
             for index, size, *mean in sums.collect():
                 moved[index], weights[index] = tuple(mean), size
-            if moved == centres:
+            if settled := moved == centres:
                 break
             centres = moved
     finally:
         points.unpersist()
-    return Clustering(centres, weights)
+    return Clustering(centres, weights, settled)
