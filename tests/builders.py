@@ -21,6 +21,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    TABLES["geocoder_responses"]["places"]: pa.list_(
+        pa.struct({"lat": pa.float64(), "long": pa.float64(), "kind": pa.string()})
+    ),
 }
 
 at = datetime.fromisoformat

@@ -1,6 +1,7 @@
 """Remote services, with stand-ins in place of the network."""
 
 import json
+import re
 import time
 import uuid
 from collections import Counter
@@ -11,21 +12,26 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.builders import at, box, polygon, rows_of
+from tractwise.jobs.ingest import ingest
 from tractwise.operators.columns import small_table
-from tractwise.schema import ID, TRACT
+from tractwise.schema import ID, REQUESTED, TRACT
 from tractwise.sources import geocoder as geocoder_module
 from tractwise.sources.feed import PagedFeed, read_boundaries
 from tractwise.sources.geocoder import Geocoder
 from tractwise.sources.lake import write_batch
-from tractwise.sources.open_data import OpenDataset, fetch_pages, requested_since
+from tractwise.sources.open_data import OpenDataset, fetch_pages, first_page
 
 
-def dataset(records: list[dict], fail_from: int = 10**9) -> OpenDataset:
+def dataset(records: list[dict], fail_from: int = 10**9, fail_before: int = 0) -> OpenDataset:
     def answer(request):
         query = dict(parse_qsl(urlsplit(request.full_url).query))
         offset = int(query["$offset"])
-        page = records[offset : offset + int(query["$limit"])]
-        return json.dumps(page) if offset < fail_from else "<html>gateway timed out</html>"
+        matching = records
+        if "$where" in query:
+            column, earliest = re.fullmatch(r"(\w+) >= '(.*)'", query["$where"]).groups()
+            matching = [row for row in records if row[column] >= earliest]
+        page = matching[offset : offset + int(query["$limit"])]
+        return json.dumps(page) if fail_before <= offset < fail_from else "<html>timed out</html>"
 
     return OpenDataset("city.invalid", "abcd", page_size=3, retry_seconds=0, transport=answer)
 
@@ -33,7 +39,7 @@ def dataset(records: list[dict], fail_from: int = 10**9) -> OpenDataset:
 def test_a_request_carries_order_filter_and_credentials():
     # Made-up credentials.
     source = OpenDataset("city.invalid", "abcd", token="hush-token", login=("ann", "hush"))
-    request = source.request(2, requested_since("2024-06-01T10:00:05"))
+    request = source.request(2, "requested_datetime >= '2024-06-01T10:00:05'")
     assert request.full_url.startswith("https://city.invalid/resource/abcd.json?")
     assert dict(parse_qsl(urlsplit(request.full_url).query)) == {
         "$order": ":id",
@@ -44,7 +50,6 @@ def test_a_request_carries_order_filter_and_credentials():
     expected = {"X-app-token": "hush-token", "Authorization": "Basic YW5uOmh1c2g="}
     assert request.unredirected_hdrs == expected
     assert "hush" not in repr(source) + request.full_url
-    assert requested_since(None) is None
 
 
 @pytest.mark.parametrize(("status", "calls"), [(503, 4), (429, 4), (403, 1)])
@@ -60,14 +65,36 @@ def test_only_passing_faults_are_retried(status, calls):
     assert len(asked) == calls
 
 
-@pytest.mark.parametrize(
-    ("count", "max_pages", "fetched"), [(12, None, 12), (0, None, 0), (13, 1, 3)]
-)
-def test_pages_are_fetched_until_one_is_empty(spark, tmp_path, count, max_pages, fetched):
+@pytest.mark.parametrize("count", [0, 12, 31])
+def test_pages_are_fetched_until_one_is_empty(spark, tmp_path, count):
     source = dataset([{ID: str(number)} for number in range(count)])
-    pages = fetch_pages(spark, source, str(tmp_path), max_pages=max_pages, connections=2)
+    pages = fetch_pages(spark, source, str(tmp_path), connections=2)
     records = sorted(PagedFeed(pages).records().select("page_id", "record_no", ID).collect())
-    assert [row[ID] for row in records] == [str(number) for number in range(fetched)]
+    assert [row[ID] for row in records] == [str(number) for number in range(count)]
+
+
+BACKDATED = [{ID: str(n), REQUESTED: f"2024-06-0{day}T00:00:00"} for n, day in enumerate("189234")]
+
+
+def test_the_service_applies_the_time_cursor(spark, tmp_path):
+    pages = fetch_pages(spark, dataset(BACKDATED), str(tmp_path), "2024-06-04T00:00:00", 2)
+    assert rows_of(PagedFeed(pages).records(), ID) == {"1": 1, "2": 1, "5": 1}
+
+
+def test_a_test_pull_never_costs_a_record(spark, locations):
+    assert PagedFeed(first_page(spark, dataset(BACKDATED))).records().count() == 3
+    Path(locations.feed).mkdir()
+    assert ingest(spark, locations, at("2024-07-01")).landed_rows == 0
+    fetch_pages(spark, dataset(BACKDATED), locations.feed, connections=3)
+    assert ingest(spark, locations, at("2024-07-02")).landed_rows == len(BACKDATED)
+
+
+def test_a_restarted_pull_asks_only_for_its_missing_pages(spark, tmp_path):
+    records = [{ID: str(number)} for number in range(20)]
+    with pytest.raises(ConnectionError, match="page 3"):
+        fetch_pages(spark, dataset(records, fail_from=9), str(tmp_path), connections=2)
+    pages = fetch_pages(spark, dataset(records, fail_before=9), str(tmp_path), connections=2)
+    assert rows_of(PagedFeed(pages).records(), ID) == Counter(map(str, range(20)))
 
 
 def test_a_failed_pull_stores_nothing_and_a_finished_one_is_not_repeated(spark, tmp_path):

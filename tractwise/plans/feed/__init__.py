@@ -1,23 +1,25 @@
 """Read, examine and validate the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractwise.operators.cursors import time_cursor
 from tractwise.operators.numbering import page
 from tractwise.operators.validation import malformed_records, typed_requests, validate_pulls
-from tractwise.schema import ID, REQUESTED, UPDATED
+from tractwise.schema import FEED_COLUMNS, ID, PAGE_TYPES, REQUESTED, UPDATED
 from tractwise.sources.feed import PagedFeed
-from tractwise.sources.open_data import PAGE_SIZE
+from tractwise.sources.pulls import PAGE_SIZE, Fetched, RecordedService, fetch_pulls
 from tractwise.sources.quarantine import quarantine
 from tractwise.sources.snapshot import Snapshot
-from tractwise.workspace import Workspace
+from tractwise.workspace import Workspace, materialize
 
 
 def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the feed's pages, as text. Broken pages are set aside with their id."""
-    feed = _pages(spark, data_dir)
-    quarantine(feed.broken_pages(), Workspace.fresh(spark, "pages").path("broken_pages"))
-    return feed.records()
+    entries = materialize(_pages(spark, data_dir).entries())
+    broken = entries.where("reason IS NOT NULL").select(*PAGE_TYPES, "reason")
+    quarantine(broken, Workspace.fresh(spark, "pages").path("broken_pages"))
+    return entries.where("reason IS NULL").select("page_id", "record_no", *FEED_COLUMNS)
 
 
 def filtered_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,17 @@ def filtered_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pages(spark, data_dir).records(since=time_cursor(Snapshot(spark, data_dir).lake))
 
 
+def api_filtered_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the complete pulls that sent a time cursor, as the service filtered them."""
+    fetched = _carry_out(spark, data_dir, "dataset = 'requests' AND since IS NOT NULL")
+    return PagedFeed(fetched.pages(F.lit(True))).records()
+
+
+def pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out every pull, and show how many pages and records it got and if it is complete."""
+    return _carry_out(spark, data_dir, "true").pulls
+
+
 def feed_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the feed's records have, with which kinds of value, and when they occur."""
     return _pages(spark, data_dir).discover_schema()
@@ -52,3 +65,9 @@ def request_page(
 
 def _pages(spark: SparkSession, data_dir: str) -> PagedFeed:
     return PagedFeed.at(spark, Snapshot(spark, data_dir).path("feed_pages"))
+
+
+def _carry_out(spark: SparkSession, data_dir: str, condition: str) -> Fetched:
+    data, folder = Snapshot(spark, data_dir), Workspace.fresh(spark, "pulls").path("pulls")
+    pulls = data.table("service_pulls").where(condition)
+    return fetch_pulls(pulls, RecordedService(data.table("service_responses")), folder)

@@ -18,6 +18,7 @@ from tractwise.schema import ID, LAKE_TYPES, REQUESTED, ddl
 from tractwise.sources import files
 
 BATCH = "batch_name"
+_RUN_NAME = "%Y-%m-%d_%H-%M-%S"
 _UNFINISHED = ".unfinished-"
 _ALL_PARQUET_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
@@ -29,7 +30,12 @@ def run_time_now() -> datetime:
 
 def name_for(run_time: datetime) -> str:
     """The name of the batch that a run writes."""
-    return f"{run_time:%Y-%m-%d_%H-%M-%S}"
+    return run_time.strftime(_RUN_NAME)
+
+
+def run_time_of(name: str) -> datetime:
+    """The run time that a batch is named by."""
+    return datetime.strptime(name, _RUN_NAME)
 
 
 def is_run_name(name: str) -> bool:
@@ -59,6 +65,13 @@ def unfinished_batches(spark: SparkSession, folder: str) -> list[str]:
     return files.names_after(spark, folder, _UNFINISHED)
 
 
+def finished_batches(spark: SparkSession, folder: str) -> list[str]:
+    """The batches that count, in order of name."""
+    names = files.names_after(spark, folder, f"{BATCH}=")
+    unfinished = unfinished_batches(spark, folder)
+    return [name for name in names if name not in unfinished]
+
+
 def has_batch(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the named batch is there and finished."""
     is_there = files.exists(spark, batch_folder(folder, name))

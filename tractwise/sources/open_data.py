@@ -1,13 +1,14 @@
 """Fetch a dataset from a remote open-data service into a folder of raw pages."""
 
 import json
+import logging
 import time
+import zlib
 from base64 import b64encode
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from http.client import HTTPException
-from itertools import count
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -16,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.dates import time_literal
-from tractwise.operators.columns import union_batches
-from tractwise.schema import PAGE_TYPES, REQUESTED
-from tractwise.sources import lake
-from tractwise.workspace import materialize
+from tractwise.operators.columns import small_table
+from tractwise.schema import PAGE_TYPES, ddl
+from tractwise.sources import files, lake
+from tractwise.sources.pulls import ANSWER_TYPES, PAGE_SIZE, fetch_pulls
+from tractwise.sources.snapshot import TABLES
+
+log = logging.getLogger(__name__)
 
-PAGE_SIZE = 40_000
 _TIMEOUT_SECONDS = 300
 _TOO_MANY_REQUESTS = 429
-_PAGE_IDS_PER_PULL = 10**8
+_PUBLISHED = "_PUBLISHED"
 
 
 def http_get(request: Request) -> str:
@@ -72,9 +74,10 @@ class OpenDataset:
             time.sleep(self.retry_seconds * (2**attempt - 1))
             try:
                 body = self.transport(self.request(page_no, where))
-                if isinstance(records := json.loads(body), list):
+                records = json.loads(body)
+                if isinstance(records, list) and all(isinstance(r, dict) for r in records):
                     return body, len(records)
-                fault = "the answer is not a JSON array"
+                fault = "the answer is not a JSON array of objects"
             except HTTPError as error:
                 fault = f"HTTP status {error.code}"
                 if error.code < 500 and error.code != _TOO_MANY_REQUESTS:
@@ -84,51 +87,76 @@ class OpenDataset:
         raise ConnectionError(f"Could not fetch page {page_no} of {self.dataset}: {fault}.")
 
 
-def requested_since(cursor: str | None) -> str | None:
-    """The filter that makes the service send only requests from the time cursor on."""
-    return cursor and f"{REQUESTED} >= '{datetime.fromisoformat(cursor):%Y-%m-%dT%H:%M:%S}'"
+@dataclass(frozen=True)
+class RemoteService:
+    """Executors fetch pages of any dataset of ``source``'s site, on so many ``connections``."""
+
+    source: OpenDataset
+    connections: int = 8
+
+    def __post_init__(self):
+        if self.connections < 1:
+            raise ValueError("A pull needs at least one connection.")
+
+    @property
+    def first_wave(self) -> int:
+        """One page per connection."""
+        return self.connections
+
+    @property
+    def largest_wave(self) -> int:
+        """The most pages of a pull that a stop can lose, or that are asked for beyond its end."""
+        return 8 * self.connections
+
+    def answer(self, calls: DataFrame) -> DataFrame:
+        """The page of each call that succeeds. Why another failed goes to the executor's log."""
+        return calls.repartition(self.connections).mapInArrow(self._fetch, ddl(ANSWER_TYPES))
+
+    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for call in (call for batch in batches for call in batch.to_pylist()):
+            source = replace(self.source, dataset=call["dataset"], page_size=call["page_size"])
+            try:
+                call["body"], call["records"] = source.page(call["page_no"], call["row_filter"])
+            except ConnectionError as error:
+                log.warning("%s", error)
+            else:
+                yield pa.record_batch({name: [call[name]] for name in ANSWER_TYPES})
 
 
 def fetch_pages(
     spark: SparkSession,
     source: OpenDataset,
     folder: str,
-    where: str | None = None,
-    max_pages: int | None = None,
+    since: str | None = None,
     connections: int = 8,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Fetch pages until one is empty, store them as one batch, and return them as stored.
 
-    Executors fetch ``connections`` pages at a time, one per task. Each wave is checkpointed, so a
-    lost executor does not cause earlier pages to be asked for again. The pull is stored only once
-    it is complete: half a pull would move the time cursor past records that never came.
+    With the time cursor ``since``, the service sends only requests from then on. Pages gather under
+    ``<folder>.pulls`` and enter ``folder`` only once the pull is complete. Otherwise this raises
+    ``ConnectionError``, and the next call for the same records asks just for the missing pages.
     """
-    if connections < 1 or (max_pages is not None and max_pages < 1):
-        raise ValueError("A pull needs at least one connection and one page.")
-    run_time = run_time or lake.run_time_now()
-    name = lake.name_for(run_time)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page_no in batch["id"].to_pylist():
-                body, records = source.page(page_no, where)
-                yield pa.record_batch({"page_no": [page_no], "body": [body], "records": [records]})
+    order = (source.site, source.dataset, source.order, source.page_size, since)
+    attempts = f"{folder.rstrip('/')}.pulls/{zlib.crc32(repr(order).encode()):08x}"
+    name = max(files.data_entries(spark, attempts), default=None)
+    if name is None or files.exists(spark, f"{attempts}/{name}/{_PUBLISHED}"):
+        name = lake.name_for(run_time or lake.run_time_now())
 
     if not lake.has_batch(spark, folder, name):
-        waves = []
-        for first in count(0, connections):
-            end = min(first + connections, max_pages or first + connections)
-            tasks = spark.range(first, end, numPartitions=end - first)
-            wave = materialize(tasks.mapInArrow(fetch, "page_no long, body string, records long"))
-            waves.append(wave.where("records > 0"))
-            if end == max_pages or not wave.where("records = 0").isEmpty():
-                break
-        first_id = int((run_time - datetime(1970, 1, 1)).total_seconds()) * _PAGE_IDS_PER_PULL
-        pages = union_batches(waves).select(
-            (F.col("page_no") + first_id).alias("page_id"),
-            time_literal(run_time).alias("fetched_at"),
-            "body",
-        )
-        lake.write_batch(pages, folder, name)
+        started = lake.run_time_of(name)
+        pull_id = int((started - datetime(1970, 1, 1)).total_seconds())
+        cursor = since and datetime.fromisoformat(since)
+        pull = (pull_id, source.dataset, started, cursor, source.page_size)
+        pulls = small_table(spark, [pull], TABLES["service_pulls"])
+        fetched = fetch_pulls(pulls, RemoteService(source, connections), f"{attempts}/{name}")
+        if not (outcome := fetched.pulls.first()).complete:
+            raise ConnectionError(f"Could not fetch page {outcome.pages} of {source.dataset}.")
+        lake.write_batch(fetched.pages(F.lit(True)).select(*PAGE_TYPES), folder, name)
+    files.touch(spark, f"{attempts}/{name}/{_PUBLISHED}")
     return lake.read_batches(spark, lake.batch_folder(folder, name), PAGE_TYPES).drop(lake.BATCH)
+
+
+def first_page(spark: SparkSession, source: OpenDataset) -> DataFrame:
+    """A test pull of one page. It is stored nowhere, so that no load can take it for the whole."""
+    return small_table(spark, [(0, lake.run_time_now(), source.page(0)[0])], PAGE_TYPES)

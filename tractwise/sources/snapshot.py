@@ -9,6 +9,7 @@ from tractwise.operators.columns import conform, small_table
 from tractwise.schema import (
     BUSINESS_TYPES,
     LAKE_TYPES,
+    NEIGHBORHOOD,
     PAGE_TYPES,
     RECORD_TYPES,
     TRACT_COLUMNS,
@@ -53,6 +54,34 @@ TABLES = {
         "object_ids": "array<string>",
     },
     "bucket_files": {"file_name": "string", "content": "string"},
+    "service_pulls": {
+        "pull_id": "bigint",
+        "dataset": "string",
+        "fetched_at": "timestamp_ntz",
+        "since": "timestamp_ntz",
+        "page_size": "int",
+    },
+    "service_responses": {
+        "response_id": "bigint",
+        "pull_id": "bigint",
+        "row_filter": "string",
+        "page_offset": "bigint",
+        "status": "int",
+        "body": "string",
+    },
+    "geocoder_responses": {
+        "response_id": "bigint",
+        "address": "string",
+        "status": "int",
+        "places": "array<struct<lat: double, long: double, kind: string>>",
+    },
+    "social_posts": {
+        "post_id": "bigint",
+        "posted_at": "timestamp_ntz",
+        NEIGHBORHOOD: "string",
+        "repost_of": "bigint",
+        "text": "string",
+    },
 }
 
 
