@@ -10,6 +10,7 @@ from tractwise.jobs.ingest import IngestLocations, IngestReport, ingest
 from tractwise.jobs.marts import refresh_marts
 from tractwise.jobs.sync import SyncReport, sync
 from tractwise.operators.categories import CategoryRules
+from tractwise.sources.geocoder import AddressService
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +31,16 @@ def run_day(
     mart_database: str,
     rules: CategoryRules,
     run_time: datetime | None = None,
+    lookback_days: int = 0,
+    strict: bool = False,
+    geocoder: AddressService | None = None,
 ) -> DayReport:
-    """Run the three stages in order.
+    """Run the three stages in order. The last four options are those of :func:`ingest`.
 
     Each finds its own place from what is stored, so after a stop in any of them the same call
     finishes the day.
     """
-    ingested = ingest(spark, locations, run_time)
+    ingested = ingest(spark, locations, run_time, lookback_days, strict, geocoder)
     synced = sync(spark, locations.lake_table, warehouse_table)
     marts = refresh_marts(spark, warehouse_table, mart_database, rules)
     report = DayReport(ingested, synced, {name: mart.count() for name, mart in marts.items()})

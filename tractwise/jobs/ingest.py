@@ -6,21 +6,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractwise.concurrency import side_by_side
 from tractwise.functions.dates import time_literal
-from tractwise.operators.cursors import time_cursor
+from tractwise.operators.cursors import is_since, time_cursor
 from tractwise.operators.geocoding import address_positions, candidate_addresses, repair_coordinates
 from tractwise.operators.joins import lookup_join, rows_sharing_ids
 from tractwise.operators.polygons import PolygonIndex
 from tractwise.operators.validation import convert_types
 from tractwise.schema import BUSINESS_COLUMNS, FEED_COLUMNS, ID, LAKE_TYPES, TRACT_COLUMNS
-from tractwise.sources import catalog, lake
-from tractwise.sources.feed import read_boundaries, read_entries
-from tractwise.sources.geocoder import Geocoder
+from tractwise.sources import catalog, files, lake
+from tractwise.sources.feed import PagedFeed, read_boundaries, read_entries, tracts_in, with_reasons
+from tractwise.sources.geocoder import AddressService
+from tractwise.sources.pulls import PageService, fetch_pulls
 from tractwise.sources.quarantine import quarantine
 from tractwise.sources.snapshot import read_table
-from tractwise.workspace import Workspace
+from tractwise.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,14 +65,20 @@ class Locator:
     """Repairs missing positions and adds tracts. One instance serves any number of batches."""
 
     def __init__(
-        self, spark: SparkSession, locations: IngestLocations, geocoder: Geocoder | None = None
+        self, boundaries: DataFrame, addresses: str | None, geocoder: AddressService | None = None
     ):
-        boundaries = read_boundaries(spark, locations.boundaries)
-        address_points = read_table(spark, "address_points", locations.addresses)
+        address_points = read_table(boundaries.sparkSession, "address_points", addresses)
         self._tracts = PolygonIndex.build(boundaries, TRACT_COLUMNS)
         self._positions = address_positions(address_points)
         self._geocoder = geocoder
 
+    @classmethod
+    def at(
+        cls, spark: SparkSession, locations: IngestLocations, geocoder: AddressService | None = None
+    ) -> "Locator":
+        """A locator with the stored boundaries and addresses of a load."""
+        return cls(read_boundaries(spark, locations.boundaries), locations.addresses, geocoder)
+
     def lake_rows(self, requests: DataFrame, landed_at: datetime) -> DataFrame:
         """Typed requests as lake rows: one per containing tract, or one without a tract.
 
@@ -97,7 +105,7 @@ def ingest(
     run_time: datetime | None = None,
     lookback_days: int = 0,
     strict: bool = False,
-    geocoder: Geocoder | None = None,
+    geocoder: AddressService | None = None,
 ) -> IngestReport:
     """Land the feed's new requests as one batch, named by the run time, and register the lake.
 
@@ -109,33 +117,94 @@ def ingest(
     unfinished is written again in its place. A run time whose batch has landed lands nothing more.
     """
     run_time = run_time or lake.run_time_now()
-    unfinished = filter(lake.is_run_name, lake.unfinished_batches(spark, locations.lake))
-    batch = next(unfinished, lake.name_for(run_time))
     stored = lake.read_batches(spark, locations.lake)
     cursor = time_cursor(stored, lookback_days)
-    screen = partial(_screen, spark, locations, cursor, strict)
+    if cursor is not None and datetime.fromisoformat(cursor) > run_time:
+        _warn_of_skipped(read_entries(spark, locations.feed), stored, cursor)
+
+    def screen() -> tuple[DataFrame, int]:
+        return _screen(read_entries(spark, locations.feed, cursor), locations.quarantine, strict)
+
     (requests, quarantined_rows), locator = side_by_side(
-        spark, [screen, partial(Locator, spark, locations, geocoder)]
+        spark, [screen, partial(Locator.at, spark, locations, geocoder)]
     )
-    landed_rows = 0
-    if not lake.has_batch(spark, locations.lake, batch):
-        new_requests = without_ids_of(requests, stored)
-        lake.write_batch(locator.lake_rows(new_requests, run_time), locations.lake, batch)
-        landed_rows = lake.batch_size(spark, locations.lake, batch)
-    catalog.register_folder(spark, locations.lake_table, locations.lake, LAKE_TYPES)
-
+    batch, landed_rows = _land(requests, locator, locations.lake, locations.lake_table, run_time)
     report = IngestReport(cursor, batch, landed_rows, quarantined_rows)
     log.info("%s", report)
     return report
 
 
-def _screen(
-    spark: SparkSession, locations: IngestLocations, cursor: str | None, strict: bool
-) -> tuple[DataFrame, int]:
-    """The well-formed records from the cursor on, typed, and the number of new rejects."""
-    entries = read_entries(spark, locations.feed, since=cursor)
+def ingest_from_services(
+    home: Workspace,
+    pulls: DataFrame,
+    service: PageService,
+    geocoder: AddressService | None = None,
+    run_time: datetime | None = None,
+    strict: bool = False,
+    requests_dataset: str = "requests",
+    tracts_dataset: str = "tracts",
+) -> tuple[IngestReport, DataFrame]:
+    """Fetch requests and tracts, and land the requests that the lake of ``home`` lacks.
+
+    The service does the filtering, so there is no cursor. Requests come from all complete pulls and
+    tracts from the latest one; without tracts nothing lands. After a stop, the same call asks only
+    for missing pages and addresses. Returns the report and the pulls that stayed unfinished.
+    """
+    wanted = pulls.where(F.col("dataset").isin(requests_dataset, tracts_dataset))
+    fetched = fetch_pulls(wanted, service, home.path("pulls"))
+    pages = fetched.pages(F.col("dataset") == requests_dataset)
+    outlines = fetched.latest(tracts_dataset)
+    boundaries = tracts_in(pages.limit(0) if outlines is None else outlines)
+
+    def screen() -> tuple[DataFrame, int]:
+        entries = materialize(with_reasons(PagedFeed(pages).entries()))
+        return _screen(entries, home.path("quarantine"), strict)
+
+    (requests, quarantined_rows), locator = side_by_side(
+        home.spark, [screen, partial(Locator, boundaries, None, geocoder)]
+    )
+    if outlines is None:
+        log.warning("No pull of %s is complete, so no request lands.", tracts_dataset)
+        requests = requests.limit(0)
+    target = home.path("lake"), home.table("request_lake")
+    batch, landed_rows = _land(requests, locator, *target, run_time or lake.run_time_now())
+    report = IngestReport(None, batch, landed_rows, quarantined_rows)
+    log.info("%s", report)
+    return report, fetched.pulls.where("NOT complete")
+
+
+def _screen(entries: DataFrame, quarantine_folder: str, strict: bool) -> tuple[DataFrame, int]:
+    """The well-formed records, typed, and the number of new rejects."""
     rejects = entries.where("reason IS NOT NULL")
-    quarantined_rows = quarantine(rejects, locations.quarantine)
+    quarantined_rows = quarantine(rejects, quarantine_folder)
     if strict and not rejects.isEmpty():
-        raise ValueError(f"The feed has malformed input; see {locations.quarantine}.")
+        raise ValueError(f"The feed has malformed input; see {quarantine_folder}.")
     return convert_types(entries.where("reason IS NULL")), quarantined_rows
+
+
+def _land(
+    requests: DataFrame, locator: Locator, folder: str, table: str, run_time: datetime
+) -> tuple[str, int]:
+    """Land the requests with unknown ids and register the lake. Returns the batch and its size."""
+    spark, landed_rows = requests.sparkSession, 0
+    unfinished = filter(lake.is_run_name, lake.unfinished_batches(spark, folder))
+    batch = next(unfinished, lake.name_for(run_time))
+    if not lake.has_batch(spark, folder, batch):
+        if files.data_entries(spark, folder):
+            requests = without_ids_of(requests, lake.read_batches(spark, folder))
+        lake.write_batch(locator.lake_rows(requests, run_time), folder, batch)
+        landed_rows = lake.batch_size(spark, folder, batch)
+    catalog.register_folder(spark, table, folder, LAKE_TYPES)
+    return batch, landed_rows
+
+
+def _warn_of_skipped(entries: DataFrame, stored: DataFrame, cursor: str) -> None:
+    """One request dated in the future moves the cursor there, and then hides all real ones."""
+    earlier = convert_types(entries.where(F.col("reason").isNull() & ~is_since(cursor)))
+    skipped = without_ids_of(earlier, stored).select(ID).distinct().count()
+    log.warning(
+        "The time cursor %s lies in the future and skips %d unknown requests. "
+        "The streaming ingest lands them.",
+        cursor,
+        skipped,
+    )

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.jobs.daily import run_day
-from tractwise.jobs.ingest import ingest
+from tractwise.jobs.ingest import ingest, ingest_from_services
 from tractwise.jobs.maintenance import CurrentRequests, compact_lake
 from tractwise.jobs.sync import sync
 from tractwise.operators.cursors import after_id, id_cursor
 from tractwise.operators.numbering import number_batches
 from tractwise.plans import inputs
 from tractwise.schema import ID, STATUS_COLUMNS
+from tractwise.sources.geocoder import RecordedGeocoder
+from tractwise.sources.pulls import RecordedService
 from tractwise.sources.snapshot import Snapshot
 from tractwise.workspace import Workspace
 
@@ -31,6 +33,16 @@ def initial_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.added_rows(spark.table(locations.lake_table))
 
 
+def service_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch requests and tracts, geocode missing positions, and return the rows that landed."""
+    data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "services")
+    inputs.copy_lake(data, inputs.ingest_locations(data, work, "service_responses"))
+    service = RecordedService(data.table("service_responses"))
+    geocoder = RecordedGeocoder(data.table("geocoder_responses"), work.path("geocoder"))
+    ingest_from_services(work, data.table("service_pulls"), service, geocoder)
+    return inputs.added_rows(spark.table(work.table("request_lake")))
+
+
 def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the lake's distinct rows above the id cursor to the warehouse, and return them."""
     data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "sync")

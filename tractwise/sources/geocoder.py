@@ -3,60 +3,115 @@
 import math
 import time
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.functions.parsing import nan_to_null
 from tractwise.schema import ddl
+from tractwise.sources import files
 from tractwise.sources.lake import BATCH, read_batches, write_batch
-from tractwise.workspace import materialize
+from tractwise.workspace import materialize, shared_folder
 
 FOUND, MISS, ERROR = "found", "miss", "error"
 ANSWER_TYPES = {"address": "string", "outcome": "string", "lat": "double", "long": "double"}
 
 
-@dataclass(frozen=True)
-class Geocoder:
-    """A lookup from an address to ``(lat, long)`` or ``None``, with a folder for its answers.
+class AddressService(ABC):
+    """A source of positions whose answers are kept in ``answers_folder`` for later runs."""
 
-    ``lookup`` runs on executors and must be picklable. The ``connections`` tasks together start at
-    most ``calls_per_second`` calls. Answers are stored about every ``calls_per_save`` calls, which
-    is the most that a stopped run has to ask again.
-    """
-
-    lookup: Callable[[str], tuple[float, float] | None] = field(repr=False)
     answers_folder: str
-    calls_per_second: float = 1.0
-    connections: int = 1
-    calls_per_save: int = 10_000
 
     def resolve(self, addresses: DataFrame) -> DataFrame:
         """Add ``outcome``, ``lat`` and ``long`` to rows with distinct ``address`` values.
 
         Finds and misses are final. An error never fails the job and is asked again next time.
         """
-        spark = addresses.sparkSession
 
-        def settled() -> DataFrame:
-            answers = read_batches(spark, self.answers_folder, ANSWER_TYPES).drop(BATCH)
-            return answers.where(F.col("outcome") != ERROR).dropDuplicates(["address"])
+        def stored() -> DataFrame:
+            spark = addresses.sparkSession
+            return read_batches(spark, self.answers_folder, ANSWER_TYPES).drop(BATCH)
 
-        unknown = materialize(addresses.select("address").join(settled(), "address", "left_anti"))
-        saves = math.ceil(unknown.count() / self.calls_per_save)
-        for save in range(saves):
-            share = unknown.where(F.pmod(F.xxhash64("address"), F.lit(saves)) == save)
-            answers = share.repartition(self.connections).mapInPandas(self._ask, ddl(ANSWER_TYPES))
+        is_final = F.col("outcome") != ERROR
+        history = stored().groupBy("address").agg(
+            F.count("*").alias("calls"), F.bool_or(is_final).alias("settled")
+        )
+        unknown = addresses.select("address").join(history, "address", "left")
+        for answers in self._answers(unknown.where("settled IS NOT TRUE").fillna({"calls": 0})):
             write_batch(answers, self.answers_folder, uuid.uuid4().hex)
-        return addresses.join(settled(), "address", "left").fillna({"outcome": ERROR})
+        settled = stored().where(is_final).dropDuplicates(["address"])
+        return addresses.join(settled, "address", "left").fillna({"outcome": ERROR})
 
     def positions(self, addresses: DataFrame) -> DataFrame:
         """The ``address``, ``lat`` and ``long`` of those addresses that were found."""
         answers = self.resolve(addresses)
         return answers.where(F.col("outcome") == FOUND).select("address", "lat", "long")
 
+    @abstractmethod
+    def _answers(self, unknown: DataFrame) -> Iterator[DataFrame]:
+        """Call once for each ``address``, which has had so many ``calls``. Each table is saved."""
+
+
+@dataclass(frozen=True)
+class RecordedGeocoder(AddressService):
+    """Answers from recorded responses: an address's next one in order, or else its last again.
+
+    The first of a response's ``places`` counts, if it has both coordinates.
+    """
+
+    responses: DataFrame
+    answers_folder: str
+
+    def _answers(self, unknown: DataFrame) -> Iterator[DataFrame]:
+        turn = F.row_number().over(Window.partitionBy("address").orderBy("response_id"))
+        place = F.get("places", 0)
+        lat, long = nan_to_null(place["lat"]), nan_to_null(place["long"])
+        outcome = (
+            F.when(F.col("response_id").isNull(), MISS)
+            .when((F.col("status") != 200) | F.col("places").isNull(), ERROR)
+            .when(lat.isNotNull() & long.isNotNull(), FOUND)
+            .otherwise(MISS)
+        )
+        position = (F.when(outcome == FOUND, place[name]).alias(name) for name in ("lat", "long"))
+        yield (
+            unknown.join(self.responses, "address", "left")
+            .withColumn("turn", turn)
+            .where("turn <= calls + 1")
+            .groupBy("address")
+            .agg(F.max_by(F.struct(outcome.alias("outcome"), *position), "turn").alias("answer"))
+            .select("address", "answer.*")
+        )
+
+
+@dataclass(frozen=True)
+class Geocoder(AddressService):
+    """A lookup from an address to ``(lat, long)`` or ``None``, with a folder for its answers.
+
+    ``lookup`` runs on executors and must be picklable. The ``connections`` tasks together start at
+    most ``calls_per_second`` calls. Answers are stored about every ``calls_per_save`` calls, which
+    is the most that a stopped run has to ask again.
+    """
+
+    lookup: Callable[[str], tuple[float, float] | None] = field(repr=False)
+    answers_folder: str
+    calls_per_second: float = 1.0
+    connections: int = 1
+    calls_per_save: int = 10_000
+
+    def _answers(self, unknown: DataFrame) -> Iterator[DataFrame]:
+        spark, unknown = unknown.sparkSession, materialize(unknown.select("address"))
+        saves = max(math.ceil(unknown.count() / self.calls_per_save), 1)
+        dealt = unknown.withColumn("save", F.pmod(F.xxhash64("address"), F.lit(saves)))
+        with files.scratch_folder(spark, shared_folder(spark)) as queue:
+            dealt.repartition("save").write.parquet(queue, partitionBy="save")
+            for name in files.data_entries(spark, queue):
+                share = spark.read.schema(unknown.schema).parquet(f"{queue}/{name}")
+                yield share.repartition(self.connections).mapInPandas(self._ask, ddl(ANSWER_TYPES))
+
     def _ask(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pause = self.connections / self.calls_per_second
         last_call = time.monotonic()
