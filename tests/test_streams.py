@@ -138,6 +138,22 @@ def test_a_stream_with_a_new_checkpoint_keeps_what_an_earlier_one_landed(spark,
     assert rows_of(spark.table(locations.lake_table), ID) == {1: 1, 2: 1}
 
 
+@pytest.mark.parametrize("batch_load_first", [True, False])
+def test_other_loads_do_not_change_what_a_started_stream_lands(
+    spark, work, locations, batch_load_first
+):
+    arrivals = Arrivals(spark, locations.feed, work.path("checkpoint"))
+    add_file(locations.feed, "feed_pages", [page(1, [record(1)])])
+    loads.ingest_stream(arrivals, locations)
+    if batch_load_first:
+        add_file(f"{locations.lake}/batch_name=other", "request_lake", [request(2)])
+    unplaced = '[{"service_request_id":2,"lat":0.0001,"long":0.0001,"address":"1 OAK ST"}]'
+    add_file(locations.feed, "feed_pages", [page(2, unplaced)])
+    loads.ingest_stream(arrivals, locations)
+    streamed = spark.table(locations.lake_table).where("batch_name != 'other'")
+    assert rows_of(streamed, ID, "lat") == {(1, None): 1, (2, 40.5): 1}
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, work, tmp_path):
     arrivals = Arrivals(spark, str(tmp_path), work.path("checkpoint"))
     add_file(tmp_path / "recent", "request_lake", [request(2)])

@@ -21,9 +21,10 @@ from tractwise.schema import (
 )
 from tractwise.sources import catalog, files
 from tractwise.sources.lake import replace_partitions
-from tractwise.sources.merge import ID_BLOCK, MergedTable, id_block
+from tractwise.sources.merge import MergedTable
 from tractwise.sources.quarantine import quarantine
 from tractwise.sources.snapshot import read_table
+from tractwise.workspace import materialize
 
 
 def compact_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
@@ -54,10 +55,12 @@ def retag_history(warehouse: DataFrame, boundaries: DataFrame, table: str) -> Da
 
     The report has one row per pair of stored and current tract, null included on both sides.
     """
-    stored = warehouse.withColumn("stored_tractce", F.col(TRACT))
-    retagged = PolygonIndex.build(boundaries, TRACT_COLUMNS).join(stored)
-    catalog.replace_table(retagged.select(*BUSINESS_COLUMNS), table)
-    moves = retagged.groupBy("stored_tractce", F.col(TRACT).alias("current_tractce")).agg(
+    former = f"{catalog.UNLISTED}former_tract"
+    index = PolygonIndex.build(boundaries, TRACT_COLUMNS)
+    retagged = index.join(warehouse.withColumn(former, F.col(TRACT)))
+    stored = catalog.replace_table(retagged.select(*BUSINESS_COLUMNS, former), table)
+    pair = F.col(former).alias("stored_tractce"), F.col(TRACT).alias("current_tractce")
+    moves = stored.groupBy(*pair).agg(
         F.count("*").alias("row_count"), F.count_distinct(ID).alias("requests")
     )
     return moves.withColumn("moved", ~F.col("stored_tractce").eqNullSafe(F.col("current_tractce")))
@@ -71,12 +74,11 @@ class CurrentRequests:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        types = FEED_TYPES | {"action": "string", ID_BLOCK: "int"}
-        self._table = MergedTable(spark, folder, types, keys=(ID,), partition=ID_BLOCK)
+        self._table = MergedTable(spark, folder, FEED_TYPES | {"action": "string"}, keys=(ID,))
 
     def rows(self) -> DataFrame:
         """The table as stored."""
-        return self._table.read().drop(ID_BLOCK)
+        return self._table.read()
 
     def start_from(self, history: DataFrame) -> None:
         """Take in the current copy of every request in ``history``."""
@@ -90,7 +92,11 @@ class CurrentRequests:
     def _upsert(self, requests: DataFrame, action_if_new: str) -> None:
         """A copy replaces the stored row only if it was updated strictly later."""
         changes = current_copies(requests, *FEED_COLUMNS[1:])
-        stored = rows_sharing_ids(self._table.read(), requests).select(
+        if self._table.is_empty():
+            self._table.merge(changes.withColumn("action", F.lit(action_if_new)))
+            return
+        changes = materialize(changes)
+        stored = rows_sharing_ids(self._table.read(), changes).select(
             ID, F.struct(UPDATED).alias("stored")
         )
         is_new = F.col("stored").isNull()
@@ -98,4 +104,4 @@ class CurrentRequests:
         is_later = F.struct(UPDATED) > F.col("stored")
         winners = changes.join(stored, ID, "left").where(is_new | is_later)
         action = F.when(is_new, action_if_new).otherwise("updated")
-        self._table.merge(winners.withColumns({"action": action, ID_BLOCK: id_block()}))
+        self._table.merge(winners.withColumn("action", action))

@@ -1,88 +1,88 @@
-"""Upsert into a partitioned Parquet folder, rewriting only the partitions that change."""
+"""A Parquet table with one row per key, where a merge writes nothing but its changes."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.operators.columns import is_among, small_table
-from tractwise.operators.joins import broadcast_if_few, lookup_join
-from tractwise.schema import ID, ddl
-from tractwise.sources import files
-from tractwise.sources.lake import replace_partitions
-from tractwise.workspace import materialize
+from tractwise.operators.columns import small_table
+from tractwise.operators.joins import lookup_join
+from tractwise.schema import ddl
+from tractwise.sources import files, lake
 
-ID_BLOCK = "id_block"
-IDS_PER_BLOCK = 1 << 27
-ID_BLOCKS = 1_024
-
-
-def id_block() -> Column:
-    """A partition for tables keyed by request.
-
-    Ids rise with time and most changes concern recent requests, so they fall into few blocks.
-    Block numbers wrap around, which bounds the number of folders.
-    """
-    return F.expr(f"CAST(pmod({ID} DIV {IDS_PER_BLOCK}, {ID_BLOCKS}) AS int)")
+_BASE, _DELTA = "base", "delta"
+_KEYS = ".keys-"
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A plain Parquet table with one row per key. The partition must follow from the keys.
+    """Numbered batches: a *base* with the whole table, and a *delta* for each merge after it.
 
-    A merge first writes the new partitions in full under ``<folder>.staging``. If a run stops
-    while it swaps them in, the swap is finished before the table is next read or merged.
+    Reading takes each key's row from the latest batch that has it. A batch counts only once it is
+    whole, so a stopped merge changes nothing. :meth:`compact` writes a new base, after which the
+    batches before it are no longer read and may be left to expire.
     """
 
     spark: SparkSession
     folder: str
     types: Mapping[str, str]
     keys: Sequence[str]
-    partition: str
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if nothing has been merged yet."""
-        self._finish_swaps()
-        return self._read(self.folder)
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "MergedTable | None":
+        """The table that was merged into a folder, or none if no row has been."""
+        keys, batches = files.names_after(spark, folder, _KEYS), _live_batches(spark, folder)
+        if not (keys and batches):
+            return None
+        types = dict(spark.read.parquet(lake.batch_folder(folder, batches[0])).dtypes)
+        return cls(spark, folder, types, keys[0].split(","))
 
-    def partitions_of(self, changes: DataFrame) -> DataFrame:
-        """The stored rows in those partitions that ``changes`` has rows for."""
-        return self.read().where(is_among(self.partition, changes))
+    def is_empty(self) -> bool:
+        """Whether no row has been merged yet."""
+        return not _live_batches(self.spark, self.folder)
+
+    def read(self) -> DataFrame:
+        """The present rows. A filter on the keys reaches the scans of all batches."""
+        if not (batches := _live_batches(self.spark, self.folder)):
+            return small_table(self.spark, [], self.types)
+        base, deltas = self._scan(batches[:1]).drop(lake.BATCH), batches[1:]
+        if not deltas:
+            return base
+        values = F.struct(*(name for name in self.types if name not in self.keys))
+        winner = F.max_by(values, lake.BATCH).alias("row")
+        latest = self._scan(deltas).groupBy(*self.keys).agg(winner)
+        unchanged = lookup_join(base, self._scan(deltas).select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(latest.select(*self.keys, "row.*"))
 
     def merge(self, changes: DataFrame) -> None:
-        """Put the changes in place of the stored rows with their keys, or add them.
+        """Put the changes, one per key, in place of the stored rows with their keys, or add them.
 
         Merging the same changes again does no harm.
         """
-        changes = changes.select(*self.types).hint("rebalance", self.partition)
-        self._finish_swaps()
-        if not files.data_entries(self.spark, self.folder):
-            replace_partitions(changes, self.folder, self.partition)
-            return
-        changes = materialize(changes)
-        if (count := changes.count()) == 0:
-            return
-        keys = broadcast_if_few(changes.select(*self.keys), count)
-        # The rows that stay come from their partitions' files and need no shuffle to return there.
-        kept = lookup_join(self.partitions_of(changes), keys, self.keys, "left_anti")
-        with files.scratch_folder(self.spark, self._staging) as staged:
-            kept.unionByName(changes).write.parquet(staged, partitionBy=self.partition)
-            files.touch(self.spark, f"{staged}/_SWAPPING")
-            self._finish_swaps()
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.folder.rstrip('/')}.staging"
-
-    def _finish_swaps(self) -> None:
-        for name in files.data_entries(self.spark, self._staging):
-            staged = f"{self._staging}/{name}"
-            if files.exists(self.spark, f"{staged}/_SWAPPING"):
-                replace_partitions(self._read(staged), self.folder, self.partition)
-                files.rename(self.spark, f"{staged}/_SWAPPING", f"{staged}/_SWAPPED")
-
-    def _read(self, folder: str) -> DataFrame:
-        if not files.exists(self.spark, folder):
-            return small_table(self.spark, [], self.types)
-        return self.spark.read.schema(ddl(self.types)).parquet(folder).select(*self.types)
+        files.touch(self.spark, f"{self.folder}/{_KEYS}{','.join(self.keys)}")
+        self._append(changes, _BASE if self.is_empty() else _DELTA)
+
+    def compact(self) -> None:
+        """Fold the deltas into a new base, so that reading is a plain scan again."""
+        if len(_live_batches(self.spark, self.folder)) > 1:
+            self._append(self.read().repartitionByRange(*self.keys), _BASE)
+
+    def _append(self, rows: DataFrame, kind: str) -> None:
+        earlier = files.names_after(self.spark, self.folder, f"{lake.BATCH}=")
+        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 0
+        # Files sorted by key let a lookup skip most of their pages.
+        in_order = rows.select(*self.types).sortWithinPartitions(*self.keys)
+        lake.write_batch(in_order, self.folder, f"{number:012d}-{kind}")
+
+    def _scan(self, batches: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.types, lake.BATCH: "string"}))
+        folders = (lake.batch_folder(self.folder, name) for name in batches)
+        return reader.option("basePath", self.folder).parquet(*folders)
+
+
+def _live_batches(spark: SparkSession, folder: str) -> list[str]:
+    """The latest base and the deltas after it, in order."""
+    names = lake.finished_batches(spark, folder)
+    bases = [position for position, name in enumerate(names) if name.endswith(_BASE)]
+    return names[bases[-1] :] if bases else []

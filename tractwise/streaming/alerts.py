@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.dates import month_end_date, request_date
-from tractwise.schema import DATE, MONTH, NEIGHBORHOOD, REQUESTED
+from tractwise.functions.dates import request_date
+from tractwise.schema import DATE, NEIGHBORHOOD, REQUESTED
 from tractwise.sources import lake
 from tractwise.sources.merge import MergedTable
 from tractwise.streaming.arrivals import Arrivals, Output
@@ -31,7 +31,7 @@ def watch_for_surges(
     )
     rows = arrivals.read("request_lake").withColumn(DATE, request_date(F.col(REQUESTED)))
     counts = running_request_counts(rows.dropna(subset=_KEYS), _KEYS, "requests")
-    surges = MergedTable(spark, f"{folder}/surges", ALERT_TYPES | {MONTH: "date"}, _KEYS, MONTH)
+    surges = MergedTable(spark, f"{folder}/surges", ALERT_TYPES, _KEYS)
     log_folder = f"{folder}/log"
 
     def alert(changed: DataFrame, batch: str) -> None:
@@ -50,7 +50,7 @@ def watch_for_surges(
         )
         crossing = followed.where("NOT logged").select(*ALERT_TYPES)
         lake.write_batch(crossing.hint("rebalance"), log_folder, batch)
-        surges.merge(followed.withColumn(MONTH, month_end_date(F.col(DATE))))
+        surges.merge(followed)
 
     arrivals.process(alerts=Output(counts, alert))
-    return surges.read().drop(MONTH)
+    return surges.read()

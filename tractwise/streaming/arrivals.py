@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.operators.columns import conform
-from tractwise.operators.validation import malformed_records
 from tractwise.schema import ddl
+from tractwise.sources.feed import PagedFeed, holds_pages, with_reasons
 from tractwise.sources.lake import write_batch
 from tractwise.sources.snapshot import TABLES
 
@@ -61,6 +61,12 @@ class Arrivals:
         )
         return conform(reader.parquet(pattern), TABLES[table])
 
+    def entries(self) -> DataFrame:
+        """What is fetched, whether it arrives as pages or as records, with reasons to reject."""
+        if holds_pages(self.spark, self.source):
+            return with_reasons(PagedFeed(self.read("feed_pages")).entries())
+        return with_reasons(self.read("request_feed"))
+
     def process(self, **outputs: Output) -> None:
         """Run the named outputs side by side over all that has arrived, then stop."""
         queries = []
@@ -102,14 +108,10 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
 
 
-def stream_of(batch: str) -> str:
-    """What the names of all batches of the same stream start with."""
-    return batch.rpartition("-")[0]
-
-
-def quarantined(records: DataFrame, folder: str) -> Output:
-    """The output that sets a feed's malformed records aside, with a reason."""
-    return Output(malformed_records(records), lambda rows, batch: write_batch(rows, folder, batch))
+def quarantined(entries: DataFrame, folder: str) -> Output:
+    """The output that sets a feed's broken pages and malformed records aside, with their reason."""
+    rejects = entries.where("reason IS NOT NULL")
+    return Output(rejects, lambda rows, batch: write_batch(rows, folder, batch))
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """Stored tables that a stream keeps current after each batch.
 
 Running values live in the stream's state, which hands over the new totals of the keys that
-changed. Those are merged into the table, so replaying a batch writes the same totals again.
+changed. Those are merged into the table, so replaying a batch writes the same totals again. Other
+jobs read these tables through ``MergedTable.at``.
 """
 
 from collections.abc import Sequence
@@ -9,27 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.functions.dates import hours_between, month_end_date, request_date, weekday_name
+from tractwise.functions.dates import hours_between, request_date, weekday_name
 from tractwise.jobs.marts import MARTS
 from tractwise.operators.categories import CategoryRules
 from tractwise.operators.copies import current_copy
-from tractwise.operators.validation import convert_types, is_malformed, typed_requests
+from tractwise.operators.joins import rows_sharing_ids
+from tractwise.operators.validation import convert_types
 from tractwise.schema import (
     AGENCY_CATEGORY,
     COUNT,
     DATE,
     ID,
-    MONTH,
     REQUESTED,
     SERVICE_CATEGORY,
     STATUS_COLUMNS,
     TRACT,
     WEEKDAY,
 )
-from tractwise.sources.merge import ID_BLOCK, MergedTable, id_block
+from tractwise.sources.feed import BROKEN_PAGE
+from tractwise.sources.merge import MergedTable
 from tractwise.streaming.arrivals import Arrivals, Output, first_sightings, quarantined
 from tractwise.workspace import materialize
 
+ID_BLOCK, IDS_PER_BLOCK = "id_block", 1 << 16
+
 
 def running_request_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The exact number of distinct ids per group of a stream, which cannot ``count_distinct``."""
@@ -40,35 +44,32 @@ def running_request_counts(rows: DataFrame, keys: Sequence[str], name: str) -> D
 def keep_daily_total(
     arrivals: Arrivals, rules: CategoryRules, folder: str, quarantine_folder: str
 ) -> DataFrame:
-    """Keep the city-wide daily mart current from fetched records, and return it."""
-    records = arrivals.read("request_feed")
-    requests = rules.apply(typed_requests(records)).withColumn(DATE, request_date(F.col(REQUESTED)))
+    """Keep the city-wide daily mart current from fetched pages or records, and return it."""
+    entries = arrivals.entries()
+    requests = rules.apply(convert_types(entries.where("reason IS NULL")))
+    dated = requests.withColumn(DATE, request_date(F.col(REQUESTED)))
     keys = [DATE, SERVICE_CATEGORY, AGENCY_CATEGORY]
-    counts = running_request_counts(requests, keys, COUNT).withColumns(
-        {WEEKDAY: weekday_name(F.col(DATE)), MONTH: month_end_date(F.col(DATE))}
-    )
-    mart = counts.select(*MARTS["daily_total"], COUNT, MONTH)
-    rejects = quarantined(records, quarantine_folder)
-    return _keep(arrivals, mart, folder, keys, MONTH, rejects=rejects)
+    weekday = weekday_name(F.col(DATE))
+    counts = running_request_counts(dated, keys, COUNT).withColumn(WEEKDAY, weekday)
+    mart = counts.select(*MARTS["daily_total"], COUNT)
+    return _keep(arrivals, mart, folder, keys, rejects=quarantined(entries, quarantine_folder))
 
 
 def keep_current_status(arrivals: Arrivals, folder: str, quarantine_folder: str) -> DataFrame:
     """Keep one row per request with the status of its current copy, and return the table."""
-    records = arrivals.read("request_feed")
+    entries = arrivals.entries()
     tallies = {
         "records": F.count("*"),
         "first_fetched_at": F.min("fetched_at"),
         "last_fetched_at": F.max("fetched_at"),
     }
     status = (
-        typed_requests(records)
+        convert_types(entries.where("reason IS NULL"))
         .groupBy(ID)
         .agg(current_copy(STATUS_COLUMNS).alias("copy"), *(t.alias(n) for n, t in tallies.items()))
         .select(ID, *(f"copy.{name}" for name in STATUS_COLUMNS), *tallies)
-        .withColumn(ID_BLOCK, id_block())
     )
-    rejects = quarantined(records, quarantine_folder)
-    return _keep(arrivals, status, folder, [ID], ID_BLOCK, rejects=rejects)
+    return _keep(arrivals, status, folder, [ID], rejects=quarantined(entries, quarantine_folder))
 
 
 def keep_tract_load(
@@ -82,42 +83,43 @@ def keep_tract_load(
         .selectExpr(ID, TRACT, "window.start AS window_start", "window.end AS window_end")
     )
     counts = running_request_counts(in_windows, [TRACT, "window_start", "window_end"], "requests")
-    load = counts.withColumn(MONTH, month_end_date(request_date(F.col("window_start"))))
-    return _keep(arrivals, load, folder, [TRACT, "window_start"], MONTH)
+    return _keep(arrivals, counts, folder, ["window_start", TRACT])
 
 
 def keep_feed_lateness(arrivals: Arrivals, folder: str, late_hours: float = 48) -> DataFrame:
     """Keep, for every pull, how many requests were new in it and how late, and return the table.
 
     An older pull that arrives late takes requests away from newer ones, whose figures then fall.
-    So ``sightings`` stores each request's pulls by id block, ``blocks`` the figures that each block
-    contributes, and ``pulls`` their totals. A batch recounts only the blocks that it touches.
+    So ``sightings`` stores each request's pulls, ``blocks`` the figures that each block of ids
+    contributes, and ``pulls`` their totals. A batch recounts only the blocks that it touches, whose
+    size is bounded, and rewrites only the pulls in those.
     """
-    records = arrivals.read("request_feed")
-    # Malformed records are tallied under a null id.
-    requests = convert_types(records.withColumn(ID, F.when(~is_malformed(), F.col(ID))))
+    records = arrivals.entries().where(~F.col("reason").eqNullSafe(BROKEN_PAGE))
+    # Malformed records are tallied under a null id, in a block of their own.
+    requests = convert_types(records.withColumn(ID, F.when(F.col("reason").isNull(), F.col(ID))))
     changes = (
         requests.groupBy(ID, "fetched_at")
         .agg(F.count("*").alias("records"), F.min(REQUESTED).alias(REQUESTED))
-        .withColumn(ID_BLOCK, id_block())
+        .withColumn(ID_BLOCK, F.expr(f"coalesce({ID} DIV {IDS_PER_BLOCK}, -1)"))
     )
 
-    def table(name: str, like: DataFrame, keys: list[str], partition: str) -> MergedTable:
-        return MergedTable(arrivals.spark, f"{folder}/{name}", dict(like.dtypes), keys, partition)
+    def table(name: str, like: DataFrame, *keys: str) -> MergedTable:
+        return MergedTable(arrivals.spark, f"{folder}/{name}", dict(like.dtypes), keys)
 
-    sightings = table("sightings", changes, [ID, "fetched_at"], ID_BLOCK)
-    figures = _block_figures(sightings.read(), late_hours)
-    blocks = table("blocks", figures, [ID_BLOCK, "fetched_at"], ID_BLOCK)
-    pulls = table("pulls", _pull_figures(blocks.read()), ["fetched_at"], "year")
+    sightings = table("sightings", changes, ID_BLOCK, ID, "fetched_at")
+    blocks = table("blocks", _block_figures(sightings.read(), late_hours), "fetched_at", ID_BLOCK)
+    pulls = table("pulls", _pull_figures(blocks.read()), "fetched_at")
 
     def update(rows: DataFrame, _batch: str) -> None:
         rows = materialize(rows)
         sightings.merge(rows)
-        blocks.merge(_block_figures(sightings.partitions_of(rows), late_hours))
-        pulls.merge(_pull_figures(blocks.read()))
+        touched = rows_sharing_ids(sightings.read(), rows, key=ID_BLOCK)
+        figures = materialize(_block_figures(touched, late_hours))
+        blocks.merge(figures)
+        pulls.merge(_pull_figures(blocks.read()).join(figures, "fetched_at", "left_semi"))
 
     arrivals.process(table=Output(changes, update))
-    return pulls.read().drop("year")
+    return pulls.read()
 
 
 def _block_figures(sightings: DataFrame, late_hours: float) -> DataFrame:
@@ -141,18 +143,12 @@ def _block_figures(sightings: DataFrame, late_hours: float) -> DataFrame:
 def _pull_figures(blocks: DataFrame) -> DataFrame:
     sums = (F.sum(n).alias(n) for n in ("records", "malformed", "new_requests", "late_requests"))
     longest = F.max("max_delay_hours").alias("max_delay_hours")
-    pulls = blocks.groupBy("fetched_at").agg(*sums, longest)
-    return pulls.withColumn("year", F.year("fetched_at"))
+    return blocks.groupBy("fetched_at").agg(*sums, longest)
 
 
 def _keep(
-    arrivals: Arrivals,
-    rows: DataFrame,
-    folder: str,
-    keys: Sequence[str],
-    partition: str,
-    **other_outputs: Output,
+    arrivals: Arrivals, rows: DataFrame, folder: str, keys: Sequence[str], **other_outputs: Output
 ) -> DataFrame:
-    table = MergedTable(arrivals.spark, folder, dict(rows.dtypes), keys, partition)
+    table = MergedTable(arrivals.spark, folder, dict(rows.dtypes), keys)
     arrivals.process(table=Output(rows, lambda changes, _: table.merge(changes)), **other_outputs)
-    return table.read().drop(partition)
+    return table.read()

@@ -8,23 +8,23 @@ from tractwise.operators.columns import conform, small_table
 from tractwise.operators.copies import fingerprint
 from tractwise.operators.joins import rows_sharing_ids
 from tractwise.operators.validation import TYPED_COLUMNS, convert_types
-from tractwise.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, FEED_COLUMNS, LAKE_TYPES
-from tractwise.sources import catalog, lake
+from tractwise.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, FEED_COLUMNS, ID, LAKE_TYPES
+from tractwise.sources import catalog, files, lake
 from tractwise.sources.feed import PagedFeed, with_reasons
-from tractwise.sources.geocoder import Geocoder
-from tractwise.streaming.arrivals import Arrivals, Output, first_sightings, stream_of
+from tractwise.sources.geocoder import AddressService
+from tractwise.streaming.arrivals import Arrivals, Output, first_sightings
 from tractwise.workspace import materialize
 
 
 def ingest_stream(
-    arrivals: Arrivals, locations: IngestLocations, geocoder: Geocoder | None = None
+    arrivals: Arrivals, locations: IngestLocations, geocoder: AddressService | None = None
 ) -> None:
     """Clean, repair, tag and land the records of arriving pages.
 
     Equal records land once, however far apart they arrive; the state holds a digest of each.
-    Differing copies of an id all land, unless the lake got that id from anywhere but this stream.
+    Differing copies of an id all land, unless the lake had that id when the stream first started.
     """
-    spark = arrivals.spark
+    spark, known = arrivals.spark, _ids_at_first_start(arrivals, locations.lake)
     entries = with_reasons(PagedFeed(arrivals.read("feed_pages")).entries())
     # Rejects are told apart by their place in the feed, so every one of them is kept.
     digest = F.when(F.col("reason").isNull(), fingerprint(FEED_COLUMNS)).otherwise(
@@ -32,7 +32,7 @@ def ingest_stream(
     )
     typed = convert_types(entries.withColumn("as_fetched", F.struct(*TYPED_COLUMNS)))
     distinct = first_sightings(typed.withColumn("digest", digest), ["digest"])
-    locator = Locator(spark, locations, geocoder)
+    locator = Locator.at(spark, locations, geocoder)
 
     def land(rows: DataFrame, batch: str) -> None:
         rows = materialize(rows)
@@ -41,9 +41,7 @@ def ingest_stream(
         lake.write_batch(rejects.hint("rebalance"), locations.quarantine, batch)
         if lake.has_batch(spark, locations.lake, batch):
             return
-        stored = lake.read_batches(spark, locations.lake)
-        from_elsewhere = stored.where(~F.col(lake.BATCH).startswith(stream_of(batch)))
-        requests = without_ids_of(rows.where("reason IS NULL"), from_elsewhere)
+        requests = without_ids_of(rows.where("reason IS NULL"), known)
         lake.write_batch(locator.lake_rows(requests, lake.run_time_now()), locations.lake, batch)
 
     arrivals.process(landing=Output(distinct, land))
@@ -54,22 +52,37 @@ def sync_stream(arrivals: Arrivals, warehouse_table: str) -> None:
     """Append every distinct row of arriving lake files that the warehouse does not hold.
 
     The warehouse itself is the record of what has been moved, so the stream keeps no state. Only
-    its rows for the ids in a batch are compared.
+    its rows for the ids in a batch are compared, and new files are sorted by id so that later
+    batches can skip most of their pages.
     """
     spark = arrivals.spark
     if not catalog.find_table(spark, warehouse_table):
         catalog.append_batch(small_table(spark, [], BUSINESS_TYPES), warehouse_table, "first")
 
     def append(rows: DataFrame, batch: str) -> None:
-        stored = catalog.open_table(spark, warehouse_table)
+        rows, stored = materialize(rows), catalog.open_table(spark, warehouse_table)
         if lake.BATCH in stored.columns:
             # A replay replaces its own batch, so the rows in that one do not count as held.
             stored = stored.where(F.col(lake.BATCH) != batch)
         held = conform(rows_sharing_ids(stored, rows)).withColumn("is_new", F.lit(False))
         both = rows.withColumn("is_new", F.lit(True)).unionByName(held)
         distinct = both.groupBy(*BUSINESS_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
-        catalog.append_batch(distinct.where("is_new").drop("is_new"), warehouse_table, batch)
+        new_rows = distinct.where("is_new").drop("is_new").sortWithinPartitions(ID)
+        catalog.append_batch(new_rows, warehouse_table, batch)
 
     landed = arrivals.read("request_lake").select(*BUSINESS_COLUMNS)
     arrivals.process(appending=Output(landed, append))
     spark.catalog.refreshTable(warehouse_table)
+
+
+def _ids_at_first_start(arrivals: Arrivals, lake_folder: str) -> DataFrame:
+    """The lake's ids, as saved beside the checkpoint before the stream first ran.
+
+    What other loads land afterwards must not count, or the result would depend on who came first.
+    """
+    spark, folder = arrivals.spark, f"{arrivals.checkpoint}/known_ids"
+    if not files.exists(spark, f"{folder}/_SAVED"):
+        ids = lake.read_batches(spark, lake_folder).select(ID)
+        lake.write_batch(ids.sortWithinPartitions(ID), folder, "start")
+        files.touch(spark, f"{folder}/_SAVED")
+    return lake.read_batches(spark, folder, {ID: "bigint"})
