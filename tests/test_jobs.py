@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import add_file, at, page, record, request, rows_of, table
+from tests.builders import add_file, at, page, physical_plan, record, request, rows_of, table
 from tractwise.jobs import daily, marts
 from tractwise.jobs.dashboard import View, refresh_dashboard
 from tractwise.jobs.ingest import ingest
@@ -92,6 +92,20 @@ def test_half_a_batch_moves_neither_cursor(spark, work, locations, stopping_half
     assert sync(spark, locations.lake_table, warehouse) == SyncReport(None, 2, 2)
 
 
+def test_a_coordinate_sent_as_a_tiny_number_is_repaired_and_landed(spark, locations):
+    body = '[{"service_request_id":2,"lat":0.0001,"long":0.0001,"address":"1 OAK ST"}]'
+    add_file(locations.feed, "feed_pages", [page(1, body)])
+    assert ingest(spark, locations).quarantined_rows == 0
+    assert rows_of(spark.table(locations.lake_table), ID, "lat", TRACT) == {(2, 40.5, "01"): 1}
+
+
+def test_a_cursor_in_the_future_is_reported_with_what_it_skips(spark, locations, caplog):
+    add_file(locations.lake, "request_lake", [request(1, "2099-01-01")])
+    add_file(locations.feed, "request_feed", [record(number, NOON) for number in (1, 2, 2, 3)])
+    assert ingest(spark, locations, at("2024-06-02")).landed_rows == 0
+    assert "skips 2 unknown requests" in caplog.text
+
+
 def test_a_strict_ingest_lands_nothing_from_a_bad_feed(spark, locations):
     add_file(locations.feed, "request_feed", [record(1, NOON), record(2, "noon")])
     with pytest.raises(ValueError, match="malformed"):
@@ -228,7 +242,8 @@ def test_retagging_stores_the_history_with_todays_tracts(spark, work, locations)
     history = table(
         spark, "request_warehouse", [request(1, lat=40.5, long=-99.5, **stale), request(2, **stale)]
     )
-    retag_history(history, spark.read.parquet(locations.boundaries), work.table("retagged"))
+    moves = retag_history(history, spark.read.parquet(locations.boundaries), work.table("retagged"))
+    assert "Join" not in physical_plan(moves)
     stored = spark.table(work.table("retagged"))
     assert tuple(stored.columns) == BUSINESS_COLUMNS
     assert rows_of(stored, ID, TRACT, NEIGHBORHOOD) == {(1, "01", "Hill"): 1, (2, None, None): 1}
@@ -259,6 +274,19 @@ def test_a_dashboard_shows_its_category_in_every_dataset(spark, work, sample_dir
     assert [path.name for path in (tmp_path / "features").glob("*=*")] == [f"category={category}"]
 
 
+def test_a_dashboard_reads_database_marts_with_a_further_category(spark, locations, tmp_path):
+    rule = {"rule_id": 1, "applies_to": "service_name", "match_text": "Noise", "category": "lärm"}
+    rules = CategoryRules(table(spark, "category_rules", [rule]))
+    database = Database.embedded(spark)
+    rows = [request(n, f"2024-06-0{day}", service_name="Noise") for n, day in enumerate("334")]
+    sizes = marts.publish_marts(table(spark, "request_warehouse", rows), database, rules)
+    assert sizes == {"daily_total": 2, "daily_by_geo": 2, "weekly_by_geo": 1}
+    tracts, folder = spark.read.parquet(locations.boundaries), str(tmp_path / "dashboard")
+    refresh_dashboard(spark, database, tracts, View("lärm").as_selection(spark), folder)
+    weekdays = rows_of(spark.read.parquet(f"{folder}/weekday"), "map_index", "lärm")
+    assert weekdays == {("1 - Monday", 1.0): 1, ("2 - Tuesday", -1.0): 1}
+
+
 @pytest.mark.parametrize("options", [{"area_level": "x"}, {"trend_slice": "x"}, {"window_size": 0}])
 def test_unknown_dashboard_options_are_refused(options):
     with pytest.raises(ValueError):

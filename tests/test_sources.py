@@ -11,7 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, box, multipolygon, page, polygon, record, request, rows_of, table
+from tests.builders import (
+    at,
+    box,
+    multipolygon,
+    page,
+    physical_plan,
+    polygon,
+    record,
+    request,
+    rows_of,
+    table,
+)
 from tractwise.analytics.maps import number_features
 from tractwise.operators.columns import conform, small_table
 from tractwise.plans import dashboard, storage
@@ -61,6 +72,23 @@ def test_pages_give_compact_json_and_report_the_broken_ones(spark):
     assert rows_of(feed.broken_pages(), "page_id") == {3: 1, 4: 1, 5: 1}
 
 
+def test_numbers_keep_their_spelling_at_any_depth(spark):
+    numbers = ["0.0001", "1.50", "12345678.5", "1e3", "-0", "-0.0", "7", "-1.5E+02", "9" * 25]
+    point = '{"at":[%s],"note":"\\"1.50\\", 2.50]"}' % ",".join(numbers)
+    body = "[%s]" % ",".join(f'{{"lat": {number} , "point": {point}}}' for number in numbers)
+    records = PagedFeed(table(spark, "feed_pages", [page(1, body)])).records()
+    assert rows_of(records, "lat", "point") == {(number, point): 1 for number in numbers}
+
+
+def test_nothing_may_follow_a_page_and_no_number_may_bend_its_grammar(spark):
+    whole = '[{"service_request_id":"3"}]'
+    tails = [",null] junk", ",null", " x", "}", ',"":null} junk', ',"more":[]', whole]
+    bodies = [whole + tail for tail in tails] + ['[{1.5:"a"}]', '[{"lat":01.5}]', "[1.5]"]
+    pages = [page(number, body) for number, body in enumerate(bodies)]
+    feed = PagedFeed(table(spark, "feed_pages", pages))
+    assert (feed.records().count(), feed.broken_pages().count()) == (0, len(bodies))
+
+
 def test_pages_keep_awkward_text(spark):
     records = [{"address": text} for text in AWKWARD_TEXTS]
     feed = PagedFeed(table(spark, "feed_pages", [page(1, records)]))
@@ -148,6 +176,19 @@ def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, work):
     assert not catalog.find_table(spark, work.table("absent"))
 
 
+@pytest.mark.parametrize("partition", [None, "part"])
+def test_a_failed_replacement_leaves_the_earlier_rows_readable(spark, work, partition):
+    name, rows = work.table("things"), spark.range(4).selectExpr("id", "string(id % 2) AS part")
+    catalog.replace_table(rows, name, partition)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        catalog.replace_table(rows.withColumn("id", F.expr("6 DIV (id - 3)")), name, partition)
+    assert rows_of(spark.table(name)) == rows_of(rows)
+    spark.sql(f"DROP TABLE {name}")
+    assert rows_of(catalog.open_table(spark, name)) == rows_of(rows)
+    catalog.replace_table(rows.where("id = 1"), name, partition)
+    assert rows_of(spark.table(name)) == {(1, "1"): 1}
+
+
 def test_the_quarantine_keeps_repeats_but_does_not_record_a_rerun(spark, tmp_path):
     for reasons, added in [("'a', 'a'", 2), ("'a', 'a'", 0), ("'a', 'a', 'b'", 1)]:
         assert quarantine(spark.sql(f"VALUES {reasons}").toDF("reason"), str(tmp_path)) == added
@@ -156,36 +197,47 @@ def test_the_quarantine_keeps_repeats_but_does_not_record_a_rerun(spark, tmp_pat
 
 @pytest.fixture
 def merged(spark, tmp_path):
-    types = {"key": "int", "value": "string", "part": "int"}
-    target = merge.MergedTable(spark, str(tmp_path / "table"), types, ["key"], "part")
-    start = [(1, "old", 1), (2, "old", 1), (3, "old", 2), (None, "old", None)]
-    target.merge(small_table(spark, start, types))
+    types = {"key": "int", "value": "string"}
+    target = merge.MergedTable(spark, str(tmp_path / "table"), types, ["key"])
+    target.merge(small_table(spark, [(key, "old") for key in (1, 2, 3, None)], types))
     return target
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, merged):
-    untouched = set(Path(merged.folder, "part=2").iterdir())
-    for _ in range(2):
-        merged.merge(
-            small_table(spark, [(1, "new", 1), (None, None, None), (4, "new", 3)], merged.types)
-        )
+def test_the_latest_change_of_each_key_wins_before_and_after_compaction(spark, merged):
+    for changes in ([(1, "newer"), (None, None), (4, "new")], [], [(1, "new")], [(1, "new")]):
+        merged.merge(small_table(spark, changes, merged.types))
     expected = Counter([(1, "new"), (2, "old"), (3, "old"), (4, "new"), (None, None)])
-    assert rows_of(merged.read(), "key", "value") == expected
-    assert set(Path(merged.folder, "part=2").iterdir()) == untouched
+    assert rows_of(merged.read()) == expected
+    merge.MergedTable.at(spark, merged.folder).compact()
+    assert rows_of(merged.read()) == expected and "Join" not in physical_plan(merged.read())
+
+
+@pytest.mark.parametrize("size", [1_000, 100_000])
+def test_a_merge_writes_only_its_changes(spark, tmp_path, size):
+    target = merge.MergedTable(spark, str(tmp_path), {"id": "bigint", "new": "boolean"}, ["id"])
+    target.merge(spark.range(size).withColumn("new", F.lit(False)))
+    before = set(tmp_path.rglob("*.parquet"))
+    target.merge(spark.range(0, size, size // 100).withColumn("new", F.lit(True)))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and sum(pq.read_metadata(f).num_rows for f in after - before) == 100
+    assert rows_of(target.read(), "new") == {False: size - 100, True: 100}
 
 
-def test_a_merge_that_stops_in_mid_swap_loses_nothing(spark, merged, monkeypatch):
-    def swap_half(rows, folder, column):
-        lake.replace_partitions(rows.where("key = 1"), folder, column)
+def test_a_merge_that_stops_half_way_changes_nothing(spark, merged, monkeypatch):
+    def write_half(rows, folder, column):
+        replace_partitions(rows.where("key = 1"), folder, column)
         raise InterruptedError
 
+    replace_partitions = lake.replace_partitions
+    changes = small_table(spark, [(1, "new"), (2, "new")], merged.types)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merge, "replace_partitions", swap_half)
-        merged.merge(small_table(spark, [(1, "new", 1)], merged.types))
-    assert rows_of(merged.read().where("part = 1"), "key", "value") == {
-        (1, "new"): 1,
-        (2, "old"): 1,
-    }
+        patch.setattr(lake, "replace_partitions", write_half)
+        merged.merge(changes)
+    assert rows_of(merged.read(), "value") == {"old": 4}
+    merged.merge(changes.limit(0))
+    assert rows_of(merged.read(), "value") == {"old": 4}
+    merged.merge(changes)
+    assert rows_of(merged.read(), "value") == {"old": 2, "new": 2}
 
 
 def test_csv_keeps_awkward_text_and_other_tools_can_read_it(spark, tmp_path):
@@ -328,6 +380,16 @@ def test_features_are_numbered_by_value_and_their_rings_closed(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("plan", [dashboard.choropleth_tracts, dashboard.choropleth_neighborhoods])
+def test_every_map_value_has_its_feature_in_the_written_files(spark, sample_dir, tmp_path, plan):
+    values = plan(spark, sample_dir, str(tmp_path / "features")).dropna(subset="object_id")
+    lines = spark.read.text(str(tmp_path / "features")).collect()
+    features = [(row.category, json.loads(row.value)) for row in lines]
+    written = Counter((name, f["id"], f["properties"]["object_id"]) for name, f in features)
+    shown = set(rows_of(values, "category", TRACT, "object_id"))
+    assert shown and shown <= set(written) and set(written.values()) == {1}
+
+
 def test_exported_outlines_keep_every_digit(spark, sample_dir):
     tracts = pq.read_table(f"{sample_dir}/tract_boundaries.parquet").to_pylist()
     outlines = {tract[TRACT]: tract["the_geom"] for tract in tracts}
@@ -364,6 +426,15 @@ def test_a_task_that_commits_twice_appends_nothing(spark, monkeypatch):
     assert database.scan("requests").count() == 0
 
 
+def test_a_failed_replacement_leaves_a_database_table_as_it_was(spark):
+    database = Database.embedded(spark)
+    for size in (5, 2):
+        database.replace(spark.range(size).toDF(ID), "requests")
+    with pytest.raises(Exception, match="unknown"):
+        database.replace(spark.range(9).toDF("unknown"), "requests")
+    assert rows_of(database.scan("requests")) == {0: 1, 1: 1}
+
+
 def test_a_database_hides_its_credentials_and_checks_table_names(spark):
     # A made-up address and password.
     database = Database(spark, "jdbc:postgresql://db.invalid/x?password=hush", {"password": "hush"})

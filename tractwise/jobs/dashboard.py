@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from tractwise.analytics import maps, selections, trends
 from tractwise.analytics.choices import ALL, CATEGORY, by_category, picker_values
 from tractwise.concurrency import side_by_side
+from tractwise.jobs.marts import open_mart
+from tractwise.operators.categories import OTHER
 from tractwise.operators.columns import small_table, union_batches
-from tractwise.schema import AGENCY_CATEGORY, TRACT
-from tractwise.sources import catalog, geojson
+from tractwise.schema import AGENCY_CATEGORY, SERVICE_CATEGORY, TRACT
+from tractwise.sources import geojson
+from tractwise.sources.database import Database
 from tractwise.sources.snapshot import TABLES
+from tractwise.workspace import materialize
+
+MAX_CATEGORIES = 1_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,11 @@ class View:
 
 
 def refresh_dashboard(
-    spark: SparkSession, mart_database: str, boundaries: DataFrame, views: DataFrame, folder: str
+    spark: SparkSession,
+    mart_database: str | Database,
+    boundaries: DataFrame,
+    views: DataFrame,
+    folder: str,
 ) -> DataFrame:
     """Write the ``map``, ``trend``, ``ranking``, ``weekday`` and ``pickers`` datasets, as Parquet.
 
@@ -49,17 +59,21 @@ def refresh_dashboard(
     for all. A view's category filters each of its datasets. The outlines of each map are written
     once, to ``features``. Returns the number of stored rows per dataset and view.
 
+    The marts come from the catalog or from a relational database, which is then read only once. The
+    weekday dataset has a column for every service category in them.
+
     Each refresh takes a new ``folder``, so a dashboard keeps its last one until the next is whole.
     """
-    cells = catalog.open_table(spark, f"{mart_database}.daily_by_geo")
-    daily = catalog.open_table(spark, f"{mart_database}.daily_total")
+    cells, daily = (open_mart(spark, mart_database, n) for n in ("daily_by_geo", "daily_total"))
+    if isinstance(mart_database, Database):
+        cells, daily = materialize(cells), materialize(daily)
     totals = maps.area_totals(cells)
     features = maps.map_features(totals, boundaries)
     clicked = selections.resolve_selections(views, features, totals)
     chosen = selections.with_known_level(views).select("selection_id", *maps.MAP_KEYS)
 
     values = union_batches(maps.choropleth(totals, features, level) for level in maps.AREA_LEVELS)
-    weekdays = trends.weekday_profile(by_category(daily), by=[CATEGORY])
+    weekdays = trends.weekday_profile(by_category(daily), _categories_in(daily), by=[CATEGORY])
     datasets = {
         "map": chosen.join(values, maps.MAP_KEYS),
         "trend": selections.drilldown_trends(views, clicked, cells),
@@ -77,3 +91,11 @@ def refresh_dashboard(
     stored = (reader.parquet(f"{folder}/{n}").withColumn("dataset", F.lit(n)) for n in datasets)
     per_view = union_batches(stored).groupBy("dataset", "selection_id")
     return per_view.agg(F.count("*").alias("row_count"))
+
+
+def _categories_in(mart: DataFrame) -> list[str]:
+    """The mart's service categories. That of unmatched requests is there even in an empty mart."""
+    found = mart.select(SERVICE_CATEGORY).dropna().distinct().take(MAX_CATEGORIES + 1)
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"A heatmap cannot show more than {MAX_CATEGORIES} service categories.")
+    return sorted({OTHER, *(row[0] for row in found)})

@@ -30,6 +30,8 @@ from tractwise.schema import (
     WEEKDAY,
 )
 from tractwise.sources import catalog, lake
+from tractwise.sources.database import Database
+from tractwise.workspace import materialize
 
 STAGING_VIEW = "stage_requests"
 STAGED_COLUMNS = (
@@ -94,9 +96,7 @@ def refresh_marts(
 
     With ``by_date`` each date gets a partition, which :func:`update_mart` can replace on its own.
     """
-    names = list(dict.fromkeys(names))
-    if unknown := sorted(set(names) - set(MARTS)):
-        raise ValueError(f"Unknown marts {unknown}; choose from {list(MARTS)}.")
+    names = _known(names)
     staged = stage(catalog.open_table(spark, warehouse_table), rules, STAGING_VIEW)
 
     def store(name: str) -> DataFrame:
@@ -108,6 +108,29 @@ def refresh_marts(
     return dict(zip(names, side_by_side(spark, (partial(store, name) for name in names))))
 
 
+def publish_marts(
+    warehouse: DataFrame,
+    database: Database,
+    rules: CategoryRules,
+    names: Iterable[str] = tuple(MARTS),
+) -> dict[str, int]:
+    """Rebuild all or the named marts as tables of a relational database, and return their sizes.
+
+    All are counted before the first is replaced, and each is replaced in one transaction.
+    """
+    staged, names = stage(warehouse, rules), _known(names)
+    steps = (partial(materialize, build_mart(staged, name)) for name in names)
+    counted = side_by_side(warehouse.sparkSession, steps)
+    return {name: database.replace(mart, name) for name, mart in zip(names, counted)}
+
+
+def open_mart(spark: SparkSession, database: str | Database, name: str) -> DataFrame:
+    """A stored mart, from a database of the catalog or from a relational one."""
+    if isinstance(database, Database):
+        return database.scan(name, split_by=MARTS[name][0])
+    return catalog.open_table(spark, f"{database}.{name}")
+
+
 def update_mart(
     spark: SparkSession,
     warehouse_table: str,
@@ -134,6 +157,13 @@ def update_mart(
     return spark.table(table).select(*mart.columns, is_touched.alias("refreshed"))
 
 
+def _known(names: Iterable[str]) -> list[str]:
+    names = list(dict.fromkeys(names))
+    if unknown := sorted(set(names) - set(MARTS)):
+        raise ValueError(f"Unknown marts {unknown}; choose from {list(MARTS)}.")
+    return names
+
+
 def _spread_dates(mart: DataFrame, date: str) -> DataFrame:
     """One file per date, written by all cores. A date has one row per area and category at most."""
     return mart.repartition(mart.sparkSession.sparkContext.defaultParallelism, date)

@@ -13,14 +13,18 @@ from tractwise.sources.snapshot import Snapshot
 from tractwise.workspace import Workspace, materialize
 
 
-def choropleth_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def choropleth_tracts(
+    spark: SparkSession, data_dir: str, features_folder: str | None = None
+) -> DataFrame:
     """Map values at tract level for every category choice; also writes the maps' features."""
-    return _choropleth(spark, data_dir, TRACT)
+    return _choropleth(spark, data_dir, TRACT, features_folder)
 
 
-def choropleth_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+def choropleth_neighborhoods(
+    spark: SparkSession, data_dir: str, features_folder: str | None = None
+) -> DataFrame:
     """Map values in which each tract shows its neighborhood's total; also writes the features."""
-    return _choropleth(spark, data_dir, NEIGHBORHOOD)
+    return _choropleth(spark, data_dir, NEIGHBORHOOD, features_folder)
 
 
 def trend_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +99,12 @@ def standardize_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.standardized_series(inputs.cells(Snapshot(spark, data_dir)))
 
 
-def _choropleth(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
+def _choropleth(spark: SparkSession, data_dir: str, level: str, folder: str | None) -> DataFrame:
     data = Snapshot(spark, data_dir)
     totals = maps.area_totals(inputs.cells(data))
     features = maps.map_features(totals, data.tracts, [level])
-    geojson.write_features(features, Workspace.fresh(spark, "map").path("features"), CATEGORY)
+    folder = folder or Workspace.fresh(spark, "map").path("features")
+    geojson.write_features(features, folder, CATEGORY)
     return maps.choropleth(totals, features, level).drop(maps.LEVEL)
 
 

@@ -17,6 +17,7 @@ from tractwise.schema import (
     WEEK,
     WEEKDAY,
 )
+from tractwise.sources.database import Database
 from tractwise.sources.snapshot import Snapshot
 from tractwise.workspace import Workspace
 
@@ -44,13 +45,21 @@ def weekly_by_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all three marts, and return their stored rows stacked."""
-    periods = dict.fromkeys((DATE, WEEK), "period_date")
-    stacked = union_batches(
-        mart.withColumn("mart", F.lit(name)).withColumnsRenamed(periods)
-        for name, mart in _refresh(spark, data_dir, *marts.MARTS).items()
-    )
-    keys = ("period_date", TRACT, NEIGHBORHOOD, SERVICE_CATEGORY, AGENCY_CATEGORY)
-    return stacked.select("mart", *keys, WEEKDAY, COUNT)
+    return _stacked(_refresh(spark, data_dir, *marts.MARTS))
+
+
+def database_marts(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish the marts to a relational database before and after a sync, and read them back.
+
+    Without a ``database`` it uses an embedded one, which works only in a local session.
+    """
+    data, database = Snapshot(spark, data_dir), database or Database.embedded(spark)
+    new_rows, rules = conform(after_id(data.lake, id_cursor(data.warehouse))), data.rules
+    for warehouse in (data.warehouse, data.warehouse.unionByName(new_rows)):
+        marts.publish_marts(warehouse, database, rules)
+    return _stacked({name: marts.open_mart(spark, database, name) for name in marts.MARTS})
 
 
 def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +77,13 @@ def _refresh(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
     data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "marts")
     warehouse = inputs.named(data.warehouse, work, "warehouse")
     return marts.refresh_marts(spark, warehouse, work.open_database(), data.rules, names)
+
+
+def _stacked(stored: dict[str, DataFrame]) -> DataFrame:
+    periods = dict.fromkeys((DATE, WEEK), "period_date")
+    stacked = union_batches(
+        mart.withColumn("mart", F.lit(name)).withColumnsRenamed(periods)
+        for name, mart in stored.items()
+    )
+    keys = ("period_date", TRACT, NEIGHBORHOOD, SERVICE_CATEGORY, AGENCY_CATEGORY)
+    return stacked.select("mart", *keys, WEEKDAY, COUNT)
