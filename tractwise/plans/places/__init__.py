@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.analytics import places
+from tractwise.jobs.layers import import_layers
 from tractwise.jobs.maintenance import retag_history
 from tractwise.operators import geocoding
 from tractwise.operators.columns import union_batches
+from tractwise.operators.copies import current_copies
 from tractwise.operators.polygons import PolygonIndex
 from tractwise.operators.validation import typed_requests
 from tractwise.plans import inputs
-from tractwise.schema import ID, TRACT, UPDATED
+from tractwise.schema import BUSINESS_COLUMNS, ID, TRACT, UPDATED
+from tractwise.sources.pulls import RecordedService
 from tractwise.sources.snapshot import Snapshot
-from tractwise.workspace import Workspace
+from tractwise.workspace import Workspace, materialize
 
 
 def resolve_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +99,12 @@ def boundary_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     tracts = PolygonIndex.build(data.tracts, [TRACT])
     return places.boundary_faults(inputs.current(data, "lat", "long"), tracts)
+
+
+def boundary_layer_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and store every boundary layer, and count the requests by each of its attributes."""
+    data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "layers")
+    pulls, service = data.table("service_pulls"), RecordedService(data.table("service_responses"))
+    layers = pulls.where("dataset != 'requests'").select("dataset").distinct()
+    current = materialize(current_copies(data.warehouse, *BUSINESS_COLUMNS[1:]))
+    return import_layers(work, pulls, service, [row.dataset for row in layers.collect()], current)
