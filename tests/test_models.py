@@ -207,3 +207,48 @@ def test_few_profiles_each_get_a_type(spark, profiles):
     found = cluster_tracts(spark.range(120).selectExpr(f"string(id % 12) AS {TRACT}", category))
     assert len(rows_of(found, "other_share", "cluster_no")) == profiles
     assert set(rows_of(found, "cluster_no")) == set(range(profiles))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        forecasts.neighborhood_forecast,
+        forecasts.weather_aware_forecast,
+        forecasts.social_signal_forecast,
+        forecasts.resolution_time_model,
+        forecasts.agency_routing_model,
+    ],
+)
+def test_the_stored_report_describes_the_returned_holdout(spark, sample_dir, work, plan):
+    rows = plan(spark, sample_dir, work).toPandas()
+    (report,) = spark.read.json(work.path("scores")).collect()
+    if "forecast" in rows:
+        errors, stated = (rows["forecast"] - rows["actual"]) ** 2, report.forecast_rmse**2
+    elif "actual_hours" in rows:
+        errors = (np.log1p(rows["predicted_hours"]) - np.log1p(rows["actual_hours"])).abs()
+        stated = report.model_log_error
+    else:
+        errors = rows["predicted_agency"] != rows["actual_agency"]
+        stated = 1 - report.model_accuracy
+    assert report.scored == errors.count() > 0 and stated == pytest.approx(errors.mean())
+
+
+def test_posts_improve_the_forecast(spark, large_dir, work):
+    days = forecasts.social_signal_forecast(spark, large_dir, work).toPandas()
+    assert days["forecast_date"].nunique() == 56
+    assert (days[["forecast", "forecast_without_posts"]] >= 0).all(axis=None)
+    (report,) = spark.read.json(work.path("scores")).collect()
+    assert report.forecast_rmse < report.forecast_without_posts_rmse
+
+
+def test_stored_models_beat_plain_guesses_on_new_requests(spark, large_dir, work):
+    scores = forecasts.score_new_requests(spark, large_dir, work).toPandas()
+    new_ids = f"SELECT {ID} FROM typed_feed EXCEPT SELECT {ID} FROM request_warehouse"
+    assert sorted(scores[ID]) == sorted(query(large_dir, new_ids)[ID])
+    assert (scores["predicted_hours"] >= 0).all() and scores["confidence"].between(0, 1).all()
+    actual = np.log1p(scores["actual_hours"])
+    error = (np.log1p(scores["predicted_hours"]) - actual).abs().mean()
+    assert error <= 0.75 * (actual - actual.median()).abs().mean()
+    right = (scores["predicted_agency"] == scores["actual_agency"]).mean()
+    assert right >= scores["actual_agency"].value_counts(normalize=True).max() + 0.25
+    assert spark.read.parquet(work.path("quarantine")).where("reason IS NOT NULL").count() > 0

@@ -95,16 +95,19 @@ def forecast_with_posts(
 ) -> DataFrame:
     """The holdout forecast with the volume of social-media posts, beside the one without it.
 
-    ``posts`` has one row per post, with ``posted_at`` and the area ``key``, which may be null. The
-    signals are how far yesterday's posts, in the area and in the city, exceeded their recent mean.
+    ``posts`` has one row per post, with ``posted_at`` and the area ``key``, which may be null and
+    whose case doesn't count. The signals are how far yesterday's posts, in the area and the city,
+    exceeded their recent mean.
     """
-    area_days = posts.groupBy(key, request_date(F.col("posted_at")).alias(DATE))
+    tag = F.lower(key).alias("tag")
+    area_days = posts.groupBy(tag, request_date(F.col("posted_at")).alias(DATE))
     per_area = materialize(area_days.agg(F.count("*").alias("posts")))
     per_city = per_area.groupBy(DATE).agg(F.sum("posts").alias("city_posts"))
     volumes = ["posts", "city_posts"]
     signals = {f"extra_{v}": days_ago(v, key, 1) - mean_before(v, key, 28) for v in volumes}
     days = (
-        counts.join(per_area, [key, DATE], "left")
+        counts.select("*", tag)
+        .join(per_area, ["tag", DATE], "left")
         .join(per_city, DATE, "left")
         .fillna(0, volumes)
         .withColumns(signals)

@@ -5,6 +5,8 @@ A prediction starts at the overall median and moves towards the median of each f
 further the more requests stand behind it. Unseen values simply stop at the coarser group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +21,28 @@ INPUTS = ("service_name", "service_subtype", NEIGHBORHOOD)
 _POOLING_REQUESTS = 20
 
 
-def fit(requests: DataFrame) -> DataFrame:
+def fit(requests: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """Learn from the requests with ``actual_hours``. A row groups by its first ``depth`` inputs."""
-    closed = requests.select(*INPUTS, F.log1p("actual_hours").alias("log_hours"))
-    sets = [[*INPUTS[:depth], "log_hours"] for depth in range(len(INPUTS) + 1)]
-    depth = sum(1 - F.grouping(name) for name in INPUTS)
+    closed = requests.select(*inputs, F.log1p("actual_hours").alias("log_hours"))
+    sets = [[*inputs[:depth], "log_hours"] for depth in range(len(inputs) + 1)]
+    depth = sum(1 - F.grouping(name) for name in inputs)
     histogram = materialize(
         closed.dropna(subset="log_hours")
-        .groupingSets(sets, *INPUTS, "log_hours")
+        .groupingSets(sets, *inputs, "log_hours")
         .agg(depth.alias("depth"), F.count("*").alias("times"))
     )
-    group = [*INPUTS, "depth"]
+    group = [*inputs, "depth"]
     sizes = histogram.groupBy(*group).agg(F.sum("times").alias("requests"))
     medians = exact_quantiles(histogram, group, "log_hours", "times", {"median": 0.5})
     return lookup_join(sizes, medians, group)
 
 
-def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
+def predict(requests: DataFrame, model: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """Add ``predicted_hours`` and the overall median ``baseline_hours``; null without training."""
     overall = F.lit(model.where("depth = 0").agg(F.max("median")).first()[0]).cast("double")
     scored = requests.withColumn("_estimate", overall)
-    for depth in range(1, len(INPUTS) + 1):
-        keys = INPUTS[:depth]
+    for depth in range(1, len(inputs) + 1):
+        keys = inputs[:depth]
         trust = F.col("requests") / (F.col("requests") + _POOLING_REQUESTS)
         groups = model.where(F.col("depth") == depth).select(
             *keys, trust.alias("_trust"), F.col("median").alias("_median")

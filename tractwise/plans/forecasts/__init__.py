@@ -1,15 +1,20 @@
-"""Weather effects, volume forecasts and predictions for single requests."""
+"""Weather effects, volume forecasts and predictions for single requests.
+
+A plan that takes ``work`` keeps its model there, and its holdout report in the folder ``scores``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.analytics import weather
+from tractwise.jobs.scoring import score_requests, train_models
 from tractwise.models import day_ahead, features, resolution, routing, seasonal
 from tractwise.models.evaluation import forecast_errors, report_scores, split_last_days
 from tractwise.operators.copies import hours_to_close
 from tractwise.plans import inputs
 from tractwise.schema import AGENCY_CATEGORY, DATE, ID, NEIGHBORHOOD, SERVICE_CATEGORY, TRACT
 from tractwise.sources.catalog import replace_table
+from tractwise.sources.feed import read_entries
 from tractwise.sources.snapshot import Snapshot
 from tractwise.workspace import Workspace, materialize
 
@@ -43,18 +48,22 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.backtest_plain_forecasts(counts, NEIGHBORHOOD)
 
 
-def neighborhood_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_forecast(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Store and return each neighborhood's next two weeks, and the record on its last four."""
-    data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "forecast")
+    data, work = Snapshot(spark, data_dir), work or Workspace.fresh(spark, "forecast")
     forecasts = seasonal.daily_forecast(inputs.neighborhood_days(data), NEIGHBORHOOD)
     stored = replace_table(forecasts, work.table("neighborhood_forecast"))
     report_scores(forecast_errors(stored, "forecast", "baseline"), work.path("scores"))
     return stored.drop("baseline")
 
 
-def weather_aware_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_aware_forecast(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Day-ahead forecasts per service category for the last eight weeks, from a stored model."""
-    data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "day_ahead")
+    data, work = Snapshot(spark, data_dir), work or Workspace.fresh(spark, "day_ahead")
     expected = weather.forecast_weather(data.table("weather_reports"))
     days = day_ahead.model_inputs(inputs.category_days(data), SERVICE_CATEGORY, expected)
     forecasts = day_ahead.holdout_forecast(days, SERVICE_CATEGORY, work.path("model"))
@@ -62,15 +71,35 @@ def weather_aware_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.drop("baseline")
 
 
+def social_signal_forecast(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
+    """The day-ahead neighborhood forecast with and without the volume of social-media posts.
+
+    A post counts once however often it was collected, and sharing it adds nothing.
+    """
+    data, work = Snapshot(spark, data_dir), work or Workspace.fresh(spark, "social")
+    originals = data.table("social_posts").where("repost_of IS NULL").groupBy("post_id")
+    posts = originals.agg(*(F.min(name).alias(name) for name in ("posted_at", NEIGHBORHOOD)))
+    expected = weather.forecast_weather(data.table("weather_reports"))
+    counts, model = inputs.neighborhood_days(data), work.path("model")
+    forecasts = day_ahead.forecast_with_posts(counts, NEIGHBORHOOD, expected, posts, model)
+    errors = forecast_errors(forecasts, "forecast", "forecast_without_posts", "baseline")
+    report_scores(errors, work.path("scores"))
+    return forecasts
+
+
 def tract_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's last four whole weeks as forecast from those before, with an 80% range."""
     weeks = seasonal.whole_week_counts(inputs.current(Snapshot(spark, data_dir), TRACT), TRACT)
     return seasonal.weekly_range_forecast(weeks, TRACT)
 
 
-def resolution_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_time_model(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Hours to close for the last eight weeks' requests, predicted at intake by a stored model."""
-    data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "resolution")
+    data, work = Snapshot(spark, data_dir), work or Workspace.fresh(spark, "resolution")
     current = inputs.current(data, "closed_date", *resolution.INPUTS)
     requests = current.select(ID, DATE, *resolution.INPUTS, hours_to_close().alias("actual_hours"))
     training, scored = split_last_days(materialize(requests), _SCORED_DAYS)
@@ -80,9 +109,11 @@ def resolution_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(ID, "actual_hours", "predicted_hours")
 
 
-def agency_routing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def agency_routing_model(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """The agency category for the last eight weeks' requests, suggested from their text alone."""
-    data, work = Snapshot(spark, data_dir), Workspace.fresh(spark, "routing")
+    data, work = Snapshot(spark, data_dir), work or Workspace.fresh(spark, "routing")
     current = data.rules.apply(inputs.current(data, "agency_responsible", routing.TEXT))
     requests = materialize(current.select(ID, DATE, AGENCY_CATEGORY, routing.TEXT))
     training, scored = split_last_days(requests, _SCORED_DAYS)
@@ -92,3 +123,15 @@ def agency_routing_model(spark: SparkSession, data_dir: str) -> DataFrame:
     report_scores(routing.accuracy(predictions), work.path("scores"))
     actual = F.col(AGENCY_CATEGORY).alias("actual_agency")
     return predictions.select(ID, actual, "predicted_agency", "confidence")
+
+
+def score_new_requests(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
+    """Store both request models, load them, and score the requests that the warehouse lacks."""
+    data, work = Snapshot(spark, data_dir), work or Workspace.fresh(spark, "scoring")
+    rules, folder = data.rules, work.path("model")
+    train_models(data.warehouse, rules, folder)
+    entries = read_entries(spark, data.path("request_feed"))
+    outputs = work.table("request_scores"), work.path("quarantine")
+    return score_requests(entries, rules, folder, *outputs, known=data.warehouse)
