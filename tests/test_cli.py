@@ -1,12 +1,15 @@
 """The commands, run one after another on one home folder as a scheduler would."""
 
+import sys
 import uuid
+from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import add_file, page, record, rows_of
 from tractwise.cli import build_parser
 from tractwise.schema import COUNT, ID, TRACT
+from tractwise.sources.merge import MergedTable
 
 HOME = "città 100%"
 
@@ -39,7 +42,7 @@ def test_batch_commands_build_on_each_other(spark, run, locations, tmp_path):
     run("ingest", *inputs, "--run-time", "2024-06-03T03:00")
     run("sync")
     run("marts", "--after-id", "1")
-    assert rows_of(stored("tables/daily_total"), COUNT) == {2: 1, 1: 1}
+    assert rows_of(stored("tables/daily_total.versions/00000002"), COUNT) == {2: 1, 1: 1}
     run("dashboard", *inputs[2:], "--clicked", "0", "--out", str(tmp_path / HOME / "dashboard"))
     assert rows_of(stored("dashboard/map"), TRACT, "sum_requests") == {("01", 3): 1}
     run("compact")
@@ -52,7 +55,7 @@ def test_stream_commands_build_on_each_other(spark, run, locations, tmp_path):
     run("stream-ingest", "--feed", locations.feed, "--boundaries", locations.boundaries)
     run("stream-sync")
     run("watch-lake")
-    run("watch-feed", "--records", add_file(tmp_path / "records", "request_feed", records))
+    run("watch-feed", "--feed", locations.feed)
     sizes = {
         "tables/request_warehouse": 2,
         "live/tract_load": 8,
@@ -62,6 +65,28 @@ def test_stream_commands_build_on_each_other(spark, run, locations, tmp_path):
     assert {
         name: spark.read.parquet(f"{tmp_path}/{HOME}/{name}").count() for name in sizes
     } == sizes
+    add_file(locations.feed, "feed_pages", [page(2, [placed(1, 1)]), page(3, "[")])
+    run("watch-feed", "--feed", locations.feed)
+    run("compact")
+    status = MergedTable.at(spark, f"{tmp_path}/{HOME}/live/status").read()
+    assert rows_of(status, ID, "records") == {(1, 2): 1, (9, 1): 1}
+    assert all("-base/" in name for name in status.inputFiles())
+
+
+def test_the_daily_run_asks_a_geocoder_and_stored_models_score_later_requests(
+    spark, run, locations, tmp_path, monkeypatch
+):
+    monkeypatch.setitem(sys.modules, "made_up", SimpleNamespace(lookup=lambda _: (40.25, -99.25)))
+    add_file(locations.feed, "feed_pages", [page(1, [placed(1, 1) | {"lat": "0", "address": "x"}])])
+    inputs = ("--feed", locations.feed, "--boundaries", locations.boundaries)
+    run("daily", *inputs, "--strict", "--geocoder", "made_up:lookup", "--calls-per-second", "99")
+    landed = spark.read.parquet(f"{tmp_path}/{HOME}/lake")
+    assert rows_of(landed, "lat", TRACT) == {(40.25, "01"): 1}
+    run("train", "--models", str(tmp_path / "models"))
+    add_file(locations.feed, "feed_pages", [page(2, [placed(2, 2), placed(2, 2)])])
+    run("score", "--feed", locations.feed, "--models", str(tmp_path / "models"))
+    scores = spark.read.parquet(f"{tmp_path}/{HOME}/tables/request_scores.versions/00000001")
+    assert rows_of(scores, ID, "predicted_agency", "predicted_hours") == {(2, "other", None): 1}
 
 
 def test_a_report_is_stored_where_asked(spark, sample_dir, tmp_path):

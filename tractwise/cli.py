@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 import os
+import pkgutil
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import datetime
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 from tractwise.analytics.maps import AREA_LEVELS
 from tractwise.analytics.trends import TREND_SLICES
 from tractwise.analytics.volumes import daily_counts
-from tractwise.jobs import daily, dashboard, ingest, maintenance, marts, sync
+from tractwise.jobs import daily, dashboard, ingest, maintenance, marts, scoring, sync
 from tractwise.operators.categories import CategoryRules
 from tractwise.operators.columns import conform
 from tractwise.operators.copies import current_copies
@@ -27,12 +28,19 @@ from tractwise.schema import LAKE_TYPES, NEIGHBORHOOD, REQUESTED
 from tractwise.session import build_session
 from tractwise.sources import catalog, files, lake, open_data
 from tractwise.sources.database import Database
-from tractwise.sources.feed import read_boundaries
+from tractwise.sources.feed import read_boundaries, read_entries, records_as_maps
+from tractwise.sources.geocoder import Geocoder
+from tractwise.sources.merge import MergedTable
 from tractwise.sources.snapshot import read_table
 from tractwise.streaming import alerts, live_tables, loads
 from tractwise.streaming.arrivals import Arrivals
 from tractwise.workspace import Workspace
 
+_LIVE_TABLES = (
+    *("daily_total", "status", "tract_load", "alerts/surges"),
+    *("lateness/sightings", "lateness/blocks", "lateness/pulls"),
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
@@ -52,18 +60,21 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
     login = (user, os.environ["TRACTWISE_PASSWORD"]) if user else None
     token = os.environ.get("TRACTWISE_APP_TOKEN")
     source = open_data.OpenDataset(options.site, options.dataset, token, login)
-    where = None
+    if options.test:
+        records_as_maps(open_data.first_page(spark, source)).show(truncate=150)
+        return
+    since = None
     if options.new_only:
         stored = lake.read_batches(spark, _home(spark, options).path("lake"))
-        where = open_data.requested_since(time_cursor(stored, options.lookback_days))
-    pages = open_data.fetch_pages(spark, source, options.into, where, options.max_pages)
+        since = time_cursor(stored, options.lookback_days)
+    pages = open_data.fetch_pages(spark, source, options.into, since)
     print(f"Fetched {pages.count()} pages.")
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Clean, repair, tag and land the feed's requests from the lake's time cursor on."""
-    locations = _locations(_home(spark, options), options)
-    ingest.ingest(spark, locations, options.run_time, options.lookback_days, options.strict)
+    home = _home(spark, options)
+    ingest.ingest(spark, _locations(home, options), **_load_options(home, options))
 
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
@@ -82,12 +93,18 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
 
 
 def _marts(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the marts, or with --after-id recount only the dates that newer rows touch."""
+    """Rebuild the marts, or with --after-id recount only the dates that newer rows touch.
+
+    With --jdbc-marts they are tables of the database at TRACTWISE_JDBC_URL, and are rebuilt whole.
+    """
     home, rules = _home(spark, options), _rules(spark, options)
     warehouse, names = home.table("request_warehouse"), options.only or marts.MARTS
     if options.jdbc_table is not None:
         warehouse = "database_warehouse"
         _database(spark).scan(options.jdbc_table).createOrReplaceTempView(warehouse)
+    if options.jdbc_marts:
+        marts.publish_marts(catalog.open_table(spark, warehouse), _database(spark), rules, names)
+        return
     if options.after_id is None:
         marts.refresh_marts(spark, warehouse, home.database, rules, names, options.by_date)
         return
@@ -101,7 +118,7 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
     home = _home(spark, options)
     locations, warehouse = _locations(home, options), home.table("request_warehouse")
     rules = _rules(spark, options)
-    daily.run_day(spark, locations, warehouse, home.database, rules, options.run_time)
+    daily.run_day(spark, locations, warehouse, home.database, rules, **_load_options(home, options))
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -115,21 +132,41 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
         views = read_table(spark, "map_selections", options.views)
     boundaries = read_boundaries(spark, options.boundaries)
     folder = options.out or home.path("dashboard", lake.name_for(lake.run_time_now()))
-    dashboard.refresh_dashboard(spark, home.open_database(), boundaries, views, folder).show()
+    database = _database(spark) if options.jdbc_marts else home.open_database()
+    dashboard.refresh_dashboard(spark, database, boundaries, views, folder).show()
     print(f"Written to {folder}")
 
 
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Fit the closing-time and routing models on the warehouse, into a new folder."""
+    warehouse = catalog.open_table(spark, _home(spark, options).table("request_warehouse"))
+    scoring.train_models(conform(warehouse), _rules(spark, options), options.models)
+
+
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score the fetched requests that the warehouse lacks, into the table request_scores."""
+    home, rules = _home(spark, options), _rules(spark, options)
+    warehouse = home.table("request_warehouse")
+    known = spark.table(warehouse) if catalog.find_table(spark, warehouse) else None
+    outputs = home.table("request_scores"), home.path("quarantine")
+    entries = read_entries(spark, options.feed)
+    scoring.score_requests(entries, rules, options.models, *outputs, known)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Write a copy of the lake without repeats, laid out by month."""
+    """Write a copy of the lake without repeats, by month, and fold the live tables' changes in."""
     home = _home(spark, options)
     maintenance.compact_lake(spark, home.path("lake"), home.path("compacted"))
+    for name in _LIVE_TABLES:
+        if table := MergedTable.at(spark, home.path("live", name)):
+            table.compact()
 
 
 def _stream_ingest(spark: SparkSession, options: Namespace) -> None:
     """Land the feed pages that arrived since the last run, late records included."""
     home = _home(spark, options)
     arrivals = Arrivals(spark, options.feed, home.path("checkpoints", "ingest"))
-    loads.ingest_stream(arrivals, _locations(home, options))
+    loads.ingest_stream(arrivals, _locations(home, options), _geocoder(home, options))
 
 
 def _stream_sync(spark: SparkSession, options: Namespace) -> None:
@@ -140,11 +177,11 @@ def _stream_sync(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch_feed(spark: SparkSession, options: Namespace) -> None:
-    """Bring the live daily totals, statuses and feed lateness up to date from fetched records."""
+    """Bring the live daily totals, statuses and feed lateness up to date from the feed."""
     home = _home(spark, options)
 
     def arrivals(name: str) -> Arrivals:
-        return Arrivals(spark, options.records, home.path("checkpoints", name))
+        return Arrivals(spark, options.feed, home.path("checkpoints", name))
 
     def folders(name: str) -> tuple[str, str]:
         return home.path("live", name), home.path("live", f"{name}_quarantine")
@@ -186,6 +223,18 @@ def _locations(home: Workspace, options: Namespace) -> ingest.IngestLocations:
     return ingest.IngestLocations.within(home, options.feed, options.boundaries, options.addresses)
 
 
+def _load_options(home: Workspace, options: Namespace) -> dict:
+    chosen = {name: getattr(options, name) for name in ("run_time", "lookback_days", "strict")}
+    return chosen | {"geocoder": _geocoder(home, options)}
+
+
+def _geocoder(home: Workspace, options: Namespace) -> Geocoder | None:
+    if options.geocoder is None:
+        return None
+    lookup = pkgutil.resolve_name(options.geocoder)
+    return Geocoder(lookup, home.path("geocoder"), options.calls_per_second)
+
+
 def _database(spark: SparkSession) -> Database:
     variables = {"user": "TRACTWISE_JDBC_USER", "password": "TRACTWISE_JDBC_PASSWORD"}
     login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
@@ -205,15 +254,18 @@ _FLAGS = {
     "--dataset": {"required": True, "help": "the dataset's id at the service"},
     "--into": {"required": True, "help": "the folder for the raw pages"},
     "--new-only": {"action": "store_true", "help": "only requests from the lake's time cursor on"},
-    "--max-pages": {"type": int, "help": "stop after this many pages; 1 makes a test pull"},
+    "--test": {"action": "store_true", "help": "show the first page and store nothing"},
     "--feed": {"required": True, "help": "Parquet of raw pages or of fetched records"},
-    "--records": {"required": True, "help": "the folder where fetched records arrive"},
     "--boundaries": {"required": True, "help": "Parquet of tracts, or of raw pages of them"},
     "--addresses": {"help": "Parquet of the address lookup; without it nothing is repaired"},
     "--rules": {"help": "Parquet of category rules; without it the standard rules apply"},
     "--run-time": {"type": datetime.fromisoformat, "help": "names the batch; by default, now"},
     "--lookback-days": {"type": int, "default": 0, "help": "move the time cursor back"},
     "--strict": {"action": "store_true", "help": "fail on any malformed input"},
+    "--geocoder": {"help": "module:function that turns an address into (lat, long) or None"},
+    "--calls-per-second": {"type": float, "default": 1.0, "help": "the geocoder's rate limit"},
+    "--models": {"required": True, "help": "the folder of the fitted models"},
+    "--jdbc-marts": {"action": "store_true", "help": "the marts are in the relational database"},
     "--jdbc-table": {"help": "the warehouse's table in a relational database"},
     "--only": {"nargs": "+", "choices": marts.MARTS, "help": "the marts to build; by default, all"},
     "--by-date": {"action": "store_true", "help": "partition by date, as --after-id needs"},
@@ -229,19 +281,24 @@ _FLAGS = {
 }
 _HOME = ("--home", "--database")
 _INPUTS = (*_HOME, "--feed", "--boundaries", "--addresses")
-_SERVICE = ("--site", "--dataset", "--into", "--max-pages")
+_SERVICE = ("--site", "--dataset", "--into", "--test")
+_GEOCODING = ("--geocoder", "--calls-per-second")
+_LOAD = (*_INPUTS, *_GEOCODING, "--run-time", "--lookback-days", "--strict")
+_MARTS = ("--jdbc-marts", "--rules", "--only", "--by-date", "--after-id")
 _VIEW = ("--views", "--category", "--area-level", "--trend-slice", "--window", "--clicked")
 _COMMANDS = {
     "fetch": (_fetch, *_HOME, *_SERVICE, "--new-only", "--lookback-days"),
-    "ingest": (_ingest, *_INPUTS, "--run-time", "--lookback-days", "--strict"),
+    "ingest": (_ingest, *_LOAD),
     "sync": (_sync, *_HOME, "--jdbc-table"),
-    "marts": (_marts, *_HOME, "--jdbc-table", "--rules", "--only", "--by-date", "--after-id"),
-    "daily": (_daily, *_INPUTS, "--rules", "--run-time"),
-    "dashboard": (_dashboard, *_HOME, "--boundaries", "--out", *_VIEW),
+    "marts": (_marts, *_HOME, "--jdbc-table", *_MARTS),
+    "daily": (_daily, *_LOAD, "--rules"),
+    "dashboard": (_dashboard, *_HOME, "--jdbc-marts", "--boundaries", "--out", *_VIEW),
+    "train": (_train, *_HOME, "--rules", "--models"),
+    "score": (_score, *_HOME, "--feed", "--rules", "--models"),
     "compact": (_compact, *_HOME),
-    "stream-ingest": (_stream_ingest, *_INPUTS),
+    "stream-ingest": (_stream_ingest, *_INPUTS, *_GEOCODING),
     "stream-sync": (_stream_sync, *_HOME),
-    "watch-feed": (_watch_feed, *_HOME, "--records", "--rules"),
+    "watch-feed": (_watch_feed, *_HOME, "--feed", "--rules"),
     "watch-lake": (_watch_lake, *_HOME),
     "report": (_report, "--data", "--out"),
 }
