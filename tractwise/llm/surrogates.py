@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.parsing import let
 from tractwise.llm.entities import GIVEN_NAMES, mention_pattern, names_in, take_apart
 from tractwise.llm.tables import (
     DOCUMENT_KEY,
@@ -23,13 +24,14 @@ from tractwise.llm.tables import (
     attach,
     document_key,
     lasting,
-    let,
     temporary,
     unused_name,
 )
 
 CANDIDATES_PER_PASS = 4
 MAX_PASSES = 25
+# An entity that has lost this many passes has a crowded format, and gets a longer surrogate.
+SAME_LENGTH_PASSES = 4
 
 _ENTITY = ["kind", "identity"]
 _NUMBERS = ("card", "national_id", "phone")
@@ -56,6 +58,7 @@ _ALPHABETS = {
     r"\p{IsHan}": _letters("一", "仿"),
     r"\p{L}": string.ascii_lowercase,
 }
+_HEX_ALPHABETS = {r"\d": string.digits, "": "abcdef"}
 # The consonants and vowels that surnames are made of, by script.
 _SOUNDS = {
     r"^\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу"),
@@ -69,12 +72,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Texts are searched whole. One that is null, empty or free of entities stays as it is, with an
     empty list. Ids may be null or repeat; repeated rows get the same result. A column named
-    ``surrogates`` is replaced. Raises ``RuntimeError`` if a format has no unused value left.
+    ``surrogates`` is replaced. Where a format is nearly used up, surrogates get longer; if
+    its length is fixed, as a card number's is, this raises ``RuntimeError``.
     """
     name = unused_name(docs)
     found = F.col(name)
     gaps = F.split("text", mention_pattern(found["names"]))
-    woven = F.zip_with(gaps, found["surrogates"], lambda gap, new: F.concat_ws("", gap, new["value"]))
+    values = found["surrogates"]["value"]
+    woven = F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value))
     changes = {
         "text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(woven, "")),
         "surrogates": F.coalesce(found["surrogates"], F.array()),
@@ -166,12 +171,14 @@ def _candidate(seed: Column) -> Column:
     """An invented value in the format of the row's entity."""
     kind, identity = F.col("kind"), F.col("identity")
     is_hex = (kind == "secret") & identity.rlike(r"^(?i)[0-9a-f]+\z")
+    extra = F.expr(f"greatest(int(attempt / {CANDIDATES_PER_PASS}) + 1 - {SAME_LENGTH_PASSES}, 0)")
+    padding = F.repeat(F.lit("a"), extra)
     return (
-        F.when(kind == "surname", _surname(identity, seed))
-        .when(kind == "ip_address", _ip_address(identity, seed))
+        F.when(kind == "surname", _surname(F.concat(identity, padding), seed))
+        .when(kind == "ip_address", _ip_address(identity, extra, seed))
         .when(kind == "card", _card(identity, seed))
-        .when(is_hex, _respelt(identity, seed, {r"\d": string.digits, "": "abcdef"}))
-        .otherwise(_respelt(identity, seed, _ALPHABETS))
+        .when(is_hex, _respelt(F.concat(padding, identity), seed, _HEX_ALPHABETS))
+        .otherwise(_respelt(F.concat(padding, identity), seed, _ALPHABETS))
     )
 
 
@@ -195,15 +202,15 @@ def _respelt(text: Column, seed: Column, alphabets: dict[str, str]) -> Column:
     """Every letter and digit drawn anew from its own alphabet; punctuation stays."""
 
     def drawn(old: Column, place: Column) -> Column:
-        picks = [F.when(old.rlike(kind), _pick(seed, place, new)) for kind, new in alphabets.items()]
+        picks = [F.when(old.rlike(of), _pick(seed, place, new)) for of, new in alphabets.items()]
         return _cased_like(old, F.coalesce(*picks, old))
 
     return _by_character(text, drawn)
 
 
 def _surname(name: Column, seed: Column) -> Column:
-    """Consonants and vowels in turn. Later attempts are longer, so surnames never run out."""
-    length = F.greatest(F.length(name), F.lit(4)) + F.expr(f"attempt div {CANDIDATES_PER_PASS}")
+    """Consonants and vowels in turn, in the script of the name and about as many."""
+    length = F.greatest(F.length(name), F.lit(4))
 
     def sound(place: Column) -> Column:
         return F.coalesce(
@@ -217,11 +224,12 @@ def _surname(name: Column, seed: Column) -> Column:
     return F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), length - 1), sound), ""))
 
 
-def _ip_address(address: Column, seed: Column) -> Column:
-    """Four valid numbers, each with as many digits as before."""
+def _ip_address(address: Column, extra: Column, seed: Column) -> Column:
+    """Four valid numbers, each with as many digits as before and up to ``extra`` more."""
 
     def drawn(old: Column, place: Column) -> Column:
-        lowest, choices = (F.lit(by_size)[F.length(old) - 1] for by_size in _OCTET_RANGES)
+        digits = F.least(F.length(old) + extra, F.lit(3))
+        lowest, choices = (F.lit(by_size)[digits - 1] for by_size in _OCTET_RANGES)
         return (lowest + _draw(seed, place, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), drawn), ".")
