@@ -36,7 +36,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, steps: int
 ) -> np.ndarray:
-    """Take up to ``steps`` of L-BFGS from zero on a convex function that gives value and gradient."""
+    """Take up to ``steps`` of L-BFGS from zero. The convex objective gives value and gradient."""
     point = np.zeros(size)
     value, gradient = objective(point)
     history = deque(maxlen=12)

@@ -39,8 +39,8 @@ IDENTITY_TERMS = (
 )
 STEM_BYTES = (4, 6)
 MAX_CANDIDATES = 200_000
-# A feature needs this G statistic, which chance gives about once in 100,000 tries.
-MIN_EVIDENCE = 19.5
+# A feature needs this G statistic, which chance gives about once in a thousand tries.
+MIN_EVIDENCE = 10.8
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class ToxicityTraining:
     """
 
     max_documents: int = 20_000
-    max_features: int = 2_000
+    max_features: int = 4_000
     max_sentences: int = 20_000
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     pairing: float = 5.0
@@ -194,7 +194,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> pd.Index:
     toxic, clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
 
     observed = np.array([[in_toxic, toxic - in_toxic], [in_clean, clean - in_clean]])
-    expected = observed.sum(0, keepdims=True) * observed.sum(1, keepdims=True) / (toxic + clean or 1)
+    expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / (toxic + clean or 1)
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
     evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1)) * (ratios[0, 0] > 1)
     best = np.argsort(-evidence, kind="stable")[:max_features]
