@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.llm.tables import let
+from tractwise.functions.parsing import let
 
 # Escapes are numeric character references. These are the ways to use them, weakest first.
 AS_WRITTEN, CONTROLS_ESCAPED, FULLY_ESCAPED = LEVELS = range(3)
@@ -74,11 +74,12 @@ class Template:
     def parse(self, rendered: Column) -> Column:
         """The ``role`` and ``text`` of each turn, or null if the text breaks the grammar."""
         closings = _any_of([*(last for _, last in self.marks.values()), self.other[2]])
+        has_begun = rendered.startswith(self.begin)
         rest = F.substr(rendered, F.lit(len(self.begin) + 1))
         stretches = F.regexp_extract_all(rest, F.lit(rf"(?s)(?=.).*?(?:{closings}|\z)"), 0)
         return let(
             F.transform(stretches, lambda stretch: self._parse_turn(stretch)),
-            lambda turns: F.when(rendered.startswith(self.begin) & ~F.exists(turns, F.isnull), turns),
+            lambda turns: F.when(has_begun & ~F.exists(turns, F.isnull), turns),
         )
 
     def _parse_turn(self, stretch: Column) -> Column:
@@ -106,11 +107,11 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Every row
     is a turn, repeated or not. They go by ``turn``, null last, and then by role and text. A null
-    role or text is empty, and rows without a ``conv_id`` form one conversation. An empty table gives
+    role or text is empty, and rows with no ``conv_id`` form one conversation. An empty table gives
     no rows. A span has the ``start``, from 0, and the ``length`` in code points of a trained text.
 
     The round trip of each turn needs no shuffle, but a row of the result is built by one task. With
-    ``turns_per_part``, every so many turn numbers make a ``part`` and a row of their own, so that no
+    ``turns_per_part``, every so many turn numbers make a ``part`` and a row of their own, so no
     conversation is too long. The job fails if a template is too ambiguous to read back.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))

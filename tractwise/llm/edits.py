@@ -2,7 +2,7 @@
 
 from os.path import commonprefix
 
-# How many words to skip on either side, nearest first, to find the place where two lines agree again.
+# How many words to skip on either side, nearest first, to find where two lines agree again.
 _SKIPS = sorted(((i, j) for i in range(4) for j in range(4) if i or j), key=max)
 
 
@@ -40,7 +40,9 @@ def _wordwise_cost(one: str, other: str) -> int:
         if left[i : i + 1] == right[j : j + 1]:
             i, j = i + 1, j + 1
             continue
-        agreeing = ((a, b) for a, b in _SKIPS if left[i + a : i + a + 2] == right[j + b : j + b + 2])
+        agreeing = (
+            (a, b) for a, b in _SKIPS if left[i + a : i + a + 2] == right[j + b : j + b + 2]
+        )
         a, b = next(agreeing, (1, 1))
         cost += max(sum(map(len, run)) + len(run) for run in (left[i : i + a], right[j : j + b]))
         i, j = i + a, j + b

@@ -210,7 +210,7 @@ def _link_tiles(
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Cut sorted rows anew, between tiles, into short batches. Each comes with its tiles' bounds."""
+    """Cut sorted rows anew, between tiles, into short batches, each with its tiles' bounds."""
     rest = None
     for batch in batches:
         rows = batch if rest is None else pa.concat_batches([rest, batch])

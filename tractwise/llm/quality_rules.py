@@ -81,7 +81,8 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     layout = ", ".join(f"{name} bigint" for name in MEASUREMENTS)
     bits = [F.when(F.expr(fails), BITS[rule]).otherwise(0) for rule, fails in RULES.items()]
     measured = with_fields(docs, per_text(_measure, layout))
-    return measured.withColumn("failed_bits", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
+    failed = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    return measured.withColumn("failed_bits", failed.cast("long"))
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
 
     ``failing`` documents break the rule. The ``rescued`` ones break no other rule of the policy,
     so they and their ``rescued_words`` would join the ``kept`` ones if the rule were dropped.
-    ``overlap_bits`` are the other rules that ever fail along with it. An empty ledger gives no rows.
+    ``overlap_bits`` are the other rules that ever fail with it. An empty ledger gives no rows.
     """
     patterns = ledger.groupBy("failed_bits").agg(
         F.count("*").alias("documents"), F.sum("n_words").alias("words")

@@ -72,7 +72,7 @@ def chat_digests(turns: DataFrame, template: Template = Template()) -> DataFrame
     read_back = format_conversations(turns, template).select(
         "conv_id", "text", template.parse(F.col("text")).alias("turns"), trained.alias("trained")
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -147,5 +147,5 @@ def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
