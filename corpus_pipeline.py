@@ -1,7 +1,7 @@
 """Turn raw documents into a training mixture, in five stages.
 
 Each stage takes all that the one before it kept and returns the same columns. Its result is written
-as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor costs one stage at most.
+as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor never undoes a stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder.
 
-    In every stage, further columns pass through whatever their names, a null id ranks last, repeated
+    In every stage, other columns pass through whatever their names, a null id ranks last, repeated
     rows share one fate, and an empty table stays empty.
     """
     docs = read(spark, sf_dir, "documents")
