@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.llm.arrays import gathered, mix
+from tractwise.llm.arrays import equal_runs, gathered, mix
 from tractwise.llm.bigrams import BOUNDARY, CONTEXT, SIDES, TOKENS_AT_ONCE, WORD, Grid
 from tractwise.llm.parcels import Parcel, by_address, of_kind
 from tractwise.llm.seating import sample_tables
@@ -43,7 +43,8 @@ from tractwise.operators.joins import broadcast_if_few, lookup_join
     _ANSWER,  # those values; the sender is the side that they are about
     _BUNDLE,  # bigrams to score, all from the cell that is named as the sender
     _TOTALS,  # the sums of one slice
-) = range(9)
+    _SHARES,  # keys of documents, and what one bundle adds to each of their sums
+) = range(10)
 
 BASE_SMOOTHING = 0.1
 _SUMS = ("n_ends", "n_tokens", "n_known", "base_score", "score")
@@ -110,7 +111,7 @@ class LanguageModel:
         cuts = np.unique(np.linspace(0, self.totals.grid.size, waves + 1).astype(int)).tolist()
         with temporary(docs.sparkSession) as work:
             parts = [self._score_rows(keyed, range(*rows), work) for rows in pairwise(cuts)]
-            sums = _add_up(union_batches(parts))
+            sums = union_batches(parts).groupBy("key").agg(*(F.sum(n).alias(n) for n in _SUMS))
             # Repeated rows share a key, and each has added one end mark to its sums.
             own = {name: F.col(name) / F.col("n_ends") for name in _SUMS}
             scores = lookup_join(keyed.drop("text"), sums.hint("merge"), ["key"]).select(
@@ -142,8 +143,8 @@ class LanguageModel:
                 .selectExpr("bundle AS address", "sender", "payload", "kind")
             )
             layout = ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)])
-            scored = by_address(self.totals.score_bundle, pairs, answers, bundles, layout=layout)
-            return results.store(_add_up(scored))
+            shares = work.store(by_address(self.totals.score_bundle, pairs, answers, bundles))
+            return results.store(by_address(_add_shares, shares, layout=layout, divisible=True))
 
 
 def fit_language_model(docs: DataFrame, sampler: Sampler = Sampler()) -> LanguageModel:
@@ -189,16 +190,20 @@ def _totals(parcels: DataFrame, width: int) -> np.ndarray:
     return sum((Parcel(**row.asDict()).arrays()[0] for row in rows), np.zeros(width))
 
 
-def _add_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))
+def _unpacked(parcels: Iterator[Parcel]) -> Iterator[list[list[np.ndarray]]]:
+    """The arrays of as many parcels at a time as a task can hold."""
+    sized = ((len(arrays[0]), arrays) for arrays in map(Parcel.arrays, parcels))
+    return gathered(sized, TOKENS_AT_ONCE)
 
 
 def _sum_by(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(codes, counts, size).astype(np.int64)
 
 
-def _distinct_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The arrays of a ``_PAIRS`` parcel, in order of hash, with the counts of equal bigrams added."""
+def _distinct_pairs(
+    contexts: np.ndarray, words: np.ndarray, counts: np.ndarray
+) -> list[np.ndarray]:
+    """The arrays of a ``_PAIRS`` parcel, in order of hash, with equal bigrams counted together."""
     (rows, contexts), (columns, words) = (pd.factorize(h, sort=True) for h in (contexts, words))
     pairs, codes = np.unique(rows * len(words) + columns, return_inverse=True)
     return [contexts, words, *np.divmod(pairs, len(words) or 1), _sum_by(codes, counts, len(pairs))]
@@ -207,9 +212,9 @@ def _distinct_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray)
 def _count_cell(grid: Grid, cell: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
     """Merge a cell's counts, a bounded number at a time, and report them to its two slices."""
     merged = []
-    sized = ((len(counts), (c, w, counts)) for c, w, _, counts in map(Parcel.arrays, parcels))
-    for parts in gathered(sized, TOKENS_AT_ONCE):
-        pairs = _distinct_pairs(*map(np.concatenate, zip(*merged, *parts)))
+    for parts in _unpacked(parcels):
+        merged += [(contexts, words, counts) for contexts, words, _, counts in parts]
+        pairs = _distinct_pairs(*map(np.concatenate, zip(*merged)))
         merged = [(pairs[0][pairs[2]], pairs[1][pairs[3]], pairs[4])]
     counts = pairs[4]
     repeats = _distinct_pairs(*(column[counts > 1] for column in merged[0]))
@@ -225,8 +230,7 @@ def _count_cell(grid: Grid, cell: int, parcels: Iterator[Parcel]) -> Iterator[Pa
 def _count_slice(address: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
     """Each hash of a slice with its tokens, and its bigrams that were seen once."""
     merged = []
-    sized = ((len(arrays[0]), arrays) for arrays in map(Parcel.arrays, parcels))
-    for parts in gathered(sized, TOKENS_AT_ONCE):
+    for parts in _unpacked(parcels):
         hashes, *counts = map(np.concatenate, zip(*merged, *parts))
         codes, hashes = pd.factorize(hashes, sort=True)
         merged = [(hashes, *(_sum_by(codes, part, len(hashes)) for part in counts))]
@@ -311,8 +315,7 @@ class _Bundler:
         self.grid, self.made = grid, 0
 
     def __call__(self, cell: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        sized = ((len(arrays[0]), arrays) for arrays in map(Parcel.arrays, parcels))
-        for parts in gathered(sized, TOKENS_AT_ONCE):
+        for parts in _unpacked(parcels):
             self.made += 1
             address = TaskContext.get().partitionId() << 32 | self.made
             *columns, counts = map(np.concatenate, zip(*parts))
@@ -348,7 +351,7 @@ class _Totals:
     parent_customers: tuple[float, ...]
     parent_tables: tuple[float, ...]
 
-    def score_bundle(self, _: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    def score_bundle(self, _: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
         *seen, of_contexts, of_words, bundle = map(Parcel.arrays, parcels)
         (contexts, customers, tables), (words, tokens, weights) = of_contexts, of_words
         rows, columns, owners, counts, keys = bundle
@@ -366,7 +369,19 @@ class _Totals:
         sums = [np.bincount(owners, counts * values[columns]) for values in per_word]
         likelihoods = np.log10(weight / (prior.strength + customers)[rows])
         sums.append(np.bincount(owners, counts * likelihoods))
-        yield pa.record_batch({"key": keys, **dict(zip(_SUMS, sums))})
+        order = np.argsort(keys % self.grid.size)
+        for start, stop in pairwise(equal_runs(keys[order] % self.grid.size)):
+            own = [column[order[start:stop]] for column in (keys, *sums)]
+            yield Parcel.of(_SHARES, own[0][0] % self.grid.size, own)
+
+
+def _add_shares(_: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    """A document's bigrams lie in many cells. Add up what those found before it becomes rows."""
+    for parts in _unpacked(parcels):
+        keys, *shares = map(np.concatenate, zip(*parts))
+        codes, keys = pd.factorize(keys)
+        sums = {name: np.bincount(codes, column) for name, column in zip(_SUMS, shares)}
+        yield pa.record_batch({"key": keys, **sums})
 
 
 def _pair_values(
