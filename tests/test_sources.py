@@ -28,7 +28,14 @@ from tractwise.operators.columns import conform, small_table
 from tractwise.plans import dashboard, storage
 from tractwise.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, ID, NEIGHBORHOOD, TRACT
 from tractwise.sources import catalog, geojson, lake, merge
-from tractwise.sources.csv_files import CsvExports, read_csv, write_csv, write_csv_batch
+from tractwise.sources.csv_files import (
+    CsvExports,
+    ragged_records,
+    read_csv,
+    whole_records,
+    write_csv,
+    write_csv_batch,
+)
 from tractwise.sources.database import Database
 from tractwise.sources.feed import PagedFeed
 from tractwise.sources.quarantine import quarantine
@@ -257,7 +264,8 @@ def test_csv_keeps_awkward_text_and_other_tools_can_read_it(spark, tmp_path):
     assert folder.endswith("/2024-06-01_13-05-09")
     assert read_csv(spark, folder, BUSINESS_TYPES).count() == len(rows)
     assert rows_of(read_csv(spark, folder, BUSINESS_TYPES)) == rows_of(written)
-    assert rows_of(CsvExports.at(spark, str(tmp_path)).rows(), "address") == Counter(AWKWARD_TEXTS)
+    by_header = whole_records(CsvExports.at(spark, str(tmp_path)).entries())
+    assert rows_of(by_header, "address") == Counter(AWKWARD_TEXTS)
     texts = [io.StringIO(p.read_bytes().decode(), newline="") for p in Path(folder).glob("*.csv")]
     assert Counter(
         row["address"] for text in texts for row in csv.DictReader(text)
@@ -297,8 +305,8 @@ def test_csv_exports_are_read_by_their_own_headers(spark, csv_files):
         _, whole, ragged[name] = parse_csv(content)
         expected.update((name, *(row.get(c) or None for c in BUSINESS_COLUMNS)) for row in whole)
     exports = CsvExports(bucket(spark, csv_files | {"notes.csv.tmp": "lat\n1\n"}))
-    assert rows_of(exports.rows()) == expected
-    assert rows_of(exports.ragged_records(), "file_name") == +ragged
+    assert rows_of(whole_records(exports.entries())) == expected
+    assert rows_of(ragged_records(exports.entries()), "file_name") == +ragged
 
 
 def test_csv_types_fit_all_values(spark, csv_files):
@@ -345,9 +353,10 @@ def test_odd_features_stay_and_unreadable_maps_are_named(spark):
         "bare": "{}",
     }
     files = bucket(spark, {f"{name}.geojson": content for name, content in contents.items()})
-    found = rows_of(geojson.flatten_features(files), "feature_no", "id", "name")
+    maps = geojson.parse_maps(files)
+    found = rows_of(geojson.flatten_features(maps), "feature_no", "id", "name")
     assert found == {(0, None, None): 1, (1, None, None): 1, (2, "007", ""): 1}
-    unreadable = rows_of(geojson.unreadable_maps(files), "file_name")
+    unreadable = rows_of(geojson.unreadable_maps(maps), "file_name")
     assert set(unreadable) == {"cut.geojson", "twice.geojson", "bare.geojson"}
 
 

@@ -8,11 +8,17 @@ from tractwise.operators.columns import conform
 from tractwise.operators.cursors import after_id
 from tractwise.schema import BUSINESS_COLUMNS, BUSINESS_TYPES
 from tractwise.sources import geojson, lake
-from tractwise.sources.csv_files import CsvExports, read_csv, write_csv_batch
+from tractwise.sources.csv_files import (
+    CsvExports,
+    ragged_records,
+    read_csv,
+    whole_records,
+    write_csv_batch,
+)
 from tractwise.sources.database import Database
 from tractwise.sources.quarantine import quarantine
 from tractwise.sources.snapshot import Snapshot
-from tractwise.workspace import Workspace
+from tractwise.workspace import Workspace, materialize
 
 
 def parquet_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +35,9 @@ def parquet_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV exports as one table, each read by its own header. Ragged records are set aside."""
     exports = CsvExports(Snapshot(spark, data_dir).table("bucket_files"))
-    quarantine(exports.ragged_records(), Workspace.fresh(spark, "csv_scan").path("quarantine"))
-    return exports.rows()
+    entries = materialize(exports.entries())
+    quarantine(ragged_records(entries), Workspace.fresh(spark, "csv_scan").path("quarantine"))
+    return whole_records(entries)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +54,9 @@ def csv_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature of the saved GeoJSON maps. Unreadable files are reported by name."""
-    files = Snapshot(spark, data_dir).table("bucket_files")
-    quarantine(geojson.unreadable_maps(files), Workspace.fresh(spark, "maps").path("unreadable"))
-    return geojson.flatten_features(files)
+    maps = materialize(geojson.parse_maps(Snapshot(spark, data_dir).table("bucket_files")))
+    quarantine(geojson.unreadable_maps(maps), Workspace.fresh(spark, "maps").path("unreadable"))
+    return geojson.flatten_features(maps)
 
 
 def database_append_and_scan(

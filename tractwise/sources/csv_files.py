@@ -68,21 +68,20 @@ class CsvExports:
         """The exports at any depth under a prefix."""
         return cls(read_text_files(spark, prefix, ".csv"))
 
-    def rows(self, columns: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
-        """``file_name`` and ``columns``, as text, of the whole records. Empty fields are null."""
+    def entries(self, columns: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
+        """``file_name``, ``record_no`` and ``columns`` of each record, as text; empty is null.
+
+        A ragged record also has a ``reason``, and the ``record`` as it was written.
+        """
         places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name))
-        records = _records(self._headers().withColumn("places", places)).where("is_whole")
+        records = _lines(self._headers().withColumn("places", places)).where("record_no > 0")
         values = (
             f"nullif(get(fields, CAST(places[{index}] AS int) - 1), '') AS `{name}`"
             for index, name in enumerate(columns)
         )
-        return records.selectExpr("file_name", *values)
-
-    def ragged_records(self) -> DataFrame:
-        """The records that :meth:`rows` leaves out, as written, with file name and ``reason``."""
-        reason = F.format_string("%d fields under %d names", F.size("fields"), F.size("header"))
-        ragged = _records(self._headers()).where("NOT is_whole")
-        return ragged.select("file_name", "record_no", "record", reason.alias("reason"))
+        reason = "format_string('%d fields under %d names', size(fields), size(header))"
+        ragged = "if(is_whole, NULL, record) AS record", f"if(is_whole, NULL, {reason}) AS reason"
+        return records.selectExpr("file_name", "record_no", *values, *ragged)
 
     def infer_types(self) -> DataFrame:
         """For each header name, the narrowest type that fits all its values in all files."""
@@ -116,6 +115,16 @@ class CsvExports:
         )
 
 
+def whole_records(entries: DataFrame) -> DataFrame:
+    """``file_name`` and the columns of the entries that are not ragged."""
+    return entries.where("reason IS NULL").drop("record_no", "record", "reason")
+
+
+def ragged_records(entries: DataFrame) -> DataFrame:
+    """The other entries as written, with their place and ``reason``."""
+    return entries.where("reason IS NOT NULL").select("file_name", "record_no", "record", "reason")
+
+
 def _lines(headers: DataFrame) -> DataFrame:
     """One row per line, split into ``fields``; the header is record 0."""
     lines = headers.select("*", F.posexplode_outer("lines").alias("record_no", "record"))
@@ -124,10 +133,6 @@ def _lines(headers: DataFrame) -> DataFrame:
     return split.withColumn("is_whole", F.array_size("fields") == F.array_size("header"))
 
 
-def _records(headers: DataFrame) -> DataFrame:
-    return _lines(headers).where("record_no > 0")
-
-
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -147,7 +147,12 @@ def _objects_as_written(body: Column, kind: str, each_value: Callable[..., Colum
             unmarked = F.regexp_replace(value, marked, "$1")
             return F.when(value.contains(mark), unmarked).otherwise(value)
 
-        return F.transform(_objects(quoted, kind), lambda record: each_value(record, restore))
+        def read(text: Column) -> Column:
+            records = _objects(text, kind)
+            restored = F.transform(records, lambda record: each_value(record, restore))
+            return F.when(text == body, records).otherwise(restored)
+
+        return let(quoted, read)
 
     return let(F.concat(F.lit("#"), F.hex(F.xxhash64(body))), parse)
 

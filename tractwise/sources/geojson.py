@@ -56,27 +56,26 @@ def read_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def flatten_features(files: DataFrame) -> DataFrame:
-    """One row per feature of the ``.geojson`` collections among ``file_name`` and ``content``."""
-    features = _maps(files).select(
-        "file_name", F.posexplode(_features()).alias("feature_no", "feature")
-    )
-    return _flatten(features).select("file_name", "feature_no", "id", "geometry_type", *PROPERTIES)
-
+def parse_maps(files: DataFrame) -> DataFrame:
+    """The ``features`` of each ``.geojson`` collection among ``file_name`` and ``content``.
 
-def unreadable_maps(files: DataFrame) -> DataFrame:
-    """The names of the ``.geojson`` files that give no features, with a ``reason``."""
-    reason = F.lit("not a complete JSON object with a features array").alias("reason")
-    return _maps(files).where(_features().isNull()).select("file_name", reason)
+    They stay text, so that one odd feature cannot spoil the others. An unreadable file has null.
+    """
+    features = parse_json(F.col("content"), "struct<features: array<string>>")["features"]
+    maps = files.where(F.col("file_name").endswith(".geojson"))
+    return maps.select("file_name", features.alias("features"))
 
 
-def _maps(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_name").endswith(".geojson"))
+def flatten_features(maps: DataFrame) -> DataFrame:
+    """One row per feature of the parsed maps."""
+    features = maps.select("file_name", F.posexplode("features").alias("feature_no", "feature"))
+    return _flatten(features).select("file_name", "feature_no", "id", "geometry_type", *PROPERTIES)
 
 
-def _features() -> Column:
-    """The collection's features as text, so that one odd feature cannot spoil the others."""
-    return parse_json(F.col("content"), "struct<features: array<string>>")["features"]
+def unreadable_maps(maps: DataFrame) -> DataFrame:
+    """The names of the parsed maps that could not be read, with a ``reason``."""
+    reason = F.lit("not a complete JSON object with a features array").alias("reason")
+    return maps.where("features IS NULL").select("file_name", reason)
 
 
 def _flatten(features: DataFrame) -> DataFrame:
