@@ -9,6 +9,7 @@ from tractwise.analytics.trends import TREND_SLICES
 from tractwise.operators.joins import broadcast_if_few
 from tractwise.operators.series import VALUE, aggregate, moving_average
 from tractwise.schema import COUNT, DATE, NEIGHBORHOOD, TRACT
+from tractwise.workspace import materialize
 
 _CITY = "city"
 
@@ -37,28 +38,33 @@ def drilldown_trends(views: DataFrame, clicked: DataFrame, cells: DataFrame) ->
     """Each view's trend over its clicked tracts, or over their whole neighborhoods.
 
     ``clicked`` comes from :func:`resolve_selections`. A view without clicks covers the city. Cells
-    meet the views that show them by an equi-join on category and area.
+    are first summed by the areas and slices that any view shows, so further views add no pass over
+    them.
     """
     area = (
         F.when(F.col(LEVEL) == _CITY, _CITY)
         .when(F.col(LEVEL) == TRACT, F.col(TRACT))
         .otherwise(F.col(NEIGHBORHOOD))
     )
-    scopes = broadcast_if_few(
+    scopes = materialize(
         with_known_level(views.where(F.col("window_size") >= 1))
         .join(clicked, "selection_id", "left")
         .withColumn(LEVEL, F.when(F.col(TRACT).isNull(), _CITY).otherwise(F.col(LEVEL)))
         .select("selection_id", "trend_slice", "window_size", *MAP_KEYS, area.alias("area"))
         .distinct()
     )
+    n_scopes = scopes.count()
     slice_value = F.coalesce(*(F.when(F.col("trend_slice") == s, F.col(s)) for s in TREND_SLICES))
-    shown = (
+    line = [*MAP_KEYS, "area", "trend_slice"]
+    wanted = (
         by_category(cells.withColumn(_CITY, F.lit(_CITY)))
         .select("*", each_column((*AREA_LEVELS, _CITY), LEVEL, "area"))
-        .join(scopes, [*MAP_KEYS, "area"])
+        .join(broadcast_if_few(scopes.select(*line).distinct(), n_scopes), [*MAP_KEYS, "area"])
         .withColumn("slice_value", slice_value)
     )
+    by_area = aggregate(wanted, [*line, "slice_value", DATE], "sum", COUNT)
+    shown = by_area.join(broadcast_if_few(scopes, n_scopes), line)
     series = ["selection_id", "slice_value"]
     average = moving_average(series, F.col("window_size")).alias(f"{VALUE}_ma")
-    totals = aggregate(shown, [*series, "window_size", DATE], "sum", COUNT)
+    totals = aggregate(shown, [*series, "window_size", DATE], "sum", VALUE)
     return totals.select(*series, DATE, VALUE, average)
