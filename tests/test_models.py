@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.comparison import query
-from tractwise.models import day_ahead, resolution, routing, seasonal
+from tractwise.models import day_ahead, resolution, routing, seasonal, tract_types
 from tractwise.models.evaluation import forecast_errors
 from tractwise.models.tract_types import cluster_tracts
 from tractwise.operators.columns import small_table
@@ -137,6 +137,16 @@ def test_weekly_ranges_need_twelve_whole_weeks(spark):
     assert forecast("'2024-01-02' AND '2024-03-26'").count() == 0
 
 
+def test_a_steady_series_gets_a_narrower_range_with_every_stretch_of_history(spark):
+    def width(weeks: int) -> float:
+        ends = f"date_add(DATE '2024-01-07', int(7 * id)) AS {WEEK}"
+        steady = spark.range(weeks).selectExpr("'a' AS area", ends, "10000L AS requests")
+        found = seasonal.weekly_range_forecast(steady, "area").orderBy(WEEK).first()
+        return found.high - found.low
+
+    assert 2 * 129 > width(12) > width(24) > width(60) > 0
+
+
 def test_predicted_closing_times_beat_the_overall_median(spark, large_dir, current):
     training, scored = split(current, 56)
     found = forecasts.resolution_time_model(spark, large_dir).toPandas().merge(
@@ -209,6 +219,12 @@ def test_few_profiles_each_get_a_type(spark, profiles):
     assert set(rows_of(found, "cluster_no")) == set(range(profiles))
 
 
+def test_types_that_have_not_settled_are_not_returned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(tract_types, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        demand.tract_profile_clusters(spark, sample_dir)
+
+
 @pytest.mark.parametrize(
     "plan",
     [
