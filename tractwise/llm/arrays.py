@@ -50,11 +50,11 @@ def run_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) ->
 def repeated(hashes: np.ndarray, owners: np.ndarray, with_first: bool = False) -> np.ndarray:
     """Which hashes occurred earlier under the same owner or, ``with_first``, anywhere else."""
     keys = hashes + owners.astype(np.uint64) * GOLDEN
-    return pd.Index(keys).duplicated(keep=False if with_first else "first")
+    return pd.Series(keys).duplicated(keep=False if with_first else "first").to_numpy()
 
 
 def gathered(sized: Iterable[tuple[int, object]], capacity: int) -> Iterator[list]:
-    """Put ``(size, item)`` pairs into lists within a capacity. A larger item is alone in its list."""
+    """Put ``(size, item)`` pairs into lists within a capacity. A larger item stays alone."""
     items, total = [], 0
     for size, item in sized:
         if items and total + size > capacity:

@@ -6,7 +6,7 @@ finds them (Manku, Jain and Das Sarma, 2007). Edit similarity then decides, and
 of lines keeps its first occurrence.
 
 In plain SimHash every word votes on every bit, and one changed word of a short line spoils nearly
-every block. Here a word votes in about half of the blocks, so the other blocks do not notice it.
+every block. Here a word votes in only some of the blocks, so the others do not notice it.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.functions.parsing import let
 from tractwise.llm.arrays import (
     GOLDEN,
     equal_runs,
@@ -41,7 +42,6 @@ from tractwise.llm.tables import (
     attach,
     document_key,
     lasting,
-    let,
     temporary,
     unused_name,
 )
@@ -49,13 +49,15 @@ from tractwise.llm.texts import Texts, per_text
 from tractwise.operators.joins import broadcast_if_few
 
 BLOCKS = 8
-# A block whose voters have fewer bytes than this would fit too many lines, so all words vote in it.
-MIN_VOTER_BYTES = 20
+# The bytes that a half, and a quarter, of a line's words must have to make a block on their own.
+# A block of fewer would fit too many unrelated lines.
+MIN_VOTER_BYTES = (20, 30)
 
 # The fingerprint is stored as 64-bit integers of two blocks each.
 _PARTS = [f"simhash_{i}" for i in range(BLOCKS // 2)]
 _CONTENT = ["line_hash", _PARTS[0]]
 _PLACE = [*DOCUMENT_KEY, "line"]
+_BLOCK_BITS = np.array([[1 << block] for block in range(BLOCKS)], np.uint8)
 _LOW_BIT_OF_BYTES = np.uint64(0x0101010101010101)
 
 
@@ -126,34 +128,44 @@ def fingerprints(texts: Texts) -> np.ndarray:
     distinct = np.flatnonzero(~repeated(words.hashes, line_of))
     hashes, sizes = words.hashes[distinct], (words.ends - words.starts)[distinct]
     bounds = equal_runs(line_of[distinct])
-    ballots = hashes.astype(np.uint8)
+    voting = _voters(hashes, sizes.astype(np.int32), bounds)
+    turnout = np.add.reduceat(voting, bounds[:-1], axis=1, dtype=np.int32)
     blocks = []
-    for part in range(BLOCKS // 2):
-        votes = mix(hashes + np.uint64(part))
-        turnout = []
+    for first in range(0, BLOCKS, 2):
+        votes = mix(hashes + np.uint64(first))
         for half in (0, 1):
-            votes_here = ballots & (1 << 2 * part + half) > 0
-            too_few = run_sums(sizes * votes_here, bounds) < MIN_VOTER_BYTES
-            votes_here |= np.repeat(too_few, np.diff(bounds))
-            votes.view(np.uint32)[half::2] *= votes_here
-            turnout.append(run_sums(votes_here, bounds))
-        majority = 2 * _bit_counts(votes, bounds) > np.repeat(np.transpose(turnout), 32, axis=1)
+            votes.view(np.uint32)[half::2] *= voting[first + half]
+        ones = _bit_counts(votes, bounds).reshape(-1, 2, 32)
+        majority = ones > turnout[first : first + 2].T[:, :, None] // 2
         blocks.append(np.packbits(majority.ravel()).view(np.uint32).reshape(-1, 2))
     return np.hstack(blocks)
 
 
+def _voters(hashes: np.ndarray, sizes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each block, which words vote in it. They are halved by hash while enough are left."""
+    drawn = voting = np.ones((BLOCKS, len(hashes)), bool)
+    for halving, min_bytes in enumerate(MIN_VOTER_BYTES):
+        coins = (hashes >> np.uint64(BLOCKS * halving)).astype(np.uint8)
+        drawn = drawn & (coins & _BLOCK_BITS > 0)
+        too_few = np.add.reduceat(drawn * sizes, bounds[:-1], axis=1, dtype=np.int32) < min_bytes
+        voting = voting & (drawn | np.repeat(too_few, np.diff(bounds), axis=1))
+    return voting
+
+
 def _bit_counts(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How often each of the 64 bits is set in each run.
 
     One addition counts eight bits, each in a byte of its own, over at most 255 values at a time.
     """
     cuts = np.union1d(bounds[:-1], np.arange(0, len(values), 255))
-    counts = np.empty((len(cuts), 8, 8), np.int32)
-    for bit in range(8):
-        sums = np.add.reduceat(values >> np.uint64(bit) & _LOW_BIT_OF_BYTES, cuts)
-        counts[:, :, bit] = sums.view(np.uint8).reshape(-1, 8)
-    totals = np.cumsum(counts.reshape(-1, 64), axis=0, dtype=np.int32)
-    return np.diff(totals[np.searchsorted(cuts, bounds[1:]) - 1], axis=0, prepend=0)
+    lanes = (values >> np.uint64(bit) & _LOW_BIT_OF_BYTES for bit in range(8))
+    sums = [np.add.reduceat(lane, cuts).view(np.uint8) for lane in lanes]
+    counts = np.stack(sums, axis=1).reshape(-1, 64).astype(np.int32)
+    runs = np.searchsorted(bounds, cuts, "right") - 1
+    further = cuts > bounds[runs]
+    totals = counts[~further]
+    np.add.at(totals, runs[further], counts[further])
+    return totals
 
 
 def _describe_lines(column: pa.Array) -> pa.Array:

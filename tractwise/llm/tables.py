@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder, and joins that bring results back to documents."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +68,7 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Join a stored table with one row per ``DOCUMENT_KEY`` to documents, as the struct ``name``."""
+    """Join a stored table of one row per ``DOCUMENT_KEY`` to documents, as the struct ``name``."""
     packed = broadcast_if_small(facts).select(F.struct("*").alias(name))
     same = [key.eqNullSafe(F.col(name)[field]) for key, field in zip(document_key(), DOCUMENT_KEY)]
     return docs.join(packed, same, how)
@@ -80,8 +80,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     packed = rows.withColumn(name, struct)
     fields = {field: F.col(name)[field] for field in packed.schema[name].dataType.names}
     return packed.withColumns(fields).drop(name)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often an array function reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
