@@ -47,6 +47,7 @@ from tractwise.operators.joins import broadcast_if_few, lookup_join
 ) = range(10)
 
 BASE_SMOOTHING = 0.1
+_KEYS_PER_BUCKET = 500_000
 _SUMS = ("n_ends", "n_tokens", "n_known", "base_score", "score")
 
 
@@ -109,8 +110,9 @@ class LanguageModel:
         """
         keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
         cuts = np.unique(np.linspace(0, self.totals.grid.size, waves + 1).astype(int)).tolist()
+        buckets = self.totals.grid.size + docs.count() // _KEYS_PER_BUCKET
         with temporary(docs.sparkSession) as work:
-            parts = [self._score_rows(keyed, range(*rows), work) for rows in pairwise(cuts)]
+            parts = [self._score_rows(keyed, range(*r), buckets, work) for r in pairwise(cuts)]
             sums = union_batches(parts).groupBy("key").agg(*(F.sum(n).alias(n) for n in _SUMS))
             # Repeated rows share a key, and each has added one end mark to its sums.
             own = {name: F.col(name) / F.col("n_ends") for name in _SUMS}
@@ -124,8 +126,10 @@ class LanguageModel:
             )
             return lasting(docs.sparkSession).store(scores)
 
-    def _score_rows(self, keyed: DataFrame, rows: range, results: Tables) -> DataFrame:
-        """Each key's sums over its bigrams in some rows of the grid."""
+    def _score_rows(
+        self, keyed: DataFrame, rows: range, buckets: int, results: Tables
+    ) -> DataFrame:
+        """Each key's sums over its bigrams in some rows of the grid, added up in ``buckets``."""
         grid = self.totals.grid
         with temporary(keyed.sparkSession) as work:
             dealt = grid.deal(keyed, _COUNTS, rows)
@@ -143,8 +147,8 @@ class LanguageModel:
                 .selectExpr("bundle AS address", "sender", "payload", "kind")
             )
             layout = ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)])
-            shares = work.store(by_address(self.totals.score_bundle, pairs, answers, bundles))
-            return results.store(by_address(_add_shares, shares, layout=layout, divisible=True))
+            shares = by_address(partial(self.totals.score_bundle, buckets), pairs, answers, bundles)
+            return results.store(by_address(_add_shares, shares, layout=layout))
 
 
 def fit_language_model(docs: DataFrame, sampler: Sampler = Sampler()) -> LanguageModel:
@@ -196,6 +200,16 @@ def _unpacked(parcels: Iterator[Parcel]) -> Iterator[list[list[np.ndarray]]]:
     return gathered(sized, TOKENS_AT_ONCE)
 
 
+def _added_by_key(parcels: Iterator[Parcel]) -> list[np.ndarray]:
+    """The distinct values of the parcels' first arrays, in order, and their sums in the others."""
+    merged = []
+    for parts in _unpacked(parcels):
+        keys, *columns = map(np.concatenate, zip(*merged, *parts))
+        codes, keys = pd.factorize(keys, sort=True)
+        merged = [[keys, *(np.bincount(codes, column).astype(column.dtype) for column in columns)]]
+    return merged[0]
+
+
 def _sum_by(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(codes, counts, size).astype(np.int64)
 
@@ -229,13 +243,8 @@ def _count_cell(grid: Grid, cell: int, parcels: Iterator[Parcel]) -> Iterator[Pa
 
 def _count_slice(address: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
     """Each hash of a slice with its tokens, and its bigrams that were seen once."""
-    merged = []
-    for parts in _unpacked(parcels):
-        hashes, *counts = map(np.concatenate, zip(*merged, *parts))
-        codes, hashes = pd.factorize(hashes, sort=True)
-        merged = [(hashes, *(_sum_by(codes, part, len(hashes)) for part in counts))]
-    hashes, tokens, _ = merged[0]
-    yield Parcel.of(_VOCABULARY, address, merged[0])
+    hashes, tokens, singles = _added_by_key(parcels)
+    yield Parcel.of(_VOCABULARY, address, [hashes, tokens, singles])
     if Grid.side_of(address) == WORD:
         yield Parcel.of(_TOTALS, address, [np.array([tokens.sum(), len(hashes)])])
 
@@ -351,7 +360,7 @@ class _Totals:
     parent_customers: tuple[float, ...]
     parent_tables: tuple[float, ...]
 
-    def score_bundle(self, _: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+    def score_bundle(self, buckets: int, _: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
         *seen, of_contexts, of_words, bundle = map(Parcel.arrays, parcels)
         (contexts, customers, tables), (words, tokens, weights) = of_contexts, of_words
         rows, columns, owners, counts, keys = bundle
@@ -369,19 +378,16 @@ class _Totals:
         sums = [np.bincount(owners, counts * values[columns]) for values in per_word]
         likelihoods = np.log10(weight / (prior.strength + customers)[rows])
         sums.append(np.bincount(owners, counts * likelihoods))
-        order = np.argsort(keys % self.grid.size)
-        for start, stop in pairwise(equal_runs(keys[order] % self.grid.size)):
+        order = np.argsort(keys % buckets)
+        for start, stop in pairwise(equal_runs(keys[order] % buckets)):
             own = [column[order[start:stop]] for column in (keys, *sums)]
-            yield Parcel.of(_SHARES, own[0][0] % self.grid.size, own)
+            yield Parcel.of(_SHARES, own[0][0] % buckets, own)
 
 
 def _add_shares(_: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    """A document's bigrams lie in many cells. Add up what those found before it becomes rows."""
-    for parts in _unpacked(parcels):
-        keys, *shares = map(np.concatenate, zip(*parts))
-        codes, keys = pd.factorize(keys)
-        sums = {name: np.bincount(codes, column) for name, column in zip(_SUMS, shares)}
-        yield pa.record_batch({"key": keys, **sums})
+    """A document's bigrams lie in many cells. Add up what those found, into one row per key."""
+    keys, *sums = _added_by_key(parcels)
+    yield pa.record_batch({"key": keys, **dict(zip(_SUMS, sums))})
 
 
 def _pair_values(
