@@ -25,13 +25,42 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
 # Endings of surnames that tell gender. They stay in place.
 SURNAME_ENDINGS = "ова ева ина ов ев ин ская ский ου ος ης ski ska ová dóttir".split()
+# Small words that lead a surname. Like initials, they stay in place.
+PARTICLES = "bin da de del della den der di du la le van von".split()
+# The countries whose international bank account numbers have each length.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT LU",
+    21: "CH",
+    22: "DE GB IE",
+    24: "CZ ES RO SE",
+    25: "PT",
+    27: "FR GR IT",
+    28: "HU PL",
+}
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _SURNAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? )"
+_PARTICLE = rf"(?:(?:{'|'.join(PARTICLES)}) )"
+_NAME_PART = rf"(?:\p{{Lu}}\. ){{0,3}}{_PARTICLE}{{0,2}}{_SURNAME}"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN}) ))"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}(?:\p{{Lu}}\. )?{_SURNAME}){_END}"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_PARTICLE}{{0,2}}\p{{Lu}}){_START}"
+    rf"(?:{_TITLE}{{1,3}}+|(?=(?:{_GIVEN}) ))"
+    rf"((?:(?:{_GIVEN}) ){{0,3}}{_NAME_PART}(?: (?!{_TITLE}){_NAME_PART})?){_END}"
+)
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+# Global, unique local and link-local addresses, in full or with a run of zeros left out.
+_IPV6 = (
+    rf"(?i:[23]\p{{XDigit}}|f[cde])\p{{XDigit}}{{2}}"
+    rf"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|xox[abp]-)"
@@ -60,6 +89,9 @@ FORMS = (
     ),
     Form("secret", rf"{_ASSIGNMENT}{_KEY_PREFIX}?", r"""[^\s"',;]{5,}[A-Za-z0-9]"""),
     Form("secret", _KEY_PREFIX, r"[A-Za-z0-9_-]{16,}"),
+    Form("bank_account", r"(?=[A-Z]{2}\d)", _IBAN),
+    Form("ipv6_address", "", _IPV6),
+    Form("mac_address", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Form("card", r"(?<!\d\.)", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
     Form("ip_address", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
@@ -75,10 +107,10 @@ _NAME_FORMS = (
 def names_in(text: Column) -> Column:
     """The given names and surnames of the persons in a text, joined by ``|``.
 
-    A person is a capitalized word that follows a title or a listed given name.
+    A person is one or two capitalized words that follow titles or listed given names.
     """
     persons = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    words = F.filter(F.split(persons, " "), lambda word: ~word.endswith("."))
+    words = F.filter(F.split(persons, " "), lambda word: word.rlike(r"^\p{Lu}[^.]"))
     return F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
 
 

@@ -2,9 +2,9 @@
 
 A surrogate is derived from a secret key and the entity, so all mentions of an entity get the same
 one, in whatever document and layout they stand. It keeps the entity's script and format, a name's
-gender and a card's network. Candidates are checked against the whole corpus: no two entities share
-a surrogate, and none takes the value of a real entity. Given names are the exception to the last
-rule. They trade places within their list, which needs no check.
+gender, a card's network and an account's country. Candidates are checked against the whole corpus:
+no two entities share a surrogate, and none takes the value of a real entity. Given names are the
+exception to the last rule. They trade places within their list, which needs no check.
 
 The key is part of the query plan, so guard Spark's logs as you guard the key.
 """
@@ -34,7 +34,10 @@ MAX_PASSES = 25
 SAME_LENGTH_PASSES = 4
 
 _ENTITY = ["kind", "identity"]
-_NUMBERS = ("card", "national_id", "phone")
+# Separators do not tell two numbers apart, nor does case tell two addresses apart.
+_NUMBERS = ("bank_account", "card", "national_id", "phone")
+_HEX_ADDRESSES = ("ipv6_address", "mac_address")
+_CASELESS = ("email", *_HEX_ADDRESSES)
 # The lowest number of an IP address with one, two and three digits, and how many there are of each.
 _OCTET_RANGES = ([0, 10, 100], [10, 90, 156])
 
@@ -58,7 +61,7 @@ _ALPHABETS = {
     r"\p{IsHan}": _letters("一", "仿"),
     r"\p{L}": string.ascii_lowercase,
 }
-_HEX_ALPHABETS = {r"\d": string.digits, "": "abcdef"}
+_HEX_ALPHABETS = {r"\d": string.digits, r"\p{L}": "abcdef"}
 # The consonants and vowels that surnames are made of, by script.
 _SOUNDS = {
     r"^\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу"),
@@ -128,8 +131,8 @@ def _replacements(docs: DataFrame, key: str) -> DataFrame:
     """One stored row per document with mentions: its ``names`` and its ``surrogates`` in order."""
     kind, core = F.col("kind"), F.col("core")
     identity = (
-        F.when(kind.isin(*_NUMBERS), F.regexp_replace(core, r"\D", ""))
-        .when(kind == "email", F.lower(core))
+        F.when(kind.isin(*_NUMBERS), F.regexp_replace(core, r"\W", ""))
+        .when(kind.isin(*_CASELESS), F.lower(core))
         .otherwise(core)
     )
     everything = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
@@ -177,6 +180,8 @@ def _candidate(seed: Column) -> Column:
         F.when(kind == "surname", _surname(F.concat(identity, padding), seed))
         .when(kind == "ip_address", _ip_address(identity, extra, seed))
         .when(kind == "card", _card(identity, seed))
+        .when(kind == "bank_account", _bank_account(identity, seed))
+        .when(kind.isin(*_NUMBERS, *_HEX_ADDRESSES), _respelt(identity, seed, _HEX_ALPHABETS))
         .when(is_hex, _respelt(F.concat(padding, identity), seed, _HEX_ALPHABETS))
         .otherwise(_respelt(F.concat(padding, identity), seed, _ALPHABETS))
     )
@@ -251,19 +256,36 @@ def _card(number: Column, seed: Column) -> Column:
     return F.array_join(F.array_append(F.transform(places, digit), check).cast("array<string>"), "")
 
 
+def _bank_account(number: Column, seed: Column) -> Column:
+    """The same country, a new account, and the check digits that make it a valid IBAN."""
+    country = F.substring(number, 1, 2)
+
+    def append(remainder: Column, sign: Column) -> Column:
+        value = F.conv(sign, 36, 10).cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    def checked(account: Column) -> Column:
+        signs = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(signs, F.lit(0), append)
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+    alphabets = {r"\d": string.digits, "": string.ascii_lowercase}
+    return let(_respelt(F.substr(number, F.lit(5)), seed, alphabets), checked)
+
+
 def _in_layout(surrogate: Column) -> Column:
     """The surrogate with the separators or the capitals of this mention's ``core``."""
     kind, core = F.col("kind"), F.col("core")
 
-    def next_digit(old: Column, place: Column) -> Column:
-        digits_so_far = F.regexp_count(F.left(core, place + 1), F.lit(r"\d"))
-        return F.when(old.rlike(r"\d"), F.substring(surrogate, digits_so_far, 1)).otherwise(old)
+    def next_sign(old: Column, place: Column) -> Column:
+        signs_so_far = F.regexp_count(F.left(core, place + 1), F.lit(r"\w"))
+        return F.when(old.rlike(r"\w"), F.substring(surrogate, signs_so_far, 1)).otherwise(old)
 
     def recased(new: Column, place: Column) -> Column:
         return _cased_like(F.substring(core, place + 1, 1), new)
 
     return (
-        F.when(kind.isin(*_NUMBERS), _by_character(core, next_digit))
-        .when(kind == "email", _by_character(surrogate, recased))
+        F.when(kind.isin(*_NUMBERS), _by_character(core, next_sign))
+        .when(kind.isin(*_CASELESS), _by_character(surrogate, recased))
         .otherwise(surrogate)
     )
