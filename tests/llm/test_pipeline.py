@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline takes effect, and odd input stops none."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     with_clashes,
 )
 from tractwise.llm.tables import lasting
+from tractwise.operators.joins import broadcast_if_few
 
 
 def data_folder(spark, folder, rows: list[tuple]) -> str:
@@ -74,7 +76,26 @@ def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
 
 
-def test_the_sample_corpus_ends_without_repeated_lines(spark, sample_dir):
-    final = corpus_pipeline.run(spark, sample_dir).collect()
-    lines = [line for row in final for line in row.text.split("\n") if line.strip()]
-    assert 300 < len(final) < 800 and len(set(lines)) == len(lines)
+@pytest.fixture(scope="module")
+def mixture(spark, sample_dir) -> list:
+    return corpus_pipeline.run(spark, sample_dir).collect()
+
+
+def test_the_sample_corpus_ends_without_repeated_lines(mixture):
+    lines = [line for row in mixture for line in row.text.split("\n") if line.strip()]
+    assert 300 < len(mixture) < 800 and len(set(lines)) == len(lines)
+
+
+def test_the_joins_of_a_large_corpus_give_the_same_mixture(
+    spark, sample_dir, mixture, settings, monkeypatch
+):
+    monkeypatch.setattr("tractwise.llm.tables.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(broadcast_if_few, "__defaults__", (None, -1))
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "7",
+        }
+    )
+    assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(mixture)
