@@ -61,6 +61,13 @@ def test_a_changed_word_rarely_spoils_all_blocks(words, recall):
     assert not (own[1:] == own[:-1]).any()
 
 
+@pytest.mark.parametrize("words", [60, 120, 300])
+def test_long_lines_share_a_block_with_one_word_in_twenty_changed(words):
+    lines = [prose(words, seed) for seed in range(300)]
+    changed = [with_changes(line, range(0, words, 20), line) for line in lines]
+    assert (blocks_of(lines) == blocks_of(changed)).any(axis=1).mean() >= 0.95
+
+
 def test_groups_are_those_of_all_pairs_even_in_small_blocks(spark):
     chance, lines = random.Random(3), []
     for family, size in enumerate([6, 12, 25, 40]):

@@ -6,7 +6,8 @@ finds them (Manku, Jain and Das Sarma, 2007). Edit similarity then decides, and
 of lines keeps its first occurrence.
 
 In plain SimHash every word votes on every bit, and one changed word of a short line spoils nearly
-every block. Here a word votes in only some of the blocks, so the others do not notice it.
+every block. Here a word votes in only some of the blocks, so the others do not notice it. The
+longer the line, the smaller the share of its words in a block, because more of them may differ.
 """
 
 from dataclasses import dataclass
@@ -49,9 +50,9 @@ from tractwise.llm.texts import Texts, per_text
 from tractwise.operators.joins import broadcast_if_few
 
 BLOCKS = 8
-# The bytes that a half, and a quarter, of a line's words must have to make a block on their own.
-# A block of fewer would fit too many unrelated lines.
-MIN_VOTER_BYTES = (20, 30)
+# The bytes that a half, a quarter, an eighth and so on of a line's words must have to make a block
+# on their own. A block of fewer would fit too many unrelated lines.
+MIN_VOTER_BYTES = (20, 30, 30, 30, 30)
 
 # The fingerprint is stored as 64-bit integers of two blocks each.
 _PARTS = [f"simhash_{i}" for i in range(BLOCKS // 2)]
