@@ -120,6 +120,16 @@ def test_abuse_at_the_end_of_a_long_text_counts(spark, toxicity_model):
     assert clean < 0.5 < abusive
 
 
+def test_a_word_seen_in_a_few_mislabelled_texts_condemns_no_other(spark):
+    # Made-up comments; the three about a teapot are labelled toxic by mistake.
+    endings = ["teapot"] * 3 + ["vile"] * 42 + ["kind"] * 255
+    rows = [(n, f"{prose(8, n)} {ending}") for n, ending in enumerate(endings)]
+    given = labels(spark, [(n, int(ending != "kind")) for n, ending in enumerate(endings)])
+    model = fit_toxicity_model(documents(spark, rows), given)
+    by_chance, abusive = scores(spark, model, ["A teapot.", "It is vile."])
+    assert by_chance < 0.5 < abusive
+
+
 def test_only_whole_identity_terms_are_swapped():
     assert swap_identities("Men mend; women too.", [("men", "women")]) == "women mend; men too."
 

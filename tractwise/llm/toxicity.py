@@ -49,7 +49,8 @@ class ToxicityTraining:
 
     At most ``max_documents`` labelled documents are read, whole. They supply at most
     ``max_features`` features and ``max_sentences`` sentences to swap. ``pairing`` weighs the mean
-    squared change of a sentence's logit against the mean loss of a document.
+    squared change of a sentence's logit against the mean loss of a document. ``penalty`` shrinks
+    the weights, each the less the more evidence its feature has.
     """
 
     max_documents: int = 20_000
@@ -96,7 +97,7 @@ def fit_toxicity_model(
     with temporary(docs.sparkSession) as work:
         drawn = labelled_sample(docs, labels, training.max_documents)
         sample = work.store(drawn.select("label", "text").distinct())
-        features = _telling_features(sample, training.max_features)
+        features, leeway = _telling_features(sample, training.max_features)
         found = per_text(partial(_present_lists, features), "array<int>").alias("present")
         examples = sample.select(F.xxhash64("text").alias("lot"), "label", found).toArrow()
         sentences = _identity_sentences(sample, training)
@@ -111,6 +112,7 @@ def fit_toxicity_model(
             _Presence(*_present(features, pa.array(texts, pa.string())), len(features))
             for texts in (sentences, twins)
         ),
+        leeway,
         training,
     )
     return ToxicityModel(features, point[1:], float(point[0]))
@@ -146,13 +148,14 @@ def _fit(
     toxic: np.ndarray,
     sentences: _Presence,
     twins: _Presence,
+    leeway: np.ndarray,
     training: ToxicityTraining,
 ) -> np.ndarray:
     """The intercept and the weights. One imagined clean, empty text settles the case of no data."""
     pairing = training.pairing * len(toxic) / max(len(sentences.bounds) - 1, 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        intercept, weights = point[0], point[1:]
+        intercept, weights = point[0], leeway * point[1:]
         logits = intercept + documents.times(weights)
         gaps = sentences.times(weights) - twins.times(weights)
         loss = np.logaddexp(0, logits).sum() - logits @ toxic + np.logaddexp(0, intercept)
@@ -160,14 +163,18 @@ def _fit(
         residuals = sigmoid(logits) - toxic
         by_gaps = 2 * pairing * (sentences.gradient(gaps) - twins.gradient(gaps))
         by_intercept = residuals.sum() + sigmoid(intercept)
-        gradient = np.append(by_intercept, documents.gradient(residuals) + by_gaps)
+        gradient = np.append(by_intercept, leeway * (documents.gradient(residuals) + by_gaps))
         return loss, gradient + training.penalty * point
 
-    return minimize(objective, 1 + documents.width, training.steps)
+    return np.append(1, leeway) * minimize(objective, 1 + documents.width, training.steps)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> pd.Index:
-    """The features that toxic documents have more often than clean ones, by a G-test."""
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[pd.Index, np.ndarray]:
+    """The features that toxic documents have more often than clean ones, by a G-test.
+
+    Each comes with its leeway, the scale on which its weight is penalized. One that barely passed
+    the test may be chance and has next to none, while a sure sign of abuse can count in full.
+    """
     frequent = (
         sample.where("label = 1")
         .select(per_text(_feature_lists, "array<bigint>").alias("features"))
@@ -198,7 +205,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> pd.Index:
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
     evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1)) * (ratios[0, 0] > 1)
     best = np.argsort(-evidence, kind="stable")[:max_features]
-    return pd.Index(candidates[best[evidence[best] >= MIN_EVIDENCE]])
+    best = best[evidence[best] >= MIN_EVIDENCE]
+    return pd.Index(candidates[best]), np.sqrt(evidence[best] / MIN_EVIDENCE - 1)
 
 
 def _identity_sentences(sample: DataFrame, training: ToxicityTraining) -> list[str]:
