@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 import re
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -309,6 +310,23 @@ def test_csv_exports_are_read_by_their_own_headers(spark, csv_files):
     assert rows_of(ragged_records(exports.entries()), "file_name") == +ragged
 
 
+def test_large_csv_files_give_the_same_rows_from_many_blocks(spark, settings, tmp_path):
+    # Made-up exports whose quoted values span blocks and look like records themselves.
+    values = ["", "7", '5" pipe', '"a,b"', '""', '"\n\n"', '"x""\r\n"",y"', '",\n"', '"é\r"']
+    values.append('"' + "1,2\n" * 40 + '"')
+    chance = random.Random(0)
+    for name, end in {"a b+c%.csv": "\n", "windows.csv": "\r\n"}.items():
+        rows = [",".join(chance.choices(values, k=chance.choice([1, 2, 2, 3]))) for _ in range(150)]
+        content = end.join(["\N{BYTE ORDER MARK}", 'address,"lat"', *rows])
+        (tmp_path / name).write_bytes(content.encode())
+    (tmp_path / "small.csv").write_text("lat\n1\n")
+    settings({"spark.sql.files.maxPartitionBytes": "150"})
+    whole, cut = (CsvExports.at(spark, str(tmp_path), most) for most in (1 << 20, 10))
+    assert (whole.files.count(), cut.files.count()) == (3, 1)
+    assert rows_of(cut.entries()) == rows_of(whole.entries())
+    assert rows_of(cut.infer_types()) == rows_of(whole.infer_types())
+
+
 def test_csv_types_fit_all_values(spark, csv_files):
     files, values, expected = Counter(), defaultdict(list), Counter()
     for header, whole, _ in map(parse_csv, csv_files.values()):

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
 from tractwise.schema import BUSINESS_COLUMNS, ddl
+from tractwise.sources.csv_blocks import read_records
 from tractwise.sources.files import read_text_files
 from tractwise.sources.lake import name_for, run_time_now
 
+# One task reads a file of up to this size whole. Many share a larger one, at the cost of shuffles.
+MAX_WHOLE_BYTES = 64 << 20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -58,15 +62,21 @@ class CsvExports:
     """CSV files whose headers differ, from a table of ``file_name`` and ``content``.
 
     Spark's own reader applies one header to all files, by position. Here every file is read by its
-    own. A record is *ragged* if it has more or fewer fields than its header.
+    own. A record is *ragged* if it has more or fewer fields than its header. Files that are too
+    large to be one value come as ``records`` instead, and give the same rows.
     """
 
     files: DataFrame
+    records: DataFrame | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, prefix: str) -> "CsvExports":
-        """The exports at any depth under a prefix."""
-        return cls(read_text_files(spark, prefix, ".csv"))
+    def at(
+        cls, spark: SparkSession, prefix: str, max_whole_bytes: int = MAX_WHOLE_BYTES
+    ) -> "CsvExports":
+        """The exports of any size, at any depth under a prefix."""
+        is_small = F.col("_metadata.file_size") <= max_whole_bytes
+        small = read_text_files(spark, prefix, ".csv").where(is_small)
+        return cls(small, read_records(spark, prefix, max_whole_bytes))
 
     def entries(self, columns: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
         """``file_name``, ``record_no`` and ``columns`` of each record, as text; empty is null.
@@ -74,7 +84,7 @@ class CsvExports:
         A ragged record also has a ``reason``, and the ``record`` as it was written.
         """
         places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name))
-        records = _lines(self._headers().withColumn("places", places)).where("record_no > 0")
+        records = self._lines(places=places).where("record_no > 0")
         values = (
             f"nullif(get(fields, CAST(places[{index}] AS int) - 1), '') AS `{name}`"
             for index, name in enumerate(columns)
@@ -85,7 +95,7 @@ class CsvExports:
 
     def infer_types(self) -> DataFrame:
         """For each header name, the narrowest type that fits all its values in all files."""
-        lines = _lines(self._headers())
+        lines = self._lines()
         is_header = F.col("record_no") == 0
         cells = lines.where("is_whole").select(
             is_header.alias("is_header"),
@@ -104,6 +114,19 @@ class CsvExports:
             (F.count_if(value.rlike(r"\A0[0-9]+\z")) > 0).alias("leading_zeros"),
         )
 
+    def _lines(self, **per_file: Column) -> DataFrame:
+        """One row per line, split into ``fields``; the header is record 0."""
+        numbered = F.posexplode_outer("lines").alias("record_no", "record")
+        lines = self._headers().withColumns(per_file).select("*", numbered).drop("lines")
+        fields = _fields(F.col("record"))
+        if self.records is not None:
+            firsts = self.records.where("record_no = 0")
+            headers = firsts.select("file_name", fields.alias("header")).withColumns(per_file)
+            lines = lines.unionByName(self.records.join(headers, "file_name"))
+        # Coming from a generator, the fields are split once and not again for each filter on them.
+        split = lines.withColumn("fields", F.explode(F.array(fields)))
+        return split.withColumn("is_whole", F.array_size("fields") == F.array_size("header"))
+
     def _headers(self) -> DataFrame:
         """One row per file, with its ``lines`` (none blank) and the names in its ``header``."""
         content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
@@ -125,14 +148,6 @@ def ragged_records(entries: DataFrame) -> DataFrame:
     return entries.where("reason IS NOT NULL").select("file_name", "record_no", "record", "reason")
 
 
-def _lines(headers: DataFrame) -> DataFrame:
-    """One row per line, split into ``fields``; the header is record 0."""
-    lines = headers.select("*", F.posexplode_outer("lines").alias("record_no", "record"))
-    # Coming from a generator, the fields are split once and not again for each filter on them.
-    split = lines.drop("lines").withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
-    return split.withColumn("is_whole", F.array_size("fields") == F.array_size("header"))
-
-
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
