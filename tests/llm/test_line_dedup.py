@@ -44,6 +44,7 @@ def test_edit_distance_and_its_shortcuts_agree_with_the_full_table(one, other):
     distance = table_distance(one, other)
     assert edit_distance(one, other) == distance
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+    assert all(within_edits(one, other, limit) == (distance <= limit) for limit in range(26))
 
 
 def test_bits_are_counted_right_in_runs_of_any_length():

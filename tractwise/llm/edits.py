@@ -7,10 +7,17 @@ _SKIPS = sorted(((i, j) for i in range(4) for j in range(4) if i or j), key=max)
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the edit distance is at most ``limit``. Two cheap bounds settle most pairs."""
+    """Whether the edit distance is at most ``limit``. Three cheap bounds settle most pairs."""
     if abs(len(one) - len(other)) > limit:
         return False
-    return _wordwise_cost(one, other) <= limit or edit_distance(one, other) <= limit
+    if _aligns_by_words(one, other, limit):
+        return True
+    # Shortening both by equally many characters never raises their distance, and unrelated lines
+    # differ in most characters, so their heads alone already exceed the limit.
+    cut = max(len(one), len(other)) - 8 * limit // 5
+    if cut > 0 and edit_distance(one[:-cut], other[:-cut]) > limit:
+        return False
+    return edit_distance(one, other) <= limit
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -32,12 +39,13 @@ def edit_distance(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
-def _wordwise_cost(one: str, other: str) -> int:
-    """The edits of a greedy alignment of whole words, which the best alignment never exceeds."""
+def _aligns_by_words(one: str, other: str, limit: int) -> bool:
+    """Whether a greedy alignment of whole words, never better than the best, is within limit."""
     left, right = one.split(" "), other.split(" ")
+    n_left, n_right = len(left), len(right)
     i = j = cost = 0
-    while i < len(left) or j < len(right):
-        if left[i : i + 1] == right[j : j + 1]:
+    while cost <= limit and (i < n_left or j < n_right):
+        if i < n_left and j < n_right and left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
         agreeing = (
@@ -46,4 +54,4 @@ def _wordwise_cost(one: str, other: str) -> int:
         a, b = next(agreeing, (1, 1))
         cost += max(sum(map(len, run)) + len(run) for run in (left[i : i + a], right[j : j + b]))
         i, j = i + a, j + b
-    return cost
+    return cost <= limit
