@@ -1,10 +1,13 @@
 """The batch jobs: what they take, and that reruns and stops neither lose nor double rows."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +61,39 @@ def test_ingest_takes_unknown_ids_from_the_cursor_on(spark, locations):
     assert ingest(spark, locations, at("2024-06-04"), lookback_days=1).landed_rows == 1
 
 
+@pytest.mark.parametrize("layout", ["feed_pages", "request_feed"])
+def test_ingest_skips_passed_files_until_they_matter_again(spark, locations, layout):
+    locations = replace(locations, feed=f"{locations.feed}/a pull+100%")
+
+    def pull(*records: dict) -> Path:
+        known = set(Path(locations.feed).glob("*"))
+        rows = [page(1, list(records))] if layout == "feed_pages" else list(records)
+        return (set(Path(add_file(locations.feed, layout, rows)).glob("*")) - known).pop()
+
+    def overwrite_unnoticed(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    add_file(locations.lake, "request_lake", [request(1, NOON)])
+    old = pull(record(2, "2024-06-01T11:00:00"), record("x"))
+    assert ingest(spark, locations, at("2024-06-02")).quarantined_rows == 1
+
+    # All but the footer is spoilt for the test, so that reading the rows would fail the load.
+    content, footer = old.read_bytes(), pq.read_metadata(old).serialized_size + 8
+    overwrite_unnoticed(old, content[-footer:].rjust(len(content), b"\0"))
+    pull(record(3, NOON))
+    assert ingest(spark, locations, at("2024-06-03")).landed_rows == 1
+    overwrite_unnoticed(old, content)
+
+    with pytest.raises(ValueError, match="malformed"):
+        ingest(spark, locations, at("2024-06-04"), strict=True)
+    assert ingest(spark, locations, at("2024-06-05"), lookback_days=1).landed_rows == 1
+    pull(record(4, NOON)).replace(old)
+    ingest(spark, locations, at("2024-06-06"))
+    assert rows_of(spark.table(locations.lake_table), ID) == dict.fromkeys([1, 2, 3, 4], 1)
+
+
 @pytest.fixture
 def stopping_half_way(monkeypatch):
     """Within this block, a batch of requests gets only its newest row, as on an object store."""

@@ -22,6 +22,7 @@ from tractwise.sources.geocoder import AddressService
 from tractwise.sources.pulls import PageService, fetch_pulls
 from tractwise.sources.quarantine import quarantine
 from tractwise.sources.snapshot import read_table
+from tractwise.sources.spent_files import unspent_entries
 from tractwise.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
@@ -115,6 +116,7 @@ def ingest(
 
     The cursor is read from the lake's finished batches, and a batch that a stopped run left
     unfinished is written again in its place. A run time whose batch has landed lands nothing more.
+    Feed files that the cursor has passed are noted under ``<quarantine>.spent`` and not read again.
     """
     run_time = run_time or lake.run_time_now()
     stored = lake.read_batches(spark, locations.lake)
@@ -123,7 +125,9 @@ def ingest(
         _warn_of_skipped(read_entries(spark, locations.feed), stored, cursor)
 
     def screen() -> tuple[DataFrame, int]:
-        return _screen(read_entries(spark, locations.feed, cursor), locations.quarantine, strict)
+        notes = f"{locations.quarantine.rstrip('/')}.spent"
+        with unspent_entries(spark, locations.feed, cursor, notes, all_rejects=strict) as entries:
+            return _screen(entries, locations.quarantine, strict)
 
     (requests, quarantined_rows), locator = side_by_side(
         spark, [screen, partial(Locator.at, spark, locations, geocoder)]

@@ -171,11 +171,16 @@ def read_entries(spark: SparkSession, location: str, since: str | None = None) -
     Well-formed records from before ``since`` are left out. The location is read and validated
     once, however often the result is read.
     """
+    return materialize(scan_entries(spark, location, since))
+
+
+def scan_entries(spark: SparkSession, location: str, since: str | None = None) -> DataFrame:
+    """The rows of ``read_entries``, not yet read, so that a filter on files reaches the scan."""
     if holds_pages(spark, location):
         entries = PagedFeed.at(spark, location).entries()
     else:
         entries = read_table(spark, "request_feed", location)
-    return materialize(with_reasons(entries).where(is_since(since) | F.col("reason").isNotNull()))
+    return with_reasons(entries).where(is_since(since) | F.col("reason").isNotNull())
 
 
 def read_boundaries(spark: SparkSession, location: str) -> DataFrame:
