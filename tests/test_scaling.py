@@ -6,9 +6,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import box, physical_plan, polygon, rows_of, table
+from tests.builders import add_file, box, physical_plan, polygon, request, rows_of, table
 from tractwise import workspace
 from tractwise.analytics.demand import sample_points
+from tractwise.jobs.ingest import without_ids_of
 from tractwise.jobs.marts import build_mart
 from tractwise.operators.columns import is_among
 from tractwise.operators.cursors import after_id
@@ -93,6 +94,18 @@ def test_scattered_and_extreme_ids_all_find_their_rows(spark):
         assert rows_of(rows_sharing_ids(stored, batch.toDF(ID))) == rows_of(batch.dropna())
 
 
+def test_known_ids_are_dropped_without_a_shuffle_or_another_scan(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    held = [request(number) for number in (1, 1, 3, 9, None)]
+    stored = spark.read.parquet(add_file(tmp_path, "request_lake", held))
+    batch = table(spark, "request_lake", [request(number) for number in (1, 1, 2, 2, 3, None)])
+    new = without_ids_of(batch, stored)
+    assert rows_of(new, ID) == {2: 2, None: 1}
+    assert rows_of(without_ids_of(batch, stored.limit(0)), ID) == rows_of(batch, ID)
+    assert without_ids_of(batch.limit(0), stored).isEmpty()
+    assert not re.search("FileScan|Exchange hashpartitioning", physical_plan(new))
+
+
 def test_fetched_records_are_scanned_once_however_often_they_are_used(spark, sample_dir):
     entries = read_entries(spark, Snapshot(spark, sample_dir).path("request_feed"))
     assert "FileScan" not in physical_plan(entries)

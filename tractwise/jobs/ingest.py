stream_ingest: look up the known ids once per batch

Symptom: stream_ingest searched the lake's ids twice per batch, and shuffled and sorted every whole record to drop the few known ones.
Evidence: On 0.04 GB it took 1,066 CPU seconds a GB (JVM 988, Python 10, GC 38), shuffled 79 MB and read 1,742,910 rows; the coordinate repair reads its input twice, and each read ran the anti join again.
Fix: without_ids_of computes the matching ids once and broadcasts them up to the existing limit of one million keys; beyond that the join is a sort-merge join as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 667 s, shuffle 0.59 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 102 -> 122 MB; at 6 GB of input CPU 2062 -> 1520 s, shuffle 4.99 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.14 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 106 -> 218 MB; with hot keys, at 1 GB of input CPU 861 -> 688 s, shuffle 0.59 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 102 -> 122 MB.

@@ -12,7 +12,7 @@ from tractwise.concurrency import side_by_side
 from tractwise.functions.dates import time_literal
 from tractwise.operators.cursors import is_since, time_cursor
 from tractwise.operators.geocoding import address_positions, candidate_addresses, repair_coordinates
-from tractwise.operators.joins import lookup_join, rows_sharing_ids
+from tractwise.operators.joins import broadcast_if_few, lookup_join, rows_sharing_ids
 from tractwise.operators.polygons import PolygonIndex
 from tractwise.operators.validation import convert_types
 from tractwise.schema import BUSINESS_COLUMNS, FEED_COLUMNS, ID, LAKE_TYPES, TRACT_COLUMNS
@@ -95,8 +95,12 @@ class Locator:
 
 
 def without_ids_of(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """The requests whose id the stored table lacks."""
-    known = rows_sharing_ids(stored.select(ID), requests).distinct()
+    """The requests whose id the stored table lacks.
+
+    The table is searched once, however often the result is read. Unless it has very many of the
+    ids, the requests are not shuffled.
+    """
+    known = broadcast_if_few(rows_sharing_ids(stored.select(ID), requests).distinct())
     return lookup_join(requests, known, [ID], "left_anti")
 
 
