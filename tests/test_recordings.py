@@ -1,13 +1,26 @@
 """Loads from recorded services, compared with making the calls one by one in Python."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, box, page, polygon, record, request, rows_of, table, write_folder
+from tests.builders import (
+    at,
+    box,
+    page,
+    physical_plan,
+    polygon,
+    record,
+    request,
+    rows_of,
+    table,
+    write_folder,
+)
 from tests.comparison import connect, differences, query
 from tractwise.jobs.ingest import ingest_from_services
 from tractwise.jobs.layers import import_layers, layer_table
@@ -17,6 +30,7 @@ from tractwise.schema import FEED_COLUMNS, ID, TRACT
 from tractwise.sources import lake
 from tractwise.sources.geocoder import RecordedGeocoder
 from tractwise.sources.pulls import RecordedService
+from tractwise.workspace import materialize
 
 
 class Number(str):
@@ -186,3 +200,29 @@ def test_a_layer_keeps_its_own_attributes_and_survives_an_unfinished_pull(spark,
     assert (layer.columns, layer.count()) == (["shape", "LAT", "a. b", "lat_"], 3)
     tagged = spark.table(work.table(f"requests_in_{layer_table('fire-zones')}"))
     assert rows_of(tagged, ID, "lat", "area.lat") == {(1, 40.5, "n"): 2, (2, None, None): 1}
+
+
+def test_requests_count_once_per_value_without_being_shuffled_with_it(spark, work):
+    wide, far = (json.loads(polygon(box(west, 40, west + 2, 41))) for west in (-100, -90))
+    areas = [{"the_geom": SQUARE, "use": "park", "name": "a"}] * 2
+    areas += [{"the_geom": wide, "use": "park"}, {"the_geom": far, "use": "port", "name": "a"}]
+    areas += [{"use": "none"}]
+    longs = [(1, -99.5), (1, -99.5), (2, -99.5), (3, -98.5), (3, -89.5), (4, -89.5), (5, None)]
+    rows = [request(number, lat=40.5, long=long) for number, long in [*longs, (None, -99.5)]]
+    requests = table(spark, "request_warehouse", rows)
+    orders, service = recorded(spark, ("zones", [areas, []]), ("blank", [[]]))
+    with patch("tractwise.jobs.layers.materialize", wraps=materialize) as computed:
+        report = import_layers(work, orders, service, ["zones", "blank"], requests)
+
+    plans = [physical_plan(call.args[0]) for call in computed.call_args_list]
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", "".join([*plans, physical_plan(report)]))
+    assert {"attribute" in key for key in keys if ID in key} == {False}
+    assert set(rows_of(report, "attribute", "attribute_value", "areas", "requests")) == {
+        ("use", "park", 3, 3),
+        ("use", "port", 1, 2),
+        ("use", "none", 1, 0),
+        ("name", "a", 3, 4),
+        ("name", None, 2, 3),
+    }
+    tagged = spark.table(work.table(f"requests_in_{layer_table('zones')}"))
+    assert tagged.columns == [*requests.columns, "area"]

boundary_layer_import: count requests by their set of areas

Symptom: boundary_layer_import shuffled every request once per attribute of every layer, with the attribute's name and value, to count distinct ids.
Evidence: On 0.07 GB it wrote and read 311 MB of shuffle: 128 MB in 8.0 million rows for these counts, and 182 MB to choose the current copies.
Fix: Only ids and area numbers are shuffled; requests are counted per set of areas, and attributes are joined to the sets, one layer per plan and without a new broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1509 -> 1352 s, shuffle 3.12 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.91 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5897 -> 5520 s, shuffle 18.74 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.42 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 718 -> 797 s, shuffle 2.20 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.76 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,6 +21,7 @@ from tractwise.sources.pulls import Fetched, PageService, fetch_pulls
 from tractwise.workspace import Workspace, materialize
 
 MAX_ATTRIBUTES = 1_000
+_AREA_NO = f"{catalog.UNLISTED}area_no"
 _VALUE = ["attribute", "attribute_value"]
 _REPORT_TYPES = dict.fromkeys(("dataset", *_VALUE), "string") | dict.fromkeys(
     ("areas", "usable_areas", "requests"), "bigint"
@@ -62,7 +63,8 @@ def _import_layer(
 ) -> DataFrame | None:
     if (pages := fetched.latest(dataset)) is None:
         return None
-    records = materialize(records_as_maps(pages))
+    numbered = records_as_maps(pages).withColumn(_AREA_NO, F.monotonically_increasing_id())
+    records = materialize(numbered)
     names = _attribute_names(records, geometry)
     record, listed = F.col("record"), F.lit(names).cast("array<string>")
     columns = zip([geometry, *names], _told_apart([geometry, *names]))
@@ -70,7 +72,7 @@ def _import_layer(
     catalog.replace_table(layer, home.table(layer_table(dataset)))
 
     area = F.map_from_arrays(listed, F.transform(listed, lambda name: record[name]))
-    areas = records.select(area.alias("area"), record[geometry].alias("outline"))
+    areas = records.select(_AREA_NO, area.alias("area"), record[geometry].alias("outline"))
     located = PolygonIndex.build(areas, geometry="outline").join(requests)
     tagged = catalog.replace_table(located, home.table(f"requests_in_{layer_table(dataset)}"))
 
@@ -81,10 +83,32 @@ def _import_layer(
         .groupBy(*_VALUE)
         .agg(F.count("*").alias("areas"), F.count_if("usable").alias("usable_areas"))
     )
-    by_value = tagged.select(each_value, ID).groupBy(*_VALUE)
-    inside = by_value.agg(F.count_distinct(ID).alias("requests"))
+    inside = _requests_by_value(tagged, areas.select(_AREA_NO, each_value))
     report = lookup_join(sizes, inside, _VALUE).fillna({"requests": 0})
-    return report.withColumn("dataset", F.lit(dataset))
+    # In one plan, Spark's driver would plan all layers anew after each stage of any of them.
+    return materialize(report.withColumn("dataset", F.lit(dataset)))
+
+
+def _requests_by_value(tagged: DataFrame, values: DataFrame) -> DataFrame:
+    """The distinct requests in the areas that have each of the ``values``.
+
+    Requests in the same set of areas count for the same values. So they are counted by set first,
+    and the attributes' texts are joined to the sets instead of being shuffled with every request.
+    """
+    matches = tagged.select(ID, _AREA_NO).dropna()
+    by_request = matches.groupBy(ID).agg(F.sort_array(F.collect_set(_AREA_NO)).alias("area_set"))
+    # A request is in one set only, so the lowest id names the set.
+    sets = by_request.groupBy("area_set").agg(
+        F.min(ID).alias("set_id"), F.count("*").alias("requests")
+    )
+    return (
+        sets.select("set_id", "requests", F.explode("area_set").alias(_AREA_NO))
+        .join(values.hint("merge"), _AREA_NO)
+        .select(*_VALUE, "set_id", "requests")
+        .distinct()
+        .groupBy(*_VALUE)
+        .agg(F.sum("requests").alias("requests"))
+    )
 
 
 def _attribute_names(records: DataFrame, geometry: str) -> list[str]:
