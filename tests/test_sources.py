@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    add_file,
     at,
     box,
     multipolygon,
@@ -88,6 +89,21 @@ def test_numbers_keep_their_spelling_at_any_depth(spark):
     assert rows_of(records, "lat", "point") == {(number, point): 1 for number in numbers}
 
 
+def test_a_lone_number_is_enough_to_have_its_page_searched(spark, tmp_path):
+    numbers = ["1.50", "1e3", "1E3", "1e+3", "1e-3", "-0", "-0.0", "-7", "7"]
+    texts = [(number, f"{number}{gap}") for number in numbers for gap in ("", " \r\n\t")]
+    values = [*texts, *((f"[{number}]", f"[{text}]") for number, text in texts)]
+    values += [(number, f'{text},"x":"y"') for number, text in texts]
+    values += [("1.50", '"1.50"'), ("1.50, 2.50]", '"1.50, 2.50]"'), ("", '""'), (None, "null")]
+    bodies = [*(f'[{{"lat":{text}}}]' for _, text in values), None, "", "[]"]
+    add_file(tmp_path, "feed_pages", [page(number, body) for number, body in enumerate(bodies)])
+    feed = PagedFeed.at(spark, str(tmp_path))
+    expected = Counter(enumerate(value for value, _ in values))
+    assert rows_of(feed.records(), "page_id", "lat") == expected
+    assert rows_of(feed.broken_pages(), "body") == {None: 1, "": 1}
+    assert re.search(r"WHEN RLIKE\(body.* THEN regexp_replace\(body", physical_plan(feed.entries()))
+
+
 def test_nothing_may_follow_a_page_and_no_number_may_bend_its_grammar(spark):
     whole = '[{"service_request_id":"3"}]'
     tails = [",null] junk", ",null", " x", "}", ',"":null} junk', ',"more":[]', whole]

stream_ingest: skip the costly number search where no page needs it

Symptom: To keep numbers as they were written, every feed page went through a pattern that walks all its JSON strings, even if it holds no such number.
Evidence: The parsing stage of stream_ingest is its largest: 18.1 and 18.4 JVM seconds in two warm runs on 0.04 GB.
Fix: A short pattern first looks for the ending that every such number has, and only pages with one get the full search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 667 s, shuffle 0.59 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 102 -> 122 MB; at 6 GB of input CPU 2062 -> 1520 s, shuffle 4.99 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.14 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 106 -> 218 MB; with hot keys, at 1 GB of input CPU 861 -> 688 s, shuffle 0.59 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 102 -> 122 MB.

@@ -26,6 +26,8 @@ _FRAGILE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
+# How every such number ends. Looking for this is much cheaper than telling strings from the rest.
+_FRAGILE_END = r"[.eE+-]\d++\s*+[,\]}]"
 # How each kind of value starts, once every string has been given a leading "s".
 _KINDS = {"array": r"\[", "boolean": "[tf]", "number": "[-0-9]", "object": r"\{", "string": "s"}
 
@@ -152,7 +154,7 @@ def _objects_as_written(body: Column, kind: str, each_value: Callable[..., Colum
             restored = F.transform(records, lambda record: each_value(record, restore))
             return F.when(text == body, records).otherwise(restored)
 
-        return let(quoted, read)
+        return let(F.when(body.rlike(_FRAGILE_END), quoted).otherwise(body), read)
 
     return let(F.concat(F.lit("#"), F.hex(F.xxhash64(body))), parse)
 
