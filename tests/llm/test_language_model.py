@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, invented_words, with_clashes, words_of
-from tractwise.llm import queries
+from tractwise.llm import language_model, queries
 from tractwise.llm.language_model import Restaurant, Sampler, fit_language_model
-from tractwise.llm.parcels import Parcel
+from tractwise.llm.parcels import Parcel, by_address
 from tractwise.llm.seating import log_stirling_rows, sample_tables
 
 SHORT = Sampler(burn_in=1, samples=2)
@@ -29,6 +29,19 @@ def base_figures(text: str | None, counts: Counter) -> tuple:
     return len(own), sum(token in counts for token in own), pytest.approx(score, rel=1e-9)
 
 
+def watch_shuffles(monkeypatch, *handlers: str) -> list[Parcel]:
+    """A list that fills with the parcels which are shuffled to the named handlers."""
+    sent = []
+
+    def watched(handler, *tables, **options):
+        if getattr(handler, "__name__", None) in handlers:
+            sent.extend(Parcel(**row.asDict()) for table in tables for row in table.collect())
+        return by_address(handler, *tables, **options)
+
+    monkeypatch.setattr(language_model, "by_address", watched)
+    return sent
+
+
 def test_arrays_survive_a_parcel():
     arrays = [np.array(values) for values in ([-128, 127], [128], [-129], [-(2**63)], [2**63 - 1])]
     arrays += [np.ones((2, 3), np.float32), np.zeros(0, np.uint64)]
@@ -105,6 +118,15 @@ def test_odd_rows_are_counted_and_scored_whole(spark):
     assert model.score(docs.limit(0), waves=1).collect() == []
 
 
+def test_sweeps_shuffle_no_hashes(spark, monkeypatch):
+    sent = watch_shuffles(monkeypatch, "seat_cell", "seat_slice")
+    rows = [(1, "a b a b c"), (1, "a b a b c"), (None, "c a d"), (2, None), (3, "")]
+    model = fit_language_model(documents(spark, rows), Sampler(burn_in=0, samples=2))
+    bigrams = {pair for _, text in rows for pair in pairwise([END, *tokens(text)])}
+    assert model.totals.parent_customers[0] == len(bigrams)
+    assert {array.dtype.kind for parcel in sent for array in parcel.arrays()} == {"i", "f"}
+
+
 def test_without_training_every_token_is_the_unknown_word(spark):
     model = fit_language_model(documents(spark, []), Sampler(burn_in=0, samples=1))
     (row,) = model.score(documents(spark, [(1, "a b")]), waves=1).collect()

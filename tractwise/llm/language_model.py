@@ -35,16 +35,18 @@ from tractwise.operators.joins import broadcast_if_few, lookup_join
 # The kinds of parcel, in the order in which a block receives them.
 (
     _PAIRS,  # for a cell: its contexts, its words, and each bigram's context, word and value
-    _REPEATS,  # the same for the bigrams seen more than once, the only ones with a choice of seats
+    _REPEATS,  # for a cell: the bigrams seen more than once, the only ones with a choice of seats
+    _PLACES,  # where their slice lists their contexts, or their words; the sender is that side
     _VOCABULARY,  # for a slice: its hashes, their token counts, and further values of theirs
-    _COUNTS,  # bigrams for a cell, or hashes for a slice, with counts to add up
+    _SINGLES,  # for a slice: how many bigrams of each of its hashes were seen once
+    _COUNTS,  # bigrams for a cell, or hashes or places for a slice, with counts to add up
     _SAMPLE,  # a block's tables after one sweep
-    _QUESTION,  # for a slice: hashes whose values the sender needs
+    _QUESTION,  # for a slice: hashes or places whose values the sender needs
     _ANSWER,  # those values; the sender is the side that they are about
     _BUNDLE,  # bigrams to score, all from the cell that is named as the sender
     _TOTALS,  # the sums of one slice
     _SHARES,  # keys of documents, and what one bundle adds to each of their sums
-) = range(10)
+) = range(12)
 
 BASE_SMOOTHING = 0.1
 _KEYS_PER_BUCKET = 500_000
@@ -163,6 +165,9 @@ def fit_language_model(docs: DataFrame, sampler: Sampler = Sampler()) -> Languag
         cells = work.store(by_address(partial(_count_cell, grid), dealt), "kind")
         slices = work.store(by_address(_count_slice, of_kind(cells, _COUNTS)), "kind")
         n_tokens, n_words = _totals(slices, 2)
+        to_place = of_kind(slices, _VOCABULARY), of_kind(cells, _QUESTION)
+        placed = work.store(by_address(_place_repeats, *to_place), "kind")
+        repeats = of_kind(cells, _REPEATS), of_kind(placed, _PLACES)
 
         random = np.random.default_rng(sampler.seed)
         swept, tables, mass, history = slices, n_words, 0.0, []
@@ -176,8 +181,8 @@ def fit_language_model(docs: DataFrame, sampler: Sampler = Sampler()) -> Languag
                 uniform_mass=unseated / (n_words + 1),
                 parent_rate=sampler.parent.draw_rate(tables, random) / (n_words + 1),
             )
-            seated = by_address(sweep.seat_cell, of_kind(cells, _REPEATS), of_kind(swept, _ANSWER))
-            inputs = seated, of_kind(slices, _VOCABULARY), of_kind(cells, _QUESTION)
+            seated = by_address(sweep.seat_cell, *repeats, of_kind(swept, _ANSWER))
+            inputs = seated, of_kind(placed, _SINGLES, _QUESTION)
             swept = work.store(by_address(sweep.seat_slice, *inputs), "kind")
             customers, tables, mass = _totals(swept, 3)
             history.append((of_kind(swept, _SAMPLE), customers, tables))
@@ -233,7 +238,7 @@ def _count_cell(grid: Grid, cell: int, parcels: Iterator[Parcel]) -> Iterator[Pa
     counts = pairs[4]
     repeats = _distinct_pairs(*(column[counts > 1] for column in merged[0]))
     yield Parcel.of(_PAIRS, cell, pairs)
-    yield Parcel.of(_REPEATS, cell, repeats)
+    yield Parcel.of(_REPEATS, cell, repeats[2:])
     for side in SIDES:
         hashes, address = pairs[side], grid.slice_address(cell, side)
         sums = [_sum_by(pairs[2 + side], part, len(hashes)) for part in (counts, counts == 1)]
@@ -249,6 +254,16 @@ def _count_slice(address: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
         yield Parcel.of(_TOTALS, address, [np.array([tokens.sum(), len(hashes)])])
 
 
+def _place_repeats(address: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+    """Find each cell's hashes in the slice's sorted list once, so that no sweep shuffles a hash."""
+    hashes, _, singles = next(parcels).arrays()
+    yield Parcel.of(_SINGLES, address, [singles])
+    for question in parcels:
+        places = np.searchsorted(hashes, *question.arrays())
+        yield Parcel.of(_PLACES, question.sender, [places], Grid.side_of(address))
+        yield Parcel.of(_QUESTION, address, [places], question.sender)
+
+
 @dataclass(frozen=True)
 class _Sweep:
     """One Gibbs sweep, with the variables that all blocks share in it."""
@@ -261,8 +276,8 @@ class _Sweep:
     parent_rate: float
 
     def seat_cell(self, cell: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-        repeats, *answers = map(Parcel.arrays, parcels)
-        _, _, rows, columns, counts = repeats
+        repeats, (contexts,), (words,), *answers = map(Parcel.arrays, parcels)
+        rows, columns, counts = repeats
         tables = np.ones(len(counts), np.int64)
         if answers:
             (rates,), (masses,) = answers
@@ -270,18 +285,18 @@ class _Sweep:
             random, prior = self.sampler.random(self.number, cell), self.sampler.contexts
             tables = sample_tables(counts, rates[rows] * parent[columns], prior.discount, random)
         yield from self._sample(cell, tables)
-        for side in SIDES:
-            sums = _sum_by(repeats[2 + side], tables, len(repeats[side]))
-            yield Parcel.of(_COUNTS, self.grid.slice_address(cell, side), [repeats[side], sums])
+        for side, places in zip(SIDES, (contexts, words)):
+            sums = _sum_by(repeats[side], tables, len(places))
+            yield Parcel.of(_COUNTS, self.grid.slice_address(cell, side), [places, sums])
 
     def seat_slice(self, address: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
         if address >= 0:
             yield from parcels
             return
-        hashes, _, tables = next(parcels).arrays()
-        known, by_kind = pd.Index(hashes), groupby(parcels, attrgetter("kind"))
-        for some, sums in map(Parcel.arrays, next(by_kind)[1]):
-            tables[known.get_indexer(some)] += sums
+        (tables,) = next(parcels).arrays()
+        by_kind = groupby(parcels, attrgetter("kind"))
+        for places, sums in map(Parcel.arrays, next(by_kind)[1]):
+            tables[places] += sums
 
         random, parent = self.sampler.random(self.number, address), self.sampler.parent
         if Grid.side_of(address) == CONTEXT:
@@ -295,7 +310,8 @@ class _Sweep:
             yield Parcel.of(_TOTALS, address, [totals])
         yield from self._sample(address, state.astype(np.float32))
         for question in next(by_kind)[1]:
-            values = drawn[known.get_indexer(*question.arrays())].astype(np.float32)
+            (places,) = question.arrays()
+            values = drawn[places].astype(np.float32)
             yield Parcel.of(_ANSWER, question.sender, [values], Grid.side_of(address))
 
     def _sample(self, address: int, state: np.ndarray) -> Iterator[Parcel]:
