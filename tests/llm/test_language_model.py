@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, invented_words, with_clashes, words_of
 from tractwise.llm import language_model, queries
+from tractwise.llm.bigrams import CONTEXT, Grid
 from tractwise.llm.language_model import Restaurant, Sampler, fit_language_model
 from tractwise.llm.parcels import Parcel, by_address
 from tractwise.llm.seating import log_stirling_rows, sample_tables
@@ -127,6 +128,18 @@ def test_sweeps_shuffle_no_hashes(spark, monkeypatch):
     assert {array.dtype.kind for parcel in sent for array in parcel.arrays()} == {"i", "f"}
 
 
+def test_each_slice_of_contexts_is_shuffled_in_one_wave_only(spark, monkeypatch):
+    sent = watch_shuffles(monkeypatch, "_look_up")
+    text = " ".join(invented_words(30, "few"))
+    model = fit_language_model(documents(spark, [(1, text)]), Sampler(burn_in=0, samples=1))
+    rows = [(1, text), (1, text), (None, f"unknown {text}"), (2, None), (3, "")]
+    in_waves = model.score(documents(spark, rows), waves=2).orderBy("doc_id").collect()
+    slices = Counter(parcel.address for parcel in sent if parcel.kind == language_model._VOCABULARY)
+    assert {times for address, times in slices.items() if Grid.side_of(address) == CONTEXT} == {1}
+    at_once = model.score(documents(spark, rows), waves=1).orderBy("doc_id").collect()
+    assert [tuple(row) for row in in_waves] == [pytest.approx(tuple(row)) for row in at_once]
+
+
 def test_without_training_every_token_is_the_unknown_word(spark):
     model = fit_language_model(documents(spark, []), Sampler(burn_in=0, samples=1))
     (row,) = model.score(documents(spark, [(1, "a b")]), waves=1).collect()

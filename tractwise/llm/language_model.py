@@ -137,10 +137,11 @@ class LanguageModel:
             dealt = grid.deal(keyed, _COUNTS, rows)
             asked = work.store(by_address(_Bundler(grid), dealt, divisible=True), "kind")
             bundles = of_kind(asked, _BUNDLE)
-            answers = by_address(
-                _look_up, of_kind(self.blocks, _VOCABULARY), of_kind(asked, _QUESTION)
-            )
-            in_rows = F.col("address").between(rows.start * grid.size, rows.stop * grid.size - 1)
+            cells = range(rows.start * grid.size, rows.stop * grid.size)
+            slices = {grid.slice_address(cell, side) for cell in cells for side in SIDES}
+            vocabulary = of_kind(self.blocks, _VOCABULARY).where(F.col("address").isin(slices))
+            answers = by_address(_look_up, vocabulary, of_kind(asked, _QUESTION))
+            in_rows = F.col("address").between(cells[0], cells[-1])
             readers = bundles.selectExpr("sender AS address", "address AS bundle")
             pairs = (
                 of_kind(self.blocks, _PAIRS)
